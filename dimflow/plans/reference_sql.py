@@ -1,0 +1,6 @@
+"""DuckDB statements of what the jobs return, written independently of the Spark plans
+(set-based where the jobs iterate, ASOF-style range joins where they salt), over the bronze
+tables registered as views under their own names.  The test suite compares each job with
+its statement."""
+
+REFERENCE_SQL: dict[str, str] = {}
