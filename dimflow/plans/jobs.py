@@ -401,9 +401,8 @@ def relational_round_trip(
     for e in ENTITIES:
         table = e.table.upper()
         jdbc_write(_bronze(spark, bronze_dir, e.table).select(*e.columns), url, table, driver)
-        lo, hi = key_bounds(spark, url, table, e.key.upper(), driver)
-        back = jdbc_read(spark, url, table, e.key.upper(), lo, hi + 1, max(partitions, 4), driver)
-        back = back.toDF(*[c.lower() for c in back.columns])
+        lo, hi = key_bounds(spark, url, table, e.key, driver)
+        back = jdbc_read(spark, url, table, e.key, lo, hi + 1, max(partitions, 4), driver)
         typed = back.select(*[F.col(c) for c in e.columns])
         parts.append(
             typed.select(
