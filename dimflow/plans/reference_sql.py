@@ -1,6 +1,319 @@
-"""DuckDB statements of what the jobs return, written independently of the Spark plans
-(set-based where the jobs iterate, ASOF-style range joins where they salt), over the bronze
-tables registered as views under their own names.  The test suite compares each job with
-its statement."""
+"""DuckDB statements of what the warehouse jobs return, over the bronze tables registered as
+views under their own names (``shop_customers`` ... ``customer_cdc``).
 
-REFERENCE_SQL: dict[str, str] = {}
+They are written in a different form from the Spark plans on purpose, so that agreement
+means something: the three incremental silver runs become one set-based query (each run's
+watermark is the newest change time of the deliveries before it), the history dimensions
+are derived from the versions each run wrote instead of by iterated merges, and the
+point-in-time lookups are plain range joins without salting.  The test suite runs both and
+compares the results.
+"""
+
+from __future__ import annotations
+
+from dimflow.plans.schema import ENTITIES, SCHEDULE, Entity
+
+OPEN_END = "TIMESTAMP '9999-12-31 00:00:00'"
+FLOOR = "TIMESTAMP '1900-01-01 00:00:00'"
+
+
+def _run_ts_case(col: str = "run") -> str:
+    whens = " ".join(f"WHEN {r.number} THEN TIMESTAMP '{r.run_ts}'" for r in SCHEDULE)
+    return f"CASE {col} {whens} END"
+
+
+def _silver_ctes(e: Entity) -> str:
+    """Watermarks, admitted rows, rows written per run, and the final silver state."""
+    marks = [f"SELECT {SCHEDULE[0].number} AS run, {SCHEDULE[0].batch} AS batch, CAST(NULL AS TIMESTAMP) AS wm"]
+    for i, r in enumerate(SCHEDULE[1:], start=1):
+        earlier = ", ".join(str(x.batch) for x in SCHEDULE[:i])
+        marks.append(
+            f"SELECT {r.number}, {r.batch}, COALESCE((SELECT max(updated_timestamp) FROM {e.table} "
+            f"WHERE ingest_batch IN ({earlier})), {FLOOR})"
+        )
+    rest = [c for c in e.columns if c not in (e.key, "updated_timestamp")]
+    tiebreak = ", ".join(f"{c} DESC NULLS LAST" for c in rest)
+    cols = ", ".join(e.columns)
+    snap = (
+        "CASE WHEN run = 1 THEN created_timestamp ELSE updated_timestamp END AS snapshot_updated_at, "
+        if e.back_dated
+        else ""
+    )
+    n = e.name
+    return f"""
+{n}_marks AS ({' UNION ALL '.join(marks)}),
+{n}_written AS (
+  SELECT * EXCLUDE (_rn) FROM (
+    SELECT b.*, m.run, row_number() OVER (
+      PARTITION BY b.{e.key}, m.run
+      ORDER BY b.updated_timestamp DESC NULLS LAST, b.ingested_at DESC NULLS LAST, {tiebreak}) AS _rn
+    FROM {e.table} b JOIN {n}_marks m ON b.ingest_batch = m.batch
+    WHERE m.wm IS NULL OR b.updated_timestamp > m.wm)
+  WHERE _rn = 1),
+{n}_staged AS (
+  SELECT {cols}, {snap}{_run_ts_case()} AS processed_at, run FROM {n}_written),
+{n}_silver AS (
+  SELECT * EXCLUDE (run, _rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY {e.key} ORDER BY run DESC) AS _rn FROM {n}_staged)
+  WHERE _rn = 1)"""
+
+
+def _sk(key: str) -> str:
+    return f"md5(concat_ws('||', CAST({key} AS VARCHAR), CAST(updated_timestamp AS VARCHAR)))"
+
+
+_WIDE = f"""
+wide AS (
+  SELECT o.order_id, o.customer_id, o.store_id, o.order_timestamp, o.payment_method, o.order_status,
+    o.total_amount, o.created_timestamp AS order_created_timestamp,
+    o.updated_timestamp AS order_updated_timestamp, o.is_active AS order_is_active,
+    o.processed_at AS order_processed_at, TIMESTAMP '{SCHEDULE[-1].run_ts}' AS obt_b_processed_at,
+    c.first_name AS customer_first_name, c.last_name AS customer_last_name, c.email AS customer_email,
+    c.phone AS customer_phone, c.city AS customer_city, c.province AS customer_province,
+    c.country AS customer_country, c.created_timestamp AS customer_created_timestamp,
+    c.updated_timestamp AS customer_updated_timestamp, c.is_active AS customer_is_active,
+    c.processed_at AS customer_processed_at,
+    i.order_item_id, i.product_id, i.quantity, i.unit_price, i.line_amount,
+    i.created_timestamp AS order_item_created_timestamp, i.updated_timestamp AS order_item_updated_timestamp,
+    i.is_active AS order_item_is_active, i.processed_at AS order_item_processed_at,
+    p.product_name, p.category, p.brand, p.price, p.created_timestamp AS product_created_timestamp,
+    p.updated_timestamp AS product_updated_timestamp, p.is_active AS product_is_active,
+    p.processed_at AS product_processed_at,
+    s.store_name, s.city AS store_city, s.province AS store_province, s.country AS store_country,
+    s.created_timestamp AS store_created_timestamp, s.updated_timestamp AS store_updated_timestamp,
+    s.is_active AS store_is_active, s.processed_at AS store_processed_at
+  FROM orders_silver o
+  LEFT JOIN customers_silver c ON o.customer_id = c.customer_id
+  LEFT JOIN order_items_silver i ON o.order_id = i.order_id
+  LEFT JOIN products_silver p ON i.product_id = p.product_id
+  LEFT JOIN stores_silver s ON o.store_id = s.store_id)"""
+
+
+def _dim_ctes(name: str, key: str, u: str, select: str) -> str:
+    """History from the versions the runs wrote: a version is kept when it is a key's first,
+    or when its start is later than every earlier one (and the first start is known)."""
+    return f"""
+dim_{name}_cand AS (
+  SELECT *, {u} AS _u FROM {name}_staged),
+dim_{name}_marked AS (
+  SELECT *,
+    row_number() OVER (PARTITION BY {key} ORDER BY run) AS _pos,
+    max(_u) OVER (PARTITION BY {key} ORDER BY run ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS _prev,
+    first_value(_u) OVER (PARTITION BY {key} ORDER BY run) AS _first
+  FROM dim_{name}_cand),
+dim_{name}_kept AS (
+  SELECT * FROM dim_{name}_marked
+  WHERE _pos = 1 OR (_first IS NOT NULL AND _u IS NOT NULL AND _u > _prev)),
+dim_{name} AS (
+  SELECT {select}, {_run_ts_case()} AS _gold, _u AS valid_from,
+    COALESCE(lead(_u) OVER (PARTITION BY {key} ORDER BY run), {OPEN_END}) AS valid_to
+  FROM dim_{name}_kept)"""
+
+
+_AUDIT = "created_timestamp, updated_timestamp, snapshot_updated_at, is_active, processed_at"
+
+
+def _prefix(prefix: str, cols: str) -> str:
+    return ", ".join(f"{c.strip()} AS {prefix}{c.strip()}" for c in cols.split(","))
+
+
+_DIMS = ",".join(
+    [
+        _dim_ctes(
+            "customers",
+            "customer_id",
+            "snapshot_updated_at",
+            f"customer_id, {_sk('customer_id')} AS customer_sk, "
+            + _prefix("customer_", "first_name, last_name, email, phone, city, province, country, " + _AUDIT),
+        ),
+        _dim_ctes(
+            "employees",
+            "employee_id",
+            "snapshot_updated_at",
+            f"employee_id, {_sk('employee_id')} AS employee_sk, "
+            + _prefix("employee_", "first_name, last_name, email")
+            + ", job_title, salary, store_id, "
+            + _prefix("employee_", _AUDIT),
+        ),
+        _dim_ctes(
+            "products",
+            "product_id",
+            "snapshot_updated_at",
+            f"product_id, {_sk('product_id')} AS product_sk, product_name, category, brand, price, "
+            + _prefix("product_", _AUDIT),
+        ),
+        _dim_ctes(
+            "stores",
+            "store_id",
+            "snapshot_updated_at",
+            f"store_id, {_sk('store_id')} AS store_sk, store_name, "
+            + _prefix("store_", "city, province, country, " + _AUDIT),
+        ),
+        _dim_ctes(
+            "orders",
+            "order_id",
+            "updated_timestamp",
+            "order_id, customer_id, store_id, payment_method, order_status, order_timestamp, total_amount, "
+            + _prefix("order_", "created_timestamp, updated_timestamp, is_active, processed_at")
+            + f", {_run_ts_case()} AS obt_b_processed_at",
+        ),
+    ]
+)
+
+_FACT = """
+fact AS (
+  SELECT w.order_item_id, w.order_id,
+    COALESCE(c.customer_sk, 'UNKNOWN') AS customer_sk,
+    COALESCE(p.product_sk, 'UNKNOWN') AS product_sk,
+    COALESCE(s.store_sk, 'UNKNOWN') AS store_sk,
+    w.product_id, w.customer_id, w.store_id, w.quantity, w.unit_price, w.line_amount
+  FROM wide w
+  LEFT JOIN dim_customers c ON w.customer_id = c.customer_id
+    AND c.valid_from <= w.order_timestamp AND w.order_timestamp < c.valid_to
+  LEFT JOIN dim_products p ON w.product_id = p.product_id
+    AND p.valid_from <= w.order_timestamp AND w.order_timestamp < p.valid_to
+  LEFT JOIN dim_stores s ON w.store_id = s.store_id
+    AND s.valid_from <= w.order_timestamp AND w.order_timestamp < s.valid_to)"""
+
+#: Every warehouse table as a common table expression; DuckDB only evaluates those a query uses.
+WAREHOUSE = "WITH " + ",".join(_silver_ctes(e) for e in ENTITIES) + "," + _WIDE + "," + _DIMS + "," + _FACT + "\n"
+
+
+def _dim_select(name: str, gold: str) -> str:
+    return f"SELECT * EXCLUDE (_gold), _gold AS {gold} FROM dim_{name}"
+
+
+def _reorder(name: str, columns: str) -> str:
+    return f"SELECT {columns} FROM dim_{name}"
+
+
+_SILVER = {f"silver_{e.name}": WAREHOUSE + f"SELECT * FROM {e.name}_silver" for e in ENTITIES}
+
+SALES = "order_item_id, order_id, customer_id, product_id, store_id, quantity, line_amount"
+
+REFERENCE_SQL: dict[str, str] = {
+    **_SILVER,
+    "order_wide_table": WAREHOUSE + "SELECT * FROM wide",
+    "sales_projection": WAREHOUSE + f"SELECT {SALES} FROM wide",
+    "sales_since": WAREHOUSE + f"SELECT {SALES} FROM wide WHERE order_timestamp >= TIMESTAMP '2026-06-01 00:00:00'",
+    "sales_between": WAREHOUSE
+    + "SELECT order_id, customer_id, product_id, store_id, quantity, line_amount FROM wide "
+    "WHERE order_timestamp >= TIMESTAMP '2026-06-01 00:00:00' AND order_timestamp < TIMESTAMP '2026-07-01 00:00:00'",
+    "wide_customer_join": WAREHOUSE
+    + "SELECT w.order_item_id, w.order_id, w.customer_id, w.line_amount, c.city "
+    "FROM wide w JOIN customers_silver c ON w.customer_id = c.customer_id",
+    "customer_sales": WAREHOUSE
+    + "SELECT customer_id, count(*) AS order_item_count, CAST(sum(line_amount) AS DECIMAL(22,2)) AS total_sales "
+    "FROM wide GROUP BY customer_id",
+    "grain_profile": WAREHOUSE
+    + "SELECT count(*) AS total_rows, count(DISTINCT order_item_id) AS distinct_items, "
+    "count(DISTINCT order_id) AS distinct_orders FROM wide",
+    "order_total_reconciliation": WAREHOUSE
+    + "SELECT * FROM (SELECT order_id, CAST(round(max(total_amount), 2) AS DECIMAL(12,2)) AS total_amount, "
+    "CAST(round(sum(line_amount), 2) AS DECIMAL(22,2)) AS line_sum FROM wide GROUP BY order_id) "
+    "WHERE total_amount <> line_sum",
+    "daily_revenue": WAREHOUSE
+    + "SELECT CAST(order_timestamp AS DATE) AS day, count(DISTINCT order_id) AS orders, count(order_item_id) AS lines, "
+    "CAST(sum(quantity) AS BIGINT) AS units, CAST(sum(line_amount) AS DECIMAL(22,2)) AS revenue FROM wide GROUP BY 1",
+    "store_monthly_sales": WAREHOUSE
+    + "SELECT store_id, CAST(date_trunc('month', order_timestamp) AS DATE) AS month, count(DISTINCT order_id) AS orders, "
+    "count(order_item_id) AS lines, CAST(sum(line_amount) AS DECIMAL(22,2)) AS revenue FROM wide GROUP BY 1, 2",
+    "customer_lifetime_value": WAREHOUSE
+    + "SELECT customer_id, min(order_timestamp) AS first_order_at, max(order_timestamp) AS last_order_at, "
+    "count(DISTINCT order_id) AS orders, count(order_item_id) AS lines, "
+    "CAST(sum(line_amount) AS DECIMAL(22,2)) AS revenue FROM wide WHERE customer_id IS NOT NULL GROUP BY 1",
+    "top_products_per_category": WAREHOUSE
+    + "SELECT category, rank, product_id, revenue FROM (SELECT *, CAST(row_number() OVER ("
+    "PARTITION BY category ORDER BY revenue DESC, product_id) AS INTEGER) AS rank FROM ("
+    "SELECT COALESCE(lower(trim(category)), 'unknown') AS category, product_id, "
+    "CAST(COALESCE(sum(line_amount), 0) AS DECIMAL(22,2)) AS revenue FROM wide "
+    "WHERE order_item_id IS NOT NULL AND product_id IS NOT NULL GROUP BY 1, 2)) WHERE rank <= 10",
+    "dim_customers": WAREHOUSE
+    + _reorder(
+        "customers",
+        "customer_id, customer_sk, customer_first_name, customer_last_name, customer_email, customer_phone, "
+        "customer_city, customer_province, customer_country, customer_created_timestamp, "
+        "customer_updated_timestamp, customer_snapshot_updated_at, customer_is_active, customer_processed_at, "
+        "_gold AS customer_gold_processed_at, valid_from, valid_to",
+    ),
+    "dim_employees": WAREHOUSE
+    + _reorder(
+        "employees",
+        "employee_id, employee_sk, employee_first_name, employee_last_name, employee_email, job_title, salary, "
+        "store_id, employee_created_timestamp, employee_updated_timestamp, employee_snapshot_updated_at, "
+        "employee_is_active, employee_processed_at, _gold AS employee_gold_processed_at, valid_from, valid_to",
+    ),
+    "dim_products": WAREHOUSE
+    + _reorder(
+        "products",
+        "product_id, product_sk, product_name, category, brand, price, product_created_timestamp, "
+        "product_updated_timestamp, product_snapshot_updated_at, product_is_active, product_processed_at, "
+        "_gold AS product_gold_processed_at, valid_from, valid_to",
+    ),
+    "dim_stores": WAREHOUSE
+    + _reorder(
+        "stores",
+        "store_id, store_sk, store_name, store_city, store_province, store_country, store_created_timestamp, "
+        "store_updated_timestamp, store_snapshot_updated_at, store_is_active, store_processed_at, "
+        "_gold AS store_gold_processed_at, valid_from, valid_to",
+    ),
+    "dim_orders": WAREHOUSE
+    + _reorder(
+        "orders",
+        "order_id, customer_id, store_id, payment_method, order_status, order_timestamp, total_amount, "
+        "order_created_timestamp, order_updated_timestamp, order_is_active, order_processed_at, "
+        "obt_b_processed_at, _gold AS order_gold_processed_at, valid_from, valid_to",
+    ),
+    "customer_history_backfill": WAREHOUSE + "SELECT customer_id, customer_sk, valid_from, valid_to FROM dim_customers",
+    "current_customers": WAREHOUSE
+    + "SELECT customer_id, customer_sk, customer_city, customer_province, customer_country, customer_is_active, "
+    f"valid_from FROM dim_customers WHERE valid_to = {OPEN_END}",
+    "dim_customers_as_of": WAREHOUSE
+    + "SELECT customer_id, customer_sk, customer_city, customer_province, customer_country, valid_from, valid_to "
+    "FROM dim_customers WHERE valid_from <= TIMESTAMP '2026-03-01 00:00:00' "
+    "AND TIMESTAMP '2026-03-01 00:00:00' < valid_to",
+    "fact_orders": WAREHOUSE + "SELECT * FROM fact",
+    "sales_by_city_as_of_order": WAREHOUSE
+    + "SELECT CASE WHEN c.customer_id IS NULL THEN 'UNKNOWN' ELSE c.customer_city END AS city_at_order, "
+    "count(*) AS order_lines, CAST(sum(w.line_amount) AS DECIMAL(22,2)) AS revenue FROM wide w "
+    "LEFT JOIN dim_customers c ON w.customer_id = c.customer_id AND c.valid_from <= w.order_timestamp "
+    "AND w.order_timestamp < c.valid_to WHERE w.order_item_id IS NOT NULL GROUP BY 1",
+    "category_sales_as_of_order": WAREHOUSE
+    + "SELECT CASE WHEN p.product_id IS NULL THEN 'unknown' ELSE lower(trim(p.category)) END AS category, "
+    "count(*) AS order_lines, CAST(sum(w.quantity) AS BIGINT) AS units, "
+    "CAST(sum(w.line_amount) AS DECIMAL(22,2)) AS revenue FROM wide w "
+    "LEFT JOIN dim_products p ON w.product_id = p.product_id AND p.valid_from <= w.order_timestamp "
+    "AND w.order_timestamp < p.valid_to WHERE w.order_item_id IS NOT NULL GROUP BY 1",
+    "price_at_order_mismatch": WAREHOUSE
+    + "SELECT w.order_item_id, w.product_id, w.order_timestamp, w.unit_price, p.price AS price_at_order FROM wide w "
+    "JOIN dim_products p ON w.product_id = p.product_id AND p.valid_from <= w.order_timestamp "
+    "AND w.order_timestamp < p.valid_to WHERE w.order_item_id IS NOT NULL AND w.unit_price IS NOT NULL "
+    "AND p.price IS NOT NULL AND w.unit_price <> p.price",
+    "line_amount_mismatches": WAREHOUSE
+    + "SELECT order_item_id, quantity, unit_price, line_amount, "
+    "CAST(quantity * unit_price AS DECIMAL(21,2)) AS expected_amount FROM order_items_silver "
+    "WHERE quantity IS NOT NULL AND unit_price IS NOT NULL AND line_amount IS NOT NULL "
+    "AND line_amount <> quantity * unit_price",
+    "payment_method_mix": WAREHOUSE
+    + "SELECT store_id, method, orders, CAST(orders AS DOUBLE) / sum(orders) OVER (PARTITION BY store_id) AS share "
+    "FROM (SELECT store_id, COALESCE(lower(trim(payment_method)), 'unknown') AS method, count(*) AS orders "
+    "FROM orders_silver GROUP BY 1, 2)",
+    "cdc_apply": """
+SELECT customer_id, first_name, last_name, email, phone, city, province, country, is_active,
+  change_seq AS last_change_seq, commit_ts AS last_commit_ts
+FROM (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY change_seq DESC) AS _rn FROM customer_cdc)
+WHERE _rn = 1 AND upper(trim(op)) <> 'DELETE'""",
+    "table_as_of": """
+SELECT customer_id, first_name, last_name, email, phone, city, province, country, is_active,
+  change_seq AS last_change_seq, commit_ts AS last_commit_ts
+FROM (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY change_seq DESC) AS _rn FROM customer_cdc
+      WHERE commit_ts <= TIMESTAMP '2026-01-01 00:00:00')
+WHERE _rn = 1 AND upper(trim(op)) <> 'DELETE'""",
+    "cdc_daily_changes": """
+SELECT CAST(commit_ts AS DATE) AS day,
+  count(*) FILTER (WHERE upper(trim(op)) = 'INSERT') AS inserts,
+  count(*) FILTER (WHERE upper(trim(op)) = 'UPDATE') AS updates,
+  count(*) FILTER (WHERE upper(trim(op)) = 'DELETE') AS deletes,
+  count(*) AS events, count(DISTINCT customer_id) AS keys
+FROM (SELECT DISTINCT ON (change_seq) * FROM customer_cdc) GROUP BY 1""",
+}

@@ -1,0 +1,22 @@
+"""Every job with a SQL statement of its result matches it on the regular and the odd tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from dimflow.plans import jobs
+from dimflow.plans.reference_sql import REFERENCE_SQL
+
+from helpers import assert_same, duck
+
+NAMES = sorted(REFERENCE_SQL)
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_matches_reference_sql_sf001(spark, sf001, name):
+    assert_same(getattr(jobs, name)(spark, sf001), duck(sf001), REFERENCE_SQL[name], name)
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_matches_reference_sql_odd(spark, odd, name):
+    assert_same(getattr(jobs, name)(spark, odd), duck(odd), REFERENCE_SQL[name], name)
