@@ -20,12 +20,12 @@ from dimflow.operators.cdc import change_history, cdc_apply as apply_log, table_
 from dimflow.operators.history import compact as compact_table, file_layout as layout_of
 from dimflow.plans import loads, reports
 from dimflow.plans.models import silver_full_refresh
-from dimflow.plans.schema import CUSTOMERS, ENTITIES, SCHEDULE, TEXT_LIMITS
+from dimflow.plans.schema import CUSTOMERS, ENTITIES, SCHEDULE, TEXT_LIMITS, source_ddl
 from dimflow.plans.warehouse import retail_warehouse
 from dimflow.session import new_work_dir
 from dimflow.sources.audit import constraint_violations, redelivered_rows as copies_of, source_freshness as freshness
 from dimflow.sources.audit import union_all
-from dimflow.sources.files import table_scan, table_write
+from dimflow.sources.files import csv_load, load_row_counts, table_scan, table_write
 from dimflow.sources.jdbc import jdbc_read, jdbc_write, key_bounds
 
 #: Parameters of the standard reports.
@@ -412,3 +412,29 @@ def relational_round_trip(
             )
         )
     return union_all(parts)
+
+
+# ------------------------------------------------------------------------ initial load
+
+
+def initial_load_from_csv(spark: SparkSession, csv_dir: str, out_dir: str) -> DataFrame:
+    """First full load: reads ``<csv_dir>/<model>.csv`` for the six source entities with
+    their declared schemas (header skipped, columns by position), writes each as a typed
+    Parquet table under ``out_dir`` and returns the row count per table.  A missing file or a
+    value that does not parse fails the load before anything is reported."""
+    tables = {}
+    for e in ENTITIES:
+        typed = csv_load(spark, os.path.join(csv_dir, f"{e.name}.csv"), source_ddl(e))
+        location = os.path.join(out_dir, e.name)
+        table_write(typed, location)
+        tables[e.name] = table_scan(spark, location)
+    return load_row_counts(tables)
+
+
+def schema_merged_customers(spark: SparkSession, folders: list[str]) -> DataFrame:
+    """Customer batches stored in folders whose columns differ, read as one table in the
+    bronze column order; a column a folder lacks reads as null."""
+    from dimflow.operators.history import schema_merge
+    from dimflow.plans.schema import LANDING
+
+    return schema_merge(spark, folders, list(CUSTOMERS.columns) + list(LANDING))

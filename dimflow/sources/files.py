@@ -35,7 +35,7 @@ def csv_load(
     Quoted fields may hold commas, doubled quotes and line breaks; an empty field is null.
     Any value that does not parse fails the load (``FAILFAST``), and a missing file fails
     at planning time.  ``multiline`` quoted fields make a file unsplittable, so switch it
-    off for large files known to have none."""
+    off for large files known to have none.  Spaces around values are kept as delivered."""
     return (
         spark.read.schema(schema)
         .option("header", True)
@@ -45,6 +45,8 @@ def csv_load(
         .option("multiLine", multiline)
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
         .option("encoding", "UTF-8")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
@@ -59,6 +61,8 @@ def csv_write(df: DataFrame, path: str) -> None:
         .option("quoteAll", False)
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
         .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
