@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimflow.operators.scd import VALID_FROM, VALID_TO
@@ -61,16 +61,34 @@ def hot_keys(df: DataFrame, key: str, fraction: float) -> DataFrame:
 
     At most ``1 / fraction`` keys qualify, so the result has a proven size bound and may be
     broadcast.  The count per key is a partial (map-side) aggregation of one column."""
+    return hot_keys_by_column(df, [key], fraction)[key]
+
+
+def hot_keys_by_column(df: DataFrame, keys: Sequence[str], fraction: float) -> dict[str, DataFrame]:
+    """:func:`hot_keys` for several key columns in one pass over ``df``.
+
+    Each row contributes one (column, value) entry per key column; entries are counted with
+    a combinable aggregation and compared with their column's non-null total, computed by a
+    window over the already-aggregated counts (no second scan).  Returns one small table per
+    key column, each with at most ``1 / fraction`` rows."""
     if not 0 < fraction <= 1:
         raise ValueError("fraction must be in (0, 1]")
-    rows = df.where(F.col(key).isNotNull())
-    total = rows.agg(F.count(F.lit(1))).scalar()
-    return (
-        rows.groupBy(key)
-        .agg(F.count(F.lit(1)).alias("_rows"))
-        .where(F.col("_rows") >= total * F.lit(fraction))
-        .select(key)
+    entries = df.select(
+        F.explode(
+            F.array(*[F.struct(F.lit(k).alias("column"), F.col(k).cast("string").alias("value")) for k in keys])
+        ).alias("_e")
+    ).where(F.col("_e.value").isNotNull())
+    counts = entries.groupBy(F.col("_e.column").alias("column"), F.col("_e.value").alias("value")).agg(
+        F.count(F.lit(1)).alias("_rows")
+    )
+    total = F.sum("_rows").over(Window.partitionBy("column"))
+    hot = (
+        counts.withColumn("_total", total)
+        .where(F.col("_rows") >= F.col("_total") * F.lit(fraction))
+        .select("column", "value")
     )
+    types = dict(df.dtypes)
+    return {k: hot.where(F.col("column") == k).select(F.col("value").cast(types[k]).alias(k)) for k in keys}
 
 
 def point_in_time_join(

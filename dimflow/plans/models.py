@@ -24,7 +24,7 @@ from dimflow.operators.incremental import (
     newest_first,
     upsert,
 )
-from dimflow.operators.joins import JoinStep, denormalize, hot_keys, point_in_time_join, unknown_member
+from dimflow.operators.joins import JoinStep, denormalize, hot_keys_by_column, point_in_time_join, unknown_member
 from dimflow.operators.scd import scd2_merge
 from dimflow.plans.schema import CUSTOMERS, EMPLOYEES, ORDER_ITEMS, ORDERS, PRODUCTS, STORES, Entity
 
@@ -215,9 +215,10 @@ def fact_orders(
         "order_item_id", "order_id", "product_id", "customer_id", "store_id", "order_timestamp",
         "quantity", "unit_price", "line_amount",
     )
-    for dim, entity in ((dim_customers, CUSTOMERS), (dim_products, PRODUCTS), (dim_stores, STORES)):
-        hot = hot_keys(wide, entity.key, skew_fraction) if skew_fraction else None
-        facts = lookup_at_order_time(facts, dim, entity, {sk_column(entity): sk_column(entity)}, hot)
+    lookups = ((dim_customers, CUSTOMERS), (dim_products, PRODUCTS), (dim_stores, STORES))
+    hot = hot_keys_by_column(wide, [e.key for _, e in lookups], skew_fraction) if skew_fraction else {}
+    for dim, entity in lookups:
+        facts = lookup_at_order_time(facts, dim, entity, {sk_column(entity): sk_column(entity)}, hot.get(entity.key))
     facts = unknown_member(facts, ["customer_sk", "product_sk", "store_sk"])
     return facts.select(*FACT_COLUMNS)
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 import threading
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,11 +45,22 @@ class Warehouse:
         self.done: set[int] = set()
         self.fact_runs: set[int] = set()
         self.dim_runs: dict[str, set[int]] = {}
+        self._tables: dict[str, DataFrame] = {}
+        self._pool: ThreadPoolExecutor | None = None
+
+    def _read(self, path: str) -> DataFrame:
+        """A written table.  States are immutable once written, so the DataFrame (its file
+        listing and schema, not its data) is made once per location."""
+        df = self._tables.get(path)
+        if df is None:
+            df = table_scan(self.spark, path)
+            self._tables[path] = df
+        return df
 
     # -------------------------------------------------------------------------- reading
     def bronze(self, entity: Entity | str) -> DataFrame:
         e = BY_NAME[entity] if isinstance(entity, str) else entity
-        return table_scan(self.spark, os.path.join(self.bronze_dir, f"{e.table}.parquet"))
+        return self._read(os.path.join(self.bronze_dir, f"{e.table}.parquet"))
 
     def delivery(self, entity: Entity, run: Run) -> DataFrame:
         return self.bronze(entity).where(F.col("ingest_batch") == run.batch)
@@ -64,18 +76,18 @@ class Warehouse:
         return os.path.join(self.root, *parts)
 
     def silver(self, model: str, run: int | None = None) -> DataFrame:
-        return table_scan(self.spark, self._path("silver", model, f"run-{run or self.last}"))
+        return self._read(self._path("silver", model, f"run-{run or self.last}"))
 
     def wide(self, run: int | None = None) -> DataFrame:
-        return table_scan(self.spark, self._path("wide", f"run-{run or self.last}"))
+        return self._read(self._path("wide", f"run-{run or self.last}"))
 
     def dim(self, model: str, run: int | None = None) -> DataFrame:
         run = run or self.last
         written = sorted(r for r in self.dim_runs.get(model, set()) if r <= run)
-        return table_scan(self.spark, self._path("dim", model, f"run-{written[-1]}"))
+        return self._read(self._path("dim", model, f"run-{written[-1]}"))
 
     def fact(self, run: int | None = None) -> DataFrame:
-        return table_scan(self.spark, self._path("fact", f"run-{run or self.last}"))
+        return self._read(self._path("fact", f"run-{run or self.last}"))
 
     def silvers(self, run: int | None = None) -> dict[str, DataFrame]:
         return {e.name: self.silver(e.name, run) for e in ENTITIES}
@@ -96,10 +108,12 @@ class Warehouse:
         """Run one scheduled refresh; returns False when a failed test stopped it."""
         run = self.run(number)
         prev = self._previous(number)
+        silver_jobs = []
         for entity in ENTITIES:
             target = self.silver(entity.name, prev) if prev is not None else None
             state = models.silver_run(self.delivery(entity, run), target, entity, run.run_ts)
-            table_write(state, self._path("silver", entity.name, f"run-{number}"))
+            silver_jobs.append((state, self._path("silver", entity.name, f"run-{number}")))
+        self._write_all(silver_jobs)
         if checks and not self._gate(number, "silver_technical", silver_technical_suite(self.silvers(number))):
             return False
 
@@ -111,6 +125,7 @@ class Warehouse:
         if checks and not self._gate(number, "silver_business", silver_business_suite(self.wide(number))):
             return False
 
+        dim_jobs = []
         for entity in models.DIMENSION_ENTITIES:
             if entity is ORDERS:
                 staged = models.stage_orders(self.wide(number))
@@ -118,11 +133,18 @@ class Warehouse:
                 staged = models.stage_dimension(s[entity.name], entity)
             previous = self.dim(entity.name, prev) if self.dim_runs.get(entity.name) else None
             merged = models.merge_dimension(previous, staged, entity, run.run_ts)
-            table_write(merged, self._path("dim", entity.name, f"run-{number}"))
+            dim_jobs.append((merged, self._path("dim", entity.name, f"run-{number}")))
+        self._write_all(dim_jobs)
+        for entity in models.DIMENSION_ENTITIES:
             self.dim_runs.setdefault(entity.name, set()).add(number)
         if checks and not self._gate(number, "gold_dimension", gold_dimension_suite(self.dim("customers", number))):
             return False
 
+        if not checks and number != self.last:
+            # The fact is a full rebuild from the wide table and the dimensions; without
+            # tests to run on it, only the last run's fact is ever read.
+            self.done.add(number)
+            return True
         d = self.dims(number)
         fact = models.fact_orders(self.wide(number), d["customers"], d["products"], d["stores"])
         table_write(fact, self._path("fact", f"run-{number}"))
@@ -134,6 +156,14 @@ class Warehouse:
         self.done.add(number)
         return True
 
+    def _write_all(self, jobs: Sequence[tuple[DataFrame, str]]) -> None:
+        """Writes independent tables of one stage as concurrent Spark jobs, so small tables
+        share the cluster instead of queueing behind each other."""
+        if self._pool is None:
+            self._pool = ThreadPoolExecutor(max_workers=8, thread_name_prefix="dimflow-write")
+        for future in [self._pool.submit(table_write, df, path) for df, path in jobs]:
+            future.result()
+
     def _gate(self, number: int, stage: str, suite: DataFrame) -> bool:
         """Write a stage's test verdicts to the refresh log; True when none failed.  Only the
         tiny verdict table is read back to decide."""
@@ -150,14 +180,19 @@ class Warehouse:
         )
         path = self._path("checks", f"run-{number}-{STAGES.index(stage)}-{stage}")
         table_write(log, path)
-        failed = table_scan(self.spark, path).where(F.col("status") == "fail").limit(1).count()
+        failed = self._read(path).where(F.col("status") == "fail").limit(1).count()
         return failed == 0
 
     def build(self, checks: bool = False) -> "Warehouse":
-        for run in self.schedule:
-            if run.number not in self.done:
-                self.refresh(run.number, checks=checks)
-                self.done.add(run.number)
+        try:
+            for run in self.schedule:
+                if run.number not in self.done:
+                    self.refresh(run.number, checks=checks)
+                    self.done.add(run.number)
+        finally:
+            if self._pool is not None:
+                self._pool.shutdown()
+                self._pool = None
         return self
 
 
