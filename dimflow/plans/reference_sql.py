@@ -317,3 +317,345 @@ SELECT CAST(commit_ts AS DATE) AS day,
   count(*) AS events, count(DISTINCT customer_id) AS keys
 FROM (SELECT DISTINCT ON (change_seq) * FROM customer_cdc) GROUP BY 1""",
 }
+
+
+# ------------------------------------------------------------------ loads and tests
+
+
+def _per_table(template) -> str:
+    return "\nUNION ALL\n".join(template(e) for e in ENTITIES)
+
+
+def _tiebreak(e: Entity) -> str:
+    rest = [c for c in e.columns if c not in (e.key, "updated_timestamp")]
+    return ", ".join(f"{c} DESC NULLS LAST" for c in rest)
+
+
+_CUST = next(e for e in ENTITIES if e.name == "customers")
+
+REFERENCE_SQL["silver_customers_full_refresh"] = f"""
+SELECT {', '.join(_CUST.columns)}, created_timestamp AS snapshot_updated_at,
+  TIMESTAMP '{SCHEDULE[-1].run_ts}' AS processed_at
+FROM (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY updated_timestamp DESC NULLS LAST,
+      ingested_at DESC NULLS LAST, {_tiebreak(_CUST)}) AS _rn FROM shop_customers)
+WHERE _rn = 1"""
+
+REFERENCE_SQL["high_watermark"] = WAREHOUSE + _per_table(
+    lambda e: f"SELECT '{e.table}' AS table_name, CAST(run AS INTEGER) AS run, wm AS watermark FROM {e.name}_marks"
+)
+
+REFERENCE_SQL["incremental_intake"] = WAREHOUSE + _per_table(
+    lambda e: f"""SELECT '{e.table}' AS table_name, CAST(m.run AS INTEGER) AS run,
+  count(b.{e.key}) AS rows_read,
+  count(b.{e.key}) FILTER (WHERE m.wm IS NULL OR b.updated_timestamp > m.wm) AS rows_admitted,
+  count(b.{e.key}) FILTER (WHERE m.wm IS NOT NULL AND b.updated_timestamp <= m.wm) AS rows_late,
+  count(b.{e.key}) FILTER (WHERE m.wm IS NOT NULL AND b.updated_timestamp IS NULL) AS rows_null_ts,
+  (SELECT count(*) FROM {e.name}_written w WHERE w.run = m.run) AS keys_written
+FROM {e.name}_marks m LEFT JOIN {e.table} b ON b.ingest_batch = m.batch GROUP BY m.run"""
+)
+
+REFERENCE_SQL["silver_change_history"] = WAREHOUSE + _per_table(
+    lambda e: f"""SELECT '{e.table}' AS table_name, CAST(m.run AS INTEGER) AS run,
+  count(x.{e.key}) FILTER (WHERE x.run = m.run AND x.first_run = m.run) AS rows_inserted,
+  count(x.{e.key}) FILTER (WHERE x.run = m.run AND x.first_run < m.run) AS rows_updated,
+  CAST(0 AS BIGINT) AS rows_deleted,
+  count(DISTINCT x.{e.key}) FILTER (WHERE x.first_run <= m.run) AS rows_after
+FROM {e.name}_marks m LEFT JOIN (
+  SELECT {e.key}, run, min(run) OVER (PARTITION BY {e.key}) AS first_run FROM {e.name}_written) x
+  ON x.first_run <= m.run
+GROUP BY m.run"""
+)
+
+_NOT_NULL = {
+    "customers": ("customer_id", "snapshot_updated_at"),
+    "employees": ("employee_id", "store_id"),
+    "products": ("product_id", "snapshot_updated_at"),
+    "stores": ("store_id", "snapshot_updated_at"),
+    "orders": ("order_id", "customer_id", "store_id"),
+    "order_items": ("order_item_id", "order_id", "product_id"),
+}
+_KEYS = {e.name: e.key for e in ENTITIES}
+_RELS = (
+    ("employees", "store_id", "stores"),
+    ("orders", "customer_id", "customers"),
+    ("orders", "store_id", "stores"),
+    ("order_items", "order_id", "orders"),
+    ("order_items", "product_id", "products"),
+)
+
+
+def _technical_tests() -> str:
+    parts = []
+    for model, cols in _NOT_NULL.items():
+        for c in cols:
+            parts.append(
+                f"SELECT '{model}' AS model, '{c}' AS column_name, 'not_null' AS test, "
+                f"count(*) FILTER (WHERE {c} IS NULL) AS violations FROM {model}_silver"
+            )
+        k = _KEYS[model]
+        parts.append(
+            f"SELECT '{model}', '{k}', 'unique', (SELECT count(*) FROM (SELECT {k} FROM {model}_silver "
+            f"WHERE {k} IS NOT NULL GROUP BY {k} HAVING count(*) > 1))"
+        )
+    for child, col, parent in _RELS:
+        parts.append(
+            f"SELECT '{child}', '{col}', 'relationships', (SELECT count(*) FROM {child}_silver c "
+            f"WHERE c.{col} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {parent}_silver p "
+            f"WHERE p.{_KEYS[parent]} = c.{col}))"
+        )
+    body = "\nUNION ALL ".join(parts)
+    return f"SELECT *, CASE WHEN violations = 0 THEN 'pass' ELSE 'fail' END AS status FROM ({body})"
+
+
+REFERENCE_SQL["silver_technical_tests"] = WAREHOUSE + _technical_tests()
+
+REFERENCE_SQL["orphan_keys"] = WAREHOUSE + "\nUNION ALL\n".join(
+    f"""SELECT '{child}.{col} -> {parent}' AS relationship, c.{col} AS key_value, count(*) AS child_rows
+FROM {child}_silver c WHERE c.{col} IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM {parent}_silver p WHERE p.{_KEYS[parent]} = c.{col})
+GROUP BY c.{col}"""
+    for child, col, parent in _RELS
+)
+
+
+def _verdict(name: str, severity: str, count_sql: str, with_severity: bool = True) -> str:
+    status = "'pass'" if severity == "error" else "'pass'"
+    bad = "'fail'" if severity == "error" else "'warn'"
+    sev = f"'{severity}' AS severity, " if with_severity else ""
+    return (
+        f"SELECT '{name}' AS test, {sev}v AS violations, CASE WHEN v = 0 THEN {status} ELSE {bad} END AS status "
+        f"FROM (SELECT ({count_sql}) AS v)"
+    )
+
+
+REFERENCE_SQL["silver_business_tests"] = WAREHOUSE + "\nUNION ALL ".join(
+    [
+        _verdict(
+            "wide_keys",
+            "warn",
+            "SELECT count(*) FROM wide WHERE order_id IS NULL OR product_id IS NULL OR store_id IS NULL "
+            "OR order_item_id IS NULL OR customer_id IS NULL",
+        ),
+        _verdict(
+            "wide_grain",
+            "error",
+            "SELECT count(*) FROM (SELECT 1 FROM wide GROUP BY order_id, order_item_id HAVING count(*) > 1)",
+        ),
+        _verdict(
+            "order_totals",
+            "error",
+            "SELECT count(*) FROM (SELECT round(max(total_amount), 2) AS t, round(sum(line_amount), 2) AS s "
+            "FROM wide GROUP BY order_id) WHERE t <> s",
+        ),
+    ]
+)
+
+_OVERLAP = """SELECT {key} AS k, valid_from, valid_to, lead(valid_from) OVER (
+  PARTITION BY {key} ORDER BY valid_from NULLS FIRST) AS next_valid_from FROM dim_{name}"""
+
+REFERENCE_SQL["gold_dimension_tests"] = WAREHOUSE + "\nUNION ALL ".join(
+    [
+        _verdict(
+            "one_current",
+            "error",
+            f"SELECT count(*) FROM (SELECT customer_id FROM dim_customers WHERE valid_to = {OPEN_END} "
+            "GROUP BY customer_id HAVING count(*) <> 1)",
+            with_severity=False,
+        ),
+        _verdict(
+            "no_overlap",
+            "error",
+            "SELECT count(*) FROM (" + _OVERLAP.format(key="customer_id", name="customers") + ") "
+            "WHERE valid_to > next_valid_from",
+            with_severity=False,
+        ),
+    ]
+)
+
+_DIM_KEYS = {
+    "customers": "customer_id",
+    "employees": "employee_id",
+    "products": "product_id",
+    "stores": "store_id",
+    "orders": "order_id",
+}
+
+REFERENCE_SQL["dimension_overlaps"] = WAREHOUSE + "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS dimension, CAST(k AS BIGINT) AS business_key, valid_from, valid_to, next_valid_from "
+    f"FROM ({_OVERLAP.format(key=key, name=name)}) WHERE valid_to > next_valid_from"
+    for name, key in _DIM_KEYS.items()
+)
+
+REFERENCE_SQL["open_version_counts"] = WAREHOUSE + "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS dimension, CAST({key} AS BIGINT) AS business_key, "
+    f"count(*) FILTER (WHERE valid_to = {OPEN_END}) AS open_versions, count(*) AS total_versions "
+    f"FROM dim_{name} GROUP BY {key} HAVING count(*) FILTER (WHERE valid_to = {OPEN_END}) <> 1"
+    for name, key in _DIM_KEYS.items()
+)
+
+REFERENCE_SQL["order_status_transitions"] = WAREHOUSE + """
+SELECT order_status AS from_status, nxt AS to_status, count(*) AS transitions FROM (
+  SELECT order_status, lead(order_status) OVER w AS nxt, lead(1) OVER w AS has_next FROM dim_orders
+  WINDOW w AS (PARTITION BY order_id ORDER BY valid_from NULLS FIRST, valid_to NULLS FIRST))
+WHERE has_next IS NOT NULL GROUP BY 1, 2"""
+
+REFERENCE_SQL["customer_change_counts"] = WAREHOUSE + """
+SELECT customer_id, count(*) AS versions,
+  CAST(sum(CASE WHEN has_prev IS NOT NULL AND prev_city IS DISTINCT FROM customer_city THEN 1 ELSE 0 END) AS BIGINT)
+    AS city_changes,
+  CAST(sum(CASE WHEN has_prev IS NOT NULL AND prev_name IS DISTINCT FROM customer_last_name THEN 1 ELSE 0 END)
+    AS BIGINT) AS name_changes
+FROM (SELECT customer_id, customer_city, customer_last_name, lag(1) OVER w AS has_prev,
+        lag(customer_city) OVER w AS prev_city, lag(customer_last_name) OVER w AS prev_name FROM dim_customers
+      WINDOW w AS (PARTITION BY customer_id ORDER BY valid_from NULLS FIRST, valid_to NULLS FIRST))
+GROUP BY customer_id"""
+
+REFERENCE_SQL["store_headcount_as_of"] = WAREHOUSE + """
+SELECT store_id, count(*) AS headcount, CAST(sum(salary) AS DECIMAL(20,2)) AS payroll FROM dim_employees
+WHERE valid_from <= TIMESTAMP '2026-06-30 00:00:00' AND TIMESTAMP '2026-06-30 00:00:00' < valid_to
+  AND upper(trim(employee_is_active)) = 'Y'
+GROUP BY store_id"""
+
+REFERENCE_SQL["unknown_member_rate"] = WAREHOUSE + """,
+om AS (SELECT order_id, max(CAST(date_trunc('month', order_timestamp) AS DATE)) AS month FROM wide GROUP BY 1),
+fm AS (SELECT om.month, f.* FROM fact f LEFT JOIN om USING (order_id)),
+agg AS (SELECT month, count(*) AS fact_lines,
+  count(*) FILTER (WHERE customer_sk = 'UNKNOWN') AS c, count(*) FILTER (WHERE product_sk = 'UNKNOWN') AS p,
+  count(*) FILTER (WHERE store_sk = 'UNKNOWN') AS s FROM fm GROUP BY month)
+SELECT month, 'customer' AS dimension, fact_lines, c AS unknown_lines, c / fact_lines AS unknown_share FROM agg
+UNION ALL SELECT month, 'product', fact_lines, p, p / fact_lines FROM agg
+UNION ALL SELECT month, 'store', fact_lines, s, s / fact_lines FROM agg""".replace(
+    "WITH ", "WITH ", 1
+)
+
+REFERENCE_SQL["monthly_cohort_retention"] = WAREHOUSE + """,
+act AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', order_timestamp) AS DATE) AS m FROM orders_silver
+        WHERE customer_id IS NOT NULL AND order_timestamp IS NOT NULL),
+coh AS (SELECT customer_id, min(m) AS cohort FROM act GROUP BY 1),
+sizes AS (SELECT cohort, count(*) AS cohort_size FROM coh GROUP BY 1)
+SELECT c.cohort AS cohort_month, CAST(date_diff('month', c.cohort, a.m) AS INTEGER) AS month_offset,
+  count(*) AS active_customers, s.cohort_size, count(*) / s.cohort_size AS retention
+FROM act a JOIN coh c USING (customer_id) JOIN sizes s ON s.cohort = c.cohort
+GROUP BY 1, 2, s.cohort_size"""
+
+REFERENCE_SQL["basket_pair_counts"] = WAREHOUSE + """,
+basket AS (SELECT DISTINCT order_id, product_id FROM order_items_silver
+           WHERE order_id IS NOT NULL AND product_id IS NOT NULL)
+SELECT x.product_id AS product_a, y.product_id AS product_b, count(*) AS orders
+FROM basket x JOIN basket y ON x.order_id = y.order_id AND x.product_id < y.product_id
+GROUP BY 1, 2 HAVING count(*) >= 3"""
+
+REFERENCE_SQL["gold_fact_tests"] = WAREHOUSE + "\nUNION ALL ".join(
+    [
+        _verdict(
+            "fact_grain",
+            "error",
+            "SELECT count(*) FROM (SELECT 1 FROM fact GROUP BY order_item_id HAVING count(*) > 1)",
+            with_severity=False,
+        )
+    ]
+    + [
+        _verdict(
+            f"{dim[:-1]}_temporal",
+            "error",
+            f"""SELECT count(*) FROM fact f JOIN (
+  SELECT w.order_item_id, COALESCE(d.{dim[:-1]}_sk, 'UNKNOWN') AS expected FROM wide w
+  LEFT JOIN dim_{dim} d ON w.{dim[:-1]}_id = d.{dim[:-1]}_id AND d.valid_from <= w.order_timestamp
+    AND w.order_timestamp < d.valid_to
+  WHERE w.order_item_id IS NOT NULL) e ON f.order_item_id = e.order_item_id
+WHERE f.{dim[:-1]}_sk IS DISTINCT FROM e.expected""",
+            with_severity=False,
+        )
+        for dim in ("customers", "products", "stores")
+    ]
+)
+
+_COMPARED = (
+    "first_name, last_name, email, phone, city, province, country, created_timestamp, updated_timestamp, is_active"
+)
+
+
+def _state_at(name: str, key: str, run: int) -> str:
+    return (
+        f"(SELECT * EXCLUDE (_rn) FROM (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY run DESC) AS _rn "
+        f"FROM {name}_staged WHERE run <= {run}) WHERE _rn = 1)"
+    )
+
+
+_CMP = [c.strip() for c in _COMPARED.split(",")]
+REFERENCE_SQL["change_feed"] = (
+    WAREHOUSE
+    + f""",
+bef AS {_state_at('customers', 'customer_id', SCHEDULE[1].number)},
+aft AS {_state_at('customers', 'customer_id', SCHEDULE[2].number)}
+SELECT 'insert' AS change_type, a.customer_id, {', '.join('a.' + c for c in _CMP)} FROM aft a
+  WHERE NOT EXISTS (SELECT 1 FROM bef b WHERE b.customer_id = a.customer_id)
+UNION ALL SELECT 'delete', b.customer_id, {', '.join('b.' + c for c in _CMP)} FROM bef b
+  WHERE NOT EXISTS (SELECT 1 FROM aft a WHERE a.customer_id = b.customer_id)
+UNION ALL SELECT 'update_preimage', b.customer_id, {', '.join('b.' + c for c in _CMP)} FROM bef b
+  JOIN aft a ON a.customer_id = b.customer_id WHERE {' OR '.join(f'a.{c} IS DISTINCT FROM b.{c}' for c in _CMP)}
+UNION ALL SELECT 'update_postimage', a.customer_id, {', '.join('a.' + c for c in _CMP)} FROM bef b
+  JOIN aft a ON a.customer_id = b.customer_id WHERE {' OR '.join(f'a.{c} IS DISTINCT FROM b.{c}' for c in _CMP)}"""
+)
+
+_LIMITS = {
+    "customers": {"first_name": 100, "last_name": 100, "email": 255, "phone": 50, "city": 100,
+                  "province": 100, "country": 100, "is_active": 1},
+    "stores": {"store_name": 255, "city": 100, "province": 100, "country": 100, "is_active": 1},
+    "products": {"product_name": 255, "category": 100, "brand": 100, "is_active": 1},
+    "employees": {"first_name": 100, "last_name": 100, "email": 255, "job_title": 100, "is_active": 1},
+    "orders": {"payment_method": 50, "order_status": 50, "is_active": 1},
+    "order_items": {"is_active": 1},
+}
+
+
+def _violations(e: Entity) -> str:
+    parts = [
+        f"SELECT '{e.table}' AS table_name, {e.key} AS key_value, ingest_batch, 'dup_key' AS rule, "
+        f"'{e.key}' AS column_name, count(*) AS n_rows FROM {e.table} GROUP BY {e.key}, ingest_batch "
+        f"HAVING count(*) > 1"
+    ]
+    for c, limit in _LIMITS[e.name].items():
+        parts.append(
+            f"SELECT '{e.table}', {e.key}, ingest_batch, 'too_long', '{c}', count(*) FROM {e.table} "
+            f"WHERE length({c}) > {limit} GROUP BY {e.key}, ingest_batch"
+        )
+    return "\nUNION ALL ".join(parts)
+
+
+REFERENCE_SQL["source_constraint_violations"] = _per_table(_violations)
+
+REFERENCE_SQL["source_freshness"] = (
+    "SELECT table_name, newest, date_diff('second', newest, TIMESTAMP '2026-09-07 00:00:00') AS age_seconds, "
+    "CASE WHEN newest IS NULL OR date_diff('second', newest, TIMESTAMP '2026-09-07 00:00:00') > 86400 THEN 'error' "
+    "WHEN date_diff('second', newest, TIMESTAMP '2026-09-07 00:00:00') > 43200 THEN 'warn' ELSE 'pass' END AS status "
+    "FROM ("
+    + " UNION ALL ".join(f"SELECT '{e.table}' AS table_name, max(ingested_at) AS newest FROM {e.table}" for e in ENTITIES)
+    + " UNION ALL SELECT 'customer_cdc', max(commit_ts) FROM customer_cdc)"
+)
+
+_CDC_COLS = (
+    "change_seq, customer_id, op, commit_ts, first_name, last_name, email, phone, city, province, country, is_active"
+)
+REFERENCE_SQL["redelivered_rows"] = (
+    _per_table(
+        lambda e: f"SELECT '{e.table}' AS table_name, {e.key} AS key_value, ingest_batch, count(*) AS copies "
+        f"FROM {e.table} GROUP BY ALL HAVING count(*) > 1".replace(
+            "GROUP BY ALL", f"GROUP BY {', '.join(e.columns)}, ingest_batch, ingested_at"
+        )
+    )
+    + f"\nUNION ALL SELECT 'customer_cdc', change_seq, CAST(NULL AS INTEGER), count(*) FROM customer_cdc "
+    f"GROUP BY {_CDC_COLS} HAVING count(*) > 1"
+)
+
+REFERENCE_SQL["relational_round_trip"] = _per_table(
+    lambda e: f"SELECT '{e.table}' AS table_name, {e.key} AS key_value, md5(concat_ws('||', "
+    + ", ".join(f"CAST({c} AS VARCHAR)" for c in e.columns)
+    + f")) AS row_hash FROM {e.table}"
+)
+
+REFERENCE_SQL["compact"] = (
+    WAREHOUSE
+    + "SELECT order_timestamp, order_id, order_item_id, customer_id, product_id, store_id, quantity, line_amount "
+    "FROM wide"
+)
