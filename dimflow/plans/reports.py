@@ -87,20 +87,23 @@ def grain_profile(wide: DataFrame) -> DataFrame:
     )
 
 
-def approx_grain_profile(wide: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact row count with HyperLogLog++ estimates of distinct items, orders, customers and
-    products (relative standard deviation ``rsd``); one pass, fixed-size sketches."""
+def approx_distinct(col: str, lg_k: int = 16) -> Column:
+    """Estimated number of distinct non-null values of ``col``: a mergeable HLL sketch per
+    partition, merged per group.  Small sets are kept as exact coupon lists inside the sketch,
+    so small groups are counted exactly; large ones have a relative error near
+    ``1.04 / sqrt(2 ** lg_k)`` (0.4% at the default), in at most a few tens of KB per group."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double")
+
+
+def approx_grain_profile(wide: DataFrame) -> DataFrame:
+    """Exact row count with sketch estimates of distinct items, orders, customers and
+    products; one pass over four columns."""
     return wide.agg(
         F.count(F.lit(1)).alias("total_rows"),
-        *[
-            F.approx_count_distinct(c, rsd).cast("double").alias(name)
-            for c, name in (
-                ("order_item_id", "approx_items"),
-                ("order_id", "approx_orders"),
-                ("customer_id", "approx_customers"),
-                ("product_id", "approx_products"),
-            )
-        ],
+        approx_distinct("order_item_id").alias("approx_items"),
+        approx_distinct("order_id").alias("approx_orders"),
+        approx_distinct("customer_id").alias("approx_customers"),
+        approx_distinct("product_id").alias("approx_products"),
     )
 
 
@@ -455,10 +458,10 @@ def heavy_hitter_products(items: DataFrame, support: float = 0.01) -> DataFrame:
     )
 
 
-def approx_distinct_customers(orders: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per store and month: exact order count and a HyperLogLog++ estimate of distinct
-    customers."""
+def approx_distinct_customers(orders: DataFrame) -> DataFrame:
+    """Per store and month: exact order count and a sketch estimate of distinct customers
+    (0 when there are none)."""
     return orders.groupBy("store_id", month_start("order_timestamp").alias("month")).agg(
         F.count(F.lit(1)).alias("orders"),
-        F.approx_count_distinct("customer_id", rsd).cast("double").alias("approx_customers"),
+        F.coalesce(approx_distinct("customer_id"), F.lit(0.0)).alias("approx_customers"),
     )
