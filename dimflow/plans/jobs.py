@@ -199,6 +199,18 @@ def wide_customer_join(spark: SparkSession, bronze_dir: str) -> DataFrame:
     return reports.wide_customer_join(wh.wide(), wh.silver("customers"))
 
 
+def customer_join_broadcast(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """The wide-to-customer join with the customer side broadcast after a size check."""
+    wh = _wh(spark, bronze_dir)
+    return reports.wide_customer_join(wh.wide(), wh.silver("customers"), strategy="broadcast")
+
+
+def customer_join_merge(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """The wide-to-customer join forced to a sort-merge join."""
+    wh = _wh(spark, bronze_dir)
+    return reports.wide_customer_join(wh.wide(), wh.silver("customers"), strategy="merge")
+
+
 def file_layout(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """File count, bytes, rows and small files of the written wide table."""
     wh = _wh(spark, bronze_dir)

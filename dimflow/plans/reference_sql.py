@@ -659,3 +659,6 @@ REFERENCE_SQL["compact"] = (
     + "SELECT order_timestamp, order_id, order_item_id, customer_id, product_id, store_id, quantity, line_amount "
     "FROM wide"
 )
+
+REFERENCE_SQL["customer_join_broadcast"] = REFERENCE_SQL["wide_customer_join"]
+REFERENCE_SQL["customer_join_merge"] = REFERENCE_SQL["wide_customer_join"]

@@ -49,15 +49,24 @@ def sales_preview(wide: DataFrame, n: int = 1000, columns=SALES_COLUMNS) -> Data
     return wide.select(*columns).limit(n)
 
 
-def wide_customer_join(wide: DataFrame, customers: DataFrame, strategy: str = "auto") -> DataFrame:
+def wide_customer_join(
+    wide: DataFrame, customers: DataFrame, strategy: str = "auto", broadcast_max_rows: int = 2_000_000
+) -> DataFrame:
     """Inner join of wide rows to silver customers on customer_id, with the customer's city.
 
-    ``strategy`` picks the physical join: ``auto`` (adaptive execution decides from runtime
-    sizes), ``broadcast`` (for a customer table of known small size) or ``merge``
-    (sort-merge).  The result does not depend on it."""
+    ``strategy`` picks the physical join, and the result never depends on it:
+
+    * ``auto``: adaptive execution decides from runtime sizes;
+    * ``broadcast``: the customer side is broadcast only after counting it at no more than
+      ``broadcast_max_rows`` rows (two columns each); above that the join falls back to a
+      sort-merge join;
+    * ``merge``: a sort-merge join (both sides shuffled on the key; a hot customer's rows
+      are split by adaptive skew handling).
+    """
     right = customers.select(F.col("customer_id").alias("_cid"), "city")
     if strategy == "broadcast":
-        right = F.broadcast(right)
+        small = right.limit(broadcast_max_rows + 1).count() <= broadcast_max_rows
+        right = F.broadcast(right) if small else right.hint("merge")
     elif strategy == "merge":
         right = right.hint("merge")
     elif strategy != "auto":
