@@ -235,3 +235,72 @@ __all__ = [
     "stage_dimension",
     "stage_orders",
 ]
+
+
+# ------------------------------------------------------------- named retail model steps
+
+
+def stage_customers(silver: DataFrame) -> DataFrame:
+    """Customer dimension input: ``customer_sk``, every other column prefixed ``customer_``."""
+    return stage_dimension(silver, CUSTOMERS)
+
+
+def stage_employees(silver: DataFrame) -> DataFrame:
+    """Employee dimension input: ``employee_sk``; job title, salary and store keep their names."""
+    return stage_dimension(silver, EMPLOYEES)
+
+
+def stage_products(silver: DataFrame) -> DataFrame:
+    """Product dimension input: ``product_sk``; only audit columns are prefixed."""
+    return stage_dimension(silver, PRODUCTS)
+
+
+def stage_stores(silver: DataFrame) -> DataFrame:
+    """Store dimension input: ``store_sk``; location and audit columns are prefixed."""
+    return stage_dimension(silver, STORES)
+
+
+def dim_customers(dim: DataFrame | None, staged: DataFrame, run_ts: str) -> DataFrame:
+    """One snapshot merge of the customer history by ``customer_snapshot_updated_at``."""
+    return merge_dimension(dim, staged, CUSTOMERS, run_ts)
+
+
+def dim_employees(dim: DataFrame | None, staged: DataFrame, run_ts: str) -> DataFrame:
+    """One snapshot merge of the employee history by ``employee_snapshot_updated_at``."""
+    return merge_dimension(dim, staged, EMPLOYEES, run_ts)
+
+
+def dim_products(dim: DataFrame | None, staged: DataFrame, run_ts: str) -> DataFrame:
+    """One snapshot merge of the product history by ``product_snapshot_updated_at``."""
+    return merge_dimension(dim, staged, PRODUCTS, run_ts)
+
+
+def dim_stores(dim: DataFrame | None, staged: DataFrame, run_ts: str) -> DataFrame:
+    """One snapshot merge of the store history by ``store_snapshot_updated_at``."""
+    return merge_dimension(dim, staged, STORES, run_ts)
+
+
+def dim_orders(dim: DataFrame | None, staged: DataFrame, run_ts: str) -> DataFrame:
+    """One snapshot merge of the order history by ``order_updated_timestamp`` (the first
+    version is not back-dated)."""
+    return merge_dimension(dim, staged, ORDERS, run_ts)
+
+
+def _silver_model(entity: Entity):
+    def model(source: DataFrame, target: DataFrame | None, run_ts: str) -> DataFrame:
+        return silver_run(source, target, entity, run_ts)
+
+    model.__name__ = f"silver_{entity.name}"
+    model.__doc__ = (
+        f"One incremental run of silver {entity.name}: watermark filter, latest row per "
+        f"{entity.key}, whole-row upsert ({len(entity.silver_columns)} columns)."
+    )
+    return model
+
+
+silver_customers = _silver_model(CUSTOMERS)
+silver_employees = _silver_model(EMPLOYEES)
+silver_products = _silver_model(PRODUCTS)
+silver_stores = _silver_model(STORES)
+silver_orders = _silver_model(ORDERS)
+silver_order_items = _silver_model(ORDER_ITEMS)

@@ -126,3 +126,41 @@ def gold_fact_suite(fact: DataFrame, wide: DataFrame, dims: Mapping[str, DataFra
         bad = check_temporal(fact, expected, "order_item_id", sk_column(entity))
         out = out.unionByName(_verdict(name, "error", bad))
     return out.drop("severity")
+
+
+# ------------------------------------------------------------ the individual tests
+
+
+def check_wide_keys(wide: DataFrame) -> DataFrame:
+    """Wide rows where any of the five ids is null (a warning, not an error)."""
+    return check_any_null(wide, WIDE_IDS)
+
+
+def check_wide_grain(wide: DataFrame) -> DataFrame:
+    """Repeated (order_id, order_item_id) pairs with their row counts."""
+    return check_grain(wide, ["order_id", "order_item_id"])
+
+
+def check_order_totals(wide: DataFrame) -> DataFrame:
+    """Orders whose max total and line sum differ after rounding."""
+    return check_totals(wide, "order_id", "total_amount", "line_amount")
+
+
+def check_fact_grain(fact: DataFrame) -> DataFrame:
+    """Repeated order_item_id values of the fact (null is one group)."""
+    return check_grain(fact, ["order_item_id"])
+
+
+def check_customer_temporal(fact: DataFrame, wide: DataFrame, dim_customers: DataFrame) -> DataFrame:
+    """Fact rows whose customer_sk differs from a fresh lookup at order time."""
+    return check_temporal(fact, expected_keys(wide, dim_customers, CUSTOMERS), "order_item_id", "customer_sk")
+
+
+def check_product_temporal(fact: DataFrame, wide: DataFrame, dim_products: DataFrame) -> DataFrame:
+    """Fact rows whose product_sk differs from a fresh lookup at order time."""
+    return check_temporal(fact, expected_keys(wide, dim_products, PRODUCTS), "order_item_id", "product_sk")
+
+
+def check_store_temporal(fact: DataFrame, wide: DataFrame, dim_stores: DataFrame) -> DataFrame:
+    """Fact rows whose store_sk differs from a fresh lookup at order time."""
+    return check_temporal(fact, expected_keys(wide, dim_stores, STORES), "order_item_id", "store_sk")

@@ -28,6 +28,25 @@ RECOMMENDED_CONF = {
 }
 
 
+def cluster_conf(total_cores: int, partition_bytes: str = "256MB") -> dict[str, str]:
+    """Sizing for a large cluster on top of :data:`RECOMMENDED_CONF`.
+
+    Shuffles start with enough partitions for every core to get several (adaptive execution
+    then coalesces them to ``partition_bytes`` each), scans split files at the same size,
+    and a shuffle partition counts as skewed, and is split, at twice that size and four
+    times the median."""
+    return {
+        **RECOMMENDED_CONF,
+        "spark.sql.shuffle.partitions": str(max(200, total_cores * 3)),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(max(200, total_cores * 8)),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": partition_bytes,
+        "spark.sql.files.maxPartitionBytes": partition_bytes,
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512MB",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
+    }
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "dimflow") -> SparkSession:
     """A local-mode session with the recommended settings and the web UI off."""
     builder = (
