@@ -2,9 +2,9 @@
 the open (current) version ends at 9999-12-31.
 
 :func:`scd2_merge` is one snapshot run with the timestamp strategy; :func:`scd2_backfill`
-computes what successive runs would produce in a single pass.  Both are set-based and touch a
-key's versions in one shuffle partitioned by key; a key has only a handful of versions, so a
-hot key does not make a hot partition here.
+computes what successive runs would produce in a single pass.  All are set-based; windows
+partition by key, and a key has only a handful of versions, so a hot key does not make a hot
+partition here.
 """
 
 from __future__ import annotations
@@ -30,6 +30,20 @@ def next_version_start(dim: DataFrame, key: str) -> DataFrame:
     return dim.withColumn("next_valid_from", F.lead(VALID_FROM).over(w))
 
 
+def _new_versions(staged: DataFrame, updated_at: str, stamp: dict[str, Column] | None) -> DataFrame:
+    rows = staged
+    for name, value in (stamp or {}).items():
+        rows = rows.withColumn(name, value)
+    return rows.withColumn(VALID_FROM, F.col(updated_at)).withColumn(VALID_TO, open_end())
+
+
+def _opens_new(n_open: Column, n_dated: Column, last_from: Column, u: Column) -> Column:
+    """Whether a staged row opens a new version: its key has no open version, or every open
+    version has a known start earlier than ``u``."""
+    later = (n_dated == n_open) & u.isNotNull() & (last_from < u)
+    return F.coalesce(n_open.isNull() | (n_open == 0) | later, F.lit(False))
+
+
 def scd2_merge(
     dim: DataFrame | None,
     staged: DataFrame,
@@ -49,15 +63,17 @@ def scd2_merge(
       changes; keys missing from ``staged`` stay open; closed versions never change.
 
     A rerun with the same ``staged`` is a no-op.  ``stamp`` adds columns to new versions only
-    (for example the gold processing time).  Open versions and staged rows are brought
-    together by a single window over the key instead of a join plus re-aggregation, so the
-    whole merge costs one shuffle of the open versions and the staged rows.
+    (for example the gold processing time).
+
+    The plan is built for the daily case, where ``staged`` holds only the rows that changed
+    since the last merge and the dimension is large: the open versions of the staged keys
+    are found with a semi join, decisions are made per staged key, and only open versions
+    are joined to the closing times.  When the staged rows are small, adaptive execution
+    broadcasts them and the dimension is only scanned, never shuffled; closed versions are
+    passed through untouched.  :func:`scd2_merge_by_window` gives the same result with one
+    shuffle of everything, which suits merges where most keys change.
     """
-    stamp = stamp or {}
-    new_rows = staged
-    for name, value in stamp.items():
-        new_rows = new_rows.withColumn(name, value)
-    new_rows = new_rows.withColumn(VALID_FROM, F.col(updated_at)).withColumn(VALID_TO, open_end())
+    new_rows = _new_versions(staged, updated_at, stamp)
     if dim is None:
         return new_rows
     columns = dim.columns
@@ -66,37 +82,67 @@ def scd2_merge(
         raise ValueError(f"staged rows lack dimension columns: {missing}")
     new_rows = new_rows.select(*columns)
 
+    open_rows = current_versions(dim)
+    closed_rows = dim.where(~(F.col(VALID_TO) == open_end()) | F.col(VALID_TO).isNull())
+    staged_keys = new_rows.select(key)
+    open_info = (
+        open_rows.join(staged_keys, key, "left_semi")
+        .groupBy(key)
+        .agg(
+            F.count(F.lit(1)).alias("_n_open"),
+            F.count(VALID_FROM).alias("_n_dated"),
+            F.max(VALID_FROM).alias("_last_from"),
+        )
+    )
+    decided = new_rows.join(open_info, key, "left").withColumn(
+        "_opens", _opens_new(F.col("_n_open"), F.col("_n_dated"), F.col("_last_from"), F.col(VALID_FROM))
+    )
+    inserts = decided.where(F.col("_opens")).select(*columns)
+    closes = decided.where(F.col("_opens") & F.col("_n_open").isNotNull()).select(
+        F.col(key).alias("_close_key"), F.col(VALID_FROM).alias("_close_at")
+    )
+    reopened = open_rows.join(closes, open_rows[key] == closes["_close_key"], "left").select(
+        *[
+            F.coalesce(F.col("_close_at"), F.col(VALID_TO)).alias(VALID_TO) if c == VALID_TO else F.col(c)
+            for c in columns
+        ]
+    )
+    return closed_rows.unionByName(reopened).unionByName(inserts)
+
+
+def scd2_merge_by_window(
+    dim: DataFrame | None,
+    staged: DataFrame,
+    key: str,
+    updated_at: str,
+    stamp: dict[str, Column] | None = None,
+) -> DataFrame:
+    """:func:`scd2_merge` as one shuffle: open versions and staged rows are brought together
+    by a single window over the key.  Preferable when most keys change (a full reload)."""
+    new_rows = _new_versions(staged, updated_at, stamp)
+    if dim is None:
+        return new_rows
+    columns = dim.columns
+    new_rows = new_rows.select(*columns)
     open_rows = current_versions(dim)
     closed_rows = dim.where(~(F.col(VALID_TO) == open_end()) | F.col(VALID_TO).isNull())
 
     both = open_rows.withColumn("_src", F.lit(0)).unionByName(new_rows.withColumn("_src", F.lit(1)))
     w = Window.partitionBy(key)
     is_open = F.col("_src") == 0
-    n_open = F.sum(is_open.cast("int")).over(w)
-    n_open_dated = F.sum((is_open & F.col(VALID_FROM).isNotNull()).cast("int")).over(w)
-    last_open_from = F.max(F.when(is_open, F.col(VALID_FROM))).over(w)
-    u = F.max(F.when(~is_open, F.col(VALID_FROM))).over(w)
-    has_staged = F.max(F.col("_src")).over(w) == 1
     decided = both.select(
         "*",
-        n_open.alias("_n_open"),
-        n_open_dated.alias("_n_dated"),
-        last_open_from.alias("_last_from"),
-        u.alias("_u"),
-        has_staged.alias("_has_staged"),
-    )
-    opens_new = F.col("_has_staged") & (
-        (F.col("_n_open") == 0)
-        | (
-            (F.col("_n_dated") == F.col("_n_open"))
-            & F.col("_u").isNotNull()
-            & (F.col("_last_from") < F.col("_u"))
-        )
+        F.sum(is_open.cast("int")).over(w).alias("_n_open"),
+        F.sum((is_open & F.col(VALID_FROM).isNotNull()).cast("int")).over(w).alias("_n_dated"),
+        F.max(F.when(is_open, F.col(VALID_FROM))).over(w).alias("_last_from"),
+        F.max(F.when(~is_open, F.col(VALID_FROM))).over(w).alias("_u"),
+        (F.max(F.col("_src")).over(w) == 1).alias("_has_staged"),
     )
-    decided = decided.withColumn("_opens_new", F.coalesce(opens_new, F.lit(False)))
-    merged = decided.where(is_open | F.col("_opens_new")).withColumn(
+    opens = F.col("_has_staged") & _opens_new(F.col("_n_open"), F.col("_n_dated"), F.col("_last_from"), F.col("_u"))
+    decided = decided.withColumn("_opens", F.coalesce(opens, F.lit(False)))
+    merged = decided.where(is_open | F.col("_opens")).withColumn(
         VALID_TO,
-        F.when(is_open & F.col("_opens_new"), F.col("_u")).otherwise(F.col(VALID_TO)),
+        F.when(is_open & F.col("_opens"), F.col("_u")).otherwise(F.col(VALID_TO)),
     )
     return closed_rows.unionByName(merged.select(*columns))
 

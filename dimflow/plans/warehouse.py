@@ -20,6 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dimflow.functions.time import ts_lit
 from dimflow.plans import models
 from dimflow.plans.schema import BY_NAME, ENTITIES, ORDERS, SCHEDULE, Entity, Run
 from dimflow.plans.suites import (
@@ -131,7 +132,13 @@ class Warehouse:
                 staged = models.stage_orders(self.wide(number))
             else:
                 staged = models.stage_dimension(s[entity.name], entity)
-            previous = self.dim(entity.name, prev) if self.dim_runs.get(entity.name) else None
+            merged_before = sorted(self.dim_runs.get(entity.name, set()))
+            previous = self.dim(entity.name, prev) if merged_before else None
+            if merged_before:
+                # Only silver rows written since the dimension's last merge can open a
+                # version; older rows already opened theirs (or were rejected) then.
+                since = ts_lit(self.run(merged_before[-1]).run_ts)
+                staged = staged.where(F.col(entity.prefix + "processed_at") > since)
             merged = models.merge_dimension(previous, staged, entity, run.run_ts)
             dim_jobs.append((merged, self._path("dim", entity.name, f"run-{number}")))
         self._write_all(dim_jobs)

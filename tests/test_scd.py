@@ -88,3 +88,31 @@ def test_repeated_merges_equal_backfill(spark):
         frame(spark, "id bigint, attr string, u timestamp_ntz, run int", all_versions), "id", "u", "run"
     )
     assert versions(dim) == versions(hist)
+
+
+def test_merge_plans_agree(spark):
+    from dimflow.operators.scd import scd2_merge_by_window
+
+    rng = random.Random(11)
+    dim_rows = []
+    for key in range(60):
+        n = rng.choice([0, 1, 1, 2, 3])
+        start = 1
+        for v in range(n):
+            end = start + rng.randint(1, 5)
+            closed = v < n - 1 or rng.random() < 0.2
+            frm = None if rng.random() < 0.05 else ts(f"2026-01-{start:02d}")
+            dim_rows.append((key, f"k{key}v{v}", frm, ts(f"2026-01-{end:02d}") if closed else OPEN, None))
+            start = end
+        if rng.random() < 0.1:
+            dim_rows.append((key, f"k{key}extra", ts("2026-01-20"), OPEN, None))
+    dim = frame(spark, "id bigint, attr string, valid_from timestamp_ntz, valid_to timestamp_ntz, gold_at timestamp_ntz", dim_rows)
+    staged_rows = []
+    for key in range(0, 70, 2):
+        day = rng.choice([None, 5, 10, 15, 25, 28])
+        staged_rows.append((key, f"s{key}", None if day is None else ts(f"2026-01-{day:02d}")))
+    staged = frame(spark, STAGED, staged_rows)
+    stamp = {"gold_at": ts_lit("2026-02-01 00:00:00")}
+    a = scd2_merge(dim, staged, "id", "u", stamp)
+    b = scd2_merge_by_window(dim, staged, "id", "u", stamp)
+    assert sorted(map(tuple, a.collect()), key=repr) == sorted(map(tuple, b.collect()), key=repr)
