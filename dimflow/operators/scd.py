@@ -66,11 +66,12 @@ def scd2_merge(
     (for example the gold processing time).
 
     The plan is built for the daily case, where ``staged`` holds only the rows that changed
-    since the last merge and the dimension is large: the open versions of the staged keys
-    are found with a semi join, decisions are made per staged key, and only open versions
-    are joined to the closing times.  When the staged rows are small, adaptive execution
-    broadcasts them and the dimension is only scanned, never shuffled; closed versions are
-    passed through untouched.  :func:`scd2_merge_by_window` gives the same result with one
+    since the last merge and the dimension is large.  Open versions are split by a semi and
+    an anti join on the staged keys: untouched ones pass through, and only the open versions
+    of staged keys meet the staged rows in a window over the key.  When the staged rows are
+    small, adaptive execution broadcasts their keys, so the dimension is scanned but never
+    shuffled; closed versions always pass through untouched.
+    :func:`scd2_merge_by_window` runs the window over every open version instead, one
     shuffle of everything, which suits merges where most keys change.
     """
     new_rows = _new_versions(staged, updated_at, stamp)
@@ -85,48 +86,15 @@ def scd2_merge(
     open_rows = current_versions(dim)
     closed_rows = dim.where(~(F.col(VALID_TO) == open_end()) | F.col(VALID_TO).isNull())
     staged_keys = new_rows.select(key)
-    open_info = (
-        open_rows.join(staged_keys, key, "left_semi")
-        .groupBy(key)
-        .agg(
-            F.count(F.lit(1)).alias("_n_open"),
-            F.count(VALID_FROM).alias("_n_dated"),
-            F.max(VALID_FROM).alias("_last_from"),
-        )
-    )
-    decided = new_rows.join(open_info, key, "left").withColumn(
-        "_opens", _opens_new(F.col("_n_open"), F.col("_n_dated"), F.col("_last_from"), F.col(VALID_FROM))
-    )
-    inserts = decided.where(F.col("_opens")).select(*columns)
-    closes = decided.where(F.col("_opens") & F.col("_n_open").isNotNull()).select(
-        F.col(key).alias("_close_key"), F.col(VALID_FROM).alias("_close_at")
-    )
-    reopened = open_rows.join(closes, open_rows[key] == closes["_close_key"], "left").select(
-        *[
-            F.coalesce(F.col("_close_at"), F.col(VALID_TO)).alias(VALID_TO) if c == VALID_TO else F.col(c)
-            for c in columns
-        ]
-    )
-    return closed_rows.unionByName(reopened).unionByName(inserts)
+    touched = open_rows.join(staged_keys, key, "left_semi")
+    untouched = open_rows.join(staged_keys, key, "left_anti")
+    decided = _decide_by_window(touched, new_rows, key)
+    return closed_rows.unionByName(untouched).unionByName(decided.select(*columns))
 
 
-def scd2_merge_by_window(
-    dim: DataFrame | None,
-    staged: DataFrame,
-    key: str,
-    updated_at: str,
-    stamp: dict[str, Column] | None = None,
-) -> DataFrame:
-    """:func:`scd2_merge` as one shuffle: open versions and staged rows are brought together
-    by a single window over the key.  Preferable when most keys change (a full reload)."""
-    new_rows = _new_versions(staged, updated_at, stamp)
-    if dim is None:
-        return new_rows
-    columns = dim.columns
-    new_rows = new_rows.select(*columns)
-    open_rows = current_versions(dim)
-    closed_rows = dim.where(~(F.col(VALID_TO) == open_end()) | F.col(VALID_TO).isNull())
-
+def _decide_by_window(open_rows: DataFrame, new_rows: DataFrame, key: str) -> DataFrame:
+    """Open versions and staged rows of the same keys, decided together in one window per
+    key: open versions closed where a new version opens, and the new versions that open."""
     both = open_rows.withColumn("_src", F.lit(0)).unionByName(new_rows.withColumn("_src", F.lit(1)))
     w = Window.partitionBy(key)
     is_open = F.col("_src") == 0
@@ -140,11 +108,29 @@ def scd2_merge_by_window(
     )
     opens = F.col("_has_staged") & _opens_new(F.col("_n_open"), F.col("_n_dated"), F.col("_last_from"), F.col("_u"))
     decided = decided.withColumn("_opens", F.coalesce(opens, F.lit(False)))
-    merged = decided.where(is_open | F.col("_opens")).withColumn(
+    return decided.where(is_open | F.col("_opens")).withColumn(
         VALID_TO,
         F.when(is_open & F.col("_opens"), F.col("_u")).otherwise(F.col(VALID_TO)),
     )
-    return closed_rows.unionByName(merged.select(*columns))
+
+
+def scd2_merge_by_window(
+    dim: DataFrame | None,
+    staged: DataFrame,
+    key: str,
+    updated_at: str,
+    stamp: dict[str, Column] | None = None,
+) -> DataFrame:
+    """:func:`scd2_merge` as one shuffle: every open version and every staged row meet in a
+    single window over the key.  Preferable when most keys change (a full reload)."""
+    new_rows = _new_versions(staged, updated_at, stamp)
+    if dim is None:
+        return new_rows
+    columns = dim.columns
+    open_rows = current_versions(dim)
+    closed_rows = dim.where(~(F.col(VALID_TO) == open_end()) | F.col(VALID_TO).isNull())
+    decided = _decide_by_window(open_rows, new_rows.select(*columns), key)
+    return closed_rows.unionByName(decided.select(*columns))
 
 
 def scd2_backfill(

@@ -19,6 +19,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from dimflow.functions.time import ts_lit
 from dimflow.plans import models
@@ -47,17 +48,24 @@ class Warehouse:
         self.fact_runs: set[int] = set()
         self.dim_runs: dict[str, set[int]] = {}
         self._tables: dict[str, DataFrame] = {}
+        self._schemas: dict[str, StructType] = {}
         self._pool: ThreadPoolExecutor | None = None
 
     def _read(self, path: str) -> DataFrame:
         """A written table.  States are immutable once written, so the DataFrame (its file
-        listing and schema, not its data) is made once per location."""
+        listing and schema, not its data) is made once per location; tables this object
+        wrote are read with the schema they were written with, skipping footer inference."""
         df = self._tables.get(path)
         if df is None:
-            df = table_scan(self.spark, path)
+            schema = self._schemas.get(path)
+            df = self.spark.read.schema(schema).parquet(path) if schema else table_scan(self.spark, path)
             self._tables[path] = df
         return df
 
+    def _write(self, df: DataFrame, path: str) -> None:
+        table_write(df, path)
+        self._schemas[path] = df.schema
+
     # -------------------------------------------------------------------------- reading
     def bronze(self, entity: Entity | str) -> DataFrame:
         e = BY_NAME[entity] if isinstance(entity, str) else entity
@@ -122,7 +130,7 @@ class Warehouse:
         wide = models.order_wide_table(
             s["orders"], s["customers"], s["order_items"], s["products"], s["stores"], run.run_ts
         )
-        table_write(wide, self._path("wide", f"run-{number}"))
+        self._write(wide, self._path("wide", f"run-{number}"))
         if checks and not self._gate(number, "silver_business", silver_business_suite(self.wide(number))):
             return False
 
@@ -154,7 +162,7 @@ class Warehouse:
             return True
         d = self.dims(number)
         fact = models.fact_orders(self.wide(number), d["customers"], d["products"], d["stores"])
-        table_write(fact, self._path("fact", f"run-{number}"))
+        self._write(fact, self._path("fact", f"run-{number}"))
         self.fact_runs.add(number)
         if checks and not self._gate(
             number, "gold_fact", gold_fact_suite(self.fact(number), self.wide(number), d)
@@ -168,7 +176,7 @@ class Warehouse:
         share the cluster instead of queueing behind each other."""
         if self._pool is None:
             self._pool = ThreadPoolExecutor(max_workers=8, thread_name_prefix="dimflow-write")
-        for future in [self._pool.submit(table_write, df, path) for df, path in jobs]:
+        for future in [self._pool.submit(self._write, df, path) for df, path in jobs]:
             future.result()
 
     def _gate(self, number: int, stage: str, suite: DataFrame) -> bool:
@@ -186,7 +194,7 @@ class Warehouse:
             F.col("status"),
         )
         path = self._path("checks", f"run-{number}-{STAGES.index(stage)}-{stage}")
-        table_write(log, path)
+        self._write(log, path)
         failed = self._read(path).where(F.col("status") == "fail").limit(1).count()
         return failed == 0
 
