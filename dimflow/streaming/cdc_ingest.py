@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from dimflow.operators.cdc import cdc_apply
 
 
-def ingest_changes(
+def cdc_ingest_stream(
     spark: SparkSession,
     source_dir: str,
     schema: StructType | str,
