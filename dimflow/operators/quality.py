@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimflow.operators.scd import VALID_FROM, VALID_TO, current_versions, next_version_start
+from dimflow.operators.scd import VALID_TO, current_versions, next_version_start
 from dimflow.functions.time import open_end
 
 

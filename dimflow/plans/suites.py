@@ -25,7 +25,6 @@ from dimflow.operators.quality import (
     check_relationships,
     check_temporal,
     check_totals,
-    check_unique,
     status,
 )
 from dimflow.plans.models import HOT_KEY_FRACTION, lookup_at_order_time, sk_column
@@ -54,16 +53,32 @@ def _row(model: str, column: str, test: str, violations) -> DataFrame:
 
 def silver_technical_suite(silver: Mapping[str, DataFrame]) -> DataFrame:
     """The 25 column tests on the six silver tables: model, column_name, test, violations,
-    status."""
+    status.
+
+    Each table is read once for its not-null and unique tests: rows are grouped by the key
+    (counting rows and nulls per key), and one more aggregate over those groups yields every
+    count, unpivoted to one row per test.  Relationship tests are anti joins on keys."""
     parts = []
     for model in MODEL_ORDER:
         df = silver[model]
-        counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in NOT_NULL[model]])
-        for c in NOT_NULL[model]:
-            parts.append(_row(model, c, "not_null", counts.select(F.col(c).alias("violations"))))
         key = BY_NAME[model].key
-        dup = check_unique(df, key).agg(F.count(F.lit(1)).alias("violations"))
-        parts.append(_row(model, key, "unique", dup))
+        per_key = df.groupBy(key).agg(
+            F.count(F.lit(1)).alias("_rows"),
+            *[F.count_if(F.col(c).isNull()).alias(f"_null_{c}") for c in NOT_NULL[model]],
+        )
+        totals = per_key.agg(
+            *[F.sum(f"_null_{c}").cast("bigint").alias(f"not_null|{c}") for c in NOT_NULL[model]],
+            F.count_if(F.col(key).isNotNull() & (F.col("_rows") > 1)).cast("bigint").alias(f"unique|{key}"),
+        )
+        long = totals.unpivot([], totals.columns, "_test", "violations")
+        parts.append(
+            long.select(
+                F.lit(model).alias("model"),
+                F.split("_test", r"\|")[1].alias("column_name"),
+                F.split("_test", r"\|")[0].alias("test"),
+                F.coalesce(F.col("violations"), F.lit(0)).cast("bigint").alias("violations"),
+            )
+        )
     for child, column, parent in RELATIONSHIPS:
         orphans = check_relationships(silver[child], column, silver[parent], BY_NAME[parent].key)
         parts.append(_row(child, column, "relationships", orphans.agg(F.count(F.lit(1)).alias("violations"))))

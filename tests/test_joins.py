@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
 
 from dimflow.operators.joins import hot_keys, point_in_time_join, unknown_member
 from rows import frame, ts

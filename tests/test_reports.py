@@ -5,7 +5,6 @@ answers on the regular and the odd tables)."""
 from __future__ import annotations
 
 import math
-import os
 
 import pytest
 from pyspark.sql import functions as F

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import random
 
-from pyspark.sql import functions as F
 
 from dimflow.functions.keys import surrogate_key
 from dimflow.functions.time import ts_lit
