@@ -16,7 +16,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimflow.operators.joins import hot_keys, unknown_member
+from dimflow.operators.joins import hot_keys, hot_keys_by_column, unknown_member
 from dimflow.operators.quality import (
     check_any_null,
     check_grain,
@@ -121,23 +121,30 @@ def gold_dimension_suite(dim_customers: DataFrame) -> DataFrame:
     )
 
 
-def expected_keys(wide: DataFrame, dim: DataFrame, entity) -> DataFrame:
+def _item_rows(wide: DataFrame) -> DataFrame:
+    return wide.where(F.col("order_item_id").isNotNull()).select(
+        "order_item_id", "order_id", "customer_id", "product_id", "store_id", "order_timestamp"
+    )
+
+
+def expected_keys(wide: DataFrame, dim: DataFrame, entity, hot: DataFrame | None = None) -> DataFrame:
     """A fresh point-in-time lookup of one surrogate key for every wide row with an item."""
     sk = sk_column(entity)
-    rows = wide.where(F.col("order_item_id").isNotNull()).select(
-        "order_item_id", "order_id", entity.key, "order_timestamp"
-    )
-    hot = hot_keys(rows, entity.key, HOT_KEY_FRACTION)
-    looked = lookup_at_order_time(rows, dim, entity, {sk: sk}, hot)
+    rows = _item_rows(wide)
+    if hot is None:
+        hot = hot_keys(rows, entity.key, HOT_KEY_FRACTION)
+    looked = lookup_at_order_time(rows.select("order_item_id", "order_id", entity.key, "order_timestamp"), dim, entity, {sk: sk}, hot)
     return unknown_member(looked, [sk]).select("order_item_id", sk)
 
 
 def gold_fact_suite(fact: DataFrame, wide: DataFrame, dims: Mapping[str, DataFrame]) -> DataFrame:
     """Repeated order items, and customer / product / store keys that disagree with a fresh
-    lookup: test, violations, status."""
+    lookup: test, violations, status.  Hot keys of all three lookups are found in one pass."""
     out = _verdict("fact_grain", "error", check_grain(fact, ["order_item_id"]))
-    for name, entity in (("customer_temporal", CUSTOMERS), ("product_temporal", PRODUCTS), ("store_temporal", STORES)):
-        expected = expected_keys(wide, dims[entity.name], entity)
+    lookups = (("customer_temporal", CUSTOMERS), ("product_temporal", PRODUCTS), ("store_temporal", STORES))
+    hot = hot_keys_by_column(_item_rows(wide), [e.key for _, e in lookups], HOT_KEY_FRACTION)
+    for name, entity in lookups:
+        expected = expected_keys(wide, dims[entity.name], entity, hot[entity.key])
         bad = check_temporal(fact, expected, "order_item_id", sk_column(entity))
         out = out.unionByName(_verdict(name, "error", bad))
     return out.drop("severity")

@@ -70,3 +70,18 @@ def test_overlap_touching_and_gaps(spark):
     )
     got = check_no_overlap(dim, "id").collect()
     assert [(r.id, r.valid_from) for r in got] == [("A", ts("2026-01-01"))]
+
+
+def test_quality_report_verdicts(spark):
+    from dimflow.operators.quality import Check, quality_report
+
+    rows = frame(spark, "id bigint", [(1,), (1,), (None,)])
+    report = quality_report(
+        [
+            Check("ids_not_null", check_any_null(rows, ["id"])),
+            Check("ids_unique", check_unique(rows, "id"), severity="warn"),
+            Check("grain_ok", check_grain(rows.where("id is null"), ["id"])),
+        ]
+    )
+    got = sorted((r.test, r.violations, r.status) for r in report.collect())
+    assert got == [("grain_ok", 0, "pass"), ("ids_not_null", 1, "fail"), ("ids_unique", 1, "warn")]
