@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimflow.operators.scd import VALID_FROM, VALID_TO
@@ -68,9 +68,10 @@ def hot_keys_by_column(df: DataFrame, keys: Sequence[str], fraction: float) -> d
     """:func:`hot_keys` for several key columns in one pass over ``df``.
 
     Each row contributes one (column, value) entry per key column; entries are counted with
-    a combinable aggregation and compared with their column's non-null total, computed by a
-    window over the already-aggregated counts (no second scan).  Returns one small table per
-    key column, each with at most ``1 / fraction`` rows."""
+    a combinable aggregation and compared with their column's non-null total.  The totals
+    come from the same counts (one row per key column, so their broadcast is bounded), not
+    from a window, which would put every distinct key of a column into one task.  Returns
+    one small table per key column, each with at most ``1 / fraction`` rows."""
     if not 0 < fraction <= 1:
         raise ValueError("fraction must be in (0, 1]")
     entries = df.select(
@@ -81,9 +82,9 @@ def hot_keys_by_column(df: DataFrame, keys: Sequence[str], fraction: float) -> d
     counts = entries.groupBy(F.col("_e.column").alias("column"), F.col("_e.value").alias("value")).agg(
         F.count(F.lit(1)).alias("_rows")
     )
-    total = F.sum("_rows").over(Window.partitionBy("column"))
+    totals = counts.groupBy("column").agg(F.sum("_rows").alias("_total"))
     hot = (
-        counts.withColumn("_total", total)
+        counts.join(F.broadcast(totals), "column")
         .where(F.col("_rows") >= F.col("_total") * F.lit(fraction))
         .select("column", "value")
     )
