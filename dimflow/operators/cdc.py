@@ -22,6 +22,29 @@ def normalized_op(op: str = "op") -> Column:
     return F.upper(F.trim(F.col(op)))
 
 
+def cdc_state(
+    log: DataFrame,
+    key: str,
+    seq: str,
+    op: str,
+    image: Sequence[str],
+    commit_ts: str | None = None,
+    target: DataFrame | None = None,
+) -> DataFrame:
+    """The latest event per key, deletes kept as tombstones.
+
+    This is the state to keep between incremental applications: ``target`` is the state of
+    an earlier application and ``log`` the events since.  Because the tombstones and their
+    sequence numbers are kept, an old event replayed later can never resurrect a deleted
+    key.  The winner per key is a map-side combined ``max`` over (sequence, event), so a key
+    with a third of all events sends at most one row per partition to the shuffle."""
+    cols = [key, seq, op, *image] + ([commit_ts] if commit_ts else [])
+    events = log.select(*cols)
+    if target is not None:
+        events = target.select(*cols).unionByName(events)
+    return latest_per_key(events, key, [seq])
+
+
 def cdc_apply(
     log: DataFrame,
     key: str,
@@ -29,16 +52,15 @@ def cdc_apply(
     op: str,
     image: Sequence[str],
     commit_ts: str | None = None,
+    target: DataFrame | None = None,
 ) -> DataFrame:
     """Current state: per key the event with the highest sequence wins, whatever its commit
     time; keys whose winner is a delete disappear.  An update without an earlier insert still
     creates the key.  Replaying the log in any order, or twice, gives the same result.
+    ``target`` continues from an earlier :func:`cdc_state`.
 
-    The winner per key is a map-side combined ``max`` over (sequence, event), so a key with
-    a third of all events sends at most one row per partition to the shuffle.  Output: key,
-    the image columns, ``last_change_seq`` and ``last_commit_ts``."""
-    cols = [key, seq, op, *image] + ([commit_ts] if commit_ts else [])
-    winners = latest_per_key(log.select(*cols), key, [seq])
+    Output: key, the image columns, ``last_change_seq`` and ``last_commit_ts``."""
+    winners = cdc_state(log, key, seq, op, image, commit_ts, target)
     live = winners.where(normalized_op(op) != F.lit("DELETE"))
     extra = [F.col(commit_ts).alias("last_commit_ts")] if commit_ts else []
     return live.select(key, *image, F.col(seq).alias("last_change_seq"), *extra)

@@ -81,3 +81,27 @@ def test_union_by_name_fills_missing_columns(spark):
     new = frame(spark, "id bigint, a string, phone string", [(2, "y", "555")])
     got = sorted(map(tuple, union_by_name([old, new]).select("id", "a", "phone").collect()))
     assert got == [(1, "x", None), (2, "y", "555")]
+
+
+def test_incremental_application_keeps_tombstones(spark):
+    from dimflow.operators.cdc import cdc_state
+
+    first = frame(
+        spark,
+        LOG,
+        [(1, 1, "INSERT", ts("2026-01-01"), "a"), (5, 1, "DELETE", ts("2026-01-05"), None), (2, 2, "INSERT", ts("2026-01-02"), "b")],
+    )
+    # A late copy of an event older than the delete arrives with the second delivery.
+    second = frame(
+        spark,
+        LOG,
+        [(3, 1, "UPDATE", ts("2026-01-03"), "a-late"), (6, 2, "UPDATE", ts("2026-01-06"), "b2")],
+    )
+    state = cdc_state(first, "id", "seq", "op", ["name"], "at")
+    incremental = cdc_apply(second, "id", "seq", "op", ["name"], "at", target=state)
+    assert state_rows(incremental) == state_rows(apply(first.unionByName(second)))
+    assert state_rows(incremental) == [(2, "b2", 6)]
+
+
+def state_rows(df):
+    return sorted((r.id, r.name, r.last_change_seq) for r in df.collect())
