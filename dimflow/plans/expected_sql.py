@@ -191,7 +191,7 @@ _SILVER = {f"silver_{e.name}": WAREHOUSE + f"SELECT * FROM {e.name}_silver" for
 
 SALES = "order_item_id, order_id, customer_id, product_id, store_id, quantity, line_amount"
 
-REFERENCE_SQL: dict[str, str] = {
+EXPECTED_SQL: dict[str, str] = {
     **_SILVER,
     "order_wide_table": WAREHOUSE + "SELECT * FROM wide",
     "sales_projection": WAREHOUSE + f"SELECT {SALES} FROM wide",
@@ -333,18 +333,18 @@ def _tiebreak(e: Entity) -> str:
 
 _CUST = next(e for e in ENTITIES if e.name == "customers")
 
-REFERENCE_SQL["silver_customers_full_refresh"] = f"""
+EXPECTED_SQL["silver_customers_full_refresh"] = f"""
 SELECT {', '.join(_CUST.columns)}, created_timestamp AS snapshot_updated_at,
   TIMESTAMP '{SCHEDULE[-1].run_ts}' AS processed_at
 FROM (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY updated_timestamp DESC NULLS LAST,
       ingested_at DESC NULLS LAST, {_tiebreak(_CUST)}) AS _rn FROM shop_customers)
 WHERE _rn = 1"""
 
-REFERENCE_SQL["high_watermark"] = WAREHOUSE + _per_table(
+EXPECTED_SQL["high_watermark"] = WAREHOUSE + _per_table(
     lambda e: f"SELECT '{e.table}' AS table_name, CAST(run AS INTEGER) AS run, wm AS watermark FROM {e.name}_marks"
 )
 
-REFERENCE_SQL["incremental_intake"] = WAREHOUSE + _per_table(
+EXPECTED_SQL["incremental_intake"] = WAREHOUSE + _per_table(
     lambda e: f"""SELECT '{e.table}' AS table_name, CAST(m.run AS INTEGER) AS run,
   count(b.{e.key}) AS rows_read,
   count(b.{e.key}) FILTER (WHERE m.wm IS NULL OR b.updated_timestamp > m.wm) AS rows_admitted,
@@ -354,7 +354,7 @@ REFERENCE_SQL["incremental_intake"] = WAREHOUSE + _per_table(
 FROM {e.name}_marks m LEFT JOIN {e.table} b ON b.ingest_batch = m.batch GROUP BY m.run"""
 )
 
-REFERENCE_SQL["silver_change_history"] = WAREHOUSE + _per_table(
+EXPECTED_SQL["silver_change_history"] = WAREHOUSE + _per_table(
     lambda e: f"""SELECT '{e.table}' AS table_name, CAST(m.run AS INTEGER) AS run,
   count(x.{e.key}) FILTER (WHERE x.run = m.run AND x.first_run = m.run) AS rows_inserted,
   count(x.{e.key}) FILTER (WHERE x.run = m.run AND x.first_run < m.run) AS rows_updated,
@@ -407,9 +407,9 @@ def _technical_tests() -> str:
     return f"SELECT *, CASE WHEN violations = 0 THEN 'pass' ELSE 'fail' END AS status FROM ({body})"
 
 
-REFERENCE_SQL["silver_technical_tests"] = WAREHOUSE + _technical_tests()
+EXPECTED_SQL["silver_technical_tests"] = WAREHOUSE + _technical_tests()
 
-REFERENCE_SQL["orphan_keys"] = WAREHOUSE + "\nUNION ALL\n".join(
+EXPECTED_SQL["orphan_keys"] = WAREHOUSE + "\nUNION ALL\n".join(
     f"""SELECT '{child}.{col} -> {parent}' AS relationship, c.{col} AS key_value, count(*) AS child_rows
 FROM {child}_silver c WHERE c.{col} IS NOT NULL
   AND NOT EXISTS (SELECT 1 FROM {parent}_silver p WHERE p.{_KEYS[parent]} = c.{col})
@@ -428,7 +428,7 @@ def _verdict(name: str, severity: str, count_sql: str, with_severity: bool = Tru
     )
 
 
-REFERENCE_SQL["silver_business_tests"] = WAREHOUSE + "\nUNION ALL ".join(
+EXPECTED_SQL["silver_business_tests"] = WAREHOUSE + "\nUNION ALL ".join(
     [
         _verdict(
             "wide_keys",
@@ -453,7 +453,7 @@ REFERENCE_SQL["silver_business_tests"] = WAREHOUSE + "\nUNION ALL ".join(
 _OVERLAP = """SELECT {key} AS k, valid_from, valid_to, lead(valid_from) OVER (
   PARTITION BY {key} ORDER BY valid_from NULLS FIRST) AS next_valid_from FROM dim_{name}"""
 
-REFERENCE_SQL["gold_dimension_tests"] = WAREHOUSE + "\nUNION ALL ".join(
+EXPECTED_SQL["gold_dimension_tests"] = WAREHOUSE + "\nUNION ALL ".join(
     [
         _verdict(
             "one_current",
@@ -480,26 +480,26 @@ _DIM_KEYS = {
     "orders": "order_id",
 }
 
-REFERENCE_SQL["dimension_overlaps"] = WAREHOUSE + "\nUNION ALL\n".join(
+EXPECTED_SQL["dimension_overlaps"] = WAREHOUSE + "\nUNION ALL\n".join(
     f"SELECT '{name}' AS dimension, CAST(k AS BIGINT) AS business_key, valid_from, valid_to, next_valid_from "
     f"FROM ({_OVERLAP.format(key=key, name=name)}) WHERE valid_to > next_valid_from"
     for name, key in _DIM_KEYS.items()
 )
 
-REFERENCE_SQL["open_version_counts"] = WAREHOUSE + "\nUNION ALL\n".join(
+EXPECTED_SQL["open_version_counts"] = WAREHOUSE + "\nUNION ALL\n".join(
     f"SELECT '{name}' AS dimension, CAST({key} AS BIGINT) AS business_key, "
     f"count(*) FILTER (WHERE valid_to = {OPEN_END}) AS open_versions, count(*) AS total_versions "
     f"FROM dim_{name} GROUP BY {key} HAVING count(*) FILTER (WHERE valid_to = {OPEN_END}) <> 1"
     for name, key in _DIM_KEYS.items()
 )
 
-REFERENCE_SQL["order_status_transitions"] = WAREHOUSE + """
+EXPECTED_SQL["order_status_transitions"] = WAREHOUSE + """
 SELECT order_status AS from_status, nxt AS to_status, count(*) AS transitions FROM (
   SELECT order_status, lead(order_status) OVER w AS nxt, lead(1) OVER w AS has_next FROM dim_orders
   WINDOW w AS (PARTITION BY order_id ORDER BY valid_from NULLS FIRST, valid_to NULLS FIRST))
 WHERE has_next IS NOT NULL GROUP BY 1, 2"""
 
-REFERENCE_SQL["customer_change_counts"] = WAREHOUSE + """
+EXPECTED_SQL["customer_change_counts"] = WAREHOUSE + """
 SELECT customer_id, count(*) AS versions,
   CAST(sum(CASE WHEN has_prev IS NOT NULL AND prev_city IS DISTINCT FROM customer_city THEN 1 ELSE 0 END) AS BIGINT)
     AS city_changes,
@@ -510,13 +510,13 @@ FROM (SELECT customer_id, customer_city, customer_last_name, lag(1) OVER w AS ha
       WINDOW w AS (PARTITION BY customer_id ORDER BY valid_from NULLS FIRST, valid_to NULLS FIRST))
 GROUP BY customer_id"""
 
-REFERENCE_SQL["store_headcount_as_of"] = WAREHOUSE + """
+EXPECTED_SQL["store_headcount_as_of"] = WAREHOUSE + """
 SELECT store_id, count(*) AS headcount, CAST(sum(salary) AS DECIMAL(20,2)) AS payroll FROM dim_employees
 WHERE valid_from <= TIMESTAMP '2026-06-30 00:00:00' AND TIMESTAMP '2026-06-30 00:00:00' < valid_to
   AND upper(trim(employee_is_active)) = 'Y'
 GROUP BY store_id"""
 
-REFERENCE_SQL["unknown_member_rate"] = WAREHOUSE + """,
+EXPECTED_SQL["unknown_member_rate"] = WAREHOUSE + """,
 om AS (SELECT order_id, max(CAST(date_trunc('month', order_timestamp) AS DATE)) AS month FROM wide GROUP BY 1),
 fm AS (SELECT om.month, f.* FROM fact f LEFT JOIN om USING (order_id)),
 agg AS (SELECT month, count(*) AS fact_lines,
@@ -528,7 +528,7 @@ UNION ALL SELECT month, 'store', fact_lines, s, s / fact_lines FROM agg""".repla
     "WITH ", "WITH ", 1
 )
 
-REFERENCE_SQL["monthly_cohort_retention"] = WAREHOUSE + """,
+EXPECTED_SQL["monthly_cohort_retention"] = WAREHOUSE + """,
 act AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', order_timestamp) AS DATE) AS m FROM orders_silver
         WHERE customer_id IS NOT NULL AND order_timestamp IS NOT NULL),
 coh AS (SELECT customer_id, min(m) AS cohort FROM act GROUP BY 1),
@@ -538,14 +538,14 @@ SELECT c.cohort AS cohort_month, CAST(date_diff('month', c.cohort, a.m) AS INTEG
 FROM act a JOIN coh c USING (customer_id) JOIN sizes s ON s.cohort = c.cohort
 GROUP BY 1, 2, s.cohort_size"""
 
-REFERENCE_SQL["basket_pair_counts"] = WAREHOUSE + """,
+EXPECTED_SQL["basket_pair_counts"] = WAREHOUSE + """,
 basket AS (SELECT DISTINCT order_id, product_id FROM order_items_silver
            WHERE order_id IS NOT NULL AND product_id IS NOT NULL)
 SELECT x.product_id AS product_a, y.product_id AS product_b, count(*) AS orders
 FROM basket x JOIN basket y ON x.order_id = y.order_id AND x.product_id < y.product_id
 GROUP BY 1, 2 HAVING count(*) >= 3"""
 
-REFERENCE_SQL["gold_fact_tests"] = WAREHOUSE + "\nUNION ALL ".join(
+EXPECTED_SQL["gold_fact_tests"] = WAREHOUSE + "\nUNION ALL ".join(
     [
         _verdict(
             "fact_grain",
@@ -583,7 +583,7 @@ def _state_at(name: str, key: str, run: int) -> str:
 
 
 _CMP = [c.strip() for c in _COMPARED.split(",")]
-REFERENCE_SQL["change_feed"] = (
+EXPECTED_SQL["change_feed"] = (
     WAREHOUSE
     + f""",
 bef AS {_state_at('customers', 'customer_id', SCHEDULE[1].number)},
@@ -623,9 +623,9 @@ def _violations(e: Entity) -> str:
     return "\nUNION ALL ".join(parts)
 
 
-REFERENCE_SQL["source_constraint_violations"] = _per_table(_violations)
+EXPECTED_SQL["source_constraint_violations"] = _per_table(_violations)
 
-REFERENCE_SQL["source_freshness"] = (
+EXPECTED_SQL["source_freshness"] = (
     "SELECT table_name, newest, date_diff('second', newest, TIMESTAMP '2026-09-07 00:00:00') AS age_seconds, "
     "CASE WHEN newest IS NULL OR date_diff('second', newest, TIMESTAMP '2026-09-07 00:00:00') > 86400 THEN 'error' "
     "WHEN date_diff('second', newest, TIMESTAMP '2026-09-07 00:00:00') > 43200 THEN 'warn' ELSE 'pass' END AS status "
@@ -637,7 +637,7 @@ REFERENCE_SQL["source_freshness"] = (
 _CDC_COLS = (
     "change_seq, customer_id, op, commit_ts, first_name, last_name, email, phone, city, province, country, is_active"
 )
-REFERENCE_SQL["redelivered_rows"] = (
+EXPECTED_SQL["redelivered_rows"] = (
     _per_table(
         lambda e: f"SELECT '{e.table}' AS table_name, {e.key} AS key_value, ingest_batch, count(*) AS copies "
         f"FROM {e.table} GROUP BY ALL HAVING count(*) > 1".replace(
@@ -648,17 +648,17 @@ REFERENCE_SQL["redelivered_rows"] = (
     f"GROUP BY {_CDC_COLS} HAVING count(*) > 1"
 )
 
-REFERENCE_SQL["relational_round_trip"] = _per_table(
+EXPECTED_SQL["relational_round_trip"] = _per_table(
     lambda e: f"SELECT '{e.table}' AS table_name, {e.key} AS key_value, md5(concat_ws('||', "
     + ", ".join(f"CAST({c} AS VARCHAR)" for c in e.columns)
     + f")) AS row_hash FROM {e.table}"
 )
 
-REFERENCE_SQL["compact"] = (
+EXPECTED_SQL["compact"] = (
     WAREHOUSE
     + "SELECT order_timestamp, order_id, order_item_id, customer_id, product_id, store_id, quantity, line_amount "
     "FROM wide"
 )
 
-REFERENCE_SQL["customer_join_broadcast"] = REFERENCE_SQL["wide_customer_join"]
-REFERENCE_SQL["customer_join_merge"] = REFERENCE_SQL["wide_customer_join"]
+EXPECTED_SQL["customer_join_broadcast"] = EXPECTED_SQL["wide_customer_join"]
+EXPECTED_SQL["customer_join_merge"] = EXPECTED_SQL["wide_customer_join"]
