@@ -2,7 +2,7 @@
 
 :func:`check_summary` turns a check into a one-row verdict (violations, severity, status)
 with a distributed count, and :func:`quality_report` unions several verdicts; only those
-one-row verdicts ever reach the driver.
+one-row verdicts ever reach the Spark driver.
 """
 
 from __future__ import annotations
