@@ -1,5 +1,9 @@
 """Streaming form of an incremental silver load.
 
+Each delivery must reach the stream whole within one micro-batch (one file per delivery,
+read with ``maxFilesPerTrigger=1``): the watermark of a run is taken before the run, so a
+delivery split over two micro-batches would judge its second half against its first.
+
 Bronze deliveries arrive as files; each micro-batch is one silver run: watermark filter
 against the current target, latest row per key, whole-row upsert.  Every micro-batch writes
 the next state to its own folder named by the batch id and marks it complete; the next
@@ -49,11 +53,16 @@ def _upsert_batch(entity: Entity, state_root: str, run_times: Mapping[int, str])
         spark = batch.sparkSession
         done = [b for b in completed_states(spark, state_root) if b < batch_id]
         target = spark.read.parquet(os.path.join(state_root, f"{STATE_PREFIX}{done[-1]}")) if done else None
-        # The run time of a delivery follows from its batch number; one delivery per trigger.
-        delivered = batch.select(F.max("ingest_batch")).first()[0]
-        if delivered is None:
+        # Deliveries are identified by their batch number, which also gives the run time.
+        # A micro-batch normally holds one delivery; if it holds several, they are applied
+        # one after another in batch order, as separate runs.
+        delivered = sorted(r[0] for r in batch.select("ingest_batch").distinct().collect() if r[0] is not None)
+        if not delivered:
             return
-        state = silver_run(batch, target, entity, run_times[int(delivered)])
+        state = target
+        for number in delivered:
+            rows = batch.where(F.col("ingest_batch") == number)
+            state = silver_run(rows, state, entity, run_times[int(number)])
         state.write.mode("overwrite").parquet(os.path.join(state_root, f"{STATE_PREFIX}{batch_id}"))
         commit = spark.range(1).select(F.lit(batch_id).cast("bigint").alias("batch_id"))
         commit.write.mode("append").parquet(os.path.join(state_root, COMMITS))
