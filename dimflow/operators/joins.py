@@ -56,8 +56,13 @@ def denormalize(base: DataFrame, steps: Sequence[JoinStep]) -> DataFrame:
     return out
 
 
+#: Column of a hot-key table holding the key's row count.
+HOT_ROWS = "hot_rows"
+
+
 def hot_keys(df: DataFrame, key: str, fraction: float) -> DataFrame:
-    """Keys carrying at least ``fraction`` of the non-null rows of ``df``.
+    """Keys carrying at least ``fraction`` of the non-null rows of ``df``, with their row
+    counts (``hot_rows``).
 
     At most ``1 / fraction`` keys qualify, so the result has a proven size bound and may be
     broadcast.  The count per key is a partial (map-side) aggregation of one column."""
@@ -86,10 +91,13 @@ def hot_keys_by_column(df: DataFrame, keys: Sequence[str], fraction: float) -> d
     hot = (
         counts.join(F.broadcast(totals), "column")
         .where(F.col("_rows") >= F.col("_total") * F.lit(fraction))
-        .select("column", "value")
+        .select("column", "value", "_rows")
     )
     types = dict(df.dtypes)
-    return {k: hot.where(F.col("column") == k).select(F.col("value").cast(types[k]).alias(k)) for k in keys}
+    return {
+        k: hot.where(F.col("column") == k).select(F.col("value").cast(types[k]).alias(k), F.col("_rows").alias(HOT_ROWS))
+        for k in keys
+    }
 
 
 def point_in_time_join(
@@ -101,7 +109,8 @@ def point_in_time_join(
     columns: Mapping[str, str],
     salt_by: Sequence[str] = (),
     hot: DataFrame | None = None,
-    salt_buckets: int = 16,
+    rows_per_bucket: int = 1_000_000,
+    max_buckets: int = 4096,
 ) -> DataFrame:
     """As-of (interval) left join: each fact row takes the dimension version with an equal key
     and ``valid_from <= at < valid_to``; a null key or time matches nothing, unmatched rows
@@ -110,9 +119,12 @@ def point_in_time_join(
     Spark plans this as an equi-join on the key with the range as a residual condition (hash
     or sort-merge, never a nested loop).  ``hot`` is a small table of hot key values in a
     column named like ``fact_key`` (see :func:`hot_keys`; compute it once from a base table,
-    not from a chain of joins).  Their fact rows spread over ``salt_buckets`` sub-keys by a
-    hash of ``salt_by`` (deterministic, so retried tasks agree) and their few dimension
-    versions are replicated to every sub-key.  Other keys join unchanged.
+    not from a chain of joins).  A hot key's fact rows spread over enough sub-keys that each
+    holds about ``rows_per_bucket`` of them (from the key's ``hot_rows`` count, at most
+    ``max_buckets``), chosen by a hash of ``salt_by`` (deterministic, so retried tasks agree);
+    its few dimension versions are replicated to every sub-key.  The split therefore grows
+    with the data: a key on a tenth of a hundred-terabyte table gets thousands of sub-keys,
+    one on a tenth of a small table gets one.  Other keys join unchanged.
     """
     tag = "_d_"
     right = dim.select(
@@ -124,27 +136,32 @@ def point_in_time_join(
     left = facts
     cond_extra = None
     if hot is not None:
-        hot = F.broadcast(hot.select(F.col(fact_key).alias("_hot_key"), F.lit(True).alias("_is_hot")))
+        buckets = F.least(
+            F.lit(max_buckets), F.greatest(F.lit(1), F.ceil(F.col(HOT_ROWS) / F.lit(rows_per_bucket)))
+        ).cast("long") if HOT_ROWS in hot.columns else F.lit(16).cast("long")
+        hot = F.broadcast(hot.select(F.col(fact_key).alias("_hot_key"), buckets.alias("_buckets")))
         salt_src = [F.col(c) for c in salt_by] or [F.col(c) for c in facts.columns]
         left = (
             facts.join(hot, facts[fact_key] == hot["_hot_key"], "left")
             .withColumn(
                 "_salt",
-                F.when(F.col("_is_hot"), F.pmod(F.xxhash64(*salt_src), F.lit(salt_buckets))).otherwise(F.lit(0)),
+                F.when(F.col("_buckets").isNotNull(), F.pmod(F.xxhash64(*salt_src), F.col("_buckets"))).otherwise(
+                    F.lit(0).cast("long")
+                ),
             )
-            .drop("_hot_key", "_is_hot")
+            .drop("_hot_key", "_buckets")
         )
         right = (
             right.join(hot, right[tag + "key"] == hot["_hot_key"], "left")
             .withColumn(
                 "_dsalt",
                 F.explode(
-                    F.when(F.col("_is_hot"), F.sequence(F.lit(0), F.lit(salt_buckets - 1))).otherwise(
-                        F.array(F.lit(0))
-                    )
+                    F.when(
+                        F.col("_buckets").isNotNull(), F.sequence(F.lit(0).cast("long"), F.col("_buckets") - 1)
+                    ).otherwise(F.array(F.lit(0).cast("long")))
                 ),
             )
-            .drop("_hot_key", "_is_hot")
+            .drop("_hot_key", "_buckets")
         )
         cond_extra = left["_salt"] == right["_dsalt"]
     cond = (

@@ -11,8 +11,10 @@ FACT = "line bigint, id bigint, at timestamp_ntz"
 OPEN = ts("9999-12-31")
 
 
-def lookup(facts, dim, hot=None):
-    out = point_in_time_join(facts, dim, "id", "id", "at", {"sk": "sk"}, salt_by=["line"], hot=hot)
+def lookup(facts, dim, hot=None, rows_per_bucket=1_000_000):
+    out = point_in_time_join(
+        facts, dim, "id", "id", "at", {"sk": "sk"}, salt_by=["line"], hot=hot, rows_per_bucket=rows_per_bucket
+    )
     return sorted((r.line, r.sk) for r in unknown_member(out, ["sk"]).collect())
 
 
@@ -43,5 +45,7 @@ def test_salted_lookup_equals_plain_lookup(spark):
     fact_rows.append((9999, 0, None))
     facts = frame(spark, FACT, fact_rows)
     hot = hot_keys(facts, "id", 0.2)
-    assert [r.id for r in hot.collect()] == [0]
+    assert [(r.id, r.hot_rows) for r in hot.collect()] == [(0, 1101)]
+    # About 100 rows per sub-key: the hot key's 1,101 lines spread over 12 sub-keys.
+    assert lookup(facts, dim, hot, rows_per_bucket=100) == lookup(facts, dim)
     assert lookup(facts, dim, hot) == lookup(facts, dim)
