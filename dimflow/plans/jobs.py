@@ -17,10 +17,16 @@ from pyspark.sql import functions as F
 from dimflow.functions.keys import row_hash
 from dimflow.functions.time import ts_lit
 from dimflow.operators.cdc import change_history, cdc_apply as apply_log, table_as_of as log_as_of
-from dimflow.operators.history import compact as compact_table, file_layout as layout_of
+from dimflow.operators.history import compact as compact_table, file_layout as layout_of, schema_merge
 from dimflow.plans import loads, reports
 from dimflow.plans.models import silver_full_refresh
-from dimflow.plans.schema import CUSTOMERS, ENTITIES, SCHEDULE, TEXT_LIMITS, source_ddl
+from dimflow.plans.schema import CUSTOMERS, ENTITIES, LANDING, SCHEDULE, TEXT_LIMITS, source_ddl
+from dimflow.plans.suites import (
+    gold_dimension_suite,
+    gold_fact_suite,
+    silver_business_suite,
+    silver_technical_suite,
+)
 from dimflow.plans.warehouse import retail_warehouse
 from dimflow.session import new_work_dir
 from dimflow.sources.audit import constraint_violations, redelivered_rows as copies_of, source_freshness as freshness
@@ -93,8 +99,6 @@ def silver_change_history(spark: SparkSession, bronze_dir: str) -> DataFrame:
 
 def silver_technical_tests(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """The 25 column tests on the silver tables after the last run."""
-    from dimflow.plans.suites import silver_technical_suite
-
     return silver_technical_suite(_wh(spark, bronze_dir).silvers())
 
 
@@ -153,8 +157,6 @@ def order_wide_table(spark: SparkSession, bronze_dir: str) -> DataFrame:
 
 def silver_business_tests(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """Null ids (warn), repeated order / item pairs and unreconciled totals on the wide table."""
-    from dimflow.plans.suites import silver_business_suite
-
     return silver_business_suite(_wh(spark, bronze_dir).wide())
 
 
@@ -266,8 +268,6 @@ def dim_customers_as_of(spark: SparkSession, bronze_dir: str) -> DataFrame:
 
 def gold_dimension_tests(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """One-current and no-overlap tests of the customer dimension."""
-    from dimflow.plans.suites import gold_dimension_suite
-
     return gold_dimension_suite(_wh(spark, bronze_dir).dim("customers"))
 
 
@@ -306,8 +306,6 @@ def fact_orders(spark: SparkSession, bronze_dir: str) -> DataFrame:
 
 def gold_fact_tests(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """Fact grain and the three point-in-time consistency tests."""
-    from dimflow.plans.suites import gold_fact_suite
-
     wh = _wh(spark, bronze_dir)
     return gold_fact_suite(wh.fact(), wh.wide(), wh.dims())
 
@@ -446,7 +444,4 @@ def initial_load_from_csv(spark: SparkSession, csv_dir: str, out_dir: str) -> Da
 def schema_merged_customers(spark: SparkSession, folders: list[str]) -> DataFrame:
     """Customer batches stored in folders whose columns differ, read as one table in the
     bronze column order; a column a folder lacks reads as null."""
-    from dimflow.operators.history import schema_merge
-    from dimflow.plans.schema import LANDING
-
     return schema_merge(spark, folders, list(CUSTOMERS.columns) + list(LANDING))

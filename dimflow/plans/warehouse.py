@@ -130,26 +130,17 @@ class Warehouse:
         wide = models.order_wide_table(
             s["orders"], s["customers"], s["order_items"], s["products"], s["stores"], run.run_ts
         )
-        self._write(wide, self._path("wide", f"run-{number}"))
-        if checks and not self._gate(number, "silver_business", silver_business_suite(self.wide(number))):
-            return False
-
-        dim_jobs = []
-        for entity in models.DIMENSION_ENTITIES:
-            if entity is ORDERS:
-                staged = models.stage_orders(self.wide(number))
-            else:
-                staged = models.stage_dimension(s[entity.name], entity)
-            merged_before = sorted(self.dim_runs.get(entity.name, set()))
-            previous = self.dim(entity.name, prev) if merged_before else None
-            if merged_before:
-                # Only silver rows written since the dimension's last merge can open a
-                # version; older rows already opened theirs (or were rejected) then.
-                since = ts_lit(self.run(merged_before[-1]).run_ts)
-                staged = staged.where(F.col(entity.prefix + "processed_at") > since)
-            merged = models.merge_dimension(previous, staged, entity, run.run_ts)
-            dim_jobs.append((merged, self._path("dim", entity.name, f"run-{number}")))
-        self._write_all(dim_jobs)
+        wide_job = (wide, self._path("wide", f"run-{number}"))
+        if checks:
+            self._write(*wide_job)
+            if not self._gate(number, "silver_business", silver_business_suite(self.wide(number))):
+                return False
+            self._write_all([self._dim_job(e, number, prev, s) for e in models.SILVER_DIMENSIONS])
+        else:
+            # Without tests in between, the wide table and the four dimensions staged from
+            # silver are independent and are written together.
+            self._write_all([wide_job] + [self._dim_job(e, number, prev, s) for e in models.SILVER_DIMENSIONS])
+        self._write_all([self._dim_job(ORDERS, number, prev, s)])
         for entity in models.DIMENSION_ENTITIES:
             self.dim_runs.setdefault(entity.name, set()).add(number)
         if checks and not self._gate(number, "gold_dimension", gold_dimension_suite(self.dim("customers", number))):
@@ -171,6 +162,23 @@ class Warehouse:
         self.done.add(number)
         return True
 
+    def _dim_job(self, entity: Entity, number: int, prev: int | None, silver: dict[str, DataFrame]):
+        """The next state of one history dimension after run ``number``, and where it goes."""
+        run = self.run(number)
+        if entity is ORDERS:
+            staged = models.stage_orders(self.wide(number))
+        else:
+            staged = models.stage_dimension(silver[entity.name], entity)
+        merged_before = sorted(self.dim_runs.get(entity.name, set()))
+        previous = self.dim(entity.name, prev) if merged_before else None
+        if merged_before:
+            # Only silver rows written since the dimension's last merge can open a version;
+            # older rows already opened theirs (or were rejected) then.
+            since = ts_lit(self.run(merged_before[-1]).run_ts)
+            staged = staged.where(F.col(entity.prefix + "processed_at") > since)
+        merged = models.merge_dimension(previous, staged, entity, run.run_ts)
+        return merged, self._path("dim", entity.name, f"run-{number}")
+
     def _write_all(self, jobs: Sequence[tuple[DataFrame, str]]) -> None:
         """Writes independent tables of one stage as concurrent Spark jobs, so small tables
         share the cluster instead of queueing behind each other."""
