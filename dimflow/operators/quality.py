@@ -113,15 +113,11 @@ def check_temporal(fact: DataFrame, expected: DataFrame, key: str, sk: str) -> D
 
 @dataclass(frozen=True)
 class Check:
-    """A named check: its violations DataFrame, how to count them and its severity."""
+    """A named check: its violations DataFrame and its severity (``error`` or ``warn``)."""
 
     name: str
     violations: DataFrame
     severity: str = "error"
-    stage: str | None = None
-    model: str | None = None
-    column: str | None = None
-    kind: str | None = None
 
 
 def check_summary(check: Check) -> DataFrame:
