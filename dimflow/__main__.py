@@ -46,7 +46,8 @@ def main(argv: list[str] | None = None) -> int:
 
     from dimflow.session import ensure_checkpoint_dir
 
-    spark = SparkSession.builder.appName(f"dimflow-{args.job}").getOrCreate()
+    # The web UI stays off unless the submitting environment turns it on.
+    spark = SparkSession.builder.appName(f"dimflow-{args.job}").config("spark.ui.enabled", "false").getOrCreate()
     ensure_checkpoint_dir(spark)
     result = registry[args.job](spark, args.bronze_dir)
     if args.out:
