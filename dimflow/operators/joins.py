@@ -28,18 +28,23 @@ def project_rename(df: DataFrame, columns: Sequence[str], prefix: str = "", keep
 @dataclass
 class JoinStep:
     """One left join of a chain: the right table, the equality keys ``(left, right)`` and the
-    right-hand columns to bring along as ``{source: output}``."""
+    right-hand columns to bring along as ``{source: output}``.  ``hot`` optionally lists hot
+    values of a single join key (see :func:`hot_keys`), whose left rows are then spread over
+    sub-keys by a hash of ``salt_by``."""
 
     right: DataFrame
     on: Sequence[tuple[str, str]]
     columns: Mapping[str, str] = field(default_factory=dict)
+    hot: DataFrame | None = None
+    salt_by: Sequence[str] = ()
+    rows_per_bucket: int = 1_000_000
 
 
 def denormalize(base: DataFrame, steps: Sequence[JoinStep]) -> DataFrame:
     """Left equi-joins a list of tables in order onto ``base``.  A step's left keys may name
     columns brought in by an earlier step.  Unmatched sides give nulls; base rows are never
     dropped.  Only the listed columns of each right table are read (column pruning reaches
-    the scan)."""
+    the scan).  Steps with ``hot`` keys are salted as in :func:`salt_hot_keys`."""
     out = base
     for i, step in enumerate(steps):
         tag = f"_j{i}_"
@@ -48,11 +53,28 @@ def denormalize(base: DataFrame, steps: Sequence[JoinStep]) -> DataFrame:
             *[F.col(r).alias(tag + r) for r in right_keys],
             *[F.col(src).alias(dst) for src, dst in step.columns.items()],
         )
+        left = out
+        extra = None
+        if step.hot is not None:
+            if len(step.on) != 1:
+                raise ValueError("hot keys need a single join key")
+            left_col, right_col = step.on[0]
+            left, right, extra = salt_hot_keys(
+                out,
+                right,
+                left_col,
+                tag + right_col,
+                step.hot.withColumnRenamed(right_col, left_col),
+                step.salt_by,
+                step.rows_per_bucket,
+            )
         cond = None
         for left_col, right_col in step.on:
-            c = out[left_col] == right[tag + right_col]
+            c = left[left_col] == right[tag + right_col]
             cond = c if cond is None else cond & c
-        out = out.join(right, cond, "left").drop(*[tag + r for r in right_keys])
+        if extra is not None:
+            cond = cond & extra
+        out = left.join(right, cond, "left").drop(*[tag + r for r in right_keys], "_salt", "_dsalt")
     return out
 
 
@@ -136,34 +158,9 @@ def point_in_time_join(
     left = facts
     cond_extra = None
     if hot is not None:
-        buckets = F.least(
-            F.lit(max_buckets), F.greatest(F.lit(1), F.ceil(F.col(HOT_ROWS) / F.lit(rows_per_bucket)))
-        ).cast("long") if HOT_ROWS in hot.columns else F.lit(16).cast("long")
-        hot = F.broadcast(hot.select(F.col(fact_key).alias("_hot_key"), buckets.alias("_buckets")))
-        salt_src = [F.col(c) for c in salt_by] or [F.col(c) for c in facts.columns]
-        left = (
-            facts.join(hot, facts[fact_key] == hot["_hot_key"], "left")
-            .withColumn(
-                "_salt",
-                F.when(F.col("_buckets").isNotNull(), F.pmod(F.xxhash64(*salt_src), F.col("_buckets"))).otherwise(
-                    F.lit(0).cast("long")
-                ),
-            )
-            .drop("_hot_key", "_buckets")
-        )
-        right = (
-            right.join(hot, right[tag + "key"] == hot["_hot_key"], "left")
-            .withColumn(
-                "_dsalt",
-                F.explode(
-                    F.when(
-                        F.col("_buckets").isNotNull(), F.sequence(F.lit(0).cast("long"), F.col("_buckets") - 1)
-                    ).otherwise(F.array(F.lit(0).cast("long")))
-                ),
-            )
-            .drop("_hot_key", "_buckets")
+        left, right, cond_extra = salt_hot_keys(
+            facts, right, fact_key, tag + "key", hot, salt_by, rows_per_bucket, max_buckets
         )
-        cond_extra = left["_salt"] == right["_dsalt"]
     cond = (
         (left[fact_key] == right[tag + "key"])
         & (right[tag + "from"] <= left[at])
@@ -175,6 +172,55 @@ def point_in_time_join(
     return out.drop("_salt", "_dsalt")
 
 
+def salt_hot_keys(
+    left: DataFrame,
+    right: DataFrame,
+    left_key: str,
+    right_key: str,
+    hot: DataFrame,
+    salt_by: Sequence[str] = (),
+    rows_per_bucket: int = 1_000_000,
+    max_buckets: int = 4096,
+):
+    """Prepares a hot-key-salted equi-join of ``left`` to ``right``.
+
+    ``hot`` names hot values in a column called ``left_key`` (with their ``hot_rows``
+    counts).  Left rows of a hot key get a sub-key ``_salt`` in ``[0, buckets)`` from a hash
+    of ``salt_by`` (all left columns when empty), with ``buckets`` sized to hold about
+    ``rows_per_bucket`` rows each; right rows of a hot key are repeated once per sub-key as
+    ``_dsalt``.  Other keys get sub-key 0 on both sides.  Returns the two sides and the extra
+    join condition ``_salt = _dsalt``; the hot table is broadcast (its size is bounded by the
+    hot-key fraction)."""
+    if HOT_ROWS in hot.columns:
+        buckets = F.least(F.lit(max_buckets), F.greatest(F.lit(1), F.ceil(F.col(HOT_ROWS) / F.lit(rows_per_bucket))))
+    else:
+        buckets = F.lit(16)
+    marks = F.broadcast(hot.select(F.col(left_key).alias("_hot_key"), buckets.cast("long").alias("_buckets")))
+    salt_src = [F.col(c) for c in salt_by] or [F.col(c) for c in left.columns]
+    zero = F.lit(0).cast("long")
+    salted_left = (
+        left.join(marks, left[left_key] == marks["_hot_key"], "left")
+        .withColumn(
+            "_salt",
+            F.when(F.col("_buckets").isNotNull(), F.pmod(F.xxhash64(*salt_src), F.col("_buckets"))).otherwise(zero),
+        )
+        .drop("_hot_key", "_buckets")
+    )
+    salted_right = (
+        right.join(marks, right[right_key] == marks["_hot_key"], "left")
+        .withColumn(
+            "_dsalt",
+            F.explode(
+                F.when(F.col("_buckets").isNotNull(), F.sequence(zero, F.col("_buckets") - 1)).otherwise(
+                    F.array(zero)
+                )
+            ),
+        )
+        .drop("_hot_key", "_buckets")
+    )
+    return salted_left, salted_right, salted_left["_salt"] == salted_right["_dsalt"]
+
+
 def unknown_member(df: DataFrame, sk_columns: Iterable[str], member: str = "UNKNOWN") -> DataFrame:
     """Replaces unmatched (null) surrogate keys with the unknown member's key."""
     for c in sk_columns:

@@ -24,7 +24,14 @@ from dimflow.operators.incremental import (
     newest_first,
     upsert,
 )
-from dimflow.operators.joins import JoinStep, denormalize, hot_keys_by_column, point_in_time_join, unknown_member
+from dimflow.operators.joins import (
+    JoinStep,
+    denormalize,
+    hot_keys,
+    hot_keys_by_column,
+    point_in_time_join,
+    unknown_member,
+)
 from dimflow.operators.scd import scd2_merge
 from dimflow.plans.schema import CUSTOMERS, EMPLOYEES, ORDER_ITEMS, ORDERS, PRODUCTS, STORES, Entity
 
@@ -84,9 +91,15 @@ def order_wide_table(
     products: DataFrame,
     stores: DataFrame,
     run_ts: str,
+    skew_fraction_enabled: bool = True,
 ) -> DataFrame:
     """One row per order item (an order without items gives one row with null item and
-    product columns); items whose order is missing do not appear.  Attributes are current."""
+    product columns); items whose order is missing do not appear.  Attributes are current.
+
+    The customer and product joins salt their hot keys (the guest account, the bag sold
+    with a tenth of all lines), found from the orders and items themselves.  Stores form a
+    small fixed table.  The order-item join has one order row per key on its preserved side,
+    so only a single order's own lines can meet in one task."""
     base = orders.select(
         *ORDERS.columns[:7],
         *[F.col(c).alias("order_" + c) for c in _AUDIT_AND_STAMP],
@@ -99,12 +112,26 @@ def order_wide_table(
     product_cols.update(_prefixed("product_", _AUDIT_AND_STAMP))
     store_cols = {"store_name": "store_name"}
     store_cols.update(_prefixed("store_", ("city", "province", "country") + _AUDIT_AND_STAMP))
+    hot_customers = hot_keys(orders, "customer_id", HOT_KEY_FRACTION) if skew_fraction_enabled else None
+    hot_products = hot_keys(items, "product_id", HOT_KEY_FRACTION) if skew_fraction_enabled else None
     wide = denormalize(
         base,
         [
-            JoinStep(customers, [("customer_id", "customer_id")], _prefixed("customer_", customer_cols)),
+            JoinStep(
+                customers,
+                [("customer_id", "customer_id")],
+                _prefixed("customer_", customer_cols),
+                hot=hot_customers,
+                salt_by=("order_id",),
+            ),
             JoinStep(items, [("order_id", "order_id")], item_cols),
-            JoinStep(products, [("product_id", "product_id")], product_cols),
+            JoinStep(
+                products,
+                [("product_id", "product_id")],
+                product_cols,
+                hot=hot_products,
+                salt_by=("order_id", "order_item_id"),
+            ),
             JoinStep(stores, [("store_id", "store_id")], store_cols),
         ],
     )

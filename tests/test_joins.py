@@ -49,3 +49,21 @@ def test_salted_lookup_equals_plain_lookup(spark):
     # About 100 rows per sub-key: the hot key's 1,101 lines spread over 12 sub-keys.
     assert lookup(facts, dim, hot, rows_per_bucket=100) == lookup(facts, dim)
     assert lookup(facts, dim, hot) == lookup(facts, dim)
+
+
+def test_salted_join_chain_equals_plain_chain(spark):
+    from dimflow.operators.joins import JoinStep, denormalize
+
+    orders = frame(spark, "order_id bigint, customer_id bigint", [(o, None if o % 17 == 0 else (0 if o % 2 else o % 9)) for o in range(400)])
+    customers = frame(spark, "customer_id bigint, city string", [(c, f"city{c}") for c in range(0, 9)] + [(0, "second row for 0")])
+    hot = hot_keys(orders, "customer_id", 0.2)
+    assert [r.customer_id for r in hot.collect()] == [0]
+
+    def chain(h):
+        step = JoinStep(customers, [("customer_id", "customer_id")], {"city": "city"}, hot=h, salt_by=("order_id",), rows_per_bucket=20)
+        return sorted(map(tuple, denormalize(orders, [step]).collect()), key=repr)
+
+    assert chain(hot) == chain(None)
+    # Orders of customer 0 match both of its rows; every order appears at least once.
+    zero_orders = sum(1 for o in range(400) if o % 17 != 0 and (0 if o % 2 else o % 9) == 0)
+    assert len(chain(hot)) == 400 + zero_orders
