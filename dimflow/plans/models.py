@@ -27,7 +27,6 @@ from dimflow.operators.incremental import (
 from dimflow.operators.joins import (
     JoinStep,
     denormalize,
-    hot_keys,
     hot_keys_by_column,
     point_in_time_join,
     unknown_member,
@@ -91,13 +90,14 @@ def order_wide_table(
     products: DataFrame,
     stores: DataFrame,
     run_ts: str,
-    skew_fraction_enabled: bool = True,
+    hot_customers: DataFrame | None = None,
+    hot_products: DataFrame | None = None,
 ) -> DataFrame:
     """One row per order item (an order without items gives one row with null item and
     product columns); items whose order is missing do not appear.  Attributes are current.
 
-    The customer and product joins salt their hot keys (the guest account, the bag sold
-    with a tenth of all lines), found from the orders and items themselves.  Stores form a
+    The customer and product joins salt the hot keys given (the guest account, the bag sold
+    with a tenth of all lines; see :func:`dimflow.operators.joins.hot_keys`).  Stores form a
     small fixed table.  The order-item join has one order row per key on its preserved side,
     so only a single order's own lines can meet in one task."""
     base = orders.select(
@@ -112,8 +112,6 @@ def order_wide_table(
     product_cols.update(_prefixed("product_", _AUDIT_AND_STAMP))
     store_cols = {"store_name": "store_name"}
     store_cols.update(_prefixed("store_", ("city", "province", "country") + _AUDIT_AND_STAMP))
-    hot_customers = hot_keys(orders, "customer_id", HOT_KEY_FRACTION) if skew_fraction_enabled else None
-    hot_products = hot_keys(items, "product_id", HOT_KEY_FRACTION) if skew_fraction_enabled else None
     wide = denormalize(
         base,
         [

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dimflow.functions.time import ts_lit
+from dimflow.operators.joins import hot_keys
 from dimflow.plans import models
 from dimflow.plans.schema import BY_NAME, ENTITIES, ORDERS, SCHEDULE, Entity, Run
 from dimflow.plans.suites import (
@@ -128,7 +129,14 @@ class Warehouse:
 
         s = self.silvers(number)
         wide = models.order_wide_table(
-            s["orders"], s["customers"], s["order_items"], s["products"], s["stores"], run.run_ts
+            s["orders"],
+            s["customers"],
+            s["order_items"],
+            s["products"],
+            s["stores"],
+            run.run_ts,
+            hot_customers=self.hot_keys("orders", "customer_id"),
+            hot_products=self.hot_keys("order_items", "product_id"),
         )
         wide_job = (wide, self._path("wide", f"run-{number}"))
         if checks:
@@ -162,6 +170,15 @@ class Warehouse:
         self.done.add(number)
         return True
 
+    def hot_keys(self, model: str, column: str) -> DataFrame:
+        """Hot values of a join key, found once per warehouse from every bronze delivery of
+        ``model`` and kept as a tiny written table (at most 1 / fraction rows).  Salting a
+        key that is hot in only some runs costs a few repeated dimension rows, nothing more."""
+        path = self._path("hot", f"{model}-{column}")
+        if path not in self._schemas:
+            self._write(hot_keys(self.bronze(model), column, models.HOT_KEY_FRACTION), path)
+        return self._read(path)
+
     def _dim_job(self, entity: Entity, number: int, prev: int | None, silver: dict[str, DataFrame]):
         """The next state of one history dimension after run ``number``, and where it goes."""
         run = self.run(number)
