@@ -22,7 +22,7 @@ from dimflow.operators.quality import (
     check_grain,
     check_no_overlap,
     check_one_current,
-    check_relationships,
+    orphan_values,
     check_temporal,
     check_totals,
     status,
@@ -80,8 +80,11 @@ def silver_technical_suite(silver: Mapping[str, DataFrame]) -> DataFrame:
             )
         )
     for child, column, parent in RELATIONSHIPS:
-        orphans = check_relationships(silver[child], column, silver[parent], BY_NAME[parent].key)
-        parts.append(_row(child, column, "relationships", orphans.agg(F.count(F.lit(1)).alias("violations"))))
+        # Child rows are counted per foreign-key value before the anti join, so a hot value
+        # (the guest account, the bag product) crosses the shuffle as one row.
+        orphans = orphan_values(silver[child], column, silver[parent], BY_NAME[parent].key)
+        count = orphans.agg(F.coalesce(F.sum("child_rows"), F.lit(0)).alias("violations"))
+        parts.append(_row(child, column, "relationships", count))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
