@@ -250,16 +250,6 @@ def fact_orders(
 
 DIMENSION_ENTITIES = (CUSTOMERS, EMPLOYEES, PRODUCTS, STORES, ORDERS)
 SILVER_DIMENSIONS = (CUSTOMERS, EMPLOYEES, PRODUCTS, STORES)
-__all__ = [
-    "DIMENSION_ENTITIES",
-    "ORDER_ITEMS",
-    "fact_orders",
-    "merge_dimension",
-    "order_wide_table",
-    "silver_run",
-    "stage_dimension",
-    "stage_orders",
-]
 
 
 # ------------------------------------------------------------- named retail model steps
