@@ -85,3 +85,31 @@ def test_quality_report_verdicts(spark):
     )
     got = sorted((r.test, r.violations, r.status) for r in report.collect())
     assert got == [("grain_ok", 0, "pass"), ("ids_not_null", 1, "fail"), ("ids_unique", 1, "warn")]
+
+
+def test_constraint_violations_all_rules(spark):
+    from dimflow.sources.audit import constraint_violations
+
+    # Made-up source rows: a repeated key, an over-long name, an amount too wide for its
+    # declared type and a missing key.
+    rows = frame(
+        spark,
+        "id bigint, name string, amount decimal(12,2), ingest_batch int",
+        [
+            (1, "ok", Decimal("1.00"), 1),
+            (1, "ok", Decimal("1.00"), 1),
+            (2, "x" * 11, Decimal("123456789.00"), 1),
+            (None, "ok", Decimal("1.00"), 2),
+            (1, "ok", Decimal("1.00"), 2),
+        ],
+    )
+    got = constraint_violations(
+        rows, "t", "id", {"name": 10}, numeric_types={"amount": "decimal(10,2)"}, null_keys=True
+    ).collect()
+    found = {(r.key_value, r.ingest_batch, r.rule, r.column_name, r.n_rows) for r in got}
+    assert found == {
+        (1, 1, "dup_key", "id", 2),
+        (2, 1, "too_long", "name", 1),
+        (2, 1, "overflow", "amount", 1),
+        (None, 2, "null_key", "id", 1),
+    }
