@@ -83,6 +83,27 @@ def _prefixed(prefix: str, names) -> dict[str, str]:
     return {n: prefix + n for n in names}
 
 
+def order_lines(orders: DataFrame, items: DataFrame, item_cols: dict[str, str]) -> DataFrame:
+    """Orders left-joined to their items, written as an inner join plus the orders without
+    items (an anti join against the distinct ordered keys, with null item columns).
+
+    The result equals the left join, but both parts can be split by adaptive skew handling:
+    an inner join may split its skewed side, so an order holding a third of all lines spreads
+    over many tasks (each with a copy of the one order row), which a left join cannot do for
+    its right side.  The distinct order keys of the items are combined map-side."""
+    lines = items.select(
+        F.col("order_id").alias("_line_order"), *[F.col(src).alias(dst) for src, dst in item_cols.items()]
+    )
+    with_items = orders.join(lines, orders["order_id"] == lines["_line_order"], "inner").drop("_line_order")
+    ordered = items.select(F.col("order_id").alias("_line_order")).where(F.col("_line_order").isNotNull()).distinct()
+    without_items = orders.join(ordered, orders["order_id"] == ordered["_line_order"], "left_anti")
+    types = dict(lines.dtypes)
+    without_items = without_items.select(
+        "*", *[F.lit(None).cast(types[dst]).alias(dst) for dst in item_cols.values()]
+    )
+    return with_items.unionByName(without_items)
+
+
 def order_wide_table(
     orders: DataFrame,
     customers: DataFrame,
@@ -96,10 +117,12 @@ def order_wide_table(
     """One row per order item (an order without items gives one row with null item and
     product columns); items whose order is missing do not appear.  Attributes are current.
 
-    The customer and product joins salt the hot keys given (the guest account, the bag sold
-    with a tenth of all lines; see :func:`dimflow.operators.joins.hot_keys`).  Stores form a
-    small fixed table.  The order-item join has one order row per key on its preserved side,
-    so only a single order's own lines can meet in one task."""
+    Orders meet their items first (see :func:`order_lines`, which lets a huge order spread
+    over many tasks); customers, products and stores are then left-joined.  The customer and
+    product joins salt the hot keys given (the guest account, the bag sold with a tenth of
+    all lines; see :func:`dimflow.operators.joins.hot_keys`).  Stores form a small fixed
+    table.  Customers join on the order's key and never multiply rows, so joining them after
+    the items gives the same rows as joining them first."""
     base = orders.select(
         *ORDERS.columns[:7],
         *[F.col(c).alias("order_" + c) for c in _AUDIT_AND_STAMP],
@@ -113,16 +136,15 @@ def order_wide_table(
     store_cols = {"store_name": "store_name"}
     store_cols.update(_prefixed("store_", ("city", "province", "country") + _AUDIT_AND_STAMP))
     wide = denormalize(
-        base,
+        order_lines(base, items, item_cols),
         [
             JoinStep(
                 customers,
                 [("customer_id", "customer_id")],
                 _prefixed("customer_", customer_cols),
                 hot=hot_customers,
-                salt_by=("order_id",),
+                salt_by=("order_id", "order_item_id"),
             ),
-            JoinStep(items, [("order_id", "order_id")], item_cols),
             JoinStep(
                 products,
                 [("product_id", "product_id")],
