@@ -7,6 +7,10 @@ sequence number) are landed once: the stream deduplicates on the sequence with i
 kept in the checkpoint, so a copy arriving in a later run is recognised too.  The landed log
 is an append-only Parquet folder with exactly-once file-sink commits; current state is
 derived from it with :func:`dimflow.operators.cdc.cdc_apply`.
+
+The deduplication state holds every sequence number ever landed, partitioned across the
+shuffle partitions of the stream; on a cluster use the RocksDB state store (see
+:func:`dimflow.session.cluster_conf`) so it lives on local disk, not on the heap.
 """
 
 from __future__ import annotations
