@@ -83,11 +83,12 @@ HOT_ROWS = "hot_rows"
 
 
 def hot_keys(df: DataFrame, key: str, fraction: float) -> DataFrame:
-    """Keys carrying at least ``fraction`` of the non-null rows of ``df``, with their row
-    counts (``hot_rows``).
+    """Key values carrying at least ``fraction`` of the rows of ``df``, with their row counts
+    (``hot_rows``).  Null counts as a value: many rows without a key would otherwise all
+    hash to one join partition, so a hot null is reported (and spread) too.
 
-    At most ``1 / fraction`` keys qualify, so the result has a proven size bound and may be
-    broadcast.  The count per key is a partial (map-side) aggregation of one column."""
+    At most ``1 / fraction`` values qualify, so the result has a proven size bound and may
+    be broadcast.  The count per value is a partial (map-side) aggregation of one column."""
     return hot_keys_by_column(df, [key], fraction)[key]
 
 
@@ -95,7 +96,7 @@ def hot_keys_by_column(df: DataFrame, keys: Sequence[str], fraction: float) -> d
     """:func:`hot_keys` for several key columns in one pass over ``df``.
 
     Each row contributes one (column, value) entry per key column; entries are counted with
-    a combinable aggregation and compared with their column's non-null total.  The totals
+    a combinable aggregation and compared with their column's row total.  The totals
     come from the same counts (one row per key column, so their broadcast is bounded), not
     from a window, which would put every distinct key of a column into one task.  Returns
     one small table per key column, each with at most ``1 / fraction`` rows."""
@@ -105,7 +106,7 @@ def hot_keys_by_column(df: DataFrame, keys: Sequence[str], fraction: float) -> d
         F.explode(
             F.array(*[F.struct(F.lit(k).alias("column"), F.col(k).cast("string").alias("value")) for k in keys])
         ).alias("_e")
-    ).where(F.col("_e.value").isNotNull())
+    )
     counts = entries.groupBy(F.col("_e.column").alias("column"), F.col("_e.value").alias("value")).agg(
         F.count(F.lit(1)).alias("_rows")
     )
@@ -185,7 +186,7 @@ def salt_hot_keys(
     """Prepares a hot-key-salted equi-join of ``left`` to ``right``.
 
     ``hot`` names hot values in a column called ``left_key`` (with their ``hot_rows``
-    counts).  Left rows of a hot key get a sub-key ``_salt`` in ``[0, buckets)`` from a hash
+    counts; a null value stands for the rows without a key).  Left rows of a hot key get a sub-key ``_salt`` in ``[0, buckets)`` from a hash
     of ``salt_by`` (all left columns when empty), with ``buckets`` sized to hold about
     ``rows_per_bucket`` rows each; right rows of a hot key are repeated once per sub-key as
     ``_dsalt``.  Other keys get sub-key 0 on both sides.  Returns the two sides and the extra
@@ -198,8 +199,10 @@ def salt_hot_keys(
     marks = F.broadcast(hot.select(F.col(left_key).alias("_hot_key"), buckets.cast("long").alias("_buckets")))
     salt_src = [F.col(c) for c in salt_by] or [F.col(c) for c in left.columns]
     zero = F.lit(0).cast("long")
+    # Null-safe on the left, so a hot null spreads its rows (they match nothing either way);
+    # plain equality on the right, where a null key can never be matched.
     salted_left = (
-        left.join(marks, left[left_key] == marks["_hot_key"], "left")
+        left.join(marks, left[left_key].eqNullSafe(marks["_hot_key"]), "left")
         .withColumn(
             "_salt",
             F.when(F.col("_buckets").isNotNull(), F.pmod(F.xxhash64(*salt_src), F.col("_buckets"))).otherwise(zero),

@@ -67,3 +67,12 @@ def test_salted_join_chain_equals_plain_chain(spark):
     # Orders of customer 0 match both of its rows; every order appears at least once.
     zero_orders = sum(1 for o in range(400) if o % 17 != 0 and (0 if o % 2 else o % 9) == 0)
     assert len(chain(hot)) == 400 + zero_orders
+
+
+def test_hot_null_keys_are_spread_and_still_unmatched(spark):
+    dim = frame(spark, DIM, [(1, "v1", ts("2026-01-01"), OPEN)])
+    fact_rows = [(line, None if line % 3 == 0 else 1, ts("2026-02-01")) for line in range(900)]
+    facts = frame(spark, FACT, fact_rows)
+    hot = hot_keys(facts, "id", 0.2)
+    assert sorted((r.id is None, r.hot_rows) for r in hot.collect()) == [(False, 600), (True, 300)]
+    assert lookup(facts, dim, hot, rows_per_bucket=50) == lookup(facts, dim)
