@@ -15,7 +15,7 @@ from __future__ import annotations
 import os
 import threading
 from concurrent.futures import ThreadPoolExecutor
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -118,12 +118,15 @@ class Warehouse:
         """Run one scheduled refresh; returns False when a failed test stopped it."""
         run = self.run(number)
         prev = self._previous(number)
-        silver_jobs = []
-        for entity in ENTITIES:
-            target = self.silver(entity.name, prev) if prev is not None else None
-            state = models.silver_run(self.delivery(entity, run), target, entity, run.run_ts)
-            silver_jobs.append((state, self._path("silver", entity.name, f"run-{number}")))
-        self._write_all(silver_jobs)
+        def silver_job(entity: Entity):
+            def build():
+                target = self.silver(entity.name, prev) if prev is not None else None
+                state = models.silver_run(self.delivery(entity, run), target, entity, run.run_ts)
+                return state, self._path("silver", entity.name, f"run-{number}")
+
+            return build
+
+        self._run_all([silver_job(e) for e in ENTITIES])
         if checks and not self._gate(number, "silver_technical", silver_technical_suite(self.silvers(number))):
             return False
 
@@ -139,16 +142,17 @@ class Warehouse:
             hot_products=self.hot_keys("order_items", "product_id"),
         )
         wide_job = (wide, self._path("wide", f"run-{number}"))
+        dim_jobs = [self._dim_task(e, number, prev, s) for e in models.SILVER_DIMENSIONS]
         if checks:
             self._write(*wide_job)
             if not self._gate(number, "silver_business", silver_business_suite(self.wide(number))):
                 return False
-            self._write_all([self._dim_job(e, number, prev, s) for e in models.SILVER_DIMENSIONS])
+            self._run_all(dim_jobs)
         else:
             # Without tests in between, the wide table and the four dimensions staged from
             # silver are independent and are written together.
-            self._write_all([wide_job] + [self._dim_job(e, number, prev, s) for e in models.SILVER_DIMENSIONS])
-        self._write_all([self._dim_job(ORDERS, number, prev, s)])
+            self._run_all([lambda: wide_job] + dim_jobs)
+        self._run_all([self._dim_task(ORDERS, number, prev, s)])
         for entity in models.DIMENSION_ENTITIES:
             self.dim_runs.setdefault(entity.name, set()).add(number)
         if checks and not self._gate(number, "gold_dimension", gold_dimension_suite(self.dim("customers", number))):
@@ -196,14 +200,24 @@ class Warehouse:
         merged = models.merge_dimension(previous, staged, entity, run.run_ts)
         return merged, self._path("dim", entity.name, f"run-{number}")
 
-    def _write_all(self, jobs: Sequence[tuple[DataFrame, str]]) -> None:
-        """Writes independent tables of one stage as concurrent Spark jobs, so small tables
-        share the cluster instead of queueing behind each other."""
+    def _dim_task(self, entity: Entity, number: int, prev: int | None, silver: dict[str, DataFrame]):
+        return lambda: self._dim_job(entity, number, prev, silver)
+
+    def _run_all(self, tasks: Sequence[Callable[[], tuple[DataFrame, str]]]) -> None:
+        """Builds and writes independent tables of one stage as concurrent Spark jobs, so
+        small tables share the cluster instead of queueing behind each other (and their
+        plans are analysed in parallel too)."""
         if self._pool is None:
             self._pool = ThreadPoolExecutor(max_workers=8, thread_name_prefix="dimflow-write")
-        for future in [self._pool.submit(self._write, df, path) for df, path in jobs]:
+
+        def run(task):
+            df, path = task()
+            self._write(df, path)
+
+        for future in [self._pool.submit(run, t) for t in tasks]:
             future.result()
 
+
     def _gate(self, number: int, stage: str, suite: DataFrame) -> bool:
         """Write a stage's test verdicts to the refresh log; True when none failed.  Only the
         tiny verdict table is read back to decide."""
