@@ -142,14 +142,30 @@ def expected_keys(wide: DataFrame, dim: DataFrame, entity, hot: DataFrame | None
 
 def gold_fact_suite(fact: DataFrame, wide: DataFrame, dims: Mapping[str, DataFrame]) -> DataFrame:
     """Repeated order items, and customer / product / store keys that disagree with a fresh
-    lookup: test, violations, status.  Hot keys of all three lookups are found in one pass."""
+    lookup: test, violations, status.
+
+    Fact rows meet their wide rows once (on non-null order_item_id); each consistency test
+    then looks its dimension up on those pairs, so every pair counts once per matching
+    version of that dimension alone.  Hot keys of all three lookups are found in one pass."""
     out = _verdict("fact_grain", "error", check_grain(fact, ["order_item_id"]))
     lookups = (("customer_temporal", CUSTOMERS), ("product_temporal", PRODUCTS), ("store_temporal", STORES))
-    hot = hot_keys_by_column(_item_rows(wide), [e.key for _, e in lookups], HOT_KEY_FRACTION)
+    rows = _item_rows(wide)
+    hot = hot_keys_by_column(rows, [e.key for _, e in lookups], HOT_KEY_FRACTION)
+    stated = fact.where(F.col("order_item_id").isNotNull()).select(
+        F.col("order_item_id").alias("_fact_item"), *[F.col(sk_column(e)).alias("_fact_" + sk_column(e)) for _, e in lookups]
+    )
+    pairs = stated.join(rows, stated["_fact_item"] == rows["order_item_id"], "inner").drop("_fact_item")
     for name, entity in lookups:
-        expected = expected_keys(wide, dims[entity.name], entity, hot[entity.key])
-        bad = check_temporal(fact, expected, "order_item_id", sk_column(entity))
-        out = out.unionByName(_verdict(name, "error", bad))
+        sk = sk_column(entity)
+        looked = lookup_at_order_time(
+            pairs.select("order_item_id", "order_id", entity.key, "order_timestamp", "_fact_" + sk),
+            dims[entity.name],
+            entity,
+            {sk: "_expected"},
+            hot[entity.key],
+        )
+        expected = F.coalesce(F.col("_expected"), F.lit("UNKNOWN"))
+        out = out.unionByName(_verdict(name, "error", looked.where(~F.col("_fact_" + sk).eqNullSafe(expected))))
     return out.drop("severity")
 
 
