@@ -510,6 +510,14 @@ FROM (SELECT customer_id, customer_city, customer_last_name, lag(1) OVER w AS ha
       WINDOW w AS (PARTITION BY customer_id ORDER BY valid_from NULLS FIRST, valid_to NULLS FIRST))
 GROUP BY customer_id"""
 
+EXPECTED_SQL["store_transfer_history"] = WAREHOUSE + """
+SELECT employee_id, prev_store AS from_store_id, store_id AS to_store_id, valid_from AS transferred_at,
+  prev_sk AS from_employee_sk, employee_sk AS to_employee_sk
+FROM (SELECT employee_id, employee_sk, store_id, valid_from, lag(1) OVER w AS has_prev,
+        lag(store_id) OVER w AS prev_store, lag(employee_sk) OVER w AS prev_sk FROM dim_employees
+      WINDOW w AS (PARTITION BY employee_id ORDER BY valid_from NULLS FIRST, valid_to NULLS FIRST))
+WHERE has_prev IS NOT NULL AND prev_store IS DISTINCT FROM store_id"""
+
 EXPECTED_SQL["store_headcount_as_of"] = WAREHOUSE + """
 SELECT store_id, count(*) AS headcount, CAST(sum(salary) AS DECIMAL(20,2)) AS payroll FROM dim_employees
 WHERE valid_from <= TIMESTAMP '2026-06-30 00:00:00' AND TIMESTAMP '2026-06-30 00:00:00' < valid_to

@@ -291,6 +291,11 @@ def customer_change_counts(spark: SparkSession, bronze_dir: str) -> DataFrame:
     return reports.customer_change_counts(_wh(spark, bronze_dir).dim("customers"))
 
 
+def store_transfer_history(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Employee moves between stores, from consecutive versions of the employee history."""
+    return reports.store_transfers(_wh(spark, bronze_dir).dim("employees"))
+
+
 def store_headcount_as_of(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """Active employees and payroll per store at 2026-06-30."""
     return reports.store_headcount_as_of(_wh(spark, bronze_dir).dim("employees"), HEADCOUNT_AT)

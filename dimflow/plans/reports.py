@@ -301,6 +301,27 @@ def customer_change_counts(dim_customers: DataFrame) -> DataFrame:
     )
 
 
+def store_transfers(dim_employees: DataFrame) -> DataFrame:
+    """Employee moves between stores: consecutive versions whose store_id differs.
+
+    A move to or from a missing store counts as a change.  ``transferred_at`` is the
+    start of the version at the new store; both versions' surrogate keys are kept so a
+    fact line can be traced to the store assignment it used.
+    """
+    prev = F.lag(F.struct(F.col("store_id").alias("store"), F.col("employee_sk").alias("sk"))).over(
+        _versions_window("employee_id")
+    )
+    marked = dim_employees.select("employee_id", "employee_sk", "store_id", VALID_FROM, prev.alias("_prev"))
+    return marked.where(F.col("_prev").isNotNull() & ~F.col("_prev.store").eqNullSafe(F.col("store_id"))).select(
+        "employee_id",
+        F.col("_prev.store").alias("from_store_id"),
+        F.col("store_id").alias("to_store_id"),
+        F.col(VALID_FROM).alias("transferred_at"),
+        F.col("_prev.sk").alias("from_employee_sk"),
+        F.col("employee_sk").alias("to_employee_sk"),
+    )
+
+
 def store_headcount_as_of(dim_employees: DataFrame, at: str) -> DataFrame:
     """Active employees and payroll per store at ``at`` from the employee history."""
     valid = as_of(dim_employees, ts_lit(at)).where(F.upper(F.trim("employee_is_active")) == "Y")
