@@ -333,13 +333,20 @@ def _tiebreak(e: Entity) -> str:
 
 _CUST = next(e for e in ENTITIES if e.name == "customers")
 
-EXPECTED_SQL["silver_customers_full_refresh"] = f"""
-SELECT {', '.join(_CUST.columns)}, created_timestamp AS snapshot_updated_at,
+
+def _full_refresh(e: Entity) -> str:
+    """Latest row per key over every delivery, back-dated to its creation time."""
+    return f"""
+SELECT {', '.join(e.columns)}, created_timestamp AS snapshot_updated_at,
   TIMESTAMP '{SCHEDULE[-1].run_ts}' AS processed_at
-FROM (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY updated_timestamp DESC NULLS LAST,
-      ingested_at DESC NULLS LAST, {_tiebreak(_CUST)}) AS _rn FROM shop_customers)
+FROM (SELECT *, row_number() OVER (PARTITION BY {e.key} ORDER BY updated_timestamp DESC NULLS LAST,
+      ingested_at DESC NULLS LAST, {_tiebreak(e)}) AS _rn FROM {e.table})
 WHERE _rn = 1"""
 
+
+EXPECTED_SQL["silver_customers_full_refresh"] = _full_refresh(_CUST)
+EXPECTED_SQL["silver_employees_full_refresh"] = _full_refresh(next(e for e in ENTITIES if e.name == "employees"))
+
 EXPECTED_SQL["high_watermark"] = WAREHOUSE + _per_table(
     lambda e: f"SELECT '{e.table}' AS table_name, CAST(run AS INTEGER) AS run, wm AS watermark FROM {e.name}_marks"
 )

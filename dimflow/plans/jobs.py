@@ -20,7 +20,7 @@ from dimflow.operators.cdc import change_history, cdc_apply as apply_log, table_
 from dimflow.operators.history import compact as compact_table, file_layout as layout_of, schema_merge
 from dimflow.plans import loads, reports
 from dimflow.plans.models import silver_full_refresh
-from dimflow.plans.schema import CUSTOMERS, ENTITIES, LANDING, SCHEDULE, TEXT_LIMITS, source_ddl
+from dimflow.plans.schema import CUSTOMERS, EMPLOYEES, ENTITIES, LANDING, SCHEDULE, TEXT_LIMITS, source_ddl
 from dimflow.plans.suites import (
     gold_dimension_suite,
     gold_fact_suite,
@@ -82,6 +82,15 @@ def silver_customers_full_refresh(spark: SparkSession, bronze_dir: str) -> DataF
     return table_scan(spark, out)
 
 
+def silver_employees_full_refresh(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Silver employees rebuilt from every delivery at once with first-load rules; written
+    over a fresh location and read back.  Compared with the incremental load, the rebuild
+    keeps only each employee's latest row, so title changes between runs leave no trace."""
+    out = os.path.join(new_work_dir(spark, "full-refresh"), "employees")
+    table_write(silver_full_refresh(_bronze(spark, bronze_dir, EMPLOYEES.table), EMPLOYEES, SCHEDULE[-1].run_ts), out)
+    return table_scan(spark, out)
+
+
 def high_watermark(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """The watermark each incremental run compared against, per table and run."""
     return loads.high_watermarks(_wh(spark, bronze_dir))
