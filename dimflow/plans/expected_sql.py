@@ -347,6 +347,18 @@ WHERE _rn = 1"""
 EXPECTED_SQL["silver_customers_full_refresh"] = _full_refresh(_CUST)
 EXPECTED_SQL["silver_employees_full_refresh"] = _full_refresh(next(e for e in ENTITIES if e.name == "employees"))
 
+EXPECTED_SQL["rebuild_hidden_title_changes"] = WAREHOUSE + f""",
+rebuilt AS ({_full_refresh(next(e for e in ENTITIES if e.name == "employees"))}),
+marked AS (
+  SELECT employee_id, CASE WHEN lag(1) OVER w IS NOT NULL AND lag(job_title) OVER w IS DISTINCT FROM job_title
+    THEN 1 ELSE 0 END AS c
+  FROM dim_employees WINDOW w AS (PARTITION BY employee_id ORDER BY valid_from NULLS FIRST, valid_to NULLS FIRST)),
+per_key AS (
+  SELECT employee_id, count(*) AS history_versions, CAST(sum(c) AS BIGINT) AS title_changes
+  FROM marked GROUP BY employee_id HAVING sum(c) > 0)
+SELECT p.employee_id, p.history_versions, p.title_changes, r.job_title AS rebuilt_job_title
+FROM per_key p LEFT JOIN rebuilt r ON p.employee_id = r.employee_id"""
+
 EXPECTED_SQL["high_watermark"] = WAREHOUSE + _per_table(
     lambda e: f"SELECT '{e.table}' AS table_name, CAST(run AS INTEGER) AS run, wm AS watermark FROM {e.name}_marks"
 )

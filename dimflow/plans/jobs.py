@@ -91,6 +91,13 @@ def silver_employees_full_refresh(spark: SparkSession, bronze_dir: str) -> DataF
     return table_scan(spark, out)
 
 
+def rebuild_hidden_title_changes(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Employees with job-title changes in their history that the full rebuild collapses."""
+    return reports.hidden_title_changes(
+        _wh(spark, bronze_dir).dim("employees"), silver_employees_full_refresh(spark, bronze_dir)
+    )
+
+
 def high_watermark(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """The watermark each incremental run compared against, per table and run."""
     return loads.high_watermarks(_wh(spark, bronze_dir))

@@ -322,6 +322,27 @@ def store_transfers(dim_employees: DataFrame) -> DataFrame:
     )
 
 
+def hidden_title_changes(dim_employees: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """Employees whose history records job-title changes that a full rebuild cannot show.
+
+    The rebuild keeps one row per employee, so every title change between runs collapses
+    into the latest title.  Per employee: history versions, title changes between
+    consecutive versions, and the title the rebuild keeps (null if the rebuild lacks the key).
+    """
+    prev = F.lag(F.struct(F.col("job_title").alias("t"))).over(_versions_window("employee_id"))
+    marked = dim_employees.select(
+        "employee_id", (prev.isNotNull() & ~prev["t"].eqNullSafe(F.col("job_title"))).cast("int").alias("_c")
+    )
+    per_key = (
+        marked.groupBy("employee_id")
+        .agg(F.count(F.lit(1)).alias("history_versions"), F.sum("_c").cast("bigint").alias("title_changes"))
+        .where(F.col("title_changes") > 0)
+    )
+    return per_key.join(
+        rebuilt.select("employee_id", F.col("job_title").alias("rebuilt_job_title")), "employee_id", "left"
+    )
+
+
 def store_headcount_as_of(dim_employees: DataFrame, at: str) -> DataFrame:
     """Active employees and payroll per store at ``at`` from the employee history."""
     valid = as_of(dim_employees, ts_lit(at)).where(F.upper(F.trim("employee_is_active")) == "Y")

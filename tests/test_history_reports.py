@@ -1,11 +1,12 @@
-"""Store transfers from the employee history (made-up versions, and a brute-force walk)."""
+"""Store transfers and title changes from the employee history (made-up versions, and a
+brute-force walk)."""
 
 from __future__ import annotations
 
 import random
 from datetime import datetime, timedelta
 
-from dimflow.plans.reports import store_transfers
+from dimflow.plans.reports import hidden_title_changes, store_transfers
 from rows import frame, ts
 
 DIM = "employee_id bigint, employee_sk string, store_id bigint, valid_from timestamp_ntz, valid_to timestamp_ntz"
@@ -75,3 +76,34 @@ def test_matches_brute_force_walk(spark):
             if prev[2] != cur[2]:
                 want.append((emp, prev[2], cur[2], cur[3], prev[1], cur[1]))
     assert moves(store_transfers(frame(spark, DIM, data))) == order(want)
+
+
+TITLED = "employee_id bigint, job_title string, valid_from timestamp_ntz, valid_to timestamp_ntz"
+
+
+def test_title_changes_a_rebuild_hides(spark):
+    dim = frame(
+        spark,
+        TITLED,
+        [
+            # 1: clerk -> lead -> clerk: two changes, the rebuild shows only the last title
+            (1, "clerk", ts("2026-01-01"), ts("2026-02-01")),
+            (1, "lead", ts("2026-02-01"), ts("2026-03-01")),
+            (1, "clerk", ts("2026-03-01"), OPEN),
+            # 2: a new version with the same title is no change
+            (2, "cook", ts("2026-01-01"), ts("2026-02-01")),
+            (2, "cook", ts("2026-02-01"), OPEN),
+            # 3: a missing title that gets filled counts as a change
+            (3, None, ts("2026-01-01"), ts("2026-02-01")),
+            (3, "cashier", ts("2026-02-01"), OPEN),
+            # 4: changed, but absent from the rebuild
+            (4, "a", ts("2026-01-01"), ts("2026-02-01")),
+            (4, "b", ts("2026-02-01"), OPEN),
+        ],
+    )
+    rebuilt = frame(spark, "employee_id bigint, job_title string", [(1, "clerk"), (2, "cook"), (3, "cashier")])
+    got = order(
+        (r.employee_id, r.history_versions, r.title_changes, r.rebuilt_job_title)
+        for r in hidden_title_changes(dim, rebuilt).collect()
+    )
+    assert got == [(1, 3, 2, "clerk"), (3, 2, 1, "cashier"), (4, 2, 1, None)]
