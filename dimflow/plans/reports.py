@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from dimflow.functions.text import label
 from dimflow.functions.time import month_start, ts_lit
-from dimflow.operators.joins import hot_keys
+from dimflow.operators.joins import hot_keys, salt_hot_keys
 from dimflow.operators.quality import check_one_current, check_no_overlap, orphan_values
 from dimflow.operators.scd import VALID_FROM, VALID_TO, as_of, current_versions
 from dimflow.plans.models import HOT_KEY_FRACTION, lookup_at_order_time
@@ -202,13 +202,18 @@ def monthly_cohort_retention(orders: DataFrame) -> DataFrame:
     )
 
 
-def basket_pair_counts(items: DataFrame, min_orders: int = 3) -> DataFrame:
+def basket_pair_counts(items: DataFrame, min_orders: int = 3, rows_per_bucket: int = 1_000_000) -> DataFrame:
     """Pairs of distinct products bought together in at least ``min_orders`` orders.
 
     Baskets are distinct (order, product) rows.  A pair can only reach ``min_orders`` if both
     of its products do, so products below that support are removed first (the Apriori
     property, exact).  The remaining lines are paired within their order (``a < b``), and the
-    pair counts are combined map-side before the final shuffle."""
+    pair counts are combined map-side before the final shuffle.
+
+    An order holding a large share of all lines would put its whole self-join into one task,
+    so such orders are salted: the first product of a pair goes to one of several sub-keys
+    (about ``rows_per_bucket`` lines each) by a hash of the product, and the order's lines
+    are repeated once per sub-key on the other side.  Each pair still meets exactly once."""
     basket = (
         items.where(F.col("order_id").isNotNull() & F.col("product_id").isNotNull())
         .select("order_id", "product_id")
@@ -223,7 +228,9 @@ def basket_pair_counts(items: DataFrame, min_orders: int = 3) -> DataFrame:
     kept = basket.join(frequent, "product_id", "left_semi")
     a = kept.select("order_id", F.col("product_id").alias("product_a"))
     b = kept.select(F.col("order_id").alias("_oid"), F.col("product_id").alias("product_b"))
-    pairs = a.join(b, (a["order_id"] == b["_oid"]) & (a["product_a"] < b["product_b"]), "inner")
+    hot = hot_keys(kept, "order_id", HOT_KEY_FRACTION)
+    a, b, same_bucket = salt_hot_keys(a, b, "order_id", "_oid", hot, ["product_a"], rows_per_bucket)
+    pairs = a.join(b, (a["order_id"] == b["_oid"]) & same_bucket & (a["product_a"] < b["product_b"]), "inner")
     return (
         pairs.groupBy("product_a", "product_b")
         .agg(F.count(F.lit(1)).alias("orders"))

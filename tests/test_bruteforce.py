@@ -93,6 +93,30 @@ def test_basket_pairs_match_brute_force(spark):
     assert got == want
 
 
+def test_basket_pairs_split_a_hot_order(spark):
+    rng = random.Random(11)
+    rows = []
+    # order 1 holds most lines, so it is salted into several sub-keys of two lines each
+    for item in range(200):
+        rows.append((item, 1, rng.randint(1, 40)))
+    for item in range(200, 500):
+        rows.append((item, rng.randint(2, 60), rng.choice([None] + list(range(1, 40)))))
+    df = spark.createDataFrame(rows, "order_item_id bigint, order_id bigint, product_id bigint")
+    baskets = defaultdict(set)
+    for _, o, p in rows:
+        if p is not None:
+            baskets[o].add(p)
+    want = Counter()
+    for products in baskets.values():
+        for a, b in combinations(sorted(products), 2):
+            want[(a, b)] += 1
+    want = {k: v for k, v in want.items() if v >= 3}
+    result = basket_pair_counts(df, rows_per_bucket=2)
+    got = {(r.product_a, r.product_b): r.orders for r in result.collect()}
+    assert got == want
+    assert "xxhash64" in result._jdf.queryExecution().executedPlan().toString()
+
+
 def test_cohorts_match_brute_force(spark):
     rng = random.Random(9)
     rows = []
