@@ -64,3 +64,14 @@ def test_silver_watermark_reaches_the_scan(spark, sf001):
 def test_join_strategies_pick_their_plans(spark, sf001):
     assert "BroadcastHashJoin" in plan(jobs.customer_join_broadcast(spark, sf001))
     assert "SortMergeJoin" in plan(jobs.customer_join_merge(spark, sf001))
+
+
+def test_store_transfers_read_five_history_columns_and_shuffle_once(spark, sf001):
+    text = plan(jobs.store_transfer_history(spark, sf001))
+    scans = [line for line in text.splitlines() if line.strip().startswith("ReadSchema")]
+    assert scans == [
+        "ReadSchema: struct<employee_id:bigint,employee_sk:string,store_id:bigint,"
+        "valid_from:timestamp_ntz,valid_to:timestamp_ntz>"
+    ]
+    exchanges = [line for line in text.splitlines() if line.startswith("(") and ") Exchange" in line]
+    assert len(exchanges) == 1 and "hashpartitioning(employee_id" in text
