@@ -689,3 +689,16 @@ EXPECTED_SQL["compact"] = (
 
 EXPECTED_SQL["customer_join_broadcast"] = EXPECTED_SQL["wide_customer_join"]
 EXPECTED_SQL["customer_join_merge"] = EXPECTED_SQL["wide_customer_join"]
+
+EXPECTED_SQL["order_item_history"] = (
+    WAREHOUSE
+    + ","
+    + _dim_ctes(
+        "order_items",
+        "order_item_id",
+        "updated_timestamp",
+        "order_item_id, order_id, product_id, quantity, unit_price, line_amount, is_active, updated_timestamp",
+    )
+    + "\nSELECT order_item_id, order_id, product_id, quantity, unit_price, line_amount, is_active, "
+    "updated_timestamp, valid_from, valid_to FROM dim_order_items"
+)

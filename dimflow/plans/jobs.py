@@ -272,6 +272,11 @@ def customer_history_backfill(spark: SparkSession, bronze_dir: str) -> DataFrame
     return loads.customer_history_backfill(_wh(spark, bronze_dir))
 
 
+def order_item_history(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Type 2 history of order lines from the versions each silver run wrote."""
+    return loads.order_item_history(_wh(spark, bronze_dir))
+
+
 def current_customers(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """Current versions of the customer dimension."""
     return reports.current_customers(_wh(spark, bronze_dir).dim("customers"))
