@@ -48,29 +48,37 @@ def _power(base: int, n: int) -> np.ndarray:
     return _powers[base][:n]
 
 
-def word_hashes(
-    data: np.ndarray, offsets: np.ndarray, parting: np.ndarray = SPACE
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Words of the texts data[offsets[i]:offsets[i + 1]], parted by the bytes marked in parting.
+class Words:
+    """The words of the texts data[offsets[i]:offsets[i + 1]], parted by the bytes marked in parting.
 
-    Returns the words' hashes, their first bytes' places in data, and for each text the
-    number of words before it (one more entry than texts).
+    hashes has one value for each word, start the places of their first bytes, and before for
+    each text the number of words ahead of it (with one more entry than there are texts).
     """
-    n = len(data)
-    if not n:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(len(offsets), np.int64)
-    inside = ~parting[data]
-    first, last = inside.copy(), inside.copy()
-    first[1:] &= ~inside[:-1]
-    last[:-1] &= ~inside[1:]
-    edge = offsets[(offsets > 0) & (offsets < n)]
-    first[edge] = inside[edge]
-    last[edge - 1] = inside[edge - 1]
-    start, end = np.flatnonzero(first), np.flatnonzero(last) + 1
-    total = np.zeros(n + 1, np.uint64)
-    np.cumsum(_BYTE[data] * _power(_BASE, n), out=total[1:])
-    hashes = mix((total[end] - total[start]) * _power(_INVERSE, n)[start])
-    return hashes, start, np.searchsorted(start, offsets)
+
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, parting: np.ndarray = SPACE):
+        n = len(data)
+        inside = ~parting[data]
+        first, last = inside.copy(), inside.copy()
+        first[1:] &= ~inside[:-1]
+        last[:-1] &= ~inside[1:]
+        edge = offsets[(offsets > 0) & (offsets < n)]
+        first[edge] = inside[edge]
+        last[edge - 1] = inside[edge - 1]
+        self.start, self.end = np.flatnonzero(first), np.flatnonzero(last) + 1
+        self._total = np.zeros(n + 1, np.uint64)
+        np.cumsum(_BYTE[data] * _power(_BASE, n), out=self._total[1:])
+        self._back = _power(_INVERSE, n + 1)
+        self.hashes = self._between(self.start, self.end)
+        self.before = np.searchsorted(self.start, offsets)
+
+    def _between(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return mix((self._total[end] - self._total[start]) * self._back[start])
+
+    def stems(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of the first length bytes of all longer words, and which words those are."""
+        longer = np.flatnonzero(self.end - self.start > length)
+        start = self.start[longer]
+        return self._between(start, start + length) ^ np.uint64(length), longer
 
 
 def shingle_hashes(words: np.ndarray, width: int = SHINGLE_WORDS) -> np.ndarray:
@@ -116,7 +124,8 @@ def shingle_sets(texts: pa.Array | pa.ChunkedArray) -> Iterator[np.ndarray]:
     A text of one to four words has one shingle, the whole of it; a text without words none.
     """
     for _, data, offsets in chunks(texts):
-        words, _, before = word_hashes(data, offsets)
+        found = Words(data, offsets)
+        words, before = found.hashes, found.before
         shingles = shingle_hashes(words)
         for start, stop in zip(before[:-1], before[1:], strict=True):
             if stop - start >= SHINGLE_WORDS:
