@@ -16,6 +16,7 @@ import heapq
 import json
 import os
 import unicodedata
+from collections.abc import Iterable
 from functools import lru_cache
 
 import numpy as np
@@ -27,12 +28,17 @@ from pyspark.sql import functions as F
 VOCABULARY = "word_bpe_49k.json"
 #: Pieces of text whose tokens a task remembers.
 MOST_REMEMBERED = 1_000_000
+#: Characters of text encoded together, and symbols up to which a word is short.
+TEXT_CHARACTERS = 1 << 20
+SHORT_WORD = 40
 #: Unicode's white space; Python's own splitting adds four more characters.
 _WHITE = "\t-\r \x85\xa0  -     　"
 _PIECE = regex.compile(f"[^{_WHITE}]+")
 _NOT_WHITE = regex.compile("[\x1c-\x1f]")
 _WORD = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{_WHITE}\p{{L}}\p{{N}}]+")
 _NEVER = 1 << 30
+#: Starts the pieces that are special tokens; white space, so no other piece has it.
+_MARK = " "
 
 
 def byte_letters() -> list[str]:
@@ -90,6 +96,8 @@ class Encoder:
 
     def merged(self, symbols: list[int], trace: list | None = None) -> list[int]:
         """The symbols after all merges: always the first in the vocabulary's order, then leftmost."""
+        if len(symbols) <= SHORT_WORD:
+            return self._merged_short(list(symbols), trace)
         symbols = list(symbols)
         after = [*range(1, len(symbols)), -1]
         before = list(range(-1, len(symbols) - 1))
@@ -117,6 +125,22 @@ class Encoder:
             offer(i)
         return [s for s in symbols if s >= 0]
 
+    def _merged_short(self, symbols: list[int], trace: list | None) -> list[int]:
+        """The same by looking at all pairs before each merge, which is faster for few."""
+        never = (_NEVER, 0)
+        offers = [self.ranks.get(pair, never) for pair in zip(symbols, symbols[1:])]
+        while offers and (best := min(offers)) is not never:
+            i = offers.index(best)
+            if trace is not None:
+                trace.append((best[0], symbols[i], symbols[i + 1]))
+            symbols[i : i + 2] = [best[1]]
+            del offers[i]
+            if i:
+                offers[i - 1] = self.ranks.get((symbols[i - 1], symbols[i]), never)
+            if i < len(offers):
+                offers[i] = self.ranks.get((symbols[i], symbols[i + 1]), never)
+        return symbols
+
     def proposal(self, word: str) -> list[int]:
         """The longest tokens from the left; empty if they don't cover the word."""
         marked, found, at, end = word + self.suffix, [], 0, len(word)
@@ -174,35 +198,51 @@ class Encoder:
 
     def _learn(self, pieces: set[str]) -> None:
         """Remember the tokens of pieces without white space."""
-        if len(self._remembered) + len(pieces) > MOST_REMEMBERED:
-            self._remembered.clear()
-        cut = {p: [w.encode("utf-8", "replace").decode("latin-1").translate(self._bytes) for w in _WORD.findall(p)] for p in pieces}
+        for piece in [p for p in pieces if p[0] == _MARK]:
+            self._remembered[piece] = np.array([self.special[piece[1:]]], "<u4").tobytes()
+            pieces.remove(piece)
+        cut = {
+            piece: [w.encode("utf-8", "replace").decode("latin-1").translate(self._bytes) for w in _WORD.findall(piece)]
+            for piece in pieces
+        }
         words = list({word for own in cut.values() for word in own})
         tokens = dict(zip(words, (np.array(t, "<u4").tobytes() for t in self.encode_words(words)), strict=True))
         for piece, own in cut.items():
             self._remembered[piece] = b"".join([tokens[word] for word in own])
 
-    def _encode_plain(self, text: str) -> bytes:
+    def _pieces(self, text: str) -> list[str]:
         text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
-        pieces = _PIECE.findall(text) if _NOT_WHITE.search(text) else text.split()
-        try:
-            return b"".join(map(self._remembered.__getitem__, pieces))
-        except KeyError:
-            kinds = set(pieces)
-            new = kinds - self._remembered.keys()
-            self._learn(new if len(self._remembered) + len(new) <= MOST_REMEMBERED else kinds)
-            return b"".join(map(self._remembered.__getitem__, pieces))
-
-    def encode(self, text: str | None) -> bytes:
-        """The text's token ids as little-endian 32-bit numbers; nothing for a null text."""
-        text = text or ""
+        return _PIECE.findall(text) if _NOT_WHITE.search(text) else text.split()
+
+    def _split(self, text: str) -> list[str]:
+        """The text's pieces; a special token is a piece of its own, in its own letters."""
         if "<" not in text or not self._special.search(text):
-            return self._encode_plain(text)
+            return self._pieces(text)
         out, at = [], 0
         for match in self._special.finditer(text):
-            out += [self._encode_plain(text[at : match.start()]), np.array([self.special[match[0]]], "<u4").tobytes()]
+            out += [*self._pieces(text[at : match.start()]), _MARK + match[0]]
             at = match.end()
-        return b"".join([*out, self._encode_plain(text[at:])])
+        return out + self._pieces(text[at:])
+
+    def encode_all(self, texts: Iterable[str | None]) -> list[bytes]:
+        """Each text's token ids as little-endian 32-bit numbers; nothing for a null text."""
+        out: list[bytes] = []
+        waiting: list[list[str]] = []
+        size = 0
+        for text in texts:
+            waiting.append(self._split(text or ""))
+            size += len(text or "")
+            if size >= TEXT_CHARACTERS:
+                out += self._encode_pieces(waiting)
+                waiting, size = [], 0
+        return out + self._encode_pieces(waiting)
+
+    def _encode_pieces(self, texts: list[list[str]]) -> list[bytes]:
+        kinds = set().union(*texts)
+        if len(self._remembered) + len(kinds) > MOST_REMEMBERED:
+            self._remembered.clear()
+        self._learn({piece for piece in kinds if piece not in self._remembered})
+        return [b"".join(map(self._remembered.__getitem__, pieces)) for pieces in texts]
 
     def decode(self, ids: bytes) -> str:
         """The tokens' own strings with a blank between them, as the vocabulary names no decoder."""
@@ -220,7 +260,7 @@ def encoded(text: Column | str, path: str) -> Column:
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        found = [encoder(path).encode(t.as_py()) for t in texts]
+        found = encoder(path).encode_all(t.as_py() for t in texts)
         offsets = np.concatenate(([0], np.cumsum([len(f) // 4 for f in found], dtype=np.int64))).astype(np.int32)
         return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(found), np.int32))
 
@@ -243,7 +283,7 @@ def encode_and_decode(text: Column | str, path: str) -> Column:
     @F.arrow_udf("ids binary, decoded string")
     def both(texts: pa.Array) -> pa.Array:
         coder = encoder(path)
-        ids = [coder.encode(t.as_py()) for t in texts]
+        ids = coder.encode_all(t.as_py() for t in texts)
         return pa.StructArray.from_arrays(
             [pa.array(ids, pa.binary()), pa.array(map(coder.decode, ids), pa.string())], ["ids", "decoded"]
         )

@@ -26,7 +26,7 @@ def library():
 
 
 def check(coder, library, text):
-    ids = coder.encode(text)
+    (ids,) = coder.encode_all([text])
     expected = library.encode(text or "", add_special_tokens=False).ids
     assert np.frombuffer(ids, "<u4").tolist() == expected, text
     assert coder.decode(ids) == library.decode(expected, skip_special_tokens=False)
@@ -57,6 +57,14 @@ def test_any_text(coder, library, text):
     check(coder, library, text)
 
 
+def test_long_words_merge_as_short_ones(coder, monkeypatch):
+    rng = random.Random(4)
+    words = ["".join(rng.choices("aeinrst", k=rng.randrange(1, 30))) + "</w>" for _ in range(300)]
+    short = [coder.merged(coder._symbols(word)) for word in words]
+    monkeypatch.setattr(bpe, "SHORT_WORD", 0)
+    assert [coder.merged(coder._symbols(word)) for word in words] == short
+
+
 def test_columns(spark, coder, library):
     docs = spark.createDataFrame([(1, "Hello, World"), (2, None), (3, "")], "doc_id long, text string")
     path = bpe.vocabulary_path()
