@@ -116,7 +116,8 @@ def revealing_words(docs: DataFrame, near: DataFrame) -> DataFrame:
     )
     together = written(together, "together")
     words = docs.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"\P{L}+"))).alias("word"))
-    seen = words.join(together.select("word").distinct(), "word").groupBy("word").agg(F.count("*").alias("with_word"))
+    # Counted before the join, so that a frequent word is one row there.
+    seen = words.groupBy("word").agg(F.count("*").alias("with_word"))
     entities = near.groupBy("entity").agg(F.count_distinct("doc_id", "text_key").alias("with_entity"))
     total = docs.agg(F.count("*").alias("documents"))
     # The total is one row.
