@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 VOCABULARY = "word_bpe_49k.json"
 #: Pieces of text whose tokens a task remembers.
-MOST_REMEMBERED = 1_000_000
+MOST_REMEMBERED = 250_000
 #: Characters of text encoded together, and symbols up to which a word is short.
 TEXT_CHARACTERS = 1 << 20
 SHORT_WORD = 40

@@ -31,10 +31,10 @@ from dimflow.llm.storage import written
 
 THRESHOLD_PERCENT = 75
 #: Shingles that one task compares at a time: of a bucket in the exchange, of a tile in a tree.
-BUCKET_SHINGLES = 1 << 21
+BUCKET_SHINGLES = 1 << 20
 TILE_SHINGLES = 1 << 20
 #: Shingles that a task packs before it sends them off.
-PACK_SHINGLES = 1 << 20
+PACK_SHINGLES = 1 << 19
 FANOUT = 8
 #: Bitmap words compared in one step of a tree's traversal.
 STEP_WORDS = 1 << 21
