@@ -27,7 +27,7 @@ from dimflow.plans.suites import (
     silver_business_suite,
     silver_technical_suite,
 )
-from dimflow.plans.warehouse import retail_warehouse
+from dimflow.plans.warehouse import Warehouse, retail_warehouse
 from dimflow.session import new_work_dir
 from dimflow.sources.audit import constraint_violations, redelivered_rows as copies_of, source_freshness as freshness
 from dimflow.sources.audit import union_all
@@ -232,7 +232,7 @@ def customer_join_merge(spark: SparkSession, bronze_dir: str) -> DataFrame:
 def file_layout(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """File count, bytes, rows and small files of the written wide table."""
     wh = _wh(spark, bronze_dir)
-    return layout_of(spark, os.path.join(wh.root, "wide", f"run-{wh.last}"))
+    return layout_of(spark, wh.location("wide", f"run-{wh.last}"))
 
 
 COMPACT_COLUMNS = (
@@ -330,6 +330,13 @@ def fact_orders(spark: SparkSession, bronze_dir: str) -> DataFrame:
     return _wh(spark, bronze_dir).fact()
 
 
+def fact_orders_as_of_run(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """The fact as each refresh run left it, with customer changes from the slower extract."""
+    late = {"customers": "shop_customers_late"}
+    wh = Warehouse(spark, bronze_dir, new_work_dir(spark, "late-customers"), tables=late).build()
+    return union_all([wh.fact(r.number).select(F.lit(r.number).alias("run"), "*") for r in wh.schedule])
+
+
 def gold_fact_tests(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """Fact grain and the three point-in-time consistency tests."""
     wh = _wh(spark, bronze_dir)

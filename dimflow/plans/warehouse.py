@@ -6,6 +6,10 @@ own folder (``silver/<model>/run-<n>`` and so on) and the next stage reads the w
 table back, so lineage never grows across runs, a lost executor loses no state, and the
 earlier states stay readable for table-history questions.  Nothing is overwritten in place.
 
+A run's tables count once the run has ended and its record is written under ``records``.  A
+later process on the same root reads the records and continues: a recorded run is not repeated,
+and one that broke off is done again in folders of its own.
+
 With ``checks=True`` each stage's data tests run after its write and a failed test ends
 that run (tables already written stay); their verdicts are written as a refresh log.
 """
@@ -14,9 +18,11 @@ from __future__ import annotations
 
 import os
 import threading
+import uuid
 from concurrent.futures import ThreadPoolExecutor
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -34,23 +40,66 @@ from dimflow.plans.suites import (
 from dimflow.session import new_work_dir
 from dimflow.sources.files import table_scan, table_write
 
+RECORD = "run int, passed boolean, name string, location string"
 STAGES = ("silver_technical", "silver_business", "gold_dimension", "gold_fact")
 
 
 class Warehouse:
-    """Written warehouse states under ``root`` built from the bronze tables in ``bronze_dir``."""
-
-    def __init__(self, spark: SparkSession, bronze_dir: str, root: str, schedule: Sequence[Run] = SCHEDULE):
+    """Written warehouse states under ``root`` built from the bronze tables in ``bronze_dir``.
+
+    ``tables`` names other bronze tables than usual for some entities."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        bronze_dir: str,
+        root: str,
+        schedule: Sequence[Run] = SCHEDULE,
+        tables: Mapping[str, str] | None = None,
+    ):
         self.spark = spark
         self.bronze_dir = bronze_dir
         self.root = root
         self.schedule = tuple(schedule)
-        self.done: set[int] = set()
-        self.fact_runs: set[int] = set()
+        self.tables = dict(tables or {})
+        self.done: dict[int, bool] = {}
         self.dim_runs: dict[str, set[int]] = {}
+        self._attempt = uuid.uuid4().hex[:8]
+        self._locations: dict[str, str] = {}
+        self._unrecorded: dict[str, str] = {}
         self._tables: dict[str, DataFrame] = {}
         self._schemas: dict[str, StructType] = {}
         self._pool: ThreadPoolExecutor | None = None
+        self._resume()
+
+    def _resume(self) -> None:
+        """Take over the runs that earlier processes recorded."""
+        try:
+            rows = self.spark.read.schema(RECORD).parquet(os.path.join(self.root, "records", "*")).collect()
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return
+        for row in rows:
+            self.done[row.run] = row.passed
+            self._locations[self._path(row.name)] = self._path(row.location)
+            kind, _, rest = row.name.partition("/")
+            if kind == "dim":
+                self.dim_runs.setdefault(rest.partition("/")[0], set()).add(row.run)
+
+    def _record(self, number: int, passed: bool) -> bool:
+        """Write that a run has ended, with the tables it wrote; returns ``passed``."""
+        inside = len(self._path(""))
+        rows = [(number, passed, name[inside:], where[inside:]) for name, where in self._unrecorded.items()]
+        record = self.spark.createDataFrame(rows, RECORD).coalesce(1)
+        table_write(record, self._path("records", f"run-{number}-{self._attempt}"))
+        self._unrecorded = {}
+        self.done[number] = passed
+        return passed
+
+    def location(self, *parts: str) -> str:
+        """The folder of a written table, such as ``location("wide", "run-3")``."""
+        return self._locations[self._path(*parts)]
 
     def _read(self, path: str) -> DataFrame:
         """A written table.  States are immutable once written, so the DataFrame (its file
@@ -58,19 +107,21 @@ class Warehouse:
         wrote are read with the schema they were written with, skipping footer inference."""
         df = self._tables.get(path)
         if df is None:
-            schema = self._schemas.get(path)
-            df = self.spark.read.schema(schema).parquet(path) if schema else table_scan(self.spark, path)
+            schema, place = self._schemas.get(path), self._locations.get(path, path)
+            df = self.spark.read.schema(schema).parquet(place) if schema else table_scan(self.spark, place)
             self._tables[path] = df
         return df
 
     def _write(self, df: DataFrame, path: str) -> None:
-        table_write(df, path)
+        place = f"{path}-{self._attempt}"
+        table_write(df, place)
         self._schemas[path] = df.schema
+        self._locations[path] = self._unrecorded[path] = place
 
     # -------------------------------------------------------------------------- reading
     def bronze(self, entity: Entity | str) -> DataFrame:
         e = BY_NAME[entity] if isinstance(entity, str) else entity
-        return self._read(os.path.join(self.bronze_dir, f"{e.table}.parquet"))
+        return self._read(os.path.join(self.bronze_dir, f"{self.tables.get(e.name, e.table)}.parquet"))
 
     def delivery(self, entity: Entity, run: Run) -> DataFrame:
         return self.bronze(entity).where(F.col("ingest_batch") == run.batch)
@@ -115,7 +166,13 @@ class Warehouse:
         return earlier[-1] if earlier else None
 
     def refresh(self, number: int, checks: bool = False) -> bool:
-        """Run one scheduled refresh; returns False when a failed test stopped it."""
+        """Run one scheduled refresh; returns False when a failed test stopped it.  A run that
+        has ended before is not repeated."""
+        if number in self.done:
+            return self.done[number]
+        return self._record(number, self._refresh(number, checks))
+
+    def _refresh(self, number: int, checks: bool) -> bool:
         run = self.run(number)
         prev = self._previous(number)
         def silver_job(entity: Entity):
@@ -158,28 +215,19 @@ class Warehouse:
         if checks and not self._gate(number, "gold_dimension", gold_dimension_suite(self.dim("customers", number))):
             return False
 
-        if not checks and number != self.last:
-            # The fact is a full rebuild from the wide table and the dimensions; without
-            # tests to run on it, only the last run's fact is ever read.
-            self.done.add(number)
-            return True
         d = self.dims(number)
         fact = models.fact_orders(self.wide(number), d["customers"], d["products"], d["stores"])
         self._write(fact, self._path("fact", f"run-{number}"))
-        self.fact_runs.add(number)
-        if checks and not self._gate(
+        return not checks or self._gate(
             number, "gold_fact", gold_fact_suite(self.fact(number), self.wide(number), d)
-        ):
-            return False
-        self.done.add(number)
-        return True
+        )
 
     def hot_keys(self, model: str, column: str) -> DataFrame:
         """Hot values of a join key, found once per warehouse from every bronze delivery of
         ``model`` and kept as a tiny written table (at most 1 / fraction rows).  Salting a
         key that is hot in only some runs costs a few repeated dimension rows, nothing more."""
         path = self._path("hot", f"{model}-{column}")
-        if path not in self._schemas:
+        if path not in self._locations:
             self._write(hot_keys(self.bronze(model), column, models.HOT_KEY_FRACTION), path)
         return self._read(path)
 
@@ -240,9 +288,7 @@ class Warehouse:
     def build(self, checks: bool = False) -> "Warehouse":
         try:
             for run in self.schedule:
-                if run.number not in self.done:
-                    self.refresh(run.number, checks=checks)
-                    self.done.add(run.number)
+                self.refresh(run.number, checks=checks)
         finally:
             if self._pool is not None:
                 self._pool.shutdown()
@@ -250,14 +296,27 @@ class Warehouse:
         return self
 
 
+def _bronze_state(spark: SparkSession, bronze_dir: str) -> tuple:
+    """Names, sizes and change times of the bronze files, to notice that they were replaced."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    settings = spark.sparkContext._jsc.hadoopConfiguration()
+    found = []
+    for entity in ENTITIES:
+        path = hadoop.Path(f"{bronze_dir}/{entity.table}.parquet")
+        for file in path.getFileSystem(settings).listStatus(path):
+            found.append((str(file.getPath()), file.getLen(), file.getModificationTime()))
+    return tuple(sorted(found))
+
+
 _BUILT: dict[tuple, Warehouse] = {}
 _LOCK = threading.Lock()
 
 
 def retail_warehouse(spark: SparkSession, bronze_dir: str, checks: bool = False) -> Warehouse:
     """The warehouse built from ``bronze_dir`` by the full refresh schedule, built once per
-    session and reused by every report (the written tables are the shared state)."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(bronze_dir), checks)
+    session and reused by every report (the written tables are the shared state).  Changed
+    bronze files give a new one."""
+    key = (spark.sparkContext.applicationId, _bronze_state(spark, bronze_dir), checks)
     with _LOCK:
         wh = _BUILT.get(key)
         if wh is None:

@@ -1,15 +1,16 @@
 """Streaming form of an incremental silver load.
 
-Each delivery must reach the stream whole within one micro-batch (one file per delivery,
-read with ``maxFilesPerTrigger=1``): the watermark of a run is taken before the run, so a
-delivery split over two micro-batches would judge its second half against its first.
-
-Bronze deliveries arrive as files; each micro-batch is one silver run: watermark filter
-against the current target, latest row per key, whole-row upsert.  Every micro-batch writes
-the next state to its own folder named by the batch id and marks it complete; the next
-micro-batch reads the newest complete state.  A micro-batch replayed after a failure
-recomputes its state from the same predecessor and overwrites only its own folder, so
-replays are idempotent and a restart neither skips nor repeats a delivery.
+Bronze deliveries arrive as files, and a delivery may be any number of files in any number of
+micro-batches.  A run's watermark is that of the state before its delivery, so a later file of a
+delivery must not be judged against its first.  Each micro-batch therefore keeps the rows it
+received, and repeats the runs from its earliest delivery on, each over all rows of its delivery
+so far.  Once all files are in, the state equals that of the batch runs, in whatever order they
+came.
+
+Every run writes the next state to its own folder, named by micro-batch and delivery, and a
+micro-batch is committed after its last write.  A micro-batch replayed after a failure starts
+from the same states and overwrites only its own folders, so a restart neither skips nor repeats
+a delivery.
 """
 
 from __future__ import annotations
@@ -20,52 +21,61 @@ from collections.abc import Mapping
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from dimflow.plans.models import silver_run
 from dimflow.plans.schema import Entity
 
-STATE_PREFIX = "epoch-"
-COMMITS = "_commits"
+ROWS = "rows"
+STATES = "states"
+COMMITS = "commits"
 
 
-def completed_states(spark: SparkSession, state_root: str) -> list[int]:
-    """Batch ids whose state was fully written, ascending.  A state counts as complete once
-    its id is in the commit table, which is appended only after the state's write returned;
-    the commit table is tiny (one row per micro-batch)."""
+def _committed(spark: SparkSession, state_root: str, before: int | None = None) -> dict[int, int]:
+    """For each delivery the last micro-batch (before the given one) that wrote its state."""
     try:
-        rows = spark.read.parquet(os.path.join(state_root, COMMITS)).select("batch_id").distinct().collect()
-    except AnalysisException:
-        return []
-    return sorted(int(r[0]) for r in rows)
+        commits = spark.read.parquet(os.path.join(state_root, COMMITS))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return {}
+    if before is not None:
+        commits = commits.where(F.col("batch_id") < before)
+    return {r.delivery: r.batch_id for r in commits.groupBy("delivery").agg(F.max("batch_id").alias("batch_id")).collect()}
+
+
+def _state_path(state_root: str, batch_id: int, delivery: int) -> str:
+    return os.path.join(state_root, STATES, f"batch-{batch_id}", f"delivery-{delivery}")
 
 
 def current_state(spark: SparkSession, state_root: str) -> DataFrame | None:
-    """The newest complete silver state, or None before the first micro-batch."""
-    done = completed_states(spark, state_root)
-    if not done:
-        return None
-    return spark.read.parquet(os.path.join(state_root, f"{STATE_PREFIX}{done[-1]}"))
+    """The silver state after the newest delivery, or None before the first micro-batch."""
+    done = _committed(spark, state_root)
+    return spark.read.parquet(_state_path(state_root, done[max(done)], max(done))) if done else None
 
 
 def _upsert_batch(entity: Entity, state_root: str, run_times: Mapping[int, str]):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        done = [b for b in completed_states(spark, state_root) if b < batch_id]
-        target = spark.read.parquet(os.path.join(state_root, f"{STATE_PREFIX}{done[-1]}")) if done else None
-        # Deliveries are identified by their batch number, which also gives the run time.
-        # A micro-batch normally holds one delivery; if it holds several, they are applied
-        # one after another in batch order, as separate runs.
-        delivered = sorted(r[0] for r in batch.select("ingest_batch").distinct().collect() if r[0] is not None)
-        if not delivered:
+        rows_root = os.path.join(state_root, ROWS)
+        received = batch.where(F.col("ingest_batch").isNotNull())
+        received.write.mode("overwrite").parquet(os.path.join(rows_root, f"batch_id={batch_id}"))
+        rows = spark.read.schema(StructType([*batch.schema, StructField("batch_id", LongType())])).parquet(rows_root)
+        rows = rows.where(F.col("batch_id") <= batch_id).drop("batch_id")
+        arrived = {r[0] for r in received.select("ingest_batch").distinct().collect()}
+        if not arrived:
             return
-        state = target
-        for number in delivered:
-            rows = batch.where(F.col("ingest_batch") == number)
-            state = silver_run(rows, state, entity, run_times[int(number)])
-        state.write.mode("overwrite").parquet(os.path.join(state_root, f"{STATE_PREFIX}{batch_id}"))
-        commit = spark.range(1).select(F.lit(batch_id).cast("bigint").alias("batch_id"))
-        commit.write.mode("append").parquet(os.path.join(state_root, COMMITS))
+        done = _committed(spark, state_root, before=batch_id)
+        earlier = [d for d in done if d < min(arrived)]
+        state = spark.read.parquet(_state_path(state_root, done[max(earlier)], max(earlier))) if earlier else None
+        runs = sorted(arrived | {d for d in done if d > min(arrived)})
+        for number in runs:
+            path = _state_path(state_root, batch_id, number)
+            delivery = rows.where(F.col("ingest_batch") == number)
+            silver_run(delivery, state, entity, run_times[number]).write.mode("overwrite").parquet(path)
+            state = spark.read.parquet(path)
+        commits = spark.createDataFrame([(batch_id, number) for number in runs], "batch_id bigint, delivery int")
+        commits.coalesce(1).write.mode("append").parquet(os.path.join(state_root, COMMITS))
 
     return handle
 
@@ -80,8 +90,8 @@ def stream_silver(
     run_times: Mapping[int, str],
 ) -> dict:
     """One triggered run of the streaming silver load over every delivery file that arrived
-    since the last run (one file per micro-batch), then stop."""
-    stream = spark.readStream.schema(schema).format("parquet").option("maxFilesPerTrigger", 1).load(source_dir)
+    since the last run, then stop."""
+    stream = spark.readStream.schema(schema).format("parquet").load(source_dir)
     query = (
         stream.writeStream.foreachBatch(_upsert_batch(entity, state_root, run_times))
         .option("checkpointLocation", checkpoint_dir)

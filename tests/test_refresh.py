@@ -9,7 +9,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from dimflow.plans.schema import ENTITIES, source_ddl
-from dimflow.plans.warehouse import Warehouse
+from dimflow.plans.warehouse import Warehouse, retail_warehouse
 from dimflow.session import new_work_dir
 from rows import ts
 
@@ -70,3 +70,42 @@ def test_failed_test_stops_the_run(spark):
     assert log.where(F.col("run") == 1).where(F.col("status") == "fail").count() == 0
     assert wh.silver("orders", 3).count() == 2
     assert wh.fact(1).count() == 1
+
+
+def _tables(wh):
+    found = {f"fact {n}": wh.fact(n) for n in (1, 2, 3)} | {f"dim {k}": d for k, d in wh.dims(3).items()}
+    return {name: sorted(map(str, df.collect())) for name, df in found.items()}
+
+
+def test_later_processes_continue_and_reruns_change_nothing(spark, tiny):
+    work = new_work_dir(spark, "resume-test")
+    together = Warehouse(spark, tiny, os.path.join(work, "together")).build()
+    apart = os.path.join(work, "apart")
+    for number in (1, 2, 3):
+        wh = Warehouse(spark, tiny, apart)
+        assert sorted(wh.done) == list(range(1, number))
+        assert wh.refresh(number) and wh.refresh(number)
+    expected = _tables(together)
+    assert any("9999" not in row for row in expected["dim customers"])
+    assert _tables(wh) == expected
+    assert _tables(Warehouse(spark, tiny, apart).build()) == expected
+
+
+def test_half_written_run_is_done_again(spark):
+    work = new_work_dir(spark, "broken-test")
+    bronze, root = os.path.join(work, "bronze"), os.path.join(work, "wh")
+    make_bronze(spark, bronze)
+    broken = Warehouse(spark, bronze, root)
+    # Stands for a process that ends after its first stage.
+    broken._write(broken.bronze("orders").limit(0), broken._path("silver", "orders", "run-1"))
+    wh = Warehouse(spark, bronze, root)
+    assert wh.refresh(1) and wh.silver("orders", 1).count() == 1
+
+
+def test_replaced_bronze_files_are_noticed(spark):
+    bronze = os.path.join(new_work_dir(spark, "replaced-test"), "bronze")
+    make_bronze(spark, bronze)
+    assert retail_warehouse(spark, bronze).silver("stores").count() == 1
+    more = spark.read.parquet(os.path.join(bronze, "shop_stores.parquet")).withColumn("store_id", F.lit(2).cast("bigint"))
+    more.write.mode("append").parquet(os.path.join(bronze, "shop_stores.parquet"))
+    assert retail_warehouse(spark, bronze).silver("stores").count() == 2

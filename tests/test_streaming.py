@@ -54,6 +54,28 @@ def test_streaming_silver_equals_batch_runs(spark):
     assert {r.order_id for r in streamed.collect()} == {1, 2, 3, 4, 6}
 
 
+def test_delivery_in_several_files_and_batches(spark):
+    work = new_work_dir(spark, "stream-files-test")
+    source, states, checkpoint = (os.path.join(work, p) for p in ("in", "states", "cp"))
+    rows = {
+        1: [(1, ts("2026-01-01")), (2, None), (3, ts("2026-01-02")), (4, ts("2025-12-01"))],
+        2: [(1, ts("2026-03-09")), (3, ts("2026-03-01")), (3, ts("2026-03-05")), (4, ts("2026-02-01"))],
+        3: [(3, ts("2026-08-09")), (1, ts("2026-08-01")), (4, ts("2026-02-15")), (6, ts("2026-08-02"))],
+    }
+    # The newest row of each delivery comes first, and a late file of delivery 2 after delivery 3.
+    files = [(n, row) for n in (1, 2, 3) for row in rows[n]]
+    files.append(files.pop(7))
+    for first in range(0, len(files), 3):
+        for number, row in files[first : first + 3]:
+            delivery(spark, number, [row]).coalesce(1).write.mode("append").parquet(source)
+        stream_silver(spark, source, ORDER_ROWS, ORDERS, states, checkpoint, RUN_TIMES)
+    expected = None
+    for number in (1, 2, 3):
+        expected = silver_run(delivery(spark, number, rows[number]), expected, ORDERS, RUN_TIMES[number])
+    got = sorted(map(tuple, current_state(spark, states).collect()))
+    assert got == sorted(map(tuple, expected.collect()))
+
+
 LOG = (
     "change_seq bigint, customer_id bigint, op string, commit_ts timestamp_ntz, first_name string, "
     "last_name string, email string, phone string, city string, province string, country string, is_active string"
