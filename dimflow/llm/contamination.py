@@ -64,6 +64,7 @@ class Benchmark:
     shingles: list[np.ndarray]
     known: np.ndarray
     weights: np.ndarray
+    unknown_weight: float
     index: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]
 
     @classmethod
@@ -80,7 +81,9 @@ class Benchmark:
                     by_length.setdefault(int(b - a), []).append((len(ids), int(fingerprints(own, len(own))[0])))
                     ids.append(items[row + k][0])
                     shingles.append(shingle_hashes(own))
-        everything = np.concatenate([np.unique(s) for s in shingles]) if shingles else np.zeros(0, np.uint64)
+        # A repeated item counts once, else its own shingles would weigh less than others.
+        once = {s.tobytes(): np.unique(s) for s in shingles}
+        everything = np.concatenate(list(once.values())) if once else np.zeros(0, np.uint64)
         known, count = np.unique(everything, return_counts=True)
         index = {}
         for length, own in by_length.items():
@@ -89,7 +92,7 @@ class Benchmark:
             owner = np.repeat(np.arange(len(own)), keys.shape[1])
             order = np.argsort(keys.ravel(), kind="stable")
             index[length] = (keys.ravel()[order], owner[order], np.stack((place, prints.view(np.int64)), axis=1))
-        return cls(ids, shingles, known, np.log1p(len(ids) / count), index)
+        return cls(ids, shingles, known, np.log1p(len(once) / count), math.log1p(len(once)), index)
 
     def near_windows(self, words: np.ndarray, length: int) -> np.ndarray:
         """Rows of item, start and distance for the windows within RADIUS of an item's fingerprint."""
@@ -107,7 +110,7 @@ class Benchmark:
 
     def _weights_of(self, shingles: np.ndarray) -> np.ndarray:
         place = np.minimum(np.searchsorted(self.known, shingles), len(self.known) - 1)
-        return np.where(self.known[place] == shingles, self.weights[place], math.log1p(len(self.item_ids)))
+        return np.where(self.known[place] == shingles, self.weights[place], self.unknown_weight)
 
     def similarity(self, shingles: np.ndarray, item: int) -> float:
         """Weighted Jaccard similarity; a shingle that few items have weighs more."""
