@@ -340,7 +340,7 @@ def fact_orders_as_of_run(spark: SparkSession, bronze_dir: str) -> DataFrame:
 def gold_fact_tests(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """Fact grain and the three point-in-time consistency tests."""
     wh = _wh(spark, bronze_dir)
-    return gold_fact_suite(wh.fact(), wh.wide(), wh.dims())
+    return gold_fact_suite(wh.fact(), wh.wide(), wh.dims(), wh.lookup_hot_keys())
 
 
 def unknown_member_rate(spark: SparkSession, bronze_dir: str) -> DataFrame:
@@ -352,19 +352,19 @@ def unknown_member_rate(spark: SparkSession, bronze_dir: str) -> DataFrame:
 def sales_by_city_as_of_order(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """Revenue by the customer's city at order time."""
     wh = _wh(spark, bronze_dir)
-    return reports.sales_by_city_as_of_order(wh.wide(), wh.dim("customers"))
+    return reports.sales_by_city_as_of_order(wh.wide(), wh.dim("customers"), wh.hot_keys("orders", "customer_id"))
 
 
 def category_sales_as_of_order(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """Revenue and units by the product's category at order time."""
     wh = _wh(spark, bronze_dir)
-    return reports.category_sales_as_of_order(wh.wide(), wh.dim("products"))
+    return reports.category_sales_as_of_order(wh.wide(), wh.dim("products"), wh.hot_keys("order_items", "product_id"))
 
 
 def price_at_order_mismatch(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """Lines whose unit price differs from the list price at order time."""
     wh = _wh(spark, bronze_dir)
-    return reports.price_at_order_mismatch(wh.wide(), wh.dim("products"))
+    return reports.price_at_order_mismatch(wh.wide(), wh.dim("products"), wh.hot_keys("order_items", "product_id"))
 
 
 def warehouse_refresh(spark: SparkSession, bronze_dir: str) -> DataFrame:

@@ -11,6 +11,8 @@ Each function returns a lazy DataFrame; :mod:`dimflow.plans.warehouse` writes th
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +34,7 @@ from dimflow.operators.joins import (
     unknown_member,
 )
 from dimflow.operators.scd import scd2_merge
-from dimflow.plans.schema import CUSTOMERS, EMPLOYEES, ORDER_ITEMS, ORDERS, PRODUCTS, STORES, Entity
+from dimflow.plans.schema import CUSTOMERS, EMPLOYEES, ORDERS, PRODUCTS, STORES, Entity
 
 # ---------------------------------------------------------------------------------- silver
 
@@ -254,16 +256,19 @@ def fact_orders(
     dim_customers: DataFrame,
     dim_products: DataFrame,
     dim_stores: DataFrame,
-    skew_fraction: float | None = HOT_KEY_FRACTION,
+    hot: Mapping[str, DataFrame] | None = None,
 ) -> DataFrame:
     """Order-item fact: each wide row takes the customer, product and store versions valid at
-    its order time (``UNKNOWN`` when none).  Only the surrogate keys are historical."""
+    its order time (``UNKNOWN`` when none).  Only the surrogate keys are historical.  ``hot``
+    has the hot values of each key column, where they are known; else the wide table is read
+    once more to find them."""
     facts = wide.select(
         "order_item_id", "order_id", "product_id", "customer_id", "store_id", "order_timestamp",
         "quantity", "unit_price", "line_amount",
     )
     lookups = ((dim_customers, CUSTOMERS), (dim_products, PRODUCTS), (dim_stores, STORES))
-    hot = hot_keys_by_column(wide, [e.key for _, e in lookups], skew_fraction) if skew_fraction else {}
+    if hot is None:
+        hot = hot_keys_by_column(wide, [e.key for _, e in lookups], HOT_KEY_FRACTION)
     for dim, entity in lookups:
         facts = lookup_at_order_time(facts, dim, entity, {sk_column(entity): sk_column(entity)}, hot.get(entity.key))
     facts = unknown_member(facts, ["customer_sk", "product_sk", "store_sk"])
@@ -273,71 +278,3 @@ def fact_orders(
 DIMENSION_ENTITIES = (CUSTOMERS, EMPLOYEES, PRODUCTS, STORES, ORDERS)
 SILVER_DIMENSIONS = (CUSTOMERS, EMPLOYEES, PRODUCTS, STORES)
 
-
-# ------------------------------------------------------------- named retail model steps
-
-
-def stage_customers(silver: DataFrame) -> DataFrame:
-    """Customer dimension input: ``customer_sk``, every other column prefixed ``customer_``."""
-    return stage_dimension(silver, CUSTOMERS)
-
-
-def stage_employees(silver: DataFrame) -> DataFrame:
-    """Employee dimension input: ``employee_sk``; job title, salary and store keep their names."""
-    return stage_dimension(silver, EMPLOYEES)
-
-
-def stage_products(silver: DataFrame) -> DataFrame:
-    """Product dimension input: ``product_sk``; only audit columns are prefixed."""
-    return stage_dimension(silver, PRODUCTS)
-
-
-def stage_stores(silver: DataFrame) -> DataFrame:
-    """Store dimension input: ``store_sk``; location and audit columns are prefixed."""
-    return stage_dimension(silver, STORES)
-
-
-def dim_customers(dim: DataFrame | None, staged: DataFrame, run_ts: str) -> DataFrame:
-    """One snapshot merge of the customer history by ``customer_snapshot_updated_at``."""
-    return merge_dimension(dim, staged, CUSTOMERS, run_ts)
-
-
-def dim_employees(dim: DataFrame | None, staged: DataFrame, run_ts: str) -> DataFrame:
-    """One snapshot merge of the employee history by ``employee_snapshot_updated_at``."""
-    return merge_dimension(dim, staged, EMPLOYEES, run_ts)
-
-
-def dim_products(dim: DataFrame | None, staged: DataFrame, run_ts: str) -> DataFrame:
-    """One snapshot merge of the product history by ``product_snapshot_updated_at``."""
-    return merge_dimension(dim, staged, PRODUCTS, run_ts)
-
-
-def dim_stores(dim: DataFrame | None, staged: DataFrame, run_ts: str) -> DataFrame:
-    """One snapshot merge of the store history by ``store_snapshot_updated_at``."""
-    return merge_dimension(dim, staged, STORES, run_ts)
-
-
-def dim_orders(dim: DataFrame | None, staged: DataFrame, run_ts: str) -> DataFrame:
-    """One snapshot merge of the order history by ``order_updated_timestamp`` (the first
-    version is not back-dated)."""
-    return merge_dimension(dim, staged, ORDERS, run_ts)
-
-
-def _silver_model(entity: Entity):
-    def model(source: DataFrame, target: DataFrame | None, run_ts: str) -> DataFrame:
-        return silver_run(source, target, entity, run_ts)
-
-    model.__name__ = f"silver_{entity.name}"
-    model.__doc__ = (
-        f"One incremental run of silver {entity.name}: watermark filter, latest row per "
-        f"{entity.key}, whole-row upsert ({len(entity.silver_columns)} columns)."
-    )
-    return model
-
-
-silver_customers = _silver_model(CUSTOMERS)
-silver_employees = _silver_model(EMPLOYEES)
-silver_products = _silver_model(PRODUCTS)
-silver_stores = _silver_model(STORES)
-silver_orders = _silver_model(ORDERS)
-silver_order_items = _silver_model(ORDER_ITEMS)

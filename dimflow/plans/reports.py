@@ -421,10 +421,10 @@ def _item_rows(wide: DataFrame, *extra: str) -> DataFrame:
     )
 
 
-def sales_by_city_as_of_order(wide: DataFrame, dim_customers: DataFrame) -> DataFrame:
-    """Revenue by the customer's city at order time (``UNKNOWN`` when no version matched)."""
+def sales_by_city_as_of_order(wide: DataFrame, dim_customers: DataFrame, hot: DataFrame) -> DataFrame:
+    """Revenue by the customer's city at order time (``UNKNOWN`` when no version matched).
+    ``hot`` has the hot customer ids."""
     rows = _item_rows(wide, "customer_id", "line_amount")
-    hot = hot_keys(rows, "customer_id", HOT_KEY_FRACTION)
     looked = lookup_at_order_time(
         rows, dim_customers, CUSTOMERS, {"customer_city": "_city", "customer_sk": "_matched"}, hot
     )
@@ -435,15 +435,17 @@ def sales_by_city_as_of_order(wide: DataFrame, dim_customers: DataFrame) -> Data
     )
 
 
-def _products_at_order(wide: DataFrame, dim_products: DataFrame, columns: dict[str, str], *extra: str) -> DataFrame:
+def _products_at_order(
+    wide: DataFrame, dim_products: DataFrame, hot: DataFrame, columns: dict[str, str], *extra: str
+) -> DataFrame:
     rows = _item_rows(wide, "product_id", *extra)
-    hot = hot_keys(rows, "product_id", HOT_KEY_FRACTION)
     return lookup_at_order_time(rows, dim_products, PRODUCTS, {**columns, "product_sk": "_matched"}, hot)
 
 
-def category_sales_as_of_order(wide: DataFrame, dim_products: DataFrame) -> DataFrame:
-    """Lines, units and revenue by the product's (normalised) category at order time."""
-    looked = _products_at_order(wide, dim_products, {"category": "_category"}, "quantity", "line_amount")
+def category_sales_as_of_order(wide: DataFrame, dim_products: DataFrame, hot: DataFrame) -> DataFrame:
+    """Lines, units and revenue by the product's (normalised) category at order time.  ``hot``
+    has the hot product ids."""
+    looked = _products_at_order(wide, dim_products, hot, {"category": "_category"}, "quantity", "line_amount")
     category = F.when(F.col("_matched").isNotNull(), F.lower(F.trim("_category"))).otherwise(F.lit("unknown"))
     return looked.groupBy(category.alias("category")).agg(
         F.count(F.lit(1)).alias("order_lines"),
@@ -452,9 +454,10 @@ def category_sales_as_of_order(wide: DataFrame, dim_products: DataFrame) -> Data
     )
 
 
-def price_at_order_mismatch(wide: DataFrame, dim_products: DataFrame) -> DataFrame:
-    """Lines whose unit price differs from the list price valid at order time."""
-    looked = _products_at_order(wide, dim_products, {"price": "price_at_order"}, "unit_price")
+def price_at_order_mismatch(wide: DataFrame, dim_products: DataFrame, hot: DataFrame) -> DataFrame:
+    """Lines whose unit price differs from the list price valid at order time.  ``hot`` has the
+    hot product ids."""
+    looked = _products_at_order(wide, dim_products, hot, {"price": "price_at_order"}, "unit_price")
     return looked.where(
         F.col("unit_price").isNotNull()
         & F.col("price_at_order").isNotNull()

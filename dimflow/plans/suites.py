@@ -16,14 +16,13 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimflow.operators.joins import hot_keys, hot_keys_by_column, unknown_member
+from dimflow.operators.joins import hot_keys_by_column
 from dimflow.operators.quality import (
     check_any_null,
     check_grain,
     check_no_overlap,
     check_one_current,
     orphan_values,
-    check_temporal,
     check_totals,
     status,
 )
@@ -130,27 +129,21 @@ def _item_rows(wide: DataFrame) -> DataFrame:
     )
 
 
-def expected_keys(wide: DataFrame, dim: DataFrame, entity, hot: DataFrame | None = None) -> DataFrame:
-    """A fresh point-in-time lookup of one surrogate key for every wide row with an item."""
-    sk = sk_column(entity)
-    rows = _item_rows(wide)
-    if hot is None:
-        hot = hot_keys(rows, entity.key, HOT_KEY_FRACTION)
-    looked = lookup_at_order_time(rows.select("order_item_id", "order_id", entity.key, "order_timestamp"), dim, entity, {sk: sk}, hot)
-    return unknown_member(looked, [sk]).select("order_item_id", sk)
-
-
-def gold_fact_suite(fact: DataFrame, wide: DataFrame, dims: Mapping[str, DataFrame]) -> DataFrame:
+def gold_fact_suite(
+    fact: DataFrame, wide: DataFrame, dims: Mapping[str, DataFrame], hot: Mapping[str, DataFrame] | None = None
+) -> DataFrame:
     """Repeated order items, and customer / product / store keys that disagree with a fresh
     lookup: test, violations, status.
 
     Fact rows meet their wide rows once (on non-null order_item_id); each consistency test
     then looks its dimension up on those pairs, so every pair counts once per matching
-    version of that dimension alone.  Hot keys of all three lookups are found in one pass."""
+    version of that dimension alone.  ``hot`` has the hot values of each key column, where they
+    are known."""
     out = _verdict("fact_grain", "error", check_grain(fact, ["order_item_id"]))
     lookups = (("customer_temporal", CUSTOMERS), ("product_temporal", PRODUCTS), ("store_temporal", STORES))
     rows = _item_rows(wide)
-    hot = hot_keys_by_column(rows, [e.key for _, e in lookups], HOT_KEY_FRACTION)
+    if hot is None:
+        hot = hot_keys_by_column(rows, [e.key for _, e in lookups], HOT_KEY_FRACTION)
     stated = fact.where(F.col("order_item_id").isNotNull()).select(
         F.col("order_item_id").alias("_fact_item"), *[F.col(sk_column(e)).alias("_fact_" + sk_column(e)) for _, e in lookups]
     )
@@ -168,40 +161,3 @@ def gold_fact_suite(fact: DataFrame, wide: DataFrame, dims: Mapping[str, DataFra
         out = out.unionByName(_verdict(name, "error", looked.where(~F.col("_fact_" + sk).eqNullSafe(expected))))
     return out.drop("severity")
 
-
-# ------------------------------------------------------------ the individual tests
-
-
-def check_wide_keys(wide: DataFrame) -> DataFrame:
-    """Wide rows where any of the five ids is null (a warning, not an error)."""
-    return check_any_null(wide, WIDE_IDS)
-
-
-def check_wide_grain(wide: DataFrame) -> DataFrame:
-    """Repeated (order_id, order_item_id) pairs with their row counts."""
-    return check_grain(wide, ["order_id", "order_item_id"])
-
-
-def check_order_totals(wide: DataFrame) -> DataFrame:
-    """Orders whose max total and line sum differ after rounding."""
-    return check_totals(wide, "order_id", "total_amount", "line_amount")
-
-
-def check_fact_grain(fact: DataFrame) -> DataFrame:
-    """Repeated order_item_id values of the fact (null is one group)."""
-    return check_grain(fact, ["order_item_id"])
-
-
-def check_customer_temporal(fact: DataFrame, wide: DataFrame, dim_customers: DataFrame) -> DataFrame:
-    """Fact rows whose customer_sk differs from a fresh lookup at order time."""
-    return check_temporal(fact, expected_keys(wide, dim_customers, CUSTOMERS), "order_item_id", "customer_sk")
-
-
-def check_product_temporal(fact: DataFrame, wide: DataFrame, dim_products: DataFrame) -> DataFrame:
-    """Fact rows whose product_sk differs from a fresh lookup at order time."""
-    return check_temporal(fact, expected_keys(wide, dim_products, PRODUCTS), "order_item_id", "product_sk")
-
-
-def check_store_temporal(fact: DataFrame, wide: DataFrame, dim_stores: DataFrame) -> DataFrame:
-    """Fact rows whose store_sk differs from a fresh lookup at order time."""
-    return check_temporal(fact, expected_keys(wide, dim_stores, STORES), "order_item_id", "store_sk")

@@ -216,10 +216,12 @@ class Warehouse:
             return False
 
         d = self.dims(number)
-        fact = models.fact_orders(self.wide(number), d["customers"], d["products"], d["stores"])
+        fact = models.fact_orders(
+            self.wide(number), d["customers"], d["products"], d["stores"], self.lookup_hot_keys()
+        )
         self._write(fact, self._path("fact", f"run-{number}"))
         return not checks or self._gate(
-            number, "gold_fact", gold_fact_suite(self.fact(number), self.wide(number), d)
+            number, "gold_fact", gold_fact_suite(self.fact(number), self.wide(number), d, self.lookup_hot_keys())
         )
 
     def hot_keys(self, model: str, column: str) -> DataFrame:
@@ -231,6 +233,11 @@ class Warehouse:
             self._write(hot_keys(self.bronze(model), column, models.HOT_KEY_FRACTION), path)
         return self._read(path)
 
+    def lookup_hot_keys(self) -> dict[str, DataFrame]:
+        """Hot values of the fact's three lookup keys, from the tables of :meth:`hot_keys`."""
+        columns = {"customer_id": "orders", "product_id": "order_items", "store_id": "orders"}
+        return {column: self.hot_keys(model, column) for column, model in columns.items()}
+
     def _dim_job(self, entity: Entity, number: int, prev: int | None, silver: dict[str, DataFrame]):
         """The next state of one history dimension after run ``number``, and where it goes."""
         run = self.run(number)

@@ -75,3 +75,14 @@ def test_store_transfers_read_five_history_columns_and_shuffle_once(spark, sf001
     ]
     exchanges = [line for line in text.splitlines() if line.startswith("(") and ") Exchange" in line]
     assert len(exchanges) == 1 and "hashpartitioning(employee_id" in text
+
+
+def test_fact_reads_the_wide_table_once(spark, sf001):
+    from dimflow.plans.models import fact_orders
+    from dimflow.plans.warehouse import retail_warehouse
+
+    wh = retail_warehouse(spark, sf001)
+    d = wh.dims()
+    fact = fact_orders(wh.wide(), d["customers"], d["products"], d["stores"], wh.lookup_hot_keys())
+    for df in (fact, jobs.sales_by_city_as_of_order(spark, sf001), jobs.category_sales_as_of_order(spark, sf001)):
+        assert sum("Location" in line and "/wide/run-" in line for line in plan(df).splitlines()) == 1

@@ -5,6 +5,8 @@ from __future__ import annotations
 
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from dimflow.operators.quality import (
     check_any_null,
     check_grain,
@@ -113,3 +115,19 @@ def test_constraint_violations_all_rules(spark):
         (2, 1, "overflow", "amount", 1),
         (None, 2, "null_key", "id", 1),
     }
+
+
+def test_wrong_surrogate_keys_are_one_violation_each(spark, tiny):
+    from dimflow.plans.suites import gold_fact_suite
+    from dimflow.plans.warehouse import retail_warehouse
+
+    wh = retail_warehouse(spark, tiny)
+    fact = wh.fact()
+    once = fact.where("order_item_id is not null").groupBy("order_item_id").count().where("count = 1")
+    wrong = [r[0] for r in once.orderBy("order_item_id").select("order_item_id").limit(3).collect()]
+    for item, sk in zip(wrong, ("customer_sk", "product_sk", "store_sk")):
+        fact = fact.withColumn(sk, F.when(F.col("order_item_id") == item, "of another row").otherwise(F.col(sk)))
+    before = {r.test: r.violations for r in gold_fact_suite(wh.fact(), wh.wide(), wh.dims()).collect()}
+    after = {r.test: r.violations for r in gold_fact_suite(fact, wh.wide(), wh.dims()).collect()}
+    for test in ("customer_temporal", "product_temporal", "store_temporal"):
+        assert (before[test], after[test]) == (0, 1)
