@@ -16,11 +16,12 @@ import heapq
 import json
 import os
 import unicodedata
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,8 +29,8 @@ from pyspark.sql import functions as F
 VOCABULARY = "word_bpe_49k.json"
 #: Pieces of text whose tokens a task remembers.
 MOST_REMEMBERED = 250_000
-#: Characters of text encoded together, and symbols up to which a word is short.
-TEXT_CHARACTERS = 1 << 20
+#: Bytes of text encoded together, and symbols up to which a word is short.
+PART_BYTES = 1 << 20
 SHORT_WORD = 40
 #: Unicode's white space; Python's own splitting adds four more characters.
 _WHITE = "\t-\r \x85\xa0  -     　"
@@ -226,23 +227,12 @@ class Encoder:
 
     def encode_all(self, texts: Iterable[str | None]) -> list[bytes]:
         """Each text's token ids as little-endian 32-bit numbers; nothing for a null text."""
-        out: list[bytes] = []
-        waiting: list[list[str]] = []
-        size = 0
-        for text in texts:
-            waiting.append(self._split(text or ""))
-            size += len(text or "")
-            if size >= TEXT_CHARACTERS:
-                out += self._encode_pieces(waiting)
-                waiting, size = [], 0
-        return out + self._encode_pieces(waiting)
-
-    def _encode_pieces(self, texts: list[list[str]]) -> list[bytes]:
-        kinds = set().union(*texts)
+        pieces = [self._split(text or "") for text in texts]
+        kinds = set().union(*pieces)
         if len(self._remembered) + len(kinds) > MOST_REMEMBERED:
             self._remembered.clear()
         self._learn({piece for piece in kinds if piece not in self._remembered})
-        return [b"".join(map(self._remembered.__getitem__, pieces)) for pieces in texts]
+        return [b"".join(map(self._remembered.__getitem__, own)) for own in pieces]
 
     def decode(self, ids: bytes) -> str:
         """The tokens' own strings with a blank between them, as the vocabulary names no decoder."""
@@ -255,14 +245,24 @@ def encoder(path: str) -> Encoder:
     return Encoder(path)
 
 
+def _parts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The batches' rows in parts of about PART_BYTES, so that a task holds few results at a time."""
+    for rows in batches:
+        part = np.cumsum(pc.fill_null(pc.binary_length(rows), 0).to_numpy(), dtype=np.int64) // PART_BYTES
+        cuts = [0, *np.flatnonzero(np.diff(part)) + 1, len(rows)]
+        for start, stop in zip(cuts[:-1], cuts[1:]):
+            yield rows.slice(start, stop - start)
+
+
 def encoded(text: Column | str, path: str) -> Column:
     """The token ids of a text column, as array<int>."""
 
     @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        found = encoder(path).encode_all(t.as_py() for t in texts)
-        offsets = np.concatenate(([0], np.cumsum([len(f) // 4 for f in found], dtype=np.int64))).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(found), np.int32))
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in _parts(batches):
+            found = encoder(path).encode_all(t.as_py() for t in texts)
+            offsets = np.concatenate(([0], np.cumsum([len(f) // 4 for f in found], dtype=np.int64))).astype(np.int32)
+            yield pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(found), np.int32))
 
     return encode.asNondeterministic()(F.col(text) if isinstance(text, str) else text)
 
@@ -281,12 +281,13 @@ def encode_and_decode(text: Column | str, path: str) -> Column:
     """A struct of ids (little-endian 32-bit numbers) and the text decoded from them."""
 
     @F.arrow_udf("ids binary, decoded string")
-    def both(texts: pa.Array) -> pa.Array:
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         coder = encoder(path)
-        ids = coder.encode_all(t.as_py() for t in texts)
-        return pa.StructArray.from_arrays(
-            [pa.array(ids, pa.binary()), pa.array(map(coder.decode, ids), pa.string())], ["ids", "decoded"]
-        )
+        for texts in _parts(batches):
+            ids = coder.encode_all(t.as_py() for t in texts)
+            yield pa.StructArray.from_arrays(
+                [pa.array(ids, pa.binary()), pa.array(map(coder.decode, ids), pa.string())], ["ids", "decoded"]
+            )
 
     return both.asNondeterministic()(F.col(text) if isinstance(text, str) else text)
 
