@@ -57,23 +57,36 @@ class SeverityModel:
         return (1 / (1 + np.exp(self.thresholds - logits[:, None]))).sum(axis=1)
 
 
+def _places(vocabulary: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Where the words stand in the sorted vocabulary; those that it lacks are left out."""
+    place = np.searchsorted(vocabulary, words)
+    inside = place < len(vocabulary)
+    place, words = place[inside], words[inside]
+    return place[vocabulary[place] == words]
+
+
 def _design(words: list[np.ndarray], grades: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The words that tell most about the grade, and a row of 0 and 1 for each text."""
-    vocabulary, column = np.unique(np.concatenate(words), return_inverse=True)
-    row = np.repeat(np.arange(len(words)), [len(w) for w in words])
-    texts = np.bincount(column, minlength=len(vocabulary))
-    share, centred = texts / len(words), grades - grades.mean()
-    covariance = np.bincount(column, centred[row], len(vocabulary))
+    """The words that tell most about the grade, and a row of 0 and 1 for each text.
+
+    words has each text's distinct words.  Texts are gone through one by one, to hold little.
+    """
+    everything = np.concatenate(words)
+    everything.sort()
+    first = np.flatnonzero(np.concatenate((np.ones(min(1, len(everything)), bool), everything[1:] != everything[:-1])))
+    texts = np.diff(first, append=len(everything))
+    vocabulary, texts = everything[first[texts >= 3]], texts[texts >= 3]
+    del everything, first
+    share, covariance = texts / len(words), np.zeros(len(vocabulary))
+    for own, centred in zip(words, grades - grades.mean(), strict=True):
+        covariance[_places(vocabulary, own)] += centred
     error = np.sqrt(np.maximum(len(words) * share * (1 - share), 1e-9)) * max(grades.std(), 1e-9)
-    evidence = np.abs(covariance) / error * (texts >= 3)
+    evidence = np.abs(covariance) / error
     chosen = np.sort(np.argsort(-evidence, kind="stable")[:MOST_WORDS])
-    chosen = chosen[evidence[chosen] >= LEAST_EVIDENCE]
-    design = np.zeros((len(words), len(chosen)), np.float32)
-    place = np.full(len(vocabulary), -1)
-    place[chosen] = np.arange(len(chosen))
-    used = place[column] >= 0
-    design[row[used], place[column[used]]] = 1
-    return vocabulary[chosen], design
+    vocabulary = vocabulary[chosen[evidence[chosen] >= LEAST_EVIDENCE]]
+    design = np.zeros((len(words), len(vocabulary)), np.float32)
+    for row, own in zip(design, words, strict=True):
+        row[_places(vocabulary, own)] = 1
+    return vocabulary, design
 
 
 def fit_ordinal(
@@ -91,7 +104,7 @@ def fit_ordinal(
     for step in range(1, steps + 1):
         weights, first, gap = state[:n_words], state[n_words], np.exp(state[n_words + 1 :])
         thresholds = first + np.concatenate(([0], np.cumsum(gap)))
-        over = 1 / (1 + np.exp(thresholds - (design @ weights)[:, None]))
+        over = 1 / (1 + np.exp(thresholds - (design @ weights.astype(np.float32))[:, None]))
         # P(grade = g) is the difference of two neighbouring columns.
         padded = np.pad(over, ((0, 0), (1, 1)), constant_values=((0, 0), (1, 0)))
         slope = padded * (1 - padded)
@@ -135,7 +148,7 @@ def fit_severity(
 
     sample = labelled_sample(docs, labels, grade, rows).mapInArrow(distinct_words, "words binary, label int").toArrow()
     grades = np.maximum(sample["label"].to_numpy(), 0).astype(np.int64)
-    words = [np.frombuffer(w, np.uint64) for w in sample["words"].to_pylist()]
+    words = [np.frombuffer(w.as_buffer(), np.uint64) for w in sample["words"]]
     if not len(grades) or not grades.any():
         return SeverityModel(np.zeros(0, np.uint64), np.zeros(0), np.full(1, 20.0))
     order = np.lexsort((grades, [len(w) for w in words]))
