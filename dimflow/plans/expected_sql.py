@@ -702,3 +702,48 @@ EXPECTED_SQL["order_item_history"] = (
     + "\nSELECT order_item_id, order_id, product_id, quantity, unit_price, line_amount, is_active, "
     "updated_timestamp, valid_from, valid_to FROM dim_order_items"
 )
+
+EXPECTED_SQL["lost_changes"] = _per_table(
+    lambda e: f"""SELECT '{e.table}' AS table_name, b.{e.key} AS key_value, any_value(s.{e.key}) IS NOT NULL AS in_silver,
+      any_value(s.updated_timestamp) AS silver_updated_at, any_value(newest) AS newest_delivered_at,
+      min(b.ingest_batch) FILTER (b.updated_timestamp IS NOT DISTINCT FROM newest) AS delivered_in
+    FROM (SELECT *, max(updated_timestamp) OVER (PARTITION BY {e.key}) AS newest FROM {e.table}) b
+    LEFT JOIN ({WAREHOUSE} SELECT * FROM {e.name}_silver) s ON b.{e.key} = s.{e.key}
+    GROUP BY b.{e.key}
+    HAVING any_value(s.{e.key}) IS NULL OR any_value(newest) IS NOT NULL
+      AND (any_value(s.updated_timestamp) IS NULL OR any_value(s.updated_timestamp) < any_value(newest))"""
+)
+
+EXPECTED_SQL["price_change_effect"] = (
+    WAREHOUSE
+    + """, versions AS (
+      SELECT product_id, valid_from AS changed_at, price AS new_price,
+        lag(price) OVER (PARTITION BY product_id ORDER BY valid_from NULLS FIRST) AS old_price FROM dim_products),
+    near AS (
+      SELECT v.*, w.product_id AS sold, w.order_timestamp >= v.changed_at AS later, w.quantity, w.line_amount
+      FROM versions v LEFT JOIN wide w ON v.product_id = w.product_id
+        AND w.order_timestamp >= v.changed_at - INTERVAL 28 DAY AND w.order_timestamp < v.changed_at + INTERVAL 28 DAY
+      WHERE v.old_price <> v.new_price)
+    SELECT product_id, changed_at, old_price, new_price,
+      count(sold) FILTER (NOT later), count(sold) FILTER (later),
+      coalesce(sum(quantity) FILTER (NOT later), 0), coalesce(sum(quantity) FILTER (later), 0),
+      coalesce(sum(line_amount) FILTER (NOT later), 0), coalesce(sum(line_amount) FILTER (later), 0)
+    FROM near GROUP BY ALL"""
+)
+
+EXPECTED_SQL["sales_cube"] = (
+    WAREHOUSE
+    + """, sold AS (
+      SELECT f.*,
+        CASE WHEN f.customer_sk = 'UNKNOWN' THEN 'unknown' ELSE lower(trim(c.customer_country)) END AS country,
+        CASE WHEN f.product_sk = 'UNKNOWN' THEN 'unknown' ELSE lower(trim(p.category)) END AS category,
+        CASE WHEN f.store_sk = 'UNKNOWN' THEN 'unknown' ELSE lower(trim(s.store_province)) END AS province
+      FROM fact f LEFT JOIN dim_customers c ON f.customer_sk = c.customer_sk
+      LEFT JOIN dim_products p ON f.product_sk = p.product_sk LEFT JOIN dim_stores s ON f.store_sk = s.store_sk
+      WHERE f.order_item_id IS NOT NULL)
+    SELECT concat_ws(',', CASE WHEN grouping(country) = 0 THEN 'customer_country' END,
+        CASE WHEN grouping(category) = 0 THEN 'category' END, CASE WHEN grouping(province) = 0 THEN 'store_province' END),
+      country, category, province, count(*), count(DISTINCT customer_id), CAST(sum(quantity) AS BIGINT),
+      CAST(sum(line_amount) AS DECIMAL(22,2))
+    FROM sold GROUP BY CUBE (country, category, province)"""
+)

@@ -27,7 +27,7 @@ from dimflow.plans.suites import (
     silver_business_suite,
     silver_technical_suite,
 )
-from dimflow.plans.warehouse import Warehouse, retail_warehouse
+from dimflow.plans.warehouse import Warehouse, delivery_schedule, retail_warehouse
 from dimflow.session import new_work_dir
 from dimflow.sources.audit import constraint_violations, redelivered_rows as copies_of, source_freshness as freshness
 from dimflow.sources.audit import union_all
@@ -42,6 +42,8 @@ CUSTOMERS_AT = "2026-03-01 00:00:00"
 CHANGE_LOG_AT = "2026-01-01 00:00:00"
 FRESHNESS_NOW = "2026-09-07 00:00:00"
 COMPACT_FILES = 8
+WITHDRAWN_RUN = 2
+LATE_CUSTOMERS = {"customers": "shop_customers_late"}
 
 CDC_IMAGE = ("first_name", "last_name", "email", "phone", "city", "province", "country", "is_active")
 
@@ -158,6 +160,11 @@ def approx_distinct_customers(spark: SparkSession, bronze_dir: str) -> DataFrame
     return reports.approx_distinct_customers(_wh(spark, bronze_dir).silver("orders"))
 
 
+def lost_changes(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Keys whose newest delivered version is missing from silver."""
+    return loads.lost_changes(_wh(spark, bronze_dir))
+
+
 def change_feed(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """Row changes of silver customers between the second and third runs."""
     return loads.customers_change_feed(_wh(spark, bronze_dir), SCHEDULE[1].number, SCHEDULE[2].number)
@@ -332,11 +339,24 @@ def fact_orders(spark: SparkSession, bronze_dir: str) -> DataFrame:
 
 def fact_orders_as_of_run(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """The fact as each refresh run left it, with customer changes from the slower extract."""
-    late = {"customers": "shop_customers_late"}
-    wh = Warehouse(spark, bronze_dir, new_work_dir(spark, "late-customers"), tables=late).build()
+    wh = retail_warehouse(spark, bronze_dir, tables=LATE_CUSTOMERS)
     return union_all([wh.fact(r.number).select(F.lit(r.number).alias("run"), "*") for r in wh.schedule])
 
 
+def restated_sales(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """What each later refresh run changed in past months' revenue, with customer changes from
+    the slower extract."""
+    wh = retail_warehouse(spark, bronze_dir, tables=LATE_CUSTOMERS)
+    lines = {r.number: reports.dated_lines(wh.fact(r.number), wh.silver("orders", r.number)) for r in wh.schedule}
+    runs = list(lines)
+    return union_all(
+        [
+            reports.restated_sales(lines[before], lines[run]).select(F.lit(run).alias("run"), "*")
+            for before, run in zip(runs, runs[1:])
+        ]
+    )
+
+
 def gold_fact_tests(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """Fact grain and the three point-in-time consistency tests."""
     wh = _wh(spark, bronze_dir)
@@ -367,6 +387,33 @@ def price_at_order_mismatch(spark: SparkSession, bronze_dir: str) -> DataFrame:
     return reports.price_at_order_mismatch(wh.wide(), wh.dim("products"), wh.hot_keys("order_items", "product_id"))
 
 
+def price_change_effect(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Lines, units and revenue of a product in the four weeks before and after each price change."""
+    wh = _wh(spark, bronze_dir)
+    return reports.price_change_effect(wh.wide(), wh.dim("products"), wh.hot_keys("order_items", "product_id"))
+
+
+def sales_cube(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Sales by customer country, product category and store province, with every subtotal."""
+    wh = _wh(spark, bronze_dir)
+    return reports.sales_cube(wh.fact(), wh.dims())
+
+
+def warehouse_back_out(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """The fact after the second delivery proved wrong and was taken out of a loaded warehouse."""
+    return Warehouse(spark, bronze_dir, new_work_dir(spark, "back-out")).build().back_out(WITHDRAWN_RUN).fact()
+
+
+def warehouse_catch_up(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Rows written and held per run and table when a standing warehouse, loaded with the first
+    delivery, takes in every other delivery that the bronze tables hold."""
+    root = new_work_dir(spark, "catch-up")
+    schedule = delivery_schedule(spark, bronze_dir)
+    Warehouse(spark, bronze_dir, root, schedule[:1]).build()
+    # Knows the earlier run only by what it left under root.
+    return loads.run_log(Warehouse(spark, bronze_dir, root, schedule).build())
+
+
 def warehouse_refresh(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """The gated daily refresh over the schedule: the verdict of every test it ran."""
     wh = retail_warehouse(spark, bronze_dir, checks=True)

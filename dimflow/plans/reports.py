@@ -488,6 +488,111 @@ def unknown_member_rate(fact: DataFrame, wide: DataFrame) -> DataFrame:
     )
 
 
+def price_change_effect(wide: DataFrame, dim_products: DataFrame, hot: DataFrame, days: int = 28) -> DataFrame:
+    """Per list-price change: the product's lines, units and revenue in the days before and after.
+
+    Wide rows meet the few changes of their product; ``hot`` has the hot product ids, whose rows
+    are spread over tasks.  A row counts for every change that it is near to."""
+    before = F.lag("price").over(_versions_window("product_id"))
+    changes = (
+        dim_products.select("product_id", F.col(VALID_FROM).alias("changed_at"), before.alias("old_price"), F.col("price").alias("new_price"))
+        .where(F.col("old_price") != F.col("new_price"))
+    )
+    rows = wide.select("order_id", "order_item_id", "product_id", "order_timestamp", "quantity", "line_amount")
+    marks = changes.select(F.col("product_id").alias("_pid"), "changed_at")
+    rows, marks, same_bucket = salt_hot_keys(rows, marks, "product_id", "_pid", hot, ["order_id", "order_item_id"])
+    span = F.expr(f"INTERVAL {int(days) * 24} HOURS")
+    at, changed = F.col("order_timestamp"), F.col("changed_at")
+    near = rows.join(
+        marks, (rows["product_id"] == marks["_pid"]) & same_bucket & (changed - span <= at) & (at < changed + span)
+    )
+    sides = {"before": at < changed, "after": at >= changed}
+    totals = near.groupBy("product_id", "changed_at").agg(
+        *[F.count_if(side).alias(f"lines_{name}") for name, side in sides.items()],
+        *[F.sum(F.when(side, F.col("quantity"))).alias(f"units_{name}") for name, side in sides.items()],
+        *[F.sum(F.when(side, F.col("line_amount"))).alias(f"revenue_{name}") for name, side in sides.items()],
+    )
+    types = {"lines": "bigint", "units": "bigint", "revenue": "decimal(22,2)"}
+    return changes.join(totals, ["product_id", "changed_at"], "left").select(
+        "product_id", "changed_at", "old_price", "new_price",
+        *[
+            F.coalesce(F.col(f"{what}_{name}"), F.lit(0)).cast(kind).alias(f"{what}_{name}")
+            for what, kind in types.items()
+            for name in sides
+        ],
+    )
+
+
+CUBE_COLUMNS = ("customer_country", "category", "store_province")
+
+
+def sales_cube(fact: DataFrame, dims: Mapping[str, DataFrame]) -> DataFrame:
+    """Lines, customers, units and revenue by customer country, product category and store
+    province as of the order, for every combination of the three and every subtotal.
+
+    Lines are first summed per customer within the three attributes, so that the cube repeats
+    those sums eight times and not the lines."""
+    rows = fact.where(F.col("order_item_id").isNotNull())
+    for name, column in zip(("customers", "products", "stores"), CUBE_COLUMNS):
+        sk = BY_NAME[name].prefix + "sk"
+        versions = dims[name].select(sk, F.lower(F.trim(column)).alias(column))
+        rows = rows.join(versions, sk, "left").withColumn(
+            column, F.when(F.col(sk) == "UNKNOWN", F.lit("unknown")).otherwise(F.col(column))
+        )
+    sums = rows.groupBy(*CUBE_COLUMNS, "customer_id").agg(
+        F.count(F.lit(1)).alias("order_lines"), F.sum("quantity").alias("units"), F.sum("line_amount").alias("revenue")
+    )
+    names = [F.when(F.grouping(c) == 0, F.lit(c)) for c in CUBE_COLUMNS]
+    return sums.cube(*CUBE_COLUMNS).agg(
+        F.concat_ws(",", *names).alias("grouped_by"),
+        F.sum("order_lines").alias("order_lines"),
+        F.count_distinct("customer_id").alias("customers"),
+        F.sum("units").cast("bigint").alias("units"),
+        F.sum("revenue").cast("decimal(22,2)").alias("revenue"),
+    ).select("grouped_by", *CUBE_COLUMNS, "order_lines", "customers", "units", "revenue")
+
+
+def dated_lines(fact: DataFrame, orders: DataFrame) -> DataFrame:
+    """Fact lines with the month of their order."""
+    months = orders.select("order_id", month_start("order_timestamp").alias("month"))
+    return fact.where(F.col("order_item_id").isNotNull()).join(months, "order_id", "left")
+
+
+def restated_sales(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Per month: revenue in the old and the new fact, and the lines that were added, dropped,
+    given another amount, or moved to other dimension versions.
+
+    Both sides are :func:`dated_lines`.  A line counts in its month in the new fact; its old
+    revenue, and a dropped line, in its month in the old one."""
+    keys = ("customer_sk", "product_sk", "store_sk")
+
+    def side(lines: DataFrame, name: str) -> DataFrame:
+        return lines.select("order_item_id", F.struct("month", "line_amount", *keys).alias(name))
+
+    pairs = side(old, "old").join(side(new, "new"), "order_item_id", "full")
+    was, now = F.col("old").isNotNull(), F.col("new").isNotNull()
+    moved = F.struct(*[F.col(f"old.{k}") for k in keys]) != F.struct(*[F.col(f"new.{k}") for k in keys])
+    changed = ~F.col("old.line_amount").eqNullSafe(F.col("new.line_amount"))
+    zero = F.lit(0).cast("decimal(12,2)")
+    counts = {"added_lines": now & ~was, "dropped_lines": was & ~now, "changed_lines": was & now & changed,
+              "moved_lines": was & now & moved}
+
+    def entry(name: str, present: Column) -> Column:
+        here = [c for c in counts if (c == "dropped_lines") == (name == "old")]
+        return F.struct(
+            present.alias("present"),
+            F.col(f"{name}.month").alias("month"),
+            *[(F.coalesce(f"{name}.line_amount", zero) if n == name else zero).alias(f"{n}_revenue") for n in ("old", "new")],
+            *[(counts[c].cast("int") if c in here else F.lit(0)).alias(c) for c in counts],
+        )
+
+    entries = pairs.select(F.inline(F.array(entry("old", was), entry("new", now)))).where("present")
+    return entries.groupBy("month").agg(
+        *[F.sum(c).cast("decimal(22,2)").alias(c) for c in ("old_revenue", "new_revenue")],
+        *[F.sum(c).cast("bigint").alias(c) for c in counts],
+    )
+
+
 # ---------------------------------------------------------------- approximate statistics
 
 

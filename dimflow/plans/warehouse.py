@@ -10,12 +10,16 @@ A run's tables count once the run has ended and its record is written under ``re
 later process on the same root reads the records and continues: a recorded run is not repeated,
 and one that broke off is done again in folders of its own.
 
+A delivery that proves wrong can be taken out again.  The records then start a new generation,
+which repeats those of the runs before it, and the later runs are done again from there.
+
 With ``checks=True`` each stage's data tests run after its write and a failed test ends
 that run (tables already written stay); their verdicts are written as a refresh log.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import threading
 import uuid
@@ -23,14 +27,14 @@ from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dimflow.functions.time import ts_lit
 from dimflow.operators.joins import hot_keys
 from dimflow.plans import models
-from dimflow.plans.schema import BY_NAME, ENTITIES, ORDERS, SCHEDULE, Entity, Run
+from dimflow.plans.schema import BY_NAME, ENTITIES, LANDING, ORDERS, SCHEDULE, Entity, Run
 from dimflow.plans.suites import (
     gold_dimension_suite,
     gold_fact_suite,
@@ -38,12 +42,17 @@ from dimflow.plans.suites import (
     silver_technical_suite,
 )
 from dimflow.session import new_work_dir
+from dimflow.sources.audit import union_all
 from dimflow.sources.files import table_scan, table_write
 
-RECORD = "run int, passed boolean, name string, location string"
+#: One row for each table of an ended run, and one without a name for each run taken out.
+RECORD = "generation int, run int, passed boolean, name string, location string"
 STAGES = ("silver_technical", "silver_business", "gold_dimension", "gold_fact")
 
 
+_record_row = Row("generation", "run", "passed", "name", "location")
+
+
 class Warehouse:
     """Written warehouse states under ``root`` built from the bronze tables in ``bronze_dir``.
 
@@ -65,6 +74,8 @@ class Warehouse:
         self.done: dict[int, bool] = {}
         self.dim_runs: dict[str, set[int]] = {}
         self._attempt = uuid.uuid4().hex[:8]
+        self._generation = 0
+        self._records: list[Row] = []
         self._locations: dict[str, str] = {}
         self._unrecorded: dict[str, str] = {}
         self._tables: dict[str, DataFrame] = {}
@@ -80,19 +91,36 @@ class Warehouse:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
             return
-        for row in rows:
-            self.done[row.run] = row.passed
+        self._generation = max((row.generation for row in rows), default=0)
+        self._take_over([row for row in rows if row.generation == self._generation])
+
+    def _take_over(self, records: Sequence[Row]) -> None:
+        """Make these records the warehouse's state."""
+        self._records = list(records)
+        self.done, self.dim_runs, self._locations, self._tables = {}, {}, {}, {}
+        for row in records:
+            self.done[row.run] = bool(row.passed)
+            if row.name is None:
+                self.schedule = tuple(r for r in self.schedule if r.number != row.run)
+                continue
             self._locations[self._path(row.name)] = self._path(row.location)
             kind, _, rest = row.name.partition("/")
             if kind == "dim":
                 self.dim_runs.setdefault(rest.partition("/")[0], set()).add(row.run)
 
+    def _save(self, records: Sequence[Row], name: str) -> None:
+        table = self.spark.createDataFrame(records, RECORD).coalesce(1)
+        table_write(table, self._path("records", f"{name}-{self._attempt}"))
+
     def _record(self, number: int, passed: bool) -> bool:
         """Write that a run has ended, with the tables it wrote; returns ``passed``."""
         inside = len(self._path(""))
-        rows = [(number, passed, name[inside:], where[inside:]) for name, where in self._unrecorded.items()]
-        record = self.spark.createDataFrame(rows, RECORD).coalesce(1)
-        table_write(record, self._path("records", f"run-{number}-{self._attempt}"))
+        ended = [
+            _record_row(self._generation, number, passed, name[inside:], where[inside:])
+            for name, where in self._unrecorded.items()
+        ]
+        self._save(ended, f"run-{number}")
+        self._records += ended
         self._unrecorded = {}
         self.done[number] = passed
         return passed
@@ -158,7 +186,8 @@ class Warehouse:
 
     def check_log(self) -> DataFrame:
         """Every test verdict the gated refresh wrote (one folder per run and stage)."""
-        return self.spark.read.option("recursiveFileLookup", True).parquet(self._path("checks"))
+        inside = self._path("checks", "")
+        return self.spark.read.parquet(*[at for name, at in self._locations.items() if name.startswith(inside)])
 
     # -------------------------------------------------------------------------- writing
     def _previous(self, number: int) -> int | None:
@@ -172,6 +201,26 @@ class Warehouse:
             return self.done[number]
         return self._record(number, self._refresh(number, checks))
 
+    def back_out(self, number: int, checks: bool = False) -> "Warehouse":
+        """Take a run out, as if its delivery had never arrived.
+
+        Every table returns to its state before the run, and the later runs that had ended are
+        done again, judged against the watermarks that are left.  A run taken out stays out:
+        doing it twice changes nothing more.  No written table is deleted."""
+        if number not in {r.number for r in self.schedule}:
+            return self
+        again = [r.number for r in self.schedule if r.number > number and r.number in self.done]
+        kept = [row for row in self._records if row.run < number or row.name is None]
+        self._generation += 1
+        self._attempt = uuid.uuid4().hex[:8]
+        kept = [_record_row(self._generation, *row[1:]) for row in kept]
+        kept.append(_record_row(self._generation, number, None, None, None))
+        self._save(kept, f"without-{number}")
+        self._take_over(kept)
+        for later in again:
+            self.refresh(later, checks)
+        return self
+
     def _refresh(self, number: int, checks: bool) -> bool:
         run = self.run(number)
         prev = self._previous(number)
@@ -241,17 +290,17 @@ class Warehouse:
     def _dim_job(self, entity: Entity, number: int, prev: int | None, silver: dict[str, DataFrame]):
         """The next state of one history dimension after run ``number``, and where it goes."""
         run = self.run(number)
-        if entity is ORDERS:
-            staged = models.stage_orders(self.wide(number))
-        else:
-            staged = models.stage_dimension(silver[entity.name], entity)
+        source = self.wide(number) if entity is ORDERS else silver[entity.name]
         merged_before = sorted(self.dim_runs.get(entity.name, set()))
         previous = self.dim(entity.name, prev) if merged_before else None
         if merged_before:
             # Only silver rows written since the dimension's last merge can open a version;
-            # older rows already opened theirs (or were rejected) then.
+            # older rows already opened theirs (or were rejected) then.  The filter comes before
+            # an order's rows are reduced to one, so that it reaches the scan.
             since = ts_lit(self.run(merged_before[-1]).run_ts)
-            staged = staged.where(F.col(entity.prefix + "processed_at") > since)
+            processed_at = "order_processed_at" if entity is ORDERS else "processed_at"
+            source = source.where(F.col(processed_at) > since)
+        staged = models.stage_orders(source) if entity is ORDERS else models.stage_dimension(source, entity)
         merged = models.merge_dimension(previous, staged, entity, run.run_ts)
         return merged, self._path("dim", entity.name, f"run-{number}")
 
@@ -303,13 +352,30 @@ class Warehouse:
         return self
 
 
-def _bronze_state(spark: SparkSession, bronze_dir: str) -> tuple:
+def delivery_schedule(spark: SparkSession, bronze_dir: str) -> tuple[Run, ...]:
+    """One run for each delivery found in any bronze table, in order, numbered as the delivery.
+
+    A run takes place at the midnight after its delivery landed, and later than the run before."""
+    landed = union_all(
+        [table_scan(spark, os.path.join(bronze_dir, f"{e.table}.parquet")).select(*LANDING) for e in ENTITIES]
+    )
+    # One row for each delivery.
+    found = landed.groupBy("ingest_batch").agg(F.max("ingested_at").alias("at")).orderBy("ingest_batch").collect()
+    runs, last = [], dt.datetime.min
+    for batch, at in found:
+        midnight = dt.datetime.combine(at.date() + dt.timedelta(days=1), dt.time())
+        last = max(midnight, last + dt.timedelta(seconds=1))
+        runs.append(Run(batch, batch, str(last)))
+    return tuple(runs)
+
+
+def _bronze_state(spark: SparkSession, bronze_dir: str, tables: Mapping[str, str]) -> tuple:
     """Names, sizes and change times of the bronze files, to notice that they were replaced."""
     hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
     settings = spark.sparkContext._jsc.hadoopConfiguration()
     found = []
     for entity in ENTITIES:
-        path = hadoop.Path(f"{bronze_dir}/{entity.table}.parquet")
+        path = hadoop.Path(f"{bronze_dir}/{tables.get(entity.name, entity.table)}.parquet")
         for file in path.getFileSystem(settings).listStatus(path):
             found.append((str(file.getPath()), file.getLen(), file.getModificationTime()))
     return tuple(sorted(found))
@@ -319,15 +385,17 @@ _BUILT: dict[tuple, Warehouse] = {}
 _LOCK = threading.Lock()
 
 
-def retail_warehouse(spark: SparkSession, bronze_dir: str, checks: bool = False) -> Warehouse:
+def retail_warehouse(
+    spark: SparkSession, bronze_dir: str, checks: bool = False, tables: Mapping[str, str] | None = None
+) -> Warehouse:
     """The warehouse built from ``bronze_dir`` by the full refresh schedule, built once per
     session and reused by every report (the written tables are the shared state).  Changed
-    bronze files give a new one."""
-    key = (spark.sparkContext.applicationId, _bronze_state(spark, bronze_dir), checks)
+    bronze files give a new one.  ``tables`` names other bronze tables for some entities."""
+    key = (spark.sparkContext.applicationId, _bronze_state(spark, bronze_dir, tables or {}), checks)
     with _LOCK:
         wh = _BUILT.get(key)
         if wh is None:
             root = new_work_dir(spark, "refresh-gated" if checks else "warehouse")
-            wh = Warehouse(spark, bronze_dir, root).build(checks=checks)
+            wh = Warehouse(spark, bronze_dir, root, tables=tables).build(checks=checks)
             _BUILT[key] = wh
         return wh

@@ -3,10 +3,12 @@ brute-force walk)."""
 
 from __future__ import annotations
 
+import datetime as dt
 import random
 from datetime import datetime, timedelta
+from decimal import Decimal
 
-from dimflow.plans.reports import hidden_title_changes, store_transfers
+from dimflow.plans.reports import hidden_title_changes, restated_sales, store_transfers
 from rows import frame, ts
 
 DIM = "employee_id bigint, employee_sk string, store_id bigint, valid_from timestamp_ntz, valid_to timestamp_ntz"
@@ -107,3 +109,16 @@ def test_title_changes_a_rebuild_hides(spark):
         for r in hidden_title_changes(dim, rebuilt).collect()
     )
     assert got == [(1, 3, 2, "clerk"), (3, 2, 1, "cashier"), (4, 2, 1, None)]
+
+
+def test_restated_sales_counts_each_kind_of_difference(spark):
+    schema = "order_item_id long, month date, line_amount decimal(12,2), customer_sk string, product_sk string, store_sk string"
+    may, june = dt.date(2026, 5, 1), dt.date(2026, 6, 1)
+    old = [(1, may, Decimal(5), "a", "p", "s"), (2, may, Decimal(7), "a", "p", "s"), (3, None, None, "a", "p", "s")]
+    new = [(1, june, Decimal(6), "b", "p", "s"), (3, None, None, "a", "p", "s"), (4, june, Decimal(1), "a", "p", "s")]
+    found = restated_sales(spark.createDataFrame(old, schema), spark.createDataFrame(new, schema)).collect()
+    assert {r.month: tuple(r)[1:] for r in found} == {
+        may: (12, 0, 0, 1, 0, 0),
+        june: (0, 7, 1, 0, 1, 1),
+        None: (0, 0, 0, 0, 0, 0),
+    }

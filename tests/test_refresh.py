@@ -8,8 +8,9 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from dimflow.plans.schema import ENTITIES, source_ddl
-from dimflow.plans.warehouse import Warehouse, retail_warehouse
+from dimflow.plans import jobs
+from dimflow.plans.schema import ENTITIES, SCHEDULE, source_ddl
+from dimflow.plans.warehouse import Warehouse, delivery_schedule, retail_warehouse
 from dimflow.session import new_work_dir
 from rows import ts
 
@@ -109,3 +110,32 @@ def test_replaced_bronze_files_are_noticed(spark):
     more = spark.read.parquet(os.path.join(bronze, "shop_stores.parquet")).withColumn("store_id", F.lit(2).cast("bigint"))
     more.write.mode("append").parquet(os.path.join(bronze, "shop_stores.parquet"))
     assert retail_warehouse(spark, bronze).silver("stores").count() == 2
+
+
+def test_delivery_taken_out_leaves_no_trace(spark, tiny):
+    work = new_work_dir(spark, "back-out-test")
+    never = Warehouse(spark, tiny, os.path.join(work, "never"), (SCHEDULE[0], SCHEDULE[2])).build()
+    root = os.path.join(work, "loaded")
+    wh = Warehouse(spark, tiny, root).build()
+    wide = sorted(map(str, never.wide().collect()))
+    expected = sorted(map(str, never.fact().collect()))
+    assert sorted(map(str, wh.fact().collect())) != expected
+    for _ in range(2):
+        assert sorted(map(str, wh.back_out(2).fact().collect())) == expected
+    later = Warehouse(spark, tiny, root).build()
+    assert sorted(later.done) == [1, 2, 3] and not later.refresh(2)
+    assert sorted(map(str, later.wide().collect())) == wide
+    for name, dim in never.dims().items():
+        assert sorted(map(str, later.dim(name).collect())) == sorted(map(str, dim.collect()))
+
+
+def test_deliveries_are_found_in_any_table(spark):
+    bronze = os.path.join(new_work_dir(spark, "schedule-test"), "bronze")
+    make_bronze(spark, bronze)
+    runs = delivery_schedule(spark, bronze)
+    assert [(r.number, r.batch, r.run_ts) for r in runs] == [(1, 1, "2026-01-05 00:00:00"), (2, 2, "2026-05-04 00:00:00")]
+    log = {(r.run, r.table_name): (r.rows_written, r.rows_after) for r in jobs.warehouse_catch_up(spark, bronze).collect()}
+    assert len(log) == 2 * 13
+    assert log[1, "silver_orders"] == (1, 1) and log[2, "silver_orders"] == (1, 2)
+    assert log[2, "dim_orders"] == (1, 2) and log[2, "dim_customers"] == (0, 1)
+    assert log[2, "silver_stores"] == (0, 1) and log[2, "fact_orders"] == (2, 2)
