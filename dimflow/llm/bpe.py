@@ -87,6 +87,11 @@ class Encoder:
                 if last:
                     self._born[i], self._left[i], self._right[i] = last[-1]
         self._longest = max(map(len, self._proposed), default=1)
+        #: Length of the longest token inside a word that starts with these three characters.
+        self._reach: dict[str, int] = {}
+        for token in self._proposed:
+            if not token.endswith(self.suffix):
+                self._reach[token[:3]] = max(self._reach.get(token[:3], 0), len(token))
 
     def _symbols(self, word: str) -> list[int]:
         marked = word.endswith(self.suffix) and len(word) > len(self.suffix)
@@ -149,7 +154,7 @@ class Encoder:
             token = self._proposed.get(marked[at:]) if end - at <= self._longest else None
             if token is not None:
                 return [*found, token]
-            for stop in range(min(end - 1, at + self._longest), at, -1):
+            for stop in range(min(end - 1, at + self._reach.get(word[at : at + 3], 2)), at, -1):
                 if (token := self._proposed.get(word[at:stop])) is not None:
                     break
             else:
