@@ -38,6 +38,7 @@ _PIECE = regex.compile(f"[^{_WHITE}]+")
 _NOT_WHITE = regex.compile("[\x1c-\x1f]")
 _WORD = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{_WHITE}\p{{L}}\p{{N}}]+")
 _NEVER = 1 << 30
+_TOKEN = (1 << 32) - 1
 #: Starts the pieces that are special tokens; white space, so no other piece has it.
 _MARK = " "
 
@@ -59,7 +60,8 @@ class Encoder:
         self.ids: dict[str, int] = model["vocab"]
         self.suffix: str = model["end_of_word_suffix"]
         merges = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
-        self.ranks = {(self.ids[a], self.ids[b]): (rank, self.ids[a + b]) for rank, (a, b) in enumerate(merges)}
+        #: For each pair its place in the order of merges, and in the low 32 bits the merged token.
+        self.ranks = {(self.ids[a], self.ids[b]): rank << 32 | self.ids[a + b] for rank, (a, b) in enumerate(merges)}
         self.special = {t["content"]: t["id"] for t in content["added_tokens"]}
         self._special = regex.compile("|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) or "(?!)")
         size = max(*self.ids.values(), *self.special.values(), 0) + 1
@@ -71,7 +73,7 @@ class Encoder:
         self._derive(size)
         keys = np.array([a * size + b for a, b in self.ranks], np.int64)
         order = np.argsort(keys)
-        self._keys, self._key_ranks = keys[order], np.array([r for r, _ in self.ranks.values()])[order]
+        self._keys, self._key_ranks = keys[order], np.array([r >> 32 for r in self.ranks.values()])[order]
         self._size = size
         self._remembered: dict[str, bytes] = {}
 
@@ -111,19 +113,19 @@ class Encoder:
 
         def offer(i: int) -> None:
             j = after[i] if i >= 0 else -1
-            if j >= 0 and (found := self.ranks.get((symbols[i], symbols[j]))):
-                heapq.heappush(heap, (found[0], i, symbols[i], symbols[j], found[1]))
+            if j >= 0 and (found := self.ranks.get((symbols[i], symbols[j]))) is not None:
+                heapq.heappush(heap, (found, i, symbols[i], symbols[j]))
 
         for i in range(len(symbols)):
             offer(i)
         while heap:
-            rank, i, a, b, both = heapq.heappop(heap)
+            found, i, a, b = heapq.heappop(heap)
             j = after[i]
             if symbols[i] != a or j < 0 or symbols[j] != b:
                 continue
             if trace is not None:
-                trace.append((rank, a, b))
-            symbols[i], symbols[j] = both, -1
+                trace.append((found >> 32, a, b))
+            symbols[i], symbols[j] = found & _TOKEN, -1
             after[i] = after[j]
             if after[j] >= 0:
                 before[after[j]] = i
@@ -133,18 +135,18 @@ class Encoder:
 
     def _merged_short(self, symbols: list[int], trace: list | None) -> list[int]:
         """The same by looking at all pairs before each merge, which is faster for few."""
-        never = (_NEVER, 0)
-        offers = [self.ranks.get(pair, never) for pair in zip(symbols, symbols[1:])]
-        while offers and (best := min(offers)) is not never:
+        never, ranks = _NEVER << 32, self.ranks
+        offers = [ranks.get(pair, never) for pair in zip(symbols, symbols[1:])]
+        while offers and (best := min(offers)) < never:
             i = offers.index(best)
             if trace is not None:
-                trace.append((best[0], symbols[i], symbols[i + 1]))
-            symbols[i : i + 2] = [best[1]]
+                trace.append((best >> 32, symbols[i], symbols[i + 1]))
+            symbols[i : i + 2] = [best & _TOKEN]
             del offers[i]
             if i:
-                offers[i - 1] = self.ranks.get((symbols[i - 1], symbols[i]), never)
+                offers[i - 1] = ranks.get((symbols[i - 1], symbols[i]), never)
             if i < len(offers):
-                offers[i] = self.ranks.get((symbols[i], symbols[i + 1]), never)
+                offers[i] = ranks.get((symbols[i], symbols[i + 1]), never)
         return symbols
 
     def proposal(self, word: str) -> list[int]:
