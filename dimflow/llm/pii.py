@@ -28,11 +28,11 @@ PATTERNS = {
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 #: Characters on either side of an entity whose words count as near it.
 CONTEXT = 80
-#: Different contexts in which a word must stand beside an entity, and the share of the
+#: Different texts in which a word must stand beside an entity, and the share of the
 #: entity's information that it may give at most.
-LEAST_CONTEXTS = 3
+LEAST_TEXTS = 3
 MOST_DISCLOSED = 0.8
-_WORD = r"\p{L}{4,}+"
+_WORD = r"\p{L}++"
 _MARK = "\x01"
 SPANS = "array<struct<start:int,kind:string,end:int,value:string>>"
 
@@ -85,45 +85,48 @@ def pattern_spans(text: Column) -> Column:
 
 
 def _near_words(docs: DataFrame) -> DataFrame:
-    """doc_id, text_key, entity, context, word, start and end of the words beside each entity."""
+    """doc_id, text_key, entity, word, start and end of the whole words beside each entity."""
     entities = docs.where(F.size("base") > 0).select("doc_id", "text_key", "text", F.explode("base").alias("e"))
+    # One character more on the far side shows which words the context would cut in two.
     sides = F.array(
-        F.struct(F.greatest(F.col("e.start") - CONTEXT, F.lit(0)).alias("first"), F.col("e.start").alias("last")),
-        F.struct(F.col("e.end").alias("first"), (F.col("e.end") + CONTEXT).alias("last")),
+        F.struct(F.greatest(F.col("e.start") - CONTEXT - 1, F.lit(0)).alias("first"), F.col("e.start").alias("last")),
+        F.struct(F.col("e.end").alias("first"), (F.col("e.end") + CONTEXT + 1).alias("last")),
+    )
+    sides = entities.select("doc_id", "text_key", "e", "text", F.explode(sides).alias("side")).withColumn(
+        "beside", F.expr("substring(text, side.first + 1, side.last - side.first)")
     )
-    sides = entities.select(
-        "doc_id", "text_key", F.lower("e.value").alias("entity"), "text", F.explode(sides).alias("side")
-    ).withColumn("beside", F.expr("substring(text, side.first + 1, side.last - side.first)"))
     words = sides.select(
-        "doc_id", "text_key", "entity", F.xxhash64("beside").alias("context"), "side.first",
-        F.explode(matches(F.col("beside"), "term", _WORD)).alias("w"),
+        "doc_id", "text_key", "e", "side.first", F.explode(matches(F.col("beside"), "term", _WORD)).alias("w")
     )
-    return words.select(
-        "doc_id", "text_key", "entity", "context", F.lower("w.value").alias("word"),
-        (F.col("first") + F.col("w.start")).alias("start"), (F.col("first") + F.col("w.end")).alias("end"),
+    start, end = F.col("first") + F.col("w.start"), F.col("first") + F.col("w.end")
+    return words.where((start >= F.col("e.start") - CONTEXT) & (end <= F.col("e.end") + CONTEXT)).select(
+        "doc_id", "text_key", F.lower("e.value").alias("entity"), F.lower("w.value").alias("word"),
+        start.alias("start"), end.alias("end"),
     )
 
 
 def revealing_words(docs: DataFrame, near: DataFrame) -> DataFrame:
     """entity and word, for the words that tell more about an entity than MOST_DISCLOSED.
 
-    With n documents, a word in w of them, an entity in e and both side by side in b contexts,
-    the word discloses log(n b / (w e)) / log(n / e) of the entity's information.
+    With n different texts, a word in w of them, an entity in e and both side by side in b, the
+    word discloses log(n b / (w e)) / log(n / e) of the entity's information.  Copies of a text
+    count once in all four.
     """
     together = (
-        near.groupBy("entity", "word").agg(F.count_distinct("context").alias("both"))
-        .where(F.col("both") >= LEAST_CONTEXTS)
+        near.groupBy("entity", "word").agg(F.count_distinct("text_key").alias("both"))
+        .where(F.col("both") >= LEAST_TEXTS)
     )
     together = written(together, "together")
-    words = docs.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"\P{L}+"))).alias("word"))
+    texts = docs.select("text_key", "text").dropDuplicates(["text_key"])
+    words = texts.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"\P{L}+"))).alias("word"))
     # Counted before the join, so that a frequent word is one row there.
     seen = words.groupBy("word").agg(F.count("*").alias("with_word"))
-    entities = near.groupBy("entity").agg(F.count_distinct("doc_id", "text_key").alias("with_entity"))
-    total = docs.agg(F.count("*").alias("documents"))
+    entities = near.groupBy("entity").agg(F.count_distinct("text_key").alias("with_entity"))
+    total = docs.agg(F.count_distinct("text_key").alias("texts"))
     # The total is one row.
     known = together.join(seen, "word").join(entities, "entity").join(F.broadcast(total))
-    rare = F.log(F.col("documents") / F.col("with_entity"))
-    shared = F.log(F.col("documents") * F.col("both") / (F.col("with_word") * F.col("with_entity")))
+    rare = F.log(F.col("texts") / F.col("with_entity"))
+    shared = F.log(F.col("texts") * F.col("both") / (F.col("with_word") * F.col("with_entity")))
     return known.where((rare > 0) & (shared >= MOST_DISCLOSED * rare)).select("entity", "word")
 
 

@@ -68,6 +68,20 @@ def test_revealing_words_are_removed(spark):
     assert pii.sanitised(docs.limit(0)).count() == 0
 
 
+def test_copies_repeated_passages_and_short_names(spark):
+    # Invented people.  Kim's texts are mostly copies; Bo's signature is the same in every text.
+    kim = [f"{w} we heard that Kim has k@mail.example and {w} more" for w in ("today", "monday", "later")]
+    block = "we heard that all of this has come from far away and that there is more of it to come today " * 2
+    bo = [f"note {i}: {block} Bo b@mail.example {block}" for i in range(5)]
+    others = [f"{block} we heard of number {i} on monday and later" for i in range(300)]
+    texts = [*kim, *kim[:1] * 60, *bo, *others]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in pii.sanitised(docs).collect()}
+    hidden = lambda t: t.replace("Kim", "[TERM]").replace("k@mail.example", "[EMAIL]")
+    hidden_bo = lambda t: t.replace("Bo b@mail.example", "[TERM] [EMAIL]")
+    assert clean == {i: hidden_bo(hidden(t)) for i, t in enumerate(texts)}
+
+
 def test_digest_of_no_spans(spark, tiny):
     rows = pii.document_personal_data(spark, tiny).where("spans = ''").select("base_sha256").distinct().collect()
     assert [r[0] for r in rows] == [hashlib.sha256(b"").hexdigest()]
