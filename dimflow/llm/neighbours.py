@@ -9,6 +9,7 @@ long one is dealt out over several tasks.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -29,6 +30,9 @@ PART_ROWS = 20_000
 #: nearest centroid theirs may be.
 COPIES, COPY_RATIO = 4, 1.15
 PROBES, PROBE_RATIO = 48, 1.6
+#: The share of all lists that a query searches if that is more than PROBES.  Where vectors lie
+#: evenly in all directions, the lists with its neighbours grow in step with all lists.
+PROBE_SHARE = 1 / 8
 LINKS = 16
 
 
@@ -174,7 +178,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 10)
     parts = lists.groupBy("list").agg(F.ceil(F.count("*") / PART_ROWS).cast("int").alias("parts"))
     dealt = F.expr("cast(pmod(xxhash64(vec_id), parts) as int)")
     lists = lists.join(F.broadcast(parts), "list").select(*lists.columns, dealt.alias("part"))
-    searches = queries.where(fitting).mapInArrow(_lists(graph, PROBES, PROBE_RATIO), schema)
+    probes = max(PROBES, math.ceil(PROBE_SHARE * len(graph.centroids)))
+    searches = queries.where(fitting).mapInArrow(_lists(graph, probes, PROBE_RATIO), schema)
     each = F.explode(F.expr("sequence(0, parts - 1)"))
     searches = searches.join(F.broadcast(parts), "list").select(*searches.columns, each.alias("part"))
     found = (

@@ -1,6 +1,8 @@
 """Nearest neighbours against a comparison with every vector."""
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 
 from dimflow.llm import neighbours
 
@@ -36,6 +38,22 @@ def test_recall(spark, sf01):
     assert np.mean(hits) >= 0.95
 
 
+def test_recall_with_a_thousand_lists(spark, tmp_path):
+    rows, width = 200_000, 64
+    matrix = np.random.default_rng(2).normal(size=(rows, width))
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    embedding = pa.FixedSizeListArray.from_arrays(pa.array(matrix.ravel()), width).cast(pa.list_(pa.float64()))
+    pq.write_table(pa.table({"vec_id": np.arange(rows), "embedding": embedding}), tmp_path / "v.parquet", row_group_size=20_000)
+    vectors = spark.read.parquet(str(tmp_path / "v.parquet"))
+    have = found(neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 1000 = 0")))
+    hits = []
+    for query in range(0, rows, 1000):
+        likeness = matrix @ matrix[query]
+        likeness[query] = -np.inf
+        hits.append(len(set(np.argsort(-likeness)[:10].tolist()) & {i for i, _ in have[query]}) / 10)
+    assert np.mean(hits) >= 0.95, np.mean(hits)
+
+
 def test_odd_rows(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "PART_ROWS", 7)
     rng = np.random.default_rng(1)
