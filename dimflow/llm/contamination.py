@@ -1,15 +1,14 @@
-"""Benchmark items that documents contain, by SimHash fingerprints of item-sized windows.
+"""Benchmark items that documents contain, by the similarity of item-sized windows.
 
 A window of as many words as an item has is a hit when its weighted five-word shingles have a
 Jaccard similarity of at least the threshold with the item's.
 
-1. Such a window has a shingle of the benchmark, so only the words around these are looked at.
-2. The windows there, one at every word and for every length that items have, get 64-bit
-   SimHash fingerprints of their words.
-3. Fingerprints within the radius of an item's are found by blocks: of four 16-bit blocks, one
-   differs in no more than a quarter of the radius.  An index holds every block of every item
-   with all values that near, so none within the radius is missed.
-4. The exact similarity decides.
+1. Only items with enough of their weight somewhere in the text are looked at.
+2. For each of these, running sums of the weights that a window shares with the item bound the
+   similarity of all windows at once.  The bound is exact unless a shingle repeats.
+3. The exact similarity decides, from the window with the highest bound on.
+
+No window over the threshold is missed.
 """
 
 from __future__ import annotations
@@ -17,7 +16,6 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -27,86 +25,60 @@ from pyspark.sql import functions as F
 from dimflow.llm.hashing import SHINGLE_WORDS, Words, chunks, shingle_hashes
 
 THRESHOLD = 0.75
-RADIUS = 11
-_BLOCKS = 4
 #: Items searched at a time; a larger benchmark takes several passes over the documents.
 ITEMS_PER_PASS = 10_000
-#: Words fingerprinted at a time.
-SPAN_WORDS = 1 << 14
+#: Room for rounding where a bound is compared.
+_ROUNDING = 1e-9
 HITS = "array<struct<item_id:bigint,similarity:double,first_word:bigint,words:bigint>>"
 
-_NEAR = np.array(
-    [sum(1 << bit for bit in bits) for n in range(RADIUS // _BLOCKS + 1) for bits in combinations(range(16), n)]
-)
-
-
-def fingerprints(words: np.ndarray, length: int) -> np.ndarray:
-    """The SimHash of each run of length words: each bit as most of the words have it."""
-    bits = np.unpackbits(words.view(np.uint8).reshape(-1, 8), axis=1)
-    total = np.zeros((len(words) + 1, 64), np.int32)
-    np.cumsum(bits, axis=0, out=total[1:])
-    most = 2 * (total[length:] - total[:-length]) > length
-    return np.packbits(most, axis=1).view(np.uint64).ravel()
 
-
-def _block_keys(prints: np.ndarray) -> np.ndarray:
-    """For each fingerprint and block: the block's number and value in one number."""
-    shifts = np.arange(_BLOCKS, dtype=np.uint64) * np.uint64(16)
-    values = (prints[:, None] >> shifts) & np.uint64(0xFFFF)
-    return values.astype(np.int64) | (np.arange(_BLOCKS) << 16)
+def _run_sums(values: np.ndarray, size: int) -> np.ndarray:
+    """The sum of each run of size values."""
+    total = np.concatenate(([0.0], np.cumsum(values)))
+    return total[size:] - total[:-size]
 
 
 @dataclass
 class Benchmark:
-    """Items ready for the search: their shingles, and an index of fingerprints by length."""
+    """Items ready for the search: their shingles, and which items have each known shingle.
+
+    Items with shingle known[i] are owner[first[i]:first[i + 1]]; share has its weight in each,
+    as often as it is there, and total the weight of all shingles of each item.
+    """
 
     item_ids: list[int]
     shingles: list[np.ndarray]
     known: np.ndarray
     weights: np.ndarray
     unknown_weight: float
-    index: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]
+    first: np.ndarray
+    owner: np.ndarray
+    share: np.ndarray
+    total: np.ndarray
 
     @classmethod
     def of(cls, items: list[tuple[int, str]]) -> Benchmark:
         """items: id and text.  Null texts and those under five words can't be found."""
-        by_length: dict[int, list[tuple[int, int]]] = {}
         ids, shingles = [], []
         texts = pa.array([text for _, text in items], pa.string())
         for row, data, offsets in chunks(texts):
             found = Words(data, offsets)
             for k, (a, b) in enumerate(zip(found.before[:-1], found.before[1:], strict=True)):
                 if b - a >= SHINGLE_WORDS:
-                    own = found.hashes[a:b]
-                    by_length.setdefault(int(b - a), []).append((len(ids), int(fingerprints(own, len(own))[0])))
                     ids.append(items[row + k][0])
-                    shingles.append(shingle_hashes(own))
+                    shingles.append(shingle_hashes(found.hashes[a:b]))
         # A repeated item counts once, else its own shingles would weigh less than others.
         once = {s.tobytes(): np.unique(s) for s in shingles}
         everything = np.concatenate(list(once.values())) if once else np.zeros(0, np.uint64)
         known, count = np.unique(everything, return_counts=True)
-        index = {}
-        for length, own in by_length.items():
-            place, prints = np.array([p for p, _ in own]), np.array([f for _, f in own], np.uint64)
-            keys = (_block_keys(prints)[:, :, None] ^ _NEAR).reshape(len(own), -1)
-            owner = np.repeat(np.arange(len(own)), keys.shape[1])
-            order = np.argsort(keys.ravel(), kind="stable")
-            index[length] = (keys.ravel()[order], owner[order], np.stack((place, prints.view(np.int64)), axis=1))
-        return cls(ids, shingles, known, np.log1p(len(once) / count), math.log1p(len(once)), index)
-
-    def near_windows(self, words: np.ndarray, length: int) -> np.ndarray:
-        """Rows of item, start and distance for the windows within RADIUS of an item's fingerprint."""
-        keys, owner, items = self.index[length]
-        prints = fingerprints(words, min(length, len(words)))
-        wanted = _block_keys(prints).ravel()
-        low, high = np.searchsorted(keys, wanted), np.searchsorted(keys, wanted, side="right")
-        count = high - low
-        start = np.repeat(np.arange(len(wanted)) // _BLOCKS, count)
-        entry = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
-        pairs = np.unique(np.stack((owner[entry], start), axis=1), axis=0)
-        distance = np.bitwise_count(prints[pairs[:, 1]] ^ items[pairs[:, 0], 1].view(np.uint64))
-        near = distance <= RADIUS
-        return np.stack((items[pairs[near, 0], 0], pairs[near, 1], distance[near]), axis=1)
+        weights = np.log1p(len(once) / count)
+        item = np.repeat(np.arange(len(ids)), [len(own) for own in shingles])
+        place = np.searchsorted(known, np.concatenate(shingles)) if ids else np.zeros(0, int)
+        (place, owner), times = np.unique(np.stack((place, item)), axis=1, return_counts=True)
+        share = weights[place] * times
+        first = np.searchsorted(place, np.arange(len(known) + 1))
+        total = np.bincount(owner, share, len(ids))
+        return cls(ids, shingles, known, weights, math.log1p(len(once)), first, owner, share, total)
 
     def _weights_of(self, shingles: np.ndarray) -> np.ndarray:
         place = np.minimum(np.searchsorted(self.known, shingles), len(self.known) - 1)
@@ -120,33 +92,43 @@ class Benchmark:
         weights = self._weights_of(both)
         return float((np.minimum(ours, theirs) * weights).sum() / (np.maximum(ours, theirs) * weights).sum())
 
-    def _search(self, words: np.ndarray, shingles: np.ndarray, seen: np.ndarray) -> list[dict]:
+    def _search(self, shingles: np.ndarray, seen: np.ndarray) -> list[dict]:
         """The hits in one text, one for each item; seen are the places of known shingles."""
-        longest, hits = max(self.index), {}
-        cuts = np.flatnonzero(np.diff(seen) > 2 * longest) + 1
-        spans = [(max(0, s[0] - longest), min(len(words), s[-1] + SHINGLE_WORDS + longest)) for s in np.split(seen, cuts)]
-        step = max(SPAN_WORDS, 2 * longest)
-        spans = [(a, min(b, a + step + longest)) for first, b in spans for a in range(first, b, step)]
-        for first, end in spans:
-            for length in self.index:
-                if min(length, end - first) < SHINGLE_WORDS:
-                    continue
-                near = self.near_windows(words[first:end], length)
-                for item, start, _ in near[np.argsort(near[:, 2], kind="stable")].tolist():
-                    if item in hits:
-                        continue
-                    start += first
-                    size = min(length, len(words) - start)
-                    score = self.similarity(shingles[start : start + size - SHINGLE_WORDS + 1], item)
-                    if score >= THRESHOLD:
-                        hits[item] = {
-                            "item_id": self.item_ids[item], "similarity": score,
-                            "first_word": int(start), "words": size,
-                        }
-        return [hits[item] for item in sorted(hits)]
+        place = np.searchsorted(self.known, shingles[seen])
+        present = np.unique(place)
+        count = self.first[present + 1] - self.first[present]
+        entry = np.repeat(self.first[present] - np.cumsum(count) + count, count) + np.arange(count.sum())
+        shared = np.bincount(self.owner[entry], self.share[entry], len(self.total))
+        likely = np.flatnonzero(shared >= THRESHOLD * self.total - _ROUNDING)
+        if not len(likely):
+            return []
+        weights = np.full(len(shingles), self.unknown_weight)
+        weights[seen] = self.weights[place]
+        hits = []
+        for item in likely.tolist():
+            size = min(len(self.shingles[item]), len(shingles))
+            own = np.zeros(len(shingles))
+            mine = seen[np.isin(shingles[seen], self.shingles[item])]
+            own[mine] = weights[mine]
+            both = np.minimum(_run_sums(own, size), self.total[item])
+            bound = both / np.maximum(_run_sums(weights, size) + self.total[item] - both, self.total[item])
+            starts = np.flatnonzero(bound >= THRESHOLD - _ROUNDING)
+            best, at = 0.0, 0
+            for start in starts[np.argsort(-bound[starts], kind="stable")].tolist():
+                if bound[start] <= best + _ROUNDING:
+                    break
+                score = self.similarity(shingles[start : start + size], item)
+                if score > best:
+                    best, at = score, start
+            if best >= THRESHOLD:
+                hits.append({
+                    "item_id": self.item_ids[item], "similarity": best,
+                    "first_word": at, "words": size + SHINGLE_WORDS - 1,
+                })
+        return hits
 
     def hits(self, texts: pa.Array) -> list[list[dict]]:
-        """The items found in each text, each with the window that is nearest to it."""
+        """The items found in each text, each with the window that is most similar to it."""
         out: list[list[dict]] = [[] for _ in range(len(texts))]
         if not len(self.known):
             return out
@@ -163,7 +145,7 @@ class Benchmark:
             for k in np.unique(text[inside]):
                 a, b = found.before[k], found.before[k + 1]
                 own = seen[inside & (text == k)] - a
-                out[row + k] = self._search(found.hashes[a:b], shingles[a : b - SHINGLE_WORDS + 1], own)
+                out[row + k] = self._search(shingles[a : b - SHINGLE_WORDS + 1], own)
         return out
 
 

@@ -2,7 +2,7 @@
 
 import random
 
-import numpy as np
+import pyarrow as pa
 
 from dimflow.llm import contamination
 
@@ -41,11 +41,23 @@ def test_edited_copies_and_odd_rows(spark, monkeypatch):
     assert docs.select(contamination.benchmark_hits(benchmark.limit(0), "text").alias("h")).where("size(h) > 0").count() == 0
 
 
-def test_index_misses_no_fingerprint_within_the_radius():
-    rng = np.random.default_rng(3)
-    for _ in range(300):
-        a = rng.integers(0, 2**63, 1).astype(np.uint64)
-        flips = rng.choice(64, contamination.RADIUS, replace=False).astype(np.uint64)
-        b = a ^ np.bitwise_or.reduce(np.uint64(1) << flips)
-        near = contamination._block_keys(a)[:, :, None] ^ contamination._NEAR
-        assert np.isin(contamination._block_keys(b), near).any()
+def test_no_edited_copy_over_the_threshold_is_missed():
+    # Copies of items of all lengths, with words replaced at random places or at the end.
+    rng = random.Random(3)
+    words = lambda n: ["".join(rng.choices("abcdefgh", k=6)) for _ in range(n)]
+    items = [words(n) for n in range(5, 125)]
+    ready = contamination.Benchmark.of([(i, " ".join(item)) for i, item in enumerate(items)])
+    texts, expected = [], []
+    for i, item in enumerate(items):
+        for edits in range(1 + len(item) // 6):
+            for places in (range(len(item) - edits, len(item)), rng.sample(range(len(item)), edits)):
+                copy = list(item)
+                for place in places:
+                    copy[place] = words(1)[0]
+                hashes = contamination.Words(*next(contamination.chunks(pa.array([" ".join(copy)])))[1:]).hashes
+                score = ready.similarity(contamination.shingle_hashes(hashes), i)
+                texts.append(" ".join(words(20) + copy + words(20)))
+                expected.append({i} if score >= contamination.THRESHOLD else set())
+    found = [{hit["item_id"] for hit in hits} for hits in ready.hits(pa.array(texts))]
+    missed = sum(not want <= have for want, have in zip(expected, found, strict=True))
+    assert sum(map(len, expected)) > 500 and missed == 0, (missed, sum(map(len, expected)))
