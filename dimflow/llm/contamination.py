@@ -13,8 +13,9 @@ No window over the threshold is missed.
 
 from __future__ import annotations
 
+import hashlib
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -38,6 +39,47 @@ def _run_sums(values: np.ndarray, size: int) -> np.ndarray:
     return total[size:] - total[:-size]
 
 
+def _shingles(items: list[tuple[int, str]]) -> tuple[list[int], list[np.ndarray]]:
+    """Ids and shingles of the items (id and text) of five words or more."""
+    ids, shingles = [], []
+    for row, data, offsets in chunks(pa.array([text for _, text in items], pa.string())):
+        found = Words(data, offsets)
+        for k, (a, b) in enumerate(zip(found.before[:-1], found.before[1:], strict=True)):
+            if b - a >= SHINGLE_WORDS:
+                ids.append(items[row + k][0])
+                shingles.append(shingle_hashes(found.hashes[a:b]))
+    return ids, shingles
+
+
+@dataclass
+class Weights:
+    """The weight of each shingle of a whole benchmark, and that of all others."""
+
+    known: np.ndarray
+    weights: np.ndarray
+    unknown: float
+
+    @classmethod
+    def of(cls, parts: Iterable[list[tuple[int, str]]]) -> Weights:
+        """parts: the benchmark's items, in any division."""
+        known, count = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        met: set[bytes] = set()
+        for items in parts:
+            # A repeated item counts once, else its own shingles would weigh less than others.
+            once = {hashlib.sha256(s.tobytes()).digest(): np.unique(s) for s in _shingles(items)[1]}
+            new = [own for digest, own in once.items() if digest not in met]
+            met.update(once)
+            known, place = np.unique(np.concatenate([known, *new]), return_inverse=True)
+            count = np.bincount(place, np.concatenate((count, np.ones(len(place) - len(count)))), len(known))
+        return cls(known, np.log1p(len(met) / count), math.log1p(len(met)))
+
+    def __call__(self, shingles: np.ndarray) -> np.ndarray:
+        if not len(self.known):
+            return np.full(len(shingles), self.unknown)
+        place = np.minimum(np.searchsorted(self.known, shingles), len(self.known) - 1)
+        return np.where(self.known[place] == shingles, self.weights[place], self.unknown)
+
+
 @dataclass
 class Benchmark:
     """Items ready for the search: their shingles, and which items have each known shingle.
@@ -48,48 +90,35 @@ class Benchmark:
 
     item_ids: list[int]
     shingles: list[np.ndarray]
+    weights: Weights
     known: np.ndarray
-    weights: np.ndarray
-    unknown_weight: float
     first: np.ndarray
     owner: np.ndarray
     share: np.ndarray
     total: np.ndarray
 
     @classmethod
-    def of(cls, items: list[tuple[int, str]]) -> Benchmark:
-        """items: id and text.  Null texts and those under five words can't be found."""
-        ids, shingles = [], []
-        texts = pa.array([text for _, text in items], pa.string())
-        for row, data, offsets in chunks(texts):
-            found = Words(data, offsets)
-            for k, (a, b) in enumerate(zip(found.before[:-1], found.before[1:], strict=True)):
-                if b - a >= SHINGLE_WORDS:
-                    ids.append(items[row + k][0])
-                    shingles.append(shingle_hashes(found.hashes[a:b]))
-        # A repeated item counts once, else its own shingles would weigh less than others.
-        once = {s.tobytes(): np.unique(s) for s in shingles}
-        everything = np.concatenate(list(once.values())) if once else np.zeros(0, np.uint64)
-        known, count = np.unique(everything, return_counts=True)
-        weights = np.log1p(len(once) / count)
+    def of(cls, items: list[tuple[int, str]], weights: Weights | None = None) -> Benchmark:
+        """items: id and text.  Null texts and those under five words can't be found.
+
+        weights are those of the whole benchmark if items are a part of it.
+        """
+        weights = weights or Weights.of([items])
+        ids, shingles = _shingles(items)
+        known, place = np.unique(np.concatenate([np.zeros(0, np.uint64), *shingles]), return_inverse=True)
         item = np.repeat(np.arange(len(ids)), [len(own) for own in shingles])
-        place = np.searchsorted(known, np.concatenate(shingles)) if ids else np.zeros(0, int)
         (place, owner), times = np.unique(np.stack((place, item)), axis=1, return_counts=True)
-        share = weights[place] * times
+        share = weights(known)[place] * times
         first = np.searchsorted(place, np.arange(len(known) + 1))
         total = np.bincount(owner, share, len(ids))
-        return cls(ids, shingles, known, weights, math.log1p(len(once)), first, owner, share, total)
-
-    def _weights_of(self, shingles: np.ndarray) -> np.ndarray:
-        place = np.minimum(np.searchsorted(self.known, shingles), len(self.known) - 1)
-        return np.where(self.known[place] == shingles, self.weights[place], self.unknown_weight)
+        return cls(ids, shingles, weights, known, first, owner, share, total)
 
     def similarity(self, shingles: np.ndarray, item: int) -> float:
         """Weighted Jaccard similarity; a shingle that few items have weighs more."""
         both, place = np.unique(np.concatenate((shingles, self.shingles[item])), return_inverse=True)
         ours = np.bincount(place[: len(shingles)], minlength=len(both))
         theirs = np.bincount(place[len(shingles) :], minlength=len(both))
-        weights = self._weights_of(both)
+        weights = self.weights(both)
         return float((np.minimum(ours, theirs) * weights).sum() / (np.maximum(ours, theirs) * weights).sum())
 
     def _search(self, shingles: np.ndarray, seen: np.ndarray) -> list[dict]:
@@ -102,8 +131,7 @@ class Benchmark:
         likely = np.flatnonzero(shared >= THRESHOLD * self.total - _ROUNDING)
         if not len(likely):
             return []
-        weights = np.full(len(shingles), self.unknown_weight)
-        weights[seen] = self.weights[place]
+        weights = self.weights(shingles)
         hits = []
         for item in likely.tolist():
             size = min(len(self.shingles[item]), len(shingles))
@@ -168,12 +196,14 @@ def benchmark_hits(benchmark: DataFrame, text: Column | str) -> Column:
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where("text is not null")
     passes = max(1, math.ceil(items.count() / ITEMS_PER_PASS))
     text = F.col(text) if isinstance(text, str) else text
-    found = []
-    for k in range(passes):
-        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k)
-        ready = Benchmark.of(sorted(map(tuple, part.collect()), key=str))
 
-        found.append(_searcher(ready)(text))
+    def part(k: int) -> list[tuple[int, str]]:
+        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k)
+        return sorted(map(tuple, own.collect()), key=str)
+
+    # All passes weigh shingles alike, so a similarity doesn't depend on the division.
+    weights = Weights.of(map(part, range(passes)))
+    found = [_searcher(Benchmark.of(part(k), weights))(text) for k in range(passes)]
     return F.concat(*found) if passes > 1 else found[0]
 
 

@@ -61,3 +61,21 @@ def test_no_edited_copy_over_the_threshold_is_missed():
     found = [{hit["item_id"] for hit in hits} for hits in ready.hits(pa.array(texts))]
     missed = sum(not want <= have for want, have in zip(expected, found, strict=True))
     assert sum(map(len, expected)) > 500 and missed == 0, (missed, sum(map(len, expected)))
+
+
+def test_similarity_is_the_same_in_several_passes(spark, monkeypatch):
+    rng = random.Random(4)
+    words = lambda n: ["".join(rng.choices("abcdefgh", k=5)) for _ in range(n)]
+    opening = words(12)
+    items = [opening + words(20) for _ in range(12)]
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    docs = spark.createDataFrame([(i, " ".join([*t[:-2], "other", "end"])) for i, t in enumerate(items)], "doc_id long, text string")
+
+    def found():
+        rows = docs.select("doc_id", contamination.benchmark_hits(benchmark, "text").alias("h")).collect()
+        return {(r.doc_id, h.item_id): round(h.similarity, 9) for r in rows for h in r.h}
+
+    once = found()
+    assert {(i, i) for i in range(12)} <= once.keys()
+    monkeypatch.setattr(contamination, "ITEMS_PER_PASS", 3)
+    assert found() == once
