@@ -15,7 +15,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import groupby
+from itertools import groupby, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -160,12 +160,20 @@ def _repeated(pieces: DataFrame) -> DataFrame:
     return later.groupBy("conv_id", F.col("at.piece").alias("piece")).agg(F.collect_list("at.place").alias("later"))
 
 
-def _plan(pieces: pa.Table) -> pa.Table:
+def _plans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The plan of each conversation, whose pieces follow one another."""
+    pieces = (piece for batch in batches for piece in batch.to_pylist())
+    plans = (_plan(owner, own) for owner, own in groupby(pieces, lambda piece: piece["conv_id"]))
+    while some := list(islice(plans, 1000)):
+        yield pa.RecordBatch.from_pylist(some)
+
+
+def _plan(owner: int, pieces: Iterator[dict]) -> dict:
     """Faults, cost and edits of one conversation."""
     symbols, initials, turns = [], [], []
     counts = {"blank": 0, "duplicate": 0, "truncated": 0}
     distinct = 0
-    for piece in pieces.sort_by("piece").to_pylist():
+    for piece in pieces:
         faults = piece["fault"]
         for place in piece["later"] or ():
             faults[place] = faults[place] if faults[place] == "blank" else "duplicate"
@@ -182,15 +190,14 @@ def _plan(pieces: pa.Table) -> pa.Table:
             turns += [piece["least_turn"], piece["greatest_turn"]]
     roles = "".join(initials)
     cost, audit = cheapest_edits("".join(symbols))
-    row = {
-        "conv_id": pieces["conv_id"][0].as_py(),
+    return {
+        "conv_id": owner,
         "gaps": turns[-1] - turns[0] + 1 - distinct if turns else 0,
         **counts,
         "illegal": sum(a + b not in ("su", "ua", "au") for a, b in zip(roles, roles[1:])),
         "cost": cost,
         "audit": audit,
     }
-    return pa.Table.from_pylist([row])
 
 
 def _apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -261,7 +268,8 @@ def repair(turns: DataFrame) -> Repair:
         F.array_max("turn").alias("greatest_turn"),
     )
     marks = marks.join(_repeated(pieces), ["conv_id", "piece"], "left")
-    plans = written(marks.groupBy("conv_id").applyInArrow(_plan, _PLAN), "plans")
+    marks = marks.repartition("conv_id").sortWithinPartitions("conv_id", "piece")
+    plans = written(marks.mapInArrow(_plans, _PLAN), "plans")
     first = plans.select("conv_id", F.lit(-1).cast("long").alias("piece"), "audit")
     edits = first.unionByName(pieces.select("conv_id", "piece", "role", "text"), allowMissingColumns=True)
     edits = edits.repartition("conv_id").sortWithinPartitions("conv_id", "piece")
