@@ -80,6 +80,14 @@ def file_layout(spark: SparkSession, path: str, small_file_bytes: int = 128 * 10
     ).select(F.lit(path).alias("location"), "*")
 
 
+def file_ranges(df: DataFrame, column: str) -> DataFrame:
+    """file_path, and the least and greatest value of a column, for each file that a table is read
+    from.  Both are null for a file without values.  Reads that column only."""
+    return df.groupBy(F.col("_metadata.file_path").alias("file_path")).agg(
+        F.min(column).alias("least"), F.max(column).alias("greatest")
+    )
+
+
 def compact(df: DataFrame, path: str, files: int, sort_by: str) -> None:
     """Rewrites ``df`` at ``path`` as at most ``files`` files that cover non-overlapping,
     ascending ``sort_by`` ranges (nulls first), each sorted within, so range filters on

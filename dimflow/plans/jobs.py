@@ -205,12 +205,12 @@ top_products_per_category = _on_wide(reports.top_products_per_category, "Ten bes
 
 def sales_since(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """Sales projection of rows ordered on or after 2026-06-01."""
-    return reports.sales_since(_wh(spark, bronze_dir).wide(), SALES_START)
+    return reports.sales_since(_wh(spark, bronze_dir).wide_between(SALES_START), SALES_START)
 
 
 def sales_between(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """Six-column sales projection of rows ordered in June 2026."""
-    return reports.sales_between(_wh(spark, bronze_dir).wide(), SALES_START, SALES_END)
+    return reports.sales_between(_wh(spark, bronze_dir).wide_between(SALES_START, SALES_END), SALES_START, SALES_END)
 
 
 def sales_preview(spark: SparkSession, bronze_dir: str) -> DataFrame:

@@ -6,6 +6,11 @@ own folder (``silver/<model>/run-<n>`` and so on) and the next stage reads the w
 table back, so lineage never grows across runs, a lost executor loses no state, and the
 earlier states stay readable for table-history questions.  Nothing is overwritten in place.
 
+Silver tables are kept in buckets of their key (see :mod:`dimflow.sources.buckets`).  A run writes
+its changed rows, and again only those buckets that had rows before; its record points to earlier
+runs' folders for all others.  The wide table is rebuilt in order of time, and the range of each
+file is kept beside it, so that reports on a period open only the files that cover it.
+
 A run's tables count once the run has ended and its record is written under ``records``.  A
 later process on the same root reads the records and continues: a recorded run is not repeated,
 and one that broke off is done again in folders of its own.
@@ -25,6 +30,7 @@ import threading
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -32,6 +38,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dimflow.functions.time import ts_lit
+from dimflow.operators.history import file_ranges
 from dimflow.operators.joins import hot_keys
 from dimflow.plans import models
 from dimflow.plans.schema import BY_NAME, ENTITIES, LANDING, ORDERS, SCHEDULE, Entity, Run
@@ -43,20 +50,23 @@ from dimflow.plans.suites import (
 )
 from dimflow.session import new_work_dir
 from dimflow.sources.audit import union_all
+from dimflow.sources.buckets import BUCKET_KEYS, bucket_scan, bucket_upsert
 from dimflow.sources.files import table_scan, table_write
 
-#: One row for each table of an ended run, and one without a name for each run taken out.
-RECORD = "generation int, run int, passed boolean, name string, location string"
+#: One row for each folder of an ended run's tables, with its buckets if the table is kept in some,
+#: and one without a name for each run taken out.
+RECORD = "generation int, run int, passed boolean, name string, location string, buckets array<bigint>"
 STAGES = ("silver_technical", "silver_business", "gold_dimension", "gold_fact")
 
 
-_record_row = Row("generation", "run", "passed", "name", "location")
+_record_row = Row("generation", "run", "passed", "name", "location", "buckets")
 
 
 class Warehouse:
     """Written warehouse states under ``root`` built from the bronze tables in ``bronze_dir``.
 
-    ``tables`` names other bronze tables than usual for some entities."""
+    ``tables`` names other bronze tables than usual for some entities, and ``bucket_keys`` is the
+    width of the silver tables' buckets, which stays the same for all runs."""
 
     def __init__(
         self,
@@ -65,8 +75,10 @@ class Warehouse:
         root: str,
         schedule: Sequence[Run] = SCHEDULE,
         tables: Mapping[str, str] | None = None,
+        bucket_keys: int = BUCKET_KEYS,
     ):
         self.spark = spark
+        self.bucket_keys = bucket_keys
         self.bronze_dir = bronze_dir
         self.root = root
         self.schedule = tuple(schedule)
@@ -77,7 +89,8 @@ class Warehouse:
         self._generation = 0
         self._records: list[Row] = []
         self._locations: dict[str, str] = {}
-        self._unrecorded: dict[str, str] = {}
+        self._buckets: dict[str, dict[int, str]] = {}
+        self._unrecorded: list[str] = []
         self._tables: dict[str, DataFrame] = {}
         self._schemas: dict[str, StructType] = {}
         self._pool: ThreadPoolExecutor | None = None
@@ -97,13 +110,17 @@ class Warehouse:
     def _take_over(self, records: Sequence[Row]) -> None:
         """Make these records the warehouse's state."""
         self._records = list(records)
-        self.done, self.dim_runs, self._locations, self._tables = {}, {}, {}, {}
+        self.done, self.dim_runs, self._locations, self._buckets, self._tables = {}, {}, {}, {}, {}
         for row in records:
             self.done[row.run] = bool(row.passed)
             if row.name is None:
                 self.schedule = tuple(r for r in self.schedule if r.number != row.run)
                 continue
-            self._locations[self._path(row.name)] = self._path(row.location)
+            if row.buckets is None:
+                self._locations[self._path(row.name)] = self._path(row.location)
+            else:
+                state = self._buckets.setdefault(self._path(row.name), {})
+                state.update(dict.fromkeys(row.buckets, self._path(row.location)))
             kind, _, rest = row.name.partition("/")
             if kind == "dim":
                 self.dim_runs.setdefault(rest.partition("/")[0], set()).add(row.run)
@@ -115,13 +132,21 @@ class Warehouse:
     def _record(self, number: int, passed: bool) -> bool:
         """Write that a run has ended, with the tables it wrote; returns ``passed``."""
         inside = len(self._path(""))
-        ended = [
-            _record_row(self._generation, number, passed, name[inside:], where[inside:])
-            for name, where in self._unrecorded.items()
-        ]
+        ended = []
+        for name in self._unrecorded:
+            folders: dict[str, list[int] | None] = {}
+            if name in self._buckets:
+                for bucket, where in self._buckets[name].items():
+                    folders.setdefault(where, []).append(bucket)
+            else:
+                folders[self._locations[name]] = None
+            ended += [
+                _record_row(self._generation, number, passed, name[inside:], where[inside:], buckets)
+                for where, buckets in folders.items()
+            ]
         self._save(ended, f"run-{number}")
         self._records += ended
-        self._unrecorded = {}
+        self._unrecorded = []
         self.done[number] = passed
         return passed
 
@@ -136,7 +161,10 @@ class Warehouse:
         df = self._tables.get(path)
         if df is None:
             schema, place = self._schemas.get(path), self._locations.get(path, path)
-            df = self.spark.read.schema(schema).parquet(place) if schema else table_scan(self.spark, place)
+            if path in self._buckets:
+                df = bucket_scan(self.spark, self._buckets[path], schema)
+            else:
+                df = self.spark.read.schema(schema).parquet(place) if schema else table_scan(self.spark, place)
             self._tables[path] = df
         return df
 
@@ -144,7 +172,8 @@ class Warehouse:
         place = f"{path}-{self._attempt}"
         table_write(df, place)
         self._schemas[path] = df.schema
-        self._locations[path] = self._unrecorded[path] = place
+        self._locations[path] = place
+        self._unrecorded.append(path)
 
     # -------------------------------------------------------------------------- reading
     def bronze(self, entity: Entity | str) -> DataFrame:
@@ -167,9 +196,21 @@ class Warehouse:
     def silver(self, model: str, run: int | None = None) -> DataFrame:
         return self._read(self._path("silver", model, f"run-{run or self.last}"))
 
+    def changes(self, model: str, run: int) -> DataFrame:
+        """The silver rows that a run wrote: new keys and replaced rows."""
+        return self._read(self._path("changes", model, f"run-{run}"))
+
     def wide(self, run: int | None = None) -> DataFrame:
         return self._read(self._path("wide", f"run-{run or self.last}"))
 
+    def wide_between(self, start: str, end: str | None = None, run: int | None = None) -> DataFrame:
+        """The wide table's files that may have orders from ``start`` on and before ``end``.  Only
+        the names of these files are collected."""
+        ranges = self._read(self._path("wide-ranges", f"run-{run or self.last}")).where(F.col("greatest") >= ts_lit(start))
+        files = (ranges.where(F.col("least") < ts_lit(end)) if end else ranges).select("file_path").collect()
+        wide = self.wide(run)
+        return self.spark.read.schema(wide.schema).parquet(*[f.file_path for f in files]) if files else wide.limit(0)
+
     def dim(self, model: str, run: int | None = None) -> DataFrame:
         run = run or self.last
         written = sorted(r for r in self.dim_runs.get(model, set()) if r <= run)
@@ -214,7 +255,7 @@ class Warehouse:
         self._generation += 1
         self._attempt = uuid.uuid4().hex[:8]
         kept = [_record_row(self._generation, *row[1:]) for row in kept]
-        kept.append(_record_row(self._generation, number, None, None, None))
+        kept.append(_record_row(self._generation, number, None, None, None, None))
         self._save(kept, f"without-{number}")
         self._take_over(kept)
         for later in again:
@@ -224,15 +265,7 @@ class Warehouse:
     def _refresh(self, number: int, checks: bool) -> bool:
         run = self.run(number)
         prev = self._previous(number)
-        def silver_job(entity: Entity):
-            def build():
-                target = self.silver(entity.name, prev) if prev is not None else None
-                state = models.silver_run(self.delivery(entity, run), target, entity, run.run_ts)
-                return state, self._path("silver", entity.name, f"run-{number}")
-
-            return build
-
-        self._run_all([silver_job(e) for e in ENTITIES])
+        self._run_all([partial(self._load_silver, e, run, prev) for e in ENTITIES])
         if checks and not self._gate(number, "silver_technical", silver_technical_suite(self.silvers(number))):
             return False
 
@@ -247,17 +280,17 @@ class Warehouse:
             hot_customers=self.hot_keys("orders", "customer_id"),
             hot_products=self.hot_keys("order_items", "product_id"),
         )
-        wide_job = (wide, self._path("wide", f"run-{number}"))
+        wide_job = partial(self._write_wide, wide, number)
         dim_jobs = [self._dim_task(e, number, prev, s) for e in models.SILVER_DIMENSIONS]
         if checks:
-            self._write(*wide_job)
+            wide_job()
             if not self._gate(number, "silver_business", silver_business_suite(self.wide(number))):
                 return False
             self._run_all(dim_jobs)
         else:
             # Without tests in between, the wide table and the four dimensions staged from
             # silver are independent and are written together.
-            self._run_all([lambda: wide_job] + dim_jobs)
+            self._run_all([wide_job, *dim_jobs])
         self._run_all([self._dim_task(ORDERS, number, prev, s)])
         for entity in models.DIMENSION_ENTITIES:
             self.dim_runs.setdefault(entity.name, set()).add(number)
@@ -273,6 +306,25 @@ class Warehouse:
             number, "gold_fact", gold_fact_suite(self.fact(number), self.wide(number), d, self.lookup_hot_keys())
         )
 
+    def _load_silver(self, entity: Entity, run: Run, prev: int | None) -> None:
+        """One incremental load: only buckets with changed keys are written."""
+        target = self.silver(entity.name, prev) if prev is not None else None
+        changes = models.silver_changes(self.delivery(entity, run), target, entity, run.run_ts)
+        changed, loaded = (self._path(kind, entity.name, f"run-{run.number}") for kind in ("changes", "silver"))
+        current = self._buckets[self._path("silver", entity.name, f"run-{prev}")] if prev is not None else None
+        places = [f"{path}-{self._attempt}" for path in (changed, loaded)]
+        states = bucket_upsert(current, changes, entity.key, *places, width=self.bucket_keys)
+        for path, state in zip((changed, loaded), states):
+            self._schemas[path] = changes.schema
+            self._buckets[path] = state
+            self._unrecorded.append(path)
+
+    def _write_wide(self, wide: DataFrame, number: int) -> None:
+        """The wide table in files that follow one another in time, and the range of each."""
+        path = self._path("wide", f"run-{number}")
+        self._write(wide.repartitionByRange("order_timestamp"), path)
+        self._write(file_ranges(self._read(path), "order_timestamp"), self._path("wide-ranges", f"run-{number}"))
+
     def hot_keys(self, model: str, column: str) -> DataFrame:
         """Hot values of a join key, found once per warehouse from every bronze delivery of
         ``model`` and kept as a tiny written table (at most 1 / fraction rows).  Salting a
@@ -305,23 +357,18 @@ class Warehouse:
         return merged, self._path("dim", entity.name, f"run-{number}")
 
     def _dim_task(self, entity: Entity, number: int, prev: int | None, silver: dict[str, DataFrame]):
-        return lambda: self._dim_job(entity, number, prev, silver)
+        return lambda: self._write(*self._dim_job(entity, number, prev, silver))
 
-    def _run_all(self, tasks: Sequence[Callable[[], tuple[DataFrame, str]]]) -> None:
+    def _run_all(self, tasks: Sequence[Callable[[], None]]) -> None:
         """Builds and writes independent tables of one stage as concurrent Spark jobs, so
         small tables share the cluster instead of queueing behind each other (and their
         plans are analysed in parallel too)."""
         if self._pool is None:
             self._pool = ThreadPoolExecutor(max_workers=8, thread_name_prefix="dimflow-write")
 
-        def run(task):
-            df, path = task()
-            self._write(df, path)
-
-        for future in [self._pool.submit(run, t) for t in tasks]:
+        for future in [self._pool.submit(task) for task in tasks]:
             future.result()
 
-
     def _gate(self, number: int, stage: str, suite: DataFrame) -> bool:
         """Write a stage's test verdicts to the refresh log; True when none failed.  Only the
         tiny verdict table is read back to decide."""
