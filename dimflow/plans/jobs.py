@@ -18,7 +18,7 @@ from dimflow.functions.keys import row_hash
 from dimflow.functions.time import ts_lit
 from dimflow.operators.cdc import change_history, cdc_apply as apply_log, table_as_of as log_as_of
 from dimflow.operators.history import compact as compact_table, file_layout as layout_of, schema_merge
-from dimflow.plans import loads, reports
+from dimflow.plans import loads, reports, upkeep
 from dimflow.plans.models import silver_full_refresh
 from dimflow.plans.schema import CUSTOMERS, EMPLOYEES, ENTITIES, LANDING, SCHEDULE, TEXT_LIMITS, source_ddl
 from dimflow.plans.suites import (
@@ -183,6 +183,11 @@ def silver_business_tests(spark: SparkSession, bronze_dir: str) -> DataFrame:
     return silver_business_suite(_wh(spark, bronze_dir).wide())
 
 
+def wide_table_feed(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """The inserts, updates and deletes by which each refresh run changed the wide table."""
+    return upkeep.wide_table_feed(_wh(spark, bronze_dir), new_work_dir(spark, "wide-feed"))[0]
+
+
 def _on_wide(fn, doc: str):
     def job(spark: SparkSession, bronze_dir: str) -> DataFrame:
         return fn(_wh(spark, bronze_dir).wide())
@@ -343,6 +348,13 @@ def fact_orders_as_of_run(spark: SparkSession, bronze_dir: str) -> DataFrame:
     return union_all([wh.fact(r.number).select(F.lit(r.number).alias("run"), "*") for r in wh.schedule])
 
 
+def fact_upkeep(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """The fact after the last run, with customer changes from the slower extract, kept current by
+    looking up again only the orders that each run changed."""
+    wh = retail_warehouse(spark, bronze_dir, tables=LATE_CUSTOMERS)
+    return upkeep.kept_fact(wh, new_work_dir(spark, "fact-upkeep"))
+
+
 def restated_sales(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """What each later refresh run changed in past months' revenue, with customer changes from
     the slower extract."""

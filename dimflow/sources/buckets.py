@@ -8,7 +8,8 @@ which change most, lie together.  A bucket never holds more keys than its width.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,29 +46,50 @@ def bucket_write(df: DataFrame, key: str, location: str, width: int = BUCKET_KEY
     return sorted(found)
 
 
+def bucket_state(written: Iterable[int], location: str) -> dict[int, str]:
+    """The state of a table whose buckets were all written at ``location``."""
+    return dict.fromkeys(written, location) or {_NONE: location}
+
+
 def bucket_scan(spark: SparkSession, state: Mapping[int, str], schema: StructType | None = None) -> DataFrame:
     """The rows of a table whose ``state`` gives the location of each bucket."""
     reader = spark.read.schema(schema) if schema else spark.read
     return reader.parquet(*[_folder(location, bucket) for bucket, location in sorted(state.items())])
 
 
+def bucket_merge(
+    current: Mapping[int, str],
+    delta: Mapping[int, str],
+    merge: Callable[[DataFrame, DataFrame], DataFrame],
+    schemas: tuple[StructType, StructType],
+    spark: SparkSession,
+    key: str,
+    location: str,
+    width: int = BUCKET_KEYS,
+) -> dict[int, str]:
+    """The table's state once ``merge(rows, changes)`` has been applied to the buckets in ``delta``,
+    which are written at ``location``.  ``schemas`` are those of the table and of the changes."""
+    old = {bucket: current[bucket] for bucket in delta if bucket in current}
+    rows = bucket_scan(spark, old, schemas[0]) if old else spark.createDataFrame([], schemas[0])
+    written = bucket_write(merge(rows, bucket_scan(spark, delta, schemas[1])), key, location, width)
+    state = {bucket: place for bucket, place in current.items() if bucket not in delta} | dict.fromkeys(written, location)
+    return state or {_NONE: location}
+
+
 def bucket_upsert(
     current: Mapping[int, str] | None, changes: DataFrame, key: str, changed_at: str, merged_at: str, width: int = BUCKET_KEYS
 ) -> tuple[dict[int, str], dict[int, str]]:
-    """Upserts ``changes``, one row for each key, into a table in buckets (none on a first load).
+    """Upserts ``changes`` into a table in buckets (None on a first load).
 
     The changes are written at ``changed_at``.  For a bucket that the table did not have, that is
-    its state; one that it had is merged with them and written at ``merged_at``.  Returns the state
-    of the changes and the table's new one."""
-    touched = bucket_write(changes, key, changed_at, width)
-    delta = dict.fromkeys(touched or [_NONE], changed_at)
+    its state; those that it had are merged with them and written at ``merged_at``.  Returns the
+    state of the changes and the table's new one."""
+    touched = dict.fromkeys(bucket_write(changes, key, changed_at, width), changed_at)
+    delta = bucket_state(touched, changed_at)
     if current is None:
         return delta, delta
-    old = {bucket: current[bucket] for bucket in touched if bucket in current}
-    state = {**current, **dict.fromkeys(touched, changed_at)}
-    if old:
-        spark, schema = changes.sparkSession, changes.schema
-        new = bucket_scan(spark, dict.fromkeys(old, changed_at), schema)
-        merged = bucket_write(upsert(bucket_scan(spark, old, schema), new, key), key, merged_at, width)
-        state |= dict.fromkeys(merged, merged_at)
+    state, again = {**touched, **current}, {bucket: changed_at for bucket in touched if bucket in current}
+    if again:
+        schemas, replace = (changes.schema, changes.schema), partial(upsert, key=key)
+        state = bucket_merge(state, again, replace, schemas, changes.sparkSession, key, merged_at, width)
     return delta, state
