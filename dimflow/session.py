@@ -43,12 +43,6 @@ def cluster_conf(total_cores: int, partition_bytes: str = "256MB") -> dict[str,
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512MB",
         "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
-        # Streaming deduplication keeps every sequence number seen; RocksDB keeps that state
-        # on local disk with checkpointed changelogs instead of on the JVM heap.
-        "spark.sql.streaming.stateStore.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        ),
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
 
 

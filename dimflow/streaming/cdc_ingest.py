@@ -2,26 +2,80 @@
 
 Each run consumes every change file that arrived since the previous run and then stops
 (``availableNow``), so the job can be scheduled like a batch job while Spark's checkpoint
-keeps exact progress: a restart neither skips nor repeats a file.  Redelivered events (same
-sequence number) are landed once: the stream deduplicates on the sequence with its state
-kept in the checkpoint, so a copy arriving in a later run is recognised too.  The landed log
-is an append-only Parquet folder with exactly-once file-sink commits; current state is
-derived from it with :func:`dimflow.operators.cdc.cdc_apply`.
-
-The deduplication state holds every sequence number ever landed, partitioned across the
-shuffle partitions of the stream; on a cluster use the RocksDB state store (see
-:func:`dimflow.session.cluster_conf`) so it lives on local disk, not on the heap.
+keeps exact progress: a restart neither skips nor repeats a file.
+
+Redelivered events (same sequence number) are landed once.  The ingest remembers which numbers it
+has landed as ranges, cut at every :data:`PART` numbers.  A log that arrives without lasting gaps
+takes one range a part, however many events it has; a gap costs one more until it is filled.
+
+Each micro-batch lands its events in a folder of its own and counts once its commit is written, so
+one that broke off leaves no trace in :func:`landed_log`.  Current state is derived from the landed
+log with :func:`dimflow.operators.cdc.cdc_apply`.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dimflow.operators.cdc import cdc_apply
 
+#: Sequence numbers in a part.  Ranges never cross parts, so each part is looked up and merged alone.
+PART = 1_000_000
+_RANGES = "part bigint, first bigint, last bigint"
+
+
+def merge_ranges(ranges: DataFrame) -> DataFrame:
+    """The fewest ranges (part, first, last) that hold the same numbers; they may overlap or touch."""
+    before = Window.partitionBy("part").orderBy("first", "last").rowsBetween(Window.unboundedPreceding, -1)
+    ordered = Window.partitionBy("part").orderBy("first", "last")
+    apart = F.coalesce(F.col("first") > F.max("last").over(before) + 1, F.lit(True))
+    islands = ranges.withColumn("_apart", apart).withColumn("_island", F.sum(F.col("_apart").cast("long")).over(ordered))
+    merged = islands.groupBy("part", "_island").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    return merged.select("part", "first", "last")
+
+
+def not_in_ranges(events: DataFrame, ranges: DataFrame, seq: str) -> DataFrame:
+    """Events whose sequence number is in no range; those without a number are kept."""
+    held = ranges.select(F.col("part").alias("_part"), F.col("first").alias("_first"), F.col("last").alias("_last"))
+    within = (F.expr(f"`{seq}` div {PART}") == F.col("_part")) & F.col(seq).between(F.col("_first"), F.col("_last"))
+    return events.join(held, within, "left_anti")
+
+
+def _commits(spark: SparkSession, landed_dir: str) -> dict[int, str]:
+    """The folder name of each micro-batch that has landed."""
+    try:
+        return dict(spark.read.parquet(f"{landed_dir}/_commits").select("batch_id", "name").collect())
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return {}
+
+
+def _land(landed_dir: str, seq: str):
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark, done = batch.sparkSession, _commits(batch.sparkSession, landed_dir)
+        if batch_id in done:
+            return
+        ranges = spark.createDataFrame([], _RANGES)
+        if done:
+            ranges = spark.read.schema(_RANGES).parquet(f"{landed_dir}/_ranges/{done[max(done)]}")
+        name = f"{batch_id}-{uuid.uuid4().hex[:8]}"
+        once = batch.where(F.col(seq).isNotNull()).dropDuplicates([seq]).unionByName(batch.where(F.col(seq).isNull()))
+        not_in_ranges(once, ranges, seq).write.parquet(f"{landed_dir}/batch={name}")
+        numbers = spark.read.schema(batch.schema).parquet(f"{landed_dir}/batch={name}").where(F.col(seq).isNotNull())
+        new = numbers.select(F.expr(f"`{seq}` div {PART}").alias("part"), F.col(seq).alias("first"), F.col(seq).alias("last"))
+        merge_ranges(ranges.unionByName(new)).write.parquet(f"{landed_dir}/_ranges/{name}")
+        commit = spark.createDataFrame([(batch_id, name)], "batch_id bigint, name string")
+        commit.coalesce(1).write.mode("append").parquet(f"{landed_dir}/_commits")
+
+    return handle
+
 
 def cdc_ingest_stream(
     spark: SparkSession,
@@ -37,12 +91,10 @@ def cdc_ingest_stream(
     reader = spark.readStream.schema(schema).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    changes = reader.load(source_dir).dropDuplicates([seq])
     query = (
-        changes.writeStream.format("parquet")
-        .option("path", landed_dir)
+        reader.load(source_dir)
+        .writeStream.foreachBatch(_land(landed_dir, seq))
         .option("checkpointLocation", checkpoint_dir)
-        .outputMode("append")
         .trigger(availableNow=True)
         .start()
     )
@@ -52,6 +104,11 @@ def cdc_ingest_stream(
     return {"batches": [p["numInputRows"] for p in query.recentProgress]}
 
 
+def landed_log(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Every event that has landed, once."""
+    return spark.read.parquet(*[f"{landed_dir}/batch={name}" for name in _commits(spark, landed_dir).values()])
+
+
 def landed_state(
     spark: SparkSession,
     landed_dir: str,
@@ -62,4 +119,4 @@ def landed_state(
     commit_ts: str | None = None,
 ) -> DataFrame:
     """Current state from the landed log (highest sequence per key wins, deletes drop out)."""
-    return cdc_apply(spark.read.parquet(landed_dir), key, seq, op, image, commit_ts)
+    return cdc_apply(landed_log(spark, landed_dir), key, seq, op, image, commit_ts)

@@ -59,7 +59,8 @@ def _upsert_batch(entity: Entity, state_root: str, run_times: Mapping[int, str])
         spark = batch.sparkSession
         rows_root = os.path.join(state_root, ROWS)
         received = batch.where(F.col("ingest_batch").isNotNull())
-        received.write.mode("overwrite").parquet(os.path.join(rows_root, f"batch_id={batch_id}"))
+        received.write.mode("overwrite").partitionBy("ingest_batch").parquet(os.path.join(rows_root, f"batch_id={batch_id}"))
+        # In folders by delivery, so that a run reads the rows of its own only.
         rows = spark.read.schema(StructType([*batch.schema, StructField("batch_id", LongType())])).parquet(rows_root)
         rows = rows.where(F.col("batch_id") <= batch_id).drop("batch_id")
         arrived = {r[0] for r in received.select("ingest_batch").distinct().collect()}

@@ -4,6 +4,7 @@ across a restart, and the change-log ingest lands every event once."""
 from __future__ import annotations
 
 import os
+import random
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -12,7 +13,8 @@ from dimflow.operators.cdc import cdc_apply
 from dimflow.plans.models import silver_run
 from dimflow.plans.schema import ORDERS, source_ddl
 from dimflow.session import new_work_dir
-from dimflow.streaming.cdc_ingest import cdc_ingest_stream, landed_state
+from dimflow.streaming import cdc_ingest
+from dimflow.streaming.cdc_ingest import cdc_ingest_stream, landed_log, landed_state, merge_ranges
 from dimflow.streaming.silver_stream import current_state, stream_silver
 from rows import ts
 
@@ -105,3 +107,42 @@ def test_change_log_stream_lands_each_event_once(spark):
     batch = cdc_apply(first.unionByName(second), "customer_id", "change_seq", "op", IMAGE, "commit_ts")
     assert sorted(map(tuple, state.collect())) == sorted(map(tuple, batch.collect()))
     assert sorted(r.customer_id for r in state.collect()) == [1, 3]
+
+
+def test_landed_numbers_stay_a_few_ranges(spark, monkeypatch):
+    """Over many runs with copies and late events, what is remembered does not grow with the events."""
+    monkeypatch.setattr(cdc_ingest, "PART", 100)
+    work, rng = new_work_dir(spark, "cdc-ranges-test"), random.Random(3)
+    source, landed, checkpoint = (os.path.join(work, p) for p in ("in", "landed", "cp"))
+    sent, late = set(), set()
+    for run in range(4):
+        numbers = set(range(run * 250, run * 250 + 250))
+        held = set(rng.sample(sorted(numbers), 5)) if run < 3 else set()
+        arriving = (numbers - held) | late
+        copies = rng.sample(sorted(sent), min(len(sent), 60))
+        rows = [(n,) for n in [*arriving, *copies, *copies]]
+        spark.createDataFrame(rows, "change_seq bigint").repartition(3).write.mode("append").parquet(source)
+        cdc_ingest_stream(spark, source, "change_seq bigint", landed, checkpoint, max_files_per_trigger=2)
+        sent, late = sent | arriving, held
+        assert sorted(r[0] for r in landed_log(spark, landed).select("change_seq").collect()) == sorted(sent)
+    last = cdc_ingest._commits(spark, landed)
+    ranges = spark.read.parquet(f"{landed}/_ranges/{last[max(last)]}")
+    assert sorted(map(tuple, ranges.collect())) == [(p, p * 100, p * 100 + 99) for p in range(10)]
+
+
+def test_a_batch_that_broke_off_lands_again(spark):
+    work = new_work_dir(spark, "cdc-broken-test")
+    landed = os.path.join(work, "landed")
+    events = spark.createDataFrame([(1,), (2,), (2,), (None,)], "change_seq bigint")
+    # Stands for a process that ended before its commit.
+    events.write.parquet(f"{landed}/batch=0-half")
+    land = cdc_ingest._land(landed, "change_seq")
+    land(events, 0)
+    land(events, 0)
+    assert sorted(landed_log(spark, landed).select("change_seq").collect(), key=str) == [(1,), (2,), (None,)]
+
+
+def test_merged_ranges(spark):
+    ranges = [(0, 5, 9), (0, 1, 3), (0, 4, 4), (0, 11, 20), (0, 12, 13), (0, 22, 22), (1, 100, 100), (-1, -7, -7)]
+    merged = merge_ranges(spark.createDataFrame(ranges, "part bigint, first bigint, last bigint"))
+    assert sorted(map(tuple, merged.collect())) == [(-1, -7, -7), (0, 1, 9), (0, 11, 20), (0, 22, 22), (1, 100, 100)]
