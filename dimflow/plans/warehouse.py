@@ -8,7 +8,9 @@ earlier states stay readable for table-history questions.  Nothing is overwritte
 
 Silver tables are kept in buckets of their key (see :mod:`dimflow.sources.buckets`).  A run writes
 its changed rows, and again only those buckets that had rows before; its record points to earlier
-runs' folders for all others.  The wide table is rebuilt in order of time, and the range of each
+runs' folders for all others.  A dimension keeps its open versions apart from the closed ones, which
+never change: a merge reads the open ones, and writes these and what it closed.  The wide table is
+rebuilt in order of time, and the range of each
 file is kept beside it, so that reports on a period open only the files that cover it.
 
 A run's tables count once the run has ended and its record is written under ``records``.  A
@@ -37,9 +39,10 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dimflow.functions.time import ts_lit
+from dimflow.functions.time import open_end, ts_lit
 from dimflow.operators.history import file_ranges
 from dimflow.operators.joins import hot_keys
+from dimflow.operators.scd import VALID_TO
 from dimflow.plans import models
 from dimflow.plans.schema import BY_NAME, ENTITIES, LANDING, ORDERS, SCHEDULE, Entity, Run
 from dimflow.plans.suites import (
@@ -50,12 +53,14 @@ from dimflow.plans.suites import (
 )
 from dimflow.session import new_work_dir
 from dimflow.sources.audit import union_all
-from dimflow.sources.buckets import BUCKET_KEYS, bucket_scan, bucket_upsert
+from dimflow.sources.buckets import BUCKET, BUCKET_KEYS, bucket_scan, bucket_state, bucket_upsert, part_write
 from dimflow.sources.files import table_scan, table_write
 
 #: One row for each folder of an ended run's tables, with its buckets if the table is kept in some,
 #: and one without a name for each run taken out.
 RECORD = "generation int, run int, passed boolean, name string, location string, buckets array<bigint>"
+#: The part of a dimension that holds its open versions; closed ones are in a part for each run.
+OPEN = 0
 STAGES = ("silver_technical", "silver_business", "gold_dimension", "gold_fact")
 
 
@@ -281,7 +286,7 @@ class Warehouse:
             hot_products=self.hot_keys("order_items", "product_id"),
         )
         wide_job = partial(self._write_wide, wide, number)
-        dim_jobs = [self._dim_task(e, number, prev, s) for e in models.SILVER_DIMENSIONS]
+        dim_jobs = [partial(self._merge_dim, e, number, prev, s) for e in models.SILVER_DIMENSIONS]
         if checks:
             wide_job()
             if not self._gate(number, "silver_business", silver_business_suite(self.wide(number))):
@@ -291,7 +296,7 @@ class Warehouse:
             # Without tests in between, the wide table and the four dimensions staged from
             # silver are independent and are written together.
             self._run_all([wide_job, *dim_jobs])
-        self._run_all([self._dim_task(ORDERS, number, prev, s)])
+        self._merge_dim(ORDERS, number, prev, s)
         for entity in models.DIMENSION_ENTITIES:
             self.dim_runs.setdefault(entity.name, set()).add(number)
         if checks and not self._gate(number, "gold_dimension", gold_dimension_suite(self.dim("customers", number))):
@@ -339,13 +344,16 @@ class Warehouse:
         columns = {"customer_id": "orders", "product_id": "order_items", "store_id": "orders"}
         return {column: self.hot_keys(model, column) for column, model in columns.items()}
 
-    def _dim_job(self, entity: Entity, number: int, prev: int | None, silver: dict[str, DataFrame]):
-        """The next state of one history dimension after run ``number``, and where it goes."""
+    def _merge_dim(self, entity: Entity, number: int, prev: int | None, silver: dict[str, DataFrame]) -> None:
+        """Bring one history dimension up to date after run ``number``."""
         run = self.run(number)
         source = self.wide(number) if entity is ORDERS else silver[entity.name]
         merged_before = sorted(self.dim_runs.get(entity.name, set()))
-        previous = self.dim(entity.name, prev) if merged_before else None
+        state, previous = {}, None
         if merged_before:
+            state = self._buckets[self._path("dim", entity.name, f"run-{max(r for r in merged_before if r <= prev)}")]
+            previous = self.dim(entity.name, prev)
+            previous = bucket_scan(self.spark, {OPEN: state[OPEN]}, previous.schema) if OPEN in state else previous.limit(0)
             # Only silver rows written since the dimension's last merge can open a version;
             # older rows already opened theirs (or were rejected) then.  The filter comes before
             # an order's rows are reduced to one, so that it reaches the scan.
@@ -354,10 +362,13 @@ class Warehouse:
             source = source.where(F.col(processed_at) > since)
         staged = models.stage_orders(source) if entity is ORDERS else models.stage_dimension(source, entity)
         merged = models.merge_dimension(previous, staged, entity, run.run_ts)
-        return merged, self._path("dim", entity.name, f"run-{number}")
-
-    def _dim_task(self, entity: Entity, number: int, prev: int | None, silver: dict[str, DataFrame]):
-        return lambda: self._write(*self._dim_job(entity, number, prev, silver))
+        path = self._path("dim", entity.name, f"run-{number}")
+        place = f"{path}-{self._attempt}"
+        part = F.when(F.col(VALID_TO) == open_end(), OPEN).otherwise(number).alias(BUCKET)
+        written = bucket_state(part_write(merged.select("*", part), place), place)
+        self._schemas[path] = merged.schema
+        self._buckets[path] = {closed: where for closed, where in state.items() if closed != OPEN} | written
+        self._unrecorded.append(path)
 
     def _run_all(self, tasks: Sequence[Callable[[], None]]) -> None:
         """Builds and writes independent tables of one stage as concurrent Spark jobs, so

@@ -29,23 +29,28 @@ def _folder(location: str, bucket: int) -> str:
     return f"{location}/{BUCKET}={bucket}"
 
 
-def bucket_write(df: DataFrame, key: str, location: str, width: int = BUCKET_KEYS) -> list[int]:
-    """Writes ``df`` at ``location`` by bucket of ``key`` and returns the buckets that have rows.
-
-    Rows without a key share a bucket of their own or a negative one."""
-    bucket = F.coalesce(F.expr(f"`{key}` div {width}"), F.lit(_NONE))
-    rows = df.withColumn(BUCKET, bucket).repartition(BUCKET, F.pmod(F.xxhash64(key), F.lit(FILES)))
+def part_write(rows: DataFrame, location: str) -> list[int]:
+    """Writes ``rows`` at ``location``, each in the part that its column :data:`BUCKET` names, and
+    returns the parts that have rows."""
     rows.write.partitionBy(BUCKET).parquet(location)
-    spark = df.sparkSession
+    spark = rows.sparkSession
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)
     entries = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
     names = [entry.getPath().getName() for entry in entries if entry.isDirectory()]
     found = [int(name.partition("=")[2]) for name in names if name.startswith(f"{BUCKET}=")]
     if not found:
-        df.limit(0).write.parquet(_folder(location, _NONE))
+        rows.drop(BUCKET).limit(0).write.parquet(_folder(location, _NONE))
     return sorted(found)
 
 
+def bucket_write(df: DataFrame, key: str, location: str, width: int = BUCKET_KEYS) -> list[int]:
+    """Writes ``df`` at ``location`` by bucket of ``key`` and returns the buckets that have rows.
+
+    Rows without a key share a bucket of their own or a negative one."""
+    bucket = F.coalesce(F.expr(f"`{key}` div {width}"), F.lit(_NONE))
+    return part_write(df.withColumn(BUCKET, bucket).repartition(BUCKET, F.pmod(F.xxhash64(key), F.lit(FILES))), location)
+
+
 def bucket_state(written: Iterable[int], location: str) -> dict[int, str]:
     """The state of a table whose buckets were all written at ``location``."""
     return dict.fromkeys(written, location) or {_NONE: location}

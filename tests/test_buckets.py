@@ -102,3 +102,12 @@ def test_a_period_opens_few_files(spark, narrow):
     assert len(june.inputFiles()) <= len(since.inputFiles()) < len(every.inputFiles())
     assert same(reports.sales_since(since, jobs.SALES_START), reports.sales_since(every, jobs.SALES_START))
     assert narrow.wide_between("2031-01-01 00:00:00").count() == 0
+
+
+def test_a_merge_leaves_closed_versions_alone(spark, narrow):
+    for name, dim in narrow.dims(3).items():
+        before, after = (narrow._buckets[narrow._path("dim", name, f"run-{n}")] for n in (2, 3))
+        assert after[0] != before[0] and {part: after[part] for part in before if part} == {p: w for p, w in before.items() if p}
+        assert bucket_scan(spark, {0: after[0]}).where("valid_to < timestamp_ntz'9999-12-31'").count() == 0
+        assert dim.count() == sum(bucket_scan(spark, {part: where}).count() for part, where in after.items())
+    assert 2 in after and 3 in after
