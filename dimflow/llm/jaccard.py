@@ -32,7 +32,7 @@ from dimflow.llm.storage import written
 THRESHOLD_PERCENT = 75
 #: Shingles that one task compares at a time: of a bucket in the exchange, of a tile in a tree.
 BUCKET_SHINGLES = 1 << 20
-TILE_SHINGLES = 1 << 20
+TILE_SHINGLES = 1 << 18
 #: Shingles that a task packs before it sends them off.
 PACK_SHINGLES = 1 << 19
 FANOUT = 8
@@ -67,22 +67,33 @@ def shingle_classes(docs: DataFrame, id_column: str = "doc_id", text_column: str
     return rows.mapInArrow(scan, "doc_id long, n_shingles long, class_id long")
 
 
+def _narrow(numbers: np.ndarray) -> np.ndarray:
+    """The numbers in as few bytes each as the largest needs; _widen finds out how many."""
+    return numbers.astype(np.min_scalar_type(int(numbers.max(initial=0))))
+
+
+def _widen(packed: bytes, count: int) -> np.ndarray:
+    return np.frombuffer(packed, f"u{len(packed) // max(count, 1) or 1}")
+
+
 def _pack(owner: np.ndarray, shingles: np.ndarray, classes: np.ndarray, sizes: np.ndarray) -> list[bytes]:
     """Shingles with their classes' places, as arrays that name each class once a run."""
     order = np.argsort(owner, kind="stable")
     runs, counts = np.unique(owner, return_counts=True)
-    return [x.tobytes() for x in (classes[runs], sizes[runs], counts.astype(np.int32), shingles[order])]
+    return [x.tobytes() for x in (classes[runs], _narrow(sizes[runs]), _narrow(counts), shingles[order])]
 
 
 def _unpack(table: pa.Table, kind: type) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Class, size and shingle for each packed shingle of the table's rows."""
-    kinds = {"classes": np.int64, "sizes": np.int32, "counts": np.int32, "shingles": kind}
-    flat = {c: np.frombuffer(b"".join(table[c].to_pylist()), k) for c, k in kinds.items()}
-    return (
-        np.repeat(flat["classes"], flat["counts"]),
-        np.repeat(flat["sizes"], flat["counts"]),
-        flat["shingles"],
+    classes, shingles = (
+        np.frombuffer(b"".join(table[c].to_pylist()), k) for c, k in (("classes", np.int64), ("shingles", kind))
+    )
+    runs = [len(c) // 8 for c in table["classes"].to_pylist()]
+    sizes, counts = (
+        np.concatenate([_widen(x, n) for x, n in zip(table[c].to_pylist(), runs, strict=True)]).astype(np.int32)
+        for c in ("sizes", "counts")
     )
+    return np.repeat(classes, counts), np.repeat(sizes, counts), shingles
 
 
 def _groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -361,7 +372,8 @@ def class_components(candidates: DataFrame, threshold: int = THRESHOLD_PERCENT)
         "cluster", "class_id", "n_shingles", "shared", "tile",
         F.least("tile", "other").alias("tile_a"), F.greatest("tile", "other").alias("tile_b"),
     )
-    links = pairs.groupBy("cluster", "tile_a", "tile_b").applyInArrow(
+    # The rows lie by cluster already, which would do for the grouping and leave a cluster to one task.
+    links = pairs.repartition("cluster", "tile_a", "tile_b").groupBy("cluster", "tile_a", "tile_b").applyInArrow(
         _tile_links(threshold), "class_id long, linked long"
     )
     return components(links)

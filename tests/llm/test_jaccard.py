@@ -67,6 +67,16 @@ def test_repeated_ids_and_empty_table(spark):
     assert found(spark, []) == []
 
 
+def test_each_pair_of_tiles_is_dealt_out(spark, monkeypatch):
+    """A cluster is more than one task's work, so its pairs of tiles must not stay together."""
+    grouped = []
+    monkeypatch.setattr(jaccard, "components", lambda edges: grouped.append(edges) or edges.toDF("node", "component"))
+    candidates = spark.createDataFrame([(1, 2, [5, 6]), (2, 2, [5, 6])], "class_id long, n_shingles int, shared array<long>")
+    jaccard.class_components(candidates)
+    plan = grouped[-1]._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(cluster" in plan and "tile_a" in plan.split("hashpartitioning(cluster")[1].splitlines()[0]
+
+
 @settings(max_examples=60, deadline=None)
 @given(st.lists(st.sets(st.integers(0, 25), min_size=1), min_size=1, max_size=40), st.booleans())
 def test_tree_finds_every_link(sets, two_sides):
