@@ -9,11 +9,12 @@ so they never change the outcome.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dimflow.functions.time import ts_lit
 from dimflow.operators.incremental import latest_per_key
 
 
@@ -81,6 +82,50 @@ def table_as_of(
     return cdc_apply(log.where(F.col(version_col) <= at), key, seq, op, image, commit_ts)
 
 
+def write_snapshots(
+    log: DataFrame,
+    key: str,
+    seq: str,
+    op: str,
+    image: Sequence[str],
+    commit_ts: str,
+    moments: Sequence[str],
+    location: str,
+) -> dict[str, str]:
+    """Writes the state at each moment (texts like 2026-01-01 00:00:00) under ``location`` and
+    returns where each one is.
+
+    A state keeps its deletes, and comes from the one before and the events committed in between,
+    so the log is gone through once, however many moments there are."""
+    snapshots: dict[str, str] = {}
+    for number, moment in enumerate(sorted(moments)):
+        state = _state_at(log, snapshots, key, seq, op, image, commit_ts, moment)
+        snapshots[moment] = f"{location}/{number}"
+        state.write.parquet(snapshots[moment])
+    return snapshots
+
+
+def _state_at(
+    log: DataFrame, snapshots: Mapping[str, str], key: str, seq: str, op: str, image: Sequence[str], commit_ts: str, at: str
+) -> DataFrame:
+    earlier = max((moment for moment in snapshots if moment <= at), default=None)
+    events, state = log.where(F.col(commit_ts) <= ts_lit(at)), None
+    if earlier:
+        events = events.where(F.col(commit_ts) > ts_lit(earlier))
+        state = log.sparkSession.read.parquet(snapshots[earlier])
+    return cdc_state(events, key, seq, op, image, commit_ts, state)
+
+
+def table_from_snapshots(
+    log: DataFrame, snapshots: Mapping[str, str], key: str, seq: str, op: str, image: Sequence[str], commit_ts: str, at: str
+) -> DataFrame:
+    """:func:`table_as_of` by commit time, from the last snapshot before ``at`` and the events since
+    then.  The highest sequence wins over both, so events whose commit times run backwards against
+    it are judged as in the whole log."""
+    state = _state_at(log, snapshots, key, seq, op, image, commit_ts, at)
+    return cdc_apply(state, key, seq, op, image, commit_ts)
+
+
 def distinct_events(log: DataFrame, seq: str) -> DataFrame:
     """One row per sequence number (redeliveries are identical copies)."""
     return log.dropDuplicates([seq])

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from dimflow.functions.keys import row_hash
 from dimflow.functions.time import ts_lit
-from dimflow.operators.cdc import change_history, cdc_apply as apply_log, table_as_of as log_as_of
+from dimflow.operators.cdc import cdc_apply as apply_log, change_history, table_as_of as log_as_of
+from dimflow.operators.cdc import table_from_snapshots, write_snapshots
 from dimflow.operators.history import compact as compact_table, file_layout as layout_of, schema_merge
 from dimflow.plans import loads, reports, upkeep
 from dimflow.plans.models import silver_full_refresh
@@ -447,6 +448,25 @@ def table_as_of(spark: SparkSession, bronze_dir: str) -> DataFrame:
     return log_as_of(log, "customer_id", "change_seq", "op", CDC_IMAGE, "commit_ts", ts_lit(CHANGE_LOG_AT), "commit_ts")
 
 
+def customers_by_quarter(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Customers per country at the end of each quarter of the change log, and how many were gained
+    since the quarter before."""
+    log = _bronze(spark, bronze_dir, "customer_cdc")
+    first, last = log.agg(F.min("commit_ts"), F.max("commit_ts")).first()
+    quarters = (first.year * 4 + (first.month - 1) // 3, last.year * 4 + (last.month - 1) // 3) if first else (0, -1)
+    # The first moment after each quarter.
+    ends = [f"{q // 4:04}-{q % 4 * 3 + 1:02}-01 00:00:00" for q in range(quarters[0] + 1, quarters[1] + 2)]
+    image = ("country", "is_active")
+    snapshots = write_snapshots(log, "customer_id", "change_seq", "op", image, "commit_ts", ends, new_work_dir(spark, "log-snapshots"))
+    states = [
+        table_from_snapshots(log, snapshots, "customer_id", "change_seq", "op", image, "commit_ts", end).select(
+            ts_lit(end).alias("quarter_end"), "country"
+        )
+        for end in ends
+    ]
+    return reports.customers_by_moment(union_all(states) if states else log.select(F.col("commit_ts").alias("quarter_end"), "country"))
+
+
 def cdc_daily_changes(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """Inserts, updates and deletes per commit day from the change log."""
     log = _bronze(spark, bronze_dir, "customer_cdc")

@@ -50,23 +50,24 @@ def sales_preview(wide: DataFrame, n: int = 1000, columns=SALES_COLUMNS) -> Data
 
 
 def wide_customer_join(
-    wide: DataFrame, customers: DataFrame, strategy: str = "auto", broadcast_max_rows: int = 2_000_000
+    wide: DataFrame, customers: DataFrame, strategy: str = "auto", broadcast_max_bytes: int = 256 * 1024 * 1024
 ) -> DataFrame:
     """Inner join of wide rows to silver customers on customer_id, with the customer's city.
 
     ``strategy`` picks the physical join, and the result never depends on it:
 
     * ``auto``: adaptive execution decides from runtime sizes;
-    * ``broadcast``: the customer side is broadcast only after counting it at no more than
-      ``broadcast_max_rows`` rows (two columns each); above that the join falls back to a
+    * ``broadcast``: the customer side is broadcast if its two columns take no more than
+      ``broadcast_max_bytes`` by their measured lengths; above that the join falls back to a
       sort-merge join;
     * ``merge``: a sort-merge join (both sides shuffled on the key; a hot customer's rows
       are split by adaptive skew handling).
     """
     right = customers.select(F.col("customer_id").alias("_cid"), "city")
     if strategy == "broadcast":
-        small = right.limit(broadcast_max_rows + 1).count() <= broadcast_max_rows
-        right = F.broadcast(right) if small else right.hint("merge")
+        # A row takes eight bytes for each column and for its nulls, and its text.
+        size = right.agg(F.sum(24 + F.coalesce(F.octet_length("city"), F.lit(0)))).first()[0] or 0
+        right = F.broadcast(right) if size <= broadcast_max_bytes else right.hint("merge")
     elif strategy == "merge":
         right = right.hint("merge")
     elif strategy != "auto":
@@ -624,6 +625,14 @@ def heavy_hitter_products(items: DataFrame, support: float = 0.01) -> DataFrame:
     )
 
 
+def customers_by_moment(states: DataFrame) -> DataFrame:
+    """Per quarter_end and country: customers then, and how many more than at the moment before (all
+    of them at a country's first)."""
+    counts = states.groupBy("quarter_end", "country").agg(F.count(F.lit(1)).alias("customers"))
+    earlier = F.lag("customers", 1, 0).over(Window.partitionBy("country").orderBy("quarter_end"))
+    return counts.withColumn("gained", F.col("customers") - earlier)
+
+
 def approx_distinct_customers(orders: DataFrame) -> DataFrame:
     """Per store and month: exact order count and a sketch estimate of distinct customers
     (0 when there are none)."""

@@ -201,6 +201,17 @@ class Warehouse:
     def silver(self, model: str, run: int | None = None) -> DataFrame:
         return self._read(self._path("silver", model, f"run-{run or self.last}"))
 
+    def silver_between(self, model: str, before: int, after: int) -> tuple[DataFrame, DataFrame]:
+        """A silver table after two runs, without the buckets that no run in between has written."""
+        paths = [self._path("silver", model, f"run-{run}") for run in (before, after)]
+        states = [self._buckets[path] for path in paths]
+        both = dict(states[0].items() & states[1].items())
+        own = [{bucket: at for bucket, at in state.items() if bucket not in both} for state in states]
+        tables = [self._read(path) for path in paths]
+        return tuple(
+            bucket_scan(self.spark, state, table.schema) if state else table.limit(0) for state, table in zip(own, tables)
+        )
+
     def changes(self, model: str, run: int) -> DataFrame:
         """The silver rows that a run wrote: new keys and replaced rows."""
         return self._read(self._path("changes", model, f"run-{run}"))

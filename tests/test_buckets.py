@@ -88,6 +88,8 @@ def test_loads_leave_untouched_buckets_alone(spark, narrow):
         before, after = (narrow._buckets[narrow._path("silver", model, f"run-{n}")] for n in (2, 3))
         assert {b for b in after if after[b] != before.get(b)} == changed
         assert set(before) - changed
+        for table, run in zip(narrow.silver_between(model, 2, 3), (2, 3)):
+            assert len(table.inputFiles()) < len(narrow.silver(model, run).inputFiles())
 
 
 def test_a_period_opens_few_files(spark, narrow):

@@ -7,8 +7,9 @@ import random
 from pyspark.sql import functions as F
 
 from dimflow.functions.time import ts_lit
-from dimflow.operators.cdc import cdc_apply, change_history, table_as_of
+from dimflow.operators.cdc import cdc_apply, change_history, table_as_of, table_from_snapshots, write_snapshots
 from dimflow.operators.history import apply_change_feed, change_feed, union_by_name
+from dimflow.session import new_work_dir
 from rows import frame, ts
 
 LOG = "seq bigint, id bigint, op string, at timestamp_ntz, name string"
@@ -53,6 +54,23 @@ def test_replay_order_and_duplicates_do_not_matter(spark):
     assert state(apply(frame(spark, LOG, shuffled))) == state(apply(frame(spark, LOG, rows)))
 
 
+def test_snapshots_and_tail_equal_the_whole_log(spark):
+    """Commit times run backwards against the sequence, and deletes outlive snapshots."""
+    rng = random.Random(5)
+    days = [f"2026-01-{d:02} 00:00:00" for d in range(1, 29)]
+    rows = []
+    for seq in range(1, 400):
+        op = rng.choice(["INSERT", "UPDATE", "DELETE"])
+        day = min(max(seq // 15 + rng.randint(-3, 3), 0), 27)
+        rows.append((seq, rng.randint(1, 20), op, ts(days[day]), None if op == "DELETE" else f"n{seq}"))
+    log = frame(spark, LOG, rows + rows[:40])
+    how = ("id", "seq", "op", ["name"])
+    snapshots = write_snapshots(log, *how, "at", [days[20], days[5], days[12]], new_work_dir(spark, "snapshots"))
+    assert sorted(snapshots) == [days[5], days[12], days[20]]
+    for at in (days[0], days[5], days[9], days[20], days[27]):
+        assert state(table_from_snapshots(log, snapshots, *how, "at", at)) == state(table_as_of(log, *how, "at", ts_lit(at), "at"))
+
+
 def test_change_history_counts_each_event_once(spark):
     log = frame(
         spark,

@@ -122,3 +122,23 @@ def test_restated_sales_counts_each_kind_of_difference(spark):
         june: (0, 7, 1, 0, 1, 1),
         None: (0, 0, 0, 0, 0, 0),
     }
+
+
+def test_customers_by_quarter_match_the_log_replayed_for_each(spark, tiny):
+    from dimflow.plans import jobs
+
+    events = spark.read.parquet(f"{tiny}/customer_cdc.parquet").collect()
+    found = {(r.quarter_end, r.country): (r.customers, r.gained) for r in jobs.customers_by_quarter(spark, tiny).collect()}
+    before, expected = {}, {}
+    for end in sorted({q for q, _ in found}):
+        winners = {}
+        for e in events:
+            if e.commit_ts <= end and e.change_seq > winners.get(e.customer_id, (-1,))[0]:
+                winners[e.customer_id] = (e.change_seq, e.op.upper(), e.country)
+        counts = {}
+        for _, op, country in winners.values():
+            if op != "DELETE":
+                counts[country] = counts.get(country, 0) + 1
+        expected |= {(end, country): (n, n - before.get(country, 0)) for country, n in counts.items()}
+        before |= counts
+    assert len({q for q, _ in found}) == 7 and found == expected

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import pytest
+
 from dimflow.functions.time import ts_lit
 from dimflow.operators.joins import project_rename
+from dimflow.plans.jobs import DERBY_DRIVER, in_process_database_url
 from dimflow.sources.audit import redelivered_rows, source_freshness
 from dimflow.sources.files import load_row_counts
+from dimflow.sources.jdbc import jdbc_write
 from rows import frame, ts
 
 
@@ -45,3 +49,17 @@ def test_redeliveries_need_every_column_equal(spark):
     )
     got = sorted((r.key_value, r.ingest_batch, r.copies) for r in redelivered_rows(rows, "t").collect())
     assert got == [(1, 1, 2), (1, 1, 2)]
+
+
+def test_relational_load_is_one_commit(spark):
+    """A load that fails in one of its tasks adds no row (an in-memory database of this process)."""
+    url = in_process_database_url()
+    reader = spark.read.format("jdbc").option("url", url).option("driver", DERBY_DRIVER)
+    rows = spark.range(100).selectExpr("id", "cast(id as string) as note").repartition(4)
+    jdbc_write(rows, url, "NOTES", DERBY_DRIVER)
+    with pytest.raises(Exception, match="made to fail"):
+        jdbc_write(rows.selectExpr("id", "if(id = 77, raise_error('made to fail'), note) as note"), url, "NOTES", DERBY_DRIVER)
+    jdbc_write(rows.limit(7), url, "NOTES", DERBY_DRIVER)
+    assert reader.option("dbtable", "NOTES").load().count() == 107
+    tables = spark.read.format("jdbc").option("url", url).option("driver", DERBY_DRIVER)
+    assert tables.option("query", "SELECT tablename FROM sys.systables WHERE tabletype = 'T'").load().collect() == [("NOTES",)]
