@@ -3,7 +3,8 @@
 Centroids are fitted on a bounded sample and linked to a graph that fits in memory.  Every
 vector is in the list of its nearest centroid, and in those of others that are nearly as near.
 A query finds its nearest centroids by walking the graph, drops those that are much farther than
-the first, and is compared with all vectors in the lists that are left.  Lists are balanced: a
+the first once the lists before them hold enough vectors, and is compared with all vectors in the
+lists that are left.  Lists are balanced: a
 long one is dealt out over several tasks.
 """
 
@@ -112,8 +113,9 @@ def usable(vector: str) -> Column:
     )
 
 
-def _lists(graph: CentroidGraph, count: int, ratio: float):
-    """Adds the lists of each vector: of the nearest centroids within ratio of the first."""
+def _lists(graph: CentroidGraph, count: int, ratio: float, sizes: np.ndarray | None = None, least: int = 0):
+    """Adds the lists of each vector: of the nearest centroids within ratio of the first, and of
+    farther ones until the lists hold least vectors by their sizes."""
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -121,7 +123,10 @@ def _lists(graph: CentroidGraph, count: int, ratio: float):
                 part = batch.slice(at, 1024)
                 vectors = part.column(1).flatten().to_numpy().reshape(part.num_rows, -1)
                 found, distance = graph.nearest(vectors, count)
-                row, place = np.nonzero(distance <= ratio * distance[:, :1] + 1e-12)
+                near = distance <= ratio * distance[:, :1] + 1e-12
+                if sizes is not None:
+                    near |= np.cumsum(sizes[found], axis=1) - sizes[found] < least
+                row, place = np.nonzero(near)
                 taken = part.take(pa.array(row))
                 yield pa.record_batch([*taken.columns, found[row, place].astype(np.int32)], ["vec_id", "vector", "list"])
 
@@ -175,12 +180,18 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 10)
     schema = "vec_id long, vector array<double>, list int"
     lists = written(vectors.where(fitting).mapInArrow(_lists(graph, COPIES, COPY_RATIO), schema), "lists")
     # One row for each centroid, so at most MOST_CENTROIDS.
-    parts = lists.groupBy("list").agg(F.ceil(F.count("*") / PART_ROWS).cast("int").alias("parts"))
+    rows = lists.groupBy("list").agg(F.count("*").alias("rows")).collect()
+    sizes = np.zeros(len(graph.centroids), np.int64)
+    sizes[[r.list for r in rows]] = [r.rows for r in rows]
+    parts = [(number, math.ceil(size / PART_ROWS)) for number, size in enumerate(sizes.tolist())]
+    parts = vectors.sparkSession.createDataFrame(parts, "list int, parts int")
     dealt = F.expr("cast(pmod(xxhash64(vec_id), parts) as int)")
     lists = lists.join(F.broadcast(parts), "list").select(*lists.columns, dealt.alias("part"))
     probes = max(PROBES, math.ceil(PROBE_SHARE * len(graph.centroids)))
-    searches = queries.where(fitting).mapInArrow(_lists(graph, probes, PROBE_RATIO), schema)
-    each = F.explode(F.expr("sequence(0, parts - 1)"))
+    # A vector is in COPIES lists at most, so these hold count others than the query.
+    least = COPIES * (count + 1)
+    searches = queries.where(fitting).mapInArrow(_lists(graph, probes, PROBE_RATIO, sizes, least), schema)
+    each = F.explode(F.expr("sequence(0, greatest(parts, 1) - 1)"))
     searches = searches.join(F.broadcast(parts), "list").select(*searches.columns, each.alias("part"))
     found = (
         lists.groupBy("list", "part")

@@ -54,6 +54,20 @@ def test_recall_with_a_thousand_lists(spark, tmp_path):
     assert np.mean(hits) >= 0.95, np.mean(hits)
 
 
+def test_every_query_gets_its_neighbours(spark):
+    """Outliers have centroids of their own, and copies of one vector share a centroid."""
+    rng = np.random.default_rng(4)
+    rows = [(i, rng.normal(size=8).tolist()) for i in range(3000)]
+    rows[100] = (100, [90.0] * 8)
+    rows[200] = (200, [-70.0, *[50.0] * 7])
+    rows += [(3000 + i, [9.0, *[1.0] * 7]) for i in range(500)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    want, have = exact(rows), found(neighbours.nearest_neighbours(df, df.where("vec_id % 100 = 0")))
+    assert want.keys() == have.keys() and all(len(v) == 10 for v in have.values())
+    hits = [len({i for i, _ in want[q]} & {i for i, _ in have[q]}) / 10 for q in want]
+    assert np.mean(hits) >= 0.95
+
+
 def test_odd_rows(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "PART_ROWS", 7)
     rng = np.random.default_rng(1)
