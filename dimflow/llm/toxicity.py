@@ -133,7 +133,8 @@ def fit_severity(
 ) -> SeverityModel:
     """Fit on at most rows labelled documents; labels has doc_id and the grade, 0 or more.
 
-    Without any labelled text the model finds nothing toxic.
+    Without any labelled text the model finds nothing toxic.  The sample meets in one task, and only
+    the fitted model comes back.
     """
 
     def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,15 +147,20 @@ def fit_severity(
                 found += [distinct(own).tobytes() for own in np.split(terms[order], cuts)]
             yield pa.record_batch([pa.array(found, pa.binary()), batch.column(1)], ["words", "label"])
 
-    sample = labelled_sample(docs, labels, grade, rows).mapInArrow(distinct_words, "words binary, label int").toArrow()
-    grades = np.maximum(sample["label"].to_numpy(), 0).astype(np.int64)
-    words = [np.frombuffer(w.as_buffer(), np.uint64) for w in sample["words"]]
-    if not len(grades) or not grades.any():
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [(np.frombuffer(w.as_buffer(), np.uint64), max(g.as_py(), 0)) for b in batches for w, g in zip(*b.columns)]
+        words, grades = [w for w, _ in held], np.array([g for _, g in held], np.int64)
+        if grades.any():
+            order = np.lexsort((grades, [len(w) for w in words]))
+            vocabulary, design = _design([words[i] for i in order], grades[order])
+            model = (vocabulary, *fit_ordinal(design, grades[order]))
+            yield pa.record_batch([pa.array([x.tobytes()], pa.binary()) for x in model], ["words", "weights", "thresholds"])
+
+    sample = labelled_sample(docs, labels, grade, rows).mapInArrow(distinct_words, "words binary, label int")
+    model = sample.repartition(1).mapInArrow(fit, "words binary, weights binary, thresholds binary").first()
+    if model is None:
         return SeverityModel(np.zeros(0, np.uint64), np.zeros(0), np.full(1, 20.0))
-    order = np.lexsort((grades, [len(w) for w in words]))
-    vocabulary, design = _design([words[i] for i in order], grades[order])
-    weights, thresholds = fit_ordinal(design, grades[order])
-    return SeverityModel(vocabulary, weights, thresholds)
+    return SeverityModel(np.frombuffer(model.words, np.uint64), np.frombuffer(model.weights), np.frombuffer(model.thresholds))
 
 
 def severity(model: SeverityModel, text: Column | str) -> Column:
