@@ -32,9 +32,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     Blank and null texts are in no group and stay.  Of rows with equal id and text one stays.
     """
     groups = written(shingle_components(docs), "groups")
-    kept = groups.where("doc_id <=> component_id").select("doc_id").distinct()
-    rows = docs.alias("d").join(kept.alias("k"), F.expr("d.doc_id <=> k.doc_id"), "left_semi")
-    return rows.dropDuplicates(["doc_id", "text"])
+    # One key for the join and for repeated rows, so that texts are dealt out once; null is a key too.
+    key = F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("__key")
+    kept = groups.where("doc_id <=> component_id").select(key).distinct()
+    return docs.select("*", key).join(kept, "__key", "left_semi").dropDuplicates(["__key", "text"]).drop("__key")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
