@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,7 +34,8 @@ SENSITIVE = {
 }
 LEAST_SCORE = 1.0
 _OPERATOR = re.compile(r":=|=>|[:=](?![=/])")
-_VALUE = re.compile(r"""[ \t]*(?:"((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'|([A-Za-z0-9_+/.=$-]+))""")
+#: An unquoted value has equals signs at its end only, so that chained assignments are read once.
+_VALUE = re.compile(r"""[ \t]*(?:"((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'|([A-Za-z0-9_+/.$-]+=*))""")
 _NAME = re.compile(r"[A-Za-z_][A-Za-z0-9_.]*")
 _NAME_CHARACTERS = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789_.-")
 
@@ -95,10 +98,10 @@ def secret_spans(text: str | None) -> list[tuple[str, int, int]]:
     if "=" in text or ":" in text:
         if _KEYWORDS.search(text):
             found += [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 8]
-        base = list(found)
-        found += [
-            ("named", a, b) for a, b in named_secrets(text) if not any(a < end and start < b for _, start, end in base)
-        ]
+        base = sorted((start, end) for _, start, end in found)
+        starts, reach = [start for start, _ in base], [0, *accumulate((end for _, end in base), max)]
+        # Of the patterns' spans that start before b, none may end after a.
+        found += [("named", a, b) for a, b in named_secrets(text) if reach[bisect_left(starts, b)] <= a]
     return sorted(found, key=lambda span: (span[1], KINDS.index(span[0])))
 
 

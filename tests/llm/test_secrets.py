@@ -1,6 +1,7 @@
 """Secrets in texts made up for the test; no credential here is real."""
 
 import re
+import time
 
 from dimflow.llm import secrets
 
@@ -35,6 +36,21 @@ def test_literals_follow_names():
     assert secrets.secret_spans(f'colour: "{literal}"') == []
 
 
+def test_named_literals_keep_clear_of_patterns():
+    literal = "q8Zr2LmX9vTb4"
+    text = f'secret = "{HEX}"; private_auth_key = "{literal}"; access_auth_key = "{HEX}"'
+    kinds = [(kind, text[a:b]) for kind, a, b in secrets.secret_spans(text)]
+    assert [k for k, _ in kinds] == ["assign", "hex", "named", "hex"] and kinds[2][1] == literal
+
+
+def test_a_long_text_takes_time_in_proportion():
+    """Megabytes of chained assignments end soon; time in the square of the length would take hours."""
+    started = time.process_time()
+    assert secrets.secret_spans("a=" * 1_000_000) == []
+    assert len(secrets.secret_spans(f"key=a; token={HEX}\n" * 30_000)) == 60_000
+    assert time.process_time() - started < 60
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (1, ""), (2, "a=" * 20000), (None, f"x {HEX}")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
