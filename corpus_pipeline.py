@@ -45,16 +45,23 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All docs, with personal data in text replaced by its kind, and n_chars brought up to date."""
-    clean = sanitised(docs)
+    """All docs, with personal data in text replaced by its kind, and n_chars brought up to date.
+
+    Other columns stay as they are, whatever their names: they travel packed into one."""
+    packed = docs.select("doc_id", "text", F.struct("doc_id", *[c for c in docs.columns if c not in ("doc_id", "text")]).alias("row"))
+    clean = sanitised(packed)
+    clean = clean.select(*[F.col(c) if c in ("doc_id", "text") else F.col("row").getField(c).alias(c) for c in docs.columns])
     return clean.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else clean
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All docs with n_tokens, token_ids (little-endian 32-bit numbers) and the decoded text."""
-    coded = docs.select(*docs.columns, encode_and_decode("text", vocabulary_path()).alias("__coded"))
+    """All docs with n_tokens, token_ids (little-endian 32-bit numbers) and the decoded text.
+
+    These take the place of columns that have their names already."""
+    kept = [c for c in docs.columns if c.lower() not in ("n_tokens", "token_ids", "decoded")]
+    coded = docs.select(*kept, encode_and_decode("text", vocabulary_path()).alias("__coded"))
     return coded.select(
-        *docs.columns,
+        *kept,
         F.expr("cast(octet_length(__coded.ids) / 4 as long)").alias("n_tokens"),
         F.col("__coded.ids").alias("token_ids"),
         F.col("__coded.decoded").alias("decoded"),
