@@ -27,6 +27,18 @@ def test_each_decision_takes_effect(spark, tmp_path):
     assert found[0].n_tokens * 4 == len(found[0].token_ids) > 0 == found[2003].n_tokens
 
 
+def test_columns_with_names_of_the_stages(spark, tmp_path):
+    rows = [(1, "write to someone@mail.example", 7, "b", "s", 9, "d", 0), (None, None, None, None, None, None, None, None)]
+    schema = "doc_id long, text string, text_key int, base string, spans string, n_tokens long, decoded string, n_chars long"
+    docs = spark.createDataFrame(rows, schema)
+    clean = pipeline.replace_personal_data(spark, docs, str(tmp_path))
+    assert clean.columns == docs.columns
+    out = pipeline.encode(spark, clean, str(tmp_path)).orderBy("doc_id").collect()
+    assert tuple(out[1])[:6] == (1, "write to [EMAIL]", 7, "b", "s", 16)
+    assert out[1].n_tokens == len(out[1].token_ids) // 4 > 0 and "EMAIL" in out[1].decoded.upper()
+    assert out[0].text is None and out[0].n_tokens == 0
+
+
 def test_empty_tables(spark, tmp_path):
     for name, schema in {
         "documents": "doc_id long, text string, lang string, source string, n_chars long",
