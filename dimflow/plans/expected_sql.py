@@ -747,3 +747,34 @@ EXPECTED_SQL["sales_cube"] = (
       CAST(sum(line_amount) AS DECIMAL(22,2))
     FROM sold GROUP BY CUBE (country, category, province)"""
 )
+
+
+def _repaired(name: str, prefix: str, key: str) -> str:
+    """All delivered versions of a key, and the history that keys without change times have."""
+    in_order = f"OVER (PARTITION BY {key} ORDER BY updated_timestamp)"
+    return f"""
+    {name}_versions AS (
+      SELECT {key}, {_sk(key)} AS sk,
+        CASE WHEN lag(updated_timestamp) {in_order} IS NULL THEN least(updated_timestamp, created) ELSE updated_timestamp END AS since,
+        coalesce(lead(updated_timestamp) {in_order}, {OPEN_END}) AS until
+      FROM (SELECT {key}, updated_timestamp, min(min(created_timestamp)) OVER (PARTITION BY {key}) AS created
+        FROM shop_{name} GROUP BY {key}, updated_timestamp) WHERE updated_timestamp IS NOT NULL
+      UNION ALL SELECT {key}, {prefix}_sk, valid_from, valid_to FROM dim_{name}
+      WHERE {key} NOT IN (SELECT {key} FROM shop_{name} WHERE updated_timestamp IS NOT NULL))"""
+
+
+EXPECTED_SQL["history_repair"] = (
+    WAREHOUSE
+    + ","
+    + ",".join(_repaired(f"{p}s", p, f"{p}_id") for p in ("customer", "product", "store"))
+    + """, repaired AS (
+      SELECT w.order_item_id, coalesce(c.sk, 'UNKNOWN') AS customer_sk, coalesce(p.sk, 'UNKNOWN') AS product_sk,
+        coalesce(s.sk, 'UNKNOWN') AS store_sk
+      FROM wide w
+      LEFT JOIN customers_versions c ON w.customer_id = c.customer_id AND w.order_timestamp >= c.since AND w.order_timestamp < c.until
+      LEFT JOIN products_versions p ON w.product_id = p.product_id AND w.order_timestamp >= p.since AND w.order_timestamp < p.until
+      LEFT JOIN stores_versions s ON w.store_id = s.store_id AND w.order_timestamp >= s.since AND w.order_timestamp < s.until)
+    SELECT f.order_item_id, f.order_id, f.customer_sk, r.customer_sk, f.product_sk, r.product_sk, f.store_sk, r.store_sk
+    FROM fact f JOIN repaired r ON f.order_item_id = r.order_item_id
+    WHERE f.customer_sk <> r.customer_sk OR f.product_sk <> r.product_sk OR f.store_sk <> r.store_sk"""
+)

@@ -19,7 +19,7 @@ from dimflow.functions.time import ts_lit
 from dimflow.operators.cdc import cdc_apply as apply_log, change_history, table_as_of as log_as_of
 from dimflow.operators.cdc import table_from_snapshots, write_snapshots
 from dimflow.operators.history import compact as compact_table, file_layout as layout_of, schema_merge
-from dimflow.plans import loads, reports, upkeep
+from dimflow.plans import loads, repair, reports, upkeep
 from dimflow.plans.models import silver_full_refresh
 from dimflow.plans.schema import CUSTOMERS, EMPLOYEES, ENTITIES, LANDING, SCHEDULE, TEXT_LIMITS, source_ddl
 from dimflow.plans.suites import (
@@ -370,6 +370,19 @@ def restated_sales(spark: SparkSession, bronze_dir: str) -> DataFrame:
     )
 
 
+def history_repair(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Fact lines that point at another version once the changes that the loads lost are back in
+    the histories.  The repaired dimensions and fact are written and read back."""
+    wh, out = _wh(spark, bronze_dir), new_work_dir(spark, "history-repair")
+    dims = {}
+    for entity in repair.REPAIRED:
+        place = os.path.join(out, "dim", entity.name)
+        table_write(repair.repaired_dimension(wh.dim(entity.name), wh.bronze(entity), entity), place)
+        dims[entity.name] = table_scan(spark, place)
+    table_write(repair.repaired_fact(wh.wide(), dims), os.path.join(out, "fact"))
+    return repair.moved_lines(wh.fact(), table_scan(spark, os.path.join(out, "fact")))
+
+
 def gold_fact_tests(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """Fact grain and the three point-in-time consistency tests."""
     wh = _wh(spark, bronze_dir)

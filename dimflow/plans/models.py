@@ -179,15 +179,16 @@ def sk_column(entity: Entity) -> str:
     return entity.prefix + "sk"
 
 
-def stage_dimension(silver: DataFrame, entity: Entity) -> DataFrame:
+def stage_dimension(silver: DataFrame, entity: Entity, *others: str) -> DataFrame:
     """Dimension input of a back-dated entity: key, version surrogate key (MD5 of the key and
-    ``updated_timestamp``), attributes and prefixed audit columns."""
+    ``updated_timestamp``), attributes, prefixed audit columns, and ``others`` as they are."""
     attrs = _STAGE_ATTRS[entity.name]
     return silver.select(
         F.col(entity.key),
         surrogate_key(entity.key, "updated_timestamp").alias(sk_column(entity)),
         *[F.col(src).alias(dst) for src, dst in attrs],
         *[F.col(c).alias(entity.prefix + c) for c in _STAGE_AUDIT],
+        *others,
     )
 
 
