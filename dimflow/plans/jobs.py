@@ -166,6 +166,11 @@ def lost_changes(spark: SparkSession, bronze_dir: str) -> DataFrame:
     return loads.lost_changes(_wh(spark, bronze_dir))
 
 
+def distinct_ids_by_span(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Estimated different ids that any span of successive runs wrote, from the sketches of each run."""
+    return loads.distinct_ids_by_span(_wh(spark, bronze_dir))
+
+
 def change_feed(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """Row changes of silver customers between the second and third runs."""
     return loads.customers_change_feed(_wh(spark, bronze_dir), SCHEDULE[1].number, SCHEDULE[2].number)

@@ -22,6 +22,11 @@ class Entity:
     back_dated: bool
     prefix: str
 
+    @property
+    def ids(self) -> tuple[str, ...]:
+        """The entity's key and the keys of others that it refers to."""
+        return tuple(c for c in self.columns if c.endswith("_id"))
+
     @property
     def silver_columns(self) -> tuple[str, ...]:
         extra = ("snapshot_updated_at",) if self.back_dated else ()

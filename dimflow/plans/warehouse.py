@@ -43,6 +43,7 @@ from dimflow.functions.time import open_end, ts_lit
 from dimflow.operators.history import file_ranges
 from dimflow.operators.joins import hot_keys
 from dimflow.operators.scd import VALID_TO
+from dimflow.operators.sketches import sketch
 from dimflow.plans import models
 from dimflow.plans.schema import BY_NAME, ENTITIES, LANDING, ORDERS, SCHEDULE, Entity, Run
 from dimflow.plans.suites import (
@@ -350,6 +351,13 @@ class Warehouse:
             self._write(hot_keys(self.bronze(model), column, models.HOT_KEY_FRACTION), path)
         return self._read(path)
 
+    def load_sketches(self, model: str, run: int) -> DataFrame:
+        """Sketches of the ids in the rows that a run wrote to a silver table, made once and kept."""
+        path = self._path("sketches", model, f"run-{run}")
+        if path not in self._locations:
+            self._write(sketch(self.changes(model, run), BY_NAME[model].ids), path)
+        return self._read(path)
+
     def lookup_hot_keys(self) -> dict[str, DataFrame]:
         """Hot values of the fact's three lookup keys, from the tables of :meth:`hot_keys`."""
         columns = {"customer_id": "orders", "product_id": "order_items", "store_id": "orders"}
