@@ -11,6 +11,8 @@ Everything here is an expression or a join that Spark evaluates itself.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +36,8 @@ LEAST_TEXTS = 3
 MOST_DISCLOSED = 0.8
 _WORD = r"\p{L}++"
 _MARK = "\x01"
+#: Pieces of a text that are taken at a time; even, so that each block starts beside a match.
+BLOCK = 64
 SPANS = "array<struct<start:int,kind:string,end:int,value:string>>"
 
 
@@ -41,7 +45,8 @@ def matches(text: Column, kind: str, pattern: str) -> Column:
     """All matches of a pattern in text, leftmost first, as an array of structs like SPANS.
 
     Matches are wrapped in marks and the text is cut at these, so that every second piece is a
-    match and the pieces' lengths give its place.
+    match and the pieces' lengths give its place.  An array is copied whenever it grows, so the
+    pieces are taken in blocks, each with places of its own, which are then moved to the text's.
     """
     plain = F.translate(F.coalesce(text, F.lit("")), _MARK, "\x02")
     pieces = F.split(F.regexp_replace(plain, F.lit(pattern), F.lit(f"{_MARK}$0{_MARK}")), _MARK, -1)
@@ -55,7 +60,33 @@ def matches(text: Column, kind: str, pattern: str) -> Column:
         found = F.when(state.hit, F.concat(state.found, F.array(span))).otherwise(state.found)
         return F.struct(end.alias("at"), (~state.hit).alias("hit"), found.alias("found"))
 
-    return F.aggregate(pieces, start, step, lambda state: state.found)
+    def moved(block: Column, by: Column) -> Column:
+        return F.transform(
+            block.found,
+            lambda s: F.struct(
+                (s.start + by).alias("start"), s.kind.alias("kind"), (s.end + by).alias("end"), s.value.alias("value")
+            ),
+        )
+
+    def joined(blocks: Column) -> Column:
+        ends = F.aggregate(
+            blocks, F.array(F.lit(0)), lambda at, block: F.concat(at, F.array(F.element_at(at, -1) + block.at))
+        )
+        return _once(ends, lambda at: F.flatten(F.transform(blocks, lambda block, i: moved(block, at[i]))))
+
+    def located(cut: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.size(cut), F.lit(BLOCK))
+        blocks = F.transform(firsts, lambda first: F.aggregate(F.slice(cut, first, BLOCK), start, step))
+        return F.when(F.size(cut) <= BLOCK, F.aggregate(cut, start, step, lambda state: state.found)).otherwise(
+            _once(blocks, joined)
+        )
+
+    return _once(pieces, located)
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """use(value), with value computed once however often it stands there."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _valid(kind: str, value: Column) -> Column:

@@ -85,3 +85,14 @@ def test_copies_repeated_passages_and_short_names(spark):
 def test_digest_of_no_spans(spark, tiny):
     rows = pii.document_personal_data(spark, tiny).where("spans = ''").select("base_sha256").distinct().collect()
     assert [r[0] for r in rows] == [hashlib.sha256(b"").hexdigest()]
+
+
+def test_places_do_not_depend_on_the_blocks(spark, monkeypatch):
+    """Texts with many matches, made up for the test, in blocks of two pieces and all in one."""
+    texts = ["", "1", "a", "a1", "1a", *("é 12, 3" * n + "x" for n in (1, 2, 7)), "".join(f"{i}-" for i in range(200))]
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    expected = [[(m.start(), "n", m.end(), m.group()) for m in re.finditer("[0-9]+", t)] for t in texts]
+    for block in (2, 6, 64, 10_000):
+        monkeypatch.setattr(pii, "BLOCK", block)
+        found = df.select("text", pii.matches(df.text, "n", "[0-9]++").alias("m")).collect()
+        assert {r.text: [tuple(m) for m in r.m] for r in found} == dict(zip(texts, expected, strict=True))
