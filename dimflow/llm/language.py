@@ -1,6 +1,6 @@
 """Language identification by interpolated Kneser-Ney character models.
 
-Each language has a model of four-character sequences, learned from all labelled texts.
+Each language has a model of four-character sequences, learned from a bounded number of texts.
 Letters count in lower case; everything between letters counts as one gap.  A sequence is a
 64-bit number of four 16-bit letters, and the models are arrays sorted by it, with one column
 of log-probabilities for each language.  A text gets the language in which it has the lowest
@@ -21,9 +21,14 @@ from dimflow.llm.storage import written
 
 ORDER = 4
 DISCOUNT = 0.75
-#: Sequences rarer than this share of a language's text are left out, which bounds the model
-#: to ten million sequences a language at any size of the corpus.
-LEAST_SHARE = 1e-7
+#: Different texts that a language's model learns from, give or take a few in a hundred.  Choosing
+#: them by a hash of the text bounds the models at any size of the corpus.
+MODEL_TEXTS = 20_000
+#: Share of a language's texts that no model learns from, so that they can set the limit for known
+#: languages.  Languages with fewer texts than FEW_TEXTS need them all.
+LEFT_OUT = 0.05
+FEW_TEXTS = 100
+_SLOTS = 1_000_000
 #: Characters counted at a time.
 COUNT_CHARACTERS = 1 << 21
 #: Texts whose cross-entropies set the limit for a known language, and the share within it.
@@ -90,10 +95,17 @@ def sequence_counts(texts: DataFrame) -> DataFrame:
     return counts.groupBy("lang", "sequence").agg(F.sum("count").alias("count"))
 
 
-def common_sequences(counts: DataFrame) -> DataFrame:
-    """The counts without sequences below LEAST_SHARE of their language's total."""
-    totals = counts.groupBy("lang").agg(F.sum("count").alias("total"))
-    return counts.join(totals, "lang").where(F.col("count") >= LEAST_SHARE * F.col("total")).drop("total")
+def shared_out(texts: DataFrame) -> DataFrame:
+    """texts (lang, text) with learned, which is true where the language's model learns from the row.
+
+    Copies of a text are on the same side."""
+    # One row for each language.
+    sizes = texts.groupBy("lang").agg(F.approx_count_distinct("text").alias("_texts"))
+    share = F.when(F.col("_texts") < FEW_TEXTS, 1.0).otherwise(
+        F.least(F.lit(1 - LEFT_OUT), F.lit(MODEL_TEXTS) / F.col("_texts"))
+    )
+    slot = F.pmod(F.xxhash64("text"), F.lit(_SLOTS))
+    return texts.join(F.broadcast(sizes), "lang").select("lang", "text", (slot < share * _SLOTS).alias("learned"))
 
 
 @dataclass
@@ -163,8 +175,8 @@ def fit_languages(texts: DataFrame) -> LanguageModel | None:
 
     None if no language has a text.
     """
-    texts = texts.where("lang is not null and text is not null")
-    table = common_sequences(written(sequence_counts(texts), "sequences")).toArrow()
+    texts = shared_out(texts.where("lang is not null and text is not null"))
+    table = written(sequence_counts(texts.where("learned")), "sequences").toArrow()
     if not table.num_rows:
         return None
     languages = sorted(set(table["lang"].to_pylist()))
@@ -173,7 +185,7 @@ def fit_languages(texts: DataFrame) -> LanguageModel | None:
     matrix = np.zeros((len(keys), len(languages)))
     matrix[row, column] = table["count"].to_numpy()
     model = fit_models(languages, keys, matrix)
-    sample = texts.orderBy(F.xxhash64("text"), "text").select("text").limit(CALIBRATION_ROWS)
+    sample = texts.where("not learned").orderBy(F.xxhash64("text"), "text").select("text").limit(CALIBRATION_ROWS)
     return calibrated(model, [r[0] for r in sample.collect()])
 
 

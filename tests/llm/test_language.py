@@ -29,6 +29,16 @@ def test_counts_cover_all_texts(spark, monkeypatch):
     assert found == expected
 
 
+def test_a_model_learns_from_a_bounded_number_of_texts(spark, monkeypatch):
+    monkeypatch.setattr(language, "MODEL_TEXTS", 500)
+    rows = [("big", f"text {i}") for i in range(4000)] + [("big", "copy")] * 300 + [("small", f"text {i}") for i in range(50)]
+    found = language.shared_out(spark.createDataFrame(rows, "lang string, text string")).collect()
+    assert len(found) == len(rows)
+    learned = {lang: {r.text for r in found if r.lang == lang and r.learned} for lang in ("big", "small")}
+    assert 400 < len(learned["big"]) < 600 and len(learned["small"]) == 50
+    assert len({r.learned for r in found if r.text == "copy"}) == 1
+
+
 def test_probabilities_sum_to_one():
     text = language.sequences(language.characters("abracadabra abc bcd"))
     keys, counts = np.unique(text, return_counts=True)
