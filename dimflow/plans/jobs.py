@@ -1,9 +1,9 @@
 """Runnable jobs: each takes a session and the folder holding the bronze tables and returns
 the job's result as a DataFrame.
 
-Jobs on the warehouse share one build per session (see
-:func:`dimflow.plans.warehouse.retail_warehouse`): the refresh schedule runs once, writes
-every state under the session's checkpoint folder, and each job reads the written tables.
+Jobs on the warehouse share its written tables (see
+:func:`dimflow.plans.warehouse.retail_warehouse`): the first job that needs a state has it written
+under the session's checkpoint folder, with the states it comes from, and all later ones read it.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from dimflow.operators.cdc import cdc_apply as apply_log, change_history, table_
 from dimflow.operators.cdc import table_from_snapshots, write_snapshots
 from dimflow.operators.history import compact as compact_table, file_layout as layout_of, schema_merge
 from dimflow.plans import loads, repair, reports, upkeep
-from dimflow.plans.models import silver_full_refresh
+from dimflow.plans.models import LOOKED_UP, silver_full_refresh
 from dimflow.plans.schema import CUSTOMERS, EMPLOYEES, ENTITIES, LANDING, SCHEDULE, TEXT_LIMITS, source_ddl
 from dimflow.plans.suites import (
     gold_dimension_suite,
@@ -391,7 +391,7 @@ def history_repair(spark: SparkSession, bronze_dir: str) -> DataFrame:
 def gold_fact_tests(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """Fact grain and the three point-in-time consistency tests."""
     wh = _wh(spark, bronze_dir)
-    return gold_fact_suite(wh.fact(), wh.wide(), wh.dims(), wh.lookup_hot_keys())
+    return gold_fact_suite(wh.fact(), wh.wide(), wh.dims(entities=LOOKED_UP), wh.lookup_hot_keys())
 
 
 def unknown_member_rate(spark: SparkSession, bronze_dir: str) -> DataFrame:
@@ -427,7 +427,7 @@ def price_change_effect(spark: SparkSession, bronze_dir: str) -> DataFrame:
 def sales_cube(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """Sales by customer country, product category and store province, with every subtotal."""
     wh = _wh(spark, bronze_dir)
-    return reports.sales_cube(wh.fact(), wh.dims())
+    return reports.sales_cube(wh.fact(), wh.dims(entities=LOOKED_UP))
 
 
 def warehouse_back_out(spark: SparkSession, bronze_dir: str) -> DataFrame:

@@ -34,7 +34,7 @@ from dimflow.operators.joins import (
     unknown_member,
 )
 from dimflow.operators.scd import scd2_merge
-from dimflow.plans.schema import CUSTOMERS, EMPLOYEES, ORDERS, PRODUCTS, STORES, Entity
+from dimflow.plans.schema import CUSTOMERS, EMPLOYEES, ORDER_ITEMS, ORDERS, PRODUCTS, STORES, Entity
 
 # ---------------------------------------------------------------------------------- silver
 
@@ -278,4 +278,7 @@ def fact_orders(
 
 DIMENSION_ENTITIES = (CUSTOMERS, EMPLOYEES, PRODUCTS, STORES, ORDERS)
 SILVER_DIMENSIONS = (CUSTOMERS, EMPLOYEES, PRODUCTS, STORES)
+#: Entities whose versions the fact looks up, and those that the wide table joins, in the order of its arguments.
+LOOKED_UP = (CUSTOMERS, PRODUCTS, STORES)
+WIDE_ENTITIES = (ORDERS, CUSTOMERS, ORDER_ITEMS, PRODUCTS, STORES)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from dimflow.plans import jobs
 from dimflow.plans.schema import ENTITIES, SCHEDULE, source_ddl
-from dimflow.plans.warehouse import Warehouse, delivery_schedule, retail_warehouse
+from dimflow.plans.warehouse import Warehouse, WarehouseOnDemand, delivery_schedule, retail_warehouse
 from dimflow.session import new_work_dir
 from rows import ts
 
@@ -112,6 +112,16 @@ def test_replaced_bronze_files_are_noticed(spark):
     assert retail_warehouse(spark, bronze).silver("stores").count() == 2
 
 
+def test_reports_write_only_the_states_they_need(spark, tiny):
+    root = new_work_dir(spark, "on-demand-test")
+    wh = WarehouseOnDemand(spark, tiny, root)
+    assert wh.silver("customers").count() > 0
+    assert sorted(os.listdir(root)) == ["changes", "silver"] and os.listdir(os.path.join(root, "silver")) == ["customers"]
+    assert wh.wide().count() > 0
+    assert [name[:6] for name in os.listdir(os.path.join(root, "wide"))] == ["run-3-"]
+    assert not os.path.exists(os.path.join(root, "dim")) and not os.path.exists(os.path.join(root, "fact"))
+
+
 def test_delivery_taken_out_leaves_no_trace(spark, tiny):
     work = new_work_dir(spark, "back-out-test")
     never = Warehouse(spark, tiny, os.path.join(work, "never"), (SCHEDULE[0], SCHEDULE[2])).build()
