@@ -51,14 +51,16 @@ def csv_load(
     )
 
 
-def csv_write(df: DataFrame, path: str) -> None:
+def csv_write(df: DataFrame, path: str, rows_per_file: int = 1_000_000) -> None:
     """Writes a table as CSV with a header, quoting fields with commas, quotes or line breaks
-    by doubling quotes; nulls become empty fields."""
+    by doubling quotes; nulls become empty fields.  No file gets more than ``rows_per_file`` rows,
+    since one task reads a whole file where quoted fields may hold line breaks."""
     (
         df.write.mode("errorifexists")
         .option("header", True)
         .option("escape", '"')
         .option("quoteAll", False)
+        .option("maxRecordsPerFile", rows_per_file)
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
         .option("emptyValue", '""')
         .option("ignoreLeadingWhiteSpace", False)

@@ -7,8 +7,9 @@ import pytest
 from dimflow.functions.time import ts_lit
 from dimflow.operators.joins import project_rename
 from dimflow.plans.jobs import DERBY_DRIVER, in_process_database_url
+from dimflow.session import new_work_dir
 from dimflow.sources.audit import redelivered_rows, source_freshness
-from dimflow.sources.files import load_row_counts
+from dimflow.sources.files import csv_load, csv_write, load_row_counts
 from dimflow.sources.jdbc import jdbc_write
 from rows import frame, ts
 
@@ -26,6 +27,15 @@ def test_row_counts_with_expectations(spark):
     assert got == {"a": (2, 2, True), "b": (1, 3, False)}
 
 
+def test_csv_files_stay_small_enough_for_one_task(spark):
+    rows = [(i, f'made "up",\ntext {i}') for i in range(25)]
+    place = f"{new_work_dir(spark, 'csv-test')}/t.csv"
+    csv_write(frame(spark, "id bigint, v string", rows).coalesce(1), place, rows_per_file=10)
+    back = csv_load(spark, place, "id bigint, v string")
+    assert len(back.inputFiles()) == 3
+    assert sorted(map(tuple, back.collect())) == rows
+
+
 def test_freshness_thresholds(spark):
     fresh = frame(spark, "loaded timestamp_ntz", [(ts("2026-09-06 20:00:00"),)])
     stale = frame(spark, "loaded timestamp_ntz", [(ts("2026-09-06 06:00:00"),)])
