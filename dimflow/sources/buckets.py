@@ -9,15 +9,13 @@ which change most, lie together.  A bucket never holds more keys than its width.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
-from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dimflow.operators.incremental import upsert
-
 BUCKET = "key_bucket"
+_FILE = "_file"
 #: Keys in a bucket, and files that a full one is spread over.
 BUCKET_KEYS = 8_000_000
 FILES = 8
@@ -48,9 +46,15 @@ def _bucket_of(key: str, width: int) -> Column:
     return F.coalesce(F.expr(f"`{key}` div {width}"), F.lit(_NONE))
 
 
+def _placed(df: DataFrame, key: str, width: int) -> DataFrame:
+    """``df`` with each row's bucket and file, rows of the same file together."""
+    file = F.pmod(F.xxhash64(key), F.lit(FILES))
+    return df.withColumn(BUCKET, _bucket_of(key, width)).withColumn(_FILE, file).repartition(BUCKET, _FILE)
+
+
 def bucket_write(df: DataFrame, key: str, location: str, width: int = BUCKET_KEYS) -> list[int]:
     """Writes ``df`` at ``location`` by bucket of ``key`` and returns the buckets that have rows."""
-    return part_write(df.withColumn(BUCKET, _bucket_of(key, width)).repartition(BUCKET, F.pmod(F.xxhash64(key), F.lit(FILES))), location)
+    return part_write(_placed(df, key, width).drop(_FILE), location)
 
 
 def bucket_state(written: Iterable[int], location: str) -> dict[int, str]:
@@ -88,6 +92,20 @@ def bucket_merge(
     return state or {_NONE: location}
 
 
+def _upserted(rows: DataFrame, changes: DataFrame, key: str, width: int) -> DataFrame:
+    """:func:`~dimflow.operators.incremental.upsert` of rows in buckets, with the bucket of each row.
+
+    The rows meet the changed keys where they are going to be written, so they are moved once and not
+    once more for a join.  The changes lie in their buckets already and stay as they are."""
+    marked = rows.withColumn("_changed", F.lit(False)).unionByName(
+        changes.select(key, F.lit(True).alias("_changed")), allowMissingColumns=True
+    )
+    # A null key equals no other, so rows without a key stay.
+    replaced = F.max("_changed").over(Window.partitionBy(BUCKET, _FILE, key)) & F.col(key).isNotNull()
+    kept = _placed(marked, key, width).withColumn("_replaced", replaced).where("not _changed and not _replaced")
+    return kept.select(*rows.columns, BUCKET).unionByName(changes.withColumn(BUCKET, _bucket_of(key, width)))
+
+
 def bucket_upsert(
     current: Mapping[int, str] | None, changes: DataFrame, key: str, changed_at: str, merged_at: str, width: int = BUCKET_KEYS
 ) -> tuple[dict[int, str], dict[int, str]]:
@@ -102,6 +120,7 @@ def bucket_upsert(
         return delta, delta
     state, again = {**touched, **current}, {bucket: changed_at for bucket in touched if bucket in current}
     if again:
-        schemas, replace = (changes.schema, changes.schema), partial(upsert, key=key)
-        state = bucket_merge(state, again, replace, schemas, changes.sparkSession, key, merged_at, width)
+        old = {bucket: current[bucket] for bucket in again}
+        rows, new = (bucket_scan(changes.sparkSession, part, changes.schema) for part in (old, again))
+        state |= dict.fromkeys(part_write(_upserted(rows, new, key, width), merged_at), merged_at)
     return delta, state

@@ -13,7 +13,7 @@ from dimflow.plans import jobs, reports
 from dimflow.plans.schema import ENTITIES
 from dimflow.plans.warehouse import Warehouse, retail_warehouse
 from dimflow.session import new_work_dir
-from dimflow.sources.buckets import BUCKET, bucket_scan, bucket_upsert, bucket_write
+from dimflow.sources.buckets import BUCKET, _upserted, bucket_scan, bucket_upsert, bucket_write
 
 SCHEMA = "id bigint, note string"
 
@@ -41,6 +41,28 @@ def test_an_upsert_writes_only_touched_buckets(spark):
     assert same(bucket_scan(spark, state), first) and same(bucket_scan(spark, delta), changes)
 
 
+def test_rows_without_a_key_and_repeated_ones_are_upserted(spark):
+    work = new_work_dir(spark, "buckets")
+    first = spark.createDataFrame([(None, "a"), (None, "a"), (-1, "b"), (-1, "b"), (1, "c"), (1, "d"), (2, "e"), (2, "e")], SCHEMA)
+    changes = spark.createDataFrame([(None, "new"), (-1, "new"), (1, "new"), (1, "new")], SCHEMA)
+    _, state = bucket_upsert(None, first, "id", f"{work}/a", f"{work}/a2", width=10)
+    _, state = bucket_upsert(state, changes, "id", f"{work}/b", f"{work}/b2", width=10)
+    assert same(bucket_scan(spark, state), upsert(first, changes, "id"))
+
+
+def test_an_upsert_moves_the_rows_once(spark):
+    rows = spark.range(100).selectExpr("id", "'old' note")
+    changes = spark.range(50, 150).selectExpr("id", "'new' note")
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # As for changes that are too many to be sent to every task.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _upserted(rows, changes, "id", 10)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    assert plan.count("Exchange") == 1
+
+
 def test_random_upserts(spark):
     work, rng = new_work_dir(spark, "buckets"), random.Random(2)
     state, rows = None, {}
