@@ -196,7 +196,7 @@ def wide_table_feed(spark: SparkSession, bronze_dir: str) -> DataFrame:
 
 def _on_wide(fn, doc: str):
     def job(spark: SparkSession, bronze_dir: str) -> DataFrame:
-        return fn(_wh(spark, bronze_dir).wide())
+        return fn(_wh(spark, bronze_dir).wide_rows())
 
     job.__name__ = fn.__name__
     job.__doc__ = doc
@@ -384,7 +384,7 @@ def history_repair(spark: SparkSession, bronze_dir: str) -> DataFrame:
         place = os.path.join(out, "dim", entity.name)
         table_write(repair.repaired_dimension(wh.dim(entity.name), wh.bronze(entity), entity), place)
         dims[entity.name] = table_scan(spark, place)
-    table_write(repair.repaired_fact(wh.wide(), dims), os.path.join(out, "fact"))
+    table_write(repair.repaired_fact(wh.wide_rows(), dims), os.path.join(out, "fact"))
     return repair.moved_lines(wh.fact(), table_scan(spark, os.path.join(out, "fact")))
 
 

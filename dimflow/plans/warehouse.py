@@ -233,6 +233,10 @@ class Warehouse:
     def wide(self, run: int | None = None) -> DataFrame:
         return self._read(self._path("wide", f"run-{run or self.last}"))
 
+    def wide_rows(self, run: int | None = None) -> DataFrame:
+        """The wide table for readers that go through it once and use some of its columns."""
+        return self.wide(run)
+
     def wide_between(self, start: str, end: str | None = None, run: int | None = None) -> DataFrame:
         """The wide table's files that may have orders from ``start`` on and before ``end``.  Only
         the names of these files are collected."""
@@ -338,21 +342,23 @@ class Warehouse:
             self._buckets[path] = state
             self._unrecorded.append(path)
 
-    def _write_wide(self, number: int) -> None:
-        """The wide table in files that follow one another in time, and the range of each."""
-        wide = models.order_wide_table(
+    def _joined_wide(self, number: int) -> DataFrame:
+        return models.order_wide_table(
             *[self.silver(e.name, number) for e in models.WIDE_ENTITIES],
             self.run(number).run_ts,
             hot_customers=self.hot_keys("orders", "customer_id"),
             hot_products=self.hot_keys("order_items", "product_id"),
         )
+
+    def _write_wide(self, number: int) -> None:
+        """The wide table in files that follow one another in time, and the range of each."""
         path = self._path("wide", f"run-{number}")
-        self._write(wide.repartitionByRange("order_timestamp"), path)
+        self._write(self._joined_wide(number).repartitionByRange("order_timestamp"), path)
         self._write(file_ranges(self._read(path), "order_timestamp"), self._path("wide-ranges", f"run-{number}"))
 
     def _write_fact(self, number: int) -> None:
         d = self.dims(number, models.LOOKED_UP)
-        fact = models.fact_orders(self.wide(number), d["customers"], d["products"], d["stores"], self.lookup_hot_keys())
+        fact = models.fact_orders(self.wide_rows(number), d["customers"], d["products"], d["stores"], self.lookup_hot_keys())
         self._write(fact, self._path("fact", f"run-{number}"))
 
     def hot_keys(self, model: str, column: str) -> DataFrame:
@@ -377,7 +383,7 @@ class Warehouse:
     def _merge_dim(self, entity: Entity, number: int, prev: int | None) -> None:
         """Bring one history dimension up to date after run ``number``."""
         run = self.run(number)
-        source = self.wide(number) if entity is ORDERS else self.silver(entity.name, number)
+        source = self.wide_rows(number) if entity is ORDERS else self.silver(entity.name, number)
         merged_before = sorted(self.dim_runs.get(entity.name, set()))
         state, previous = {}, None
         if merged_before:
@@ -456,6 +462,15 @@ class WarehouseOnDemand(Warehouse):
     def dim(self, model: str, run: int | None = None) -> DataFrame:
         return self._read(self._path("dim", model, f"run-{run or self.last}"))
 
+    def wide_rows(self, run: int | None = None) -> DataFrame:
+        """The wide table as written, if it is; else joined as it is read, so that only the columns in
+        use are moved."""
+        number = run or self.last
+        if self._path("wide", f"run-{number}") in self._locations:
+            return self.wide(number)
+        self._run_all([partial(self.silver, e.name, number) for e in models.WIDE_ENTITIES])
+        return self._joined_wide(number)
+
     def _provide(self, path: str) -> None:
         """Write the table at ``path`` if it is one that a refresh run writes."""
         inside = self._path("")
@@ -486,7 +501,7 @@ class WarehouseOnDemand(Warehouse):
         self.dim_runs.setdefault(entity.name, set()).add(number)
 
     def _provide_fact(self, number: int) -> None:
-        self._run_all([partial(self.wide, number), *[partial(self.dim, e.name, number) for e in models.LOOKED_UP]])
+        self._run_all([partial(self.wide_rows, number), *[partial(self.dim, e.name, number) for e in models.LOOKED_UP]])
         self._write_fact(number)
 
     def silvers(self, run: int | None = None) -> dict[str, DataFrame]:

@@ -149,3 +149,12 @@ def test_deliveries_are_found_in_any_table(spark):
     assert log[1, "silver_orders"] == (1, 1) and log[2, "silver_orders"] == (1, 2)
     assert log[2, "dim_orders"] == (1, 2) and log[2, "dim_customers"] == (0, 1)
     assert log[2, "silver_stores"] == (0, 1) and log[2, "fact_orders"] == (2, 2)
+
+
+def test_a_report_on_some_columns_needs_no_written_wide_table(spark, tiny):
+    root = new_work_dir(spark, "on-demand-test")
+    wh = WarehouseOnDemand(spark, tiny, root)
+    joined = sorted(map(str, wh.wide_rows().collect()))
+    wh.fact()
+    assert not os.path.exists(os.path.join(root, "wide"))
+    assert joined == sorted(map(str, wh.wide().collect())) == sorted(map(str, wh.wide_rows().collect()))
