@@ -41,10 +41,21 @@ def merge_ranges(ranges: DataFrame) -> DataFrame:
 
 
 def not_in_ranges(events: DataFrame, ranges: DataFrame, seq: str) -> DataFrame:
-    """Events whose sequence number is in no range; those without a number are kept."""
-    held = ranges.select(F.col("part").alias("_part"), F.col("first").alias("_first"), F.col("last").alias("_last"))
-    within = (F.expr(f"`{seq}` div {PART}") == F.col("_part")) & F.col(seq).between(F.col("_first"), F.col("_last"))
-    return events.join(held, within, "left_anti")
+    """Events whose sequence number is in no range; those without a number are kept.
+
+    Events and ranges are gone through once, in order of number, so a log with many gaps costs no more
+    than its length."""
+    # Events without a number are dealt out by their content; they come first, so no range holds them.
+    part = F.coalesce(F.expr(f"`{seq}` div {PART}"), F.xxhash64(*events.columns))
+    asked = events.select(part.alias("_part"), F.col(seq).alias("_at"), F.struct("*").alias("_row"))
+    held = ranges.select(F.col("part").alias("_part"), F.col("first").alias("_at"), F.col("last").alias("_last"))
+    so_far = (
+        Window.partitionBy("_part").orderBy(F.col("_at").asc_nulls_first(), F.col("_row").isNotNull())
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    reached = held.unionByName(asked, allowMissingColumns=True).withColumn("_reach", F.max("_last").over(so_far))
+    new = F.col("_reach").isNull() | (F.col("_reach") < F.col("_at"))
+    return reached.where(F.col("_row").isNotNull() & new).select("_row.*")
 
 
 def _commits(spark: SparkSession, landed_dir: str) -> dict[int, str]:

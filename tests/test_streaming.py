@@ -14,7 +14,7 @@ from dimflow.plans.models import silver_run
 from dimflow.plans.schema import ORDERS, source_ddl
 from dimflow.session import new_work_dir
 from dimflow.streaming import cdc_ingest
-from dimflow.streaming.cdc_ingest import cdc_ingest_stream, landed_log, landed_state, merge_ranges
+from dimflow.streaming.cdc_ingest import cdc_ingest_stream, landed_log, landed_state, merge_ranges, not_in_ranges
 from dimflow.streaming.silver_stream import current_state, stream_silver
 from rows import ts
 
@@ -146,3 +146,14 @@ def test_merged_ranges(spark):
     ranges = [(0, 5, 9), (0, 1, 3), (0, 4, 4), (0, 11, 20), (0, 12, 13), (0, 22, 22), (1, 100, 100), (-1, -7, -7)]
     merged = merge_ranges(spark.createDataFrame(ranges, "part bigint, first bigint, last bigint"))
     assert sorted(map(tuple, merged.collect())) == [(-1, -7, -7), (0, 1, 9), (0, 11, 20), (0, 22, 22), (1, 100, 100)]
+
+
+def test_landed_numbers_with_many_gaps_are_found_in_one_pass(spark):
+    events = spark.createDataFrame([(n, str(n)) for n in [*range(-3, 3000), None, None]], "seq bigint, note string")
+    # Every third number has landed, and a few longer ranges that overlap.
+    ranges = [(0, n, n) for n in range(0, 3000, 3)] + [(0, 10, 40), (0, 20, 30)]
+    held = {n for _, first, last in ranges for n in range(first, last + 1)}
+    new = not_in_ranges(events, spark.createDataFrame(ranges, "part bigint, first bigint, last bigint"), "seq")
+    assert sorted(r.seq for r in new.where("seq is not null").collect()) == [n for n in range(-3, 3000) if n not in held]
+    assert new.where("seq is null").count() == 2 and new.columns == events.columns
+    assert "Join" not in new._jdf.queryExecution().executedPlan().toString()
