@@ -391,13 +391,15 @@ def history_repair(spark: SparkSession, bronze_dir: str) -> DataFrame:
 def gold_fact_tests(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """Fact grain and the three point-in-time consistency tests."""
     wh = _wh(spark, bronze_dir)
-    return gold_fact_suite(wh.fact(), wh.wide(), wh.dims(entities=LOOKED_UP), wh.lookup_hot_keys())
+    # Written first, as the fact is then built from it and each test reads it again.
+    wide = wh.wide()
+    return gold_fact_suite(wh.fact(), wide, wh.dims(entities=LOOKED_UP), wh.lookup_hot_keys())
 
 
 def unknown_member_rate(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """Share of fact lines with an unknown customer, product or store per month."""
     wh = _wh(spark, bronze_dir)
-    return reports.unknown_member_rate(wh.fact(), wh.wide())
+    return reports.unknown_member_rate(wh.fact(), wh.wide_rows())
 
 
 def sales_by_city_as_of_order(spark: SparkSession, bronze_dir: str) -> DataFrame:
