@@ -158,3 +158,14 @@ def test_a_report_on_some_columns_needs_no_written_wide_table(spark, tiny):
     wh.fact()
     assert not os.path.exists(os.path.join(root, "wide"))
     assert joined == sorted(map(str, wh.wide().collect())) == sorted(map(str, wh.wide_rows().collect()))
+
+
+def test_only_reports_on_a_period_put_the_wide_table_in_order_of_time(spark, tiny):
+    root = os.path.join(new_work_dir(spark, "in-time-test"), "wh")
+    wh = Warehouse(spark, tiny, root).build()
+    assert not [name for name in os.listdir(root) if name.startswith("wide-")]
+    for _ in range(2):
+        since = wh.wide_between(jobs.SALES_START).where(F.col("order_timestamp") >= jobs.SALES_START)
+        assert since.count() == wh.wide().where(F.col("order_timestamp") >= jobs.SALES_START).count() > 0
+        # The copy of a state that is given up goes with it.
+        wh.back_out(2)
