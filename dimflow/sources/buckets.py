@@ -16,9 +16,10 @@ from pyspark.sql.types import StructType
 
 BUCKET = "key_bucket"
 _FILE = "_file"
-#: Keys in a bucket, and files that a full one is spread over.
+#: Keys in a bucket, and files that a full one is spread over.  One task sorts the rows of a file in
+#: memory, and a key may have several.
 BUCKET_KEYS = 8_000_000
-FILES = 8
+FILES = 32
 #: Where an empty table keeps its schema.
 _NONE = -1
 
@@ -95,15 +96,14 @@ def bucket_merge(
 def _upserted(rows: DataFrame, changes: DataFrame, key: str, width: int) -> DataFrame:
     """:func:`~dimflow.operators.incremental.upsert` of rows in buckets, with the bucket of each row.
 
-    The rows meet the changed keys where they are going to be written, so they are moved once and not
-    once more for a join.  The changes lie in their buckets already and stay as they are."""
-    marked = rows.withColumn("_changed", F.lit(False)).unionByName(
-        changes.select(key, F.lit(True).alias("_changed")), allowMissingColumns=True
-    )
+    Rows and changes meet where they are going to be written, so they are moved once and not once
+    more for a join.  They come out in order of their buckets, as a write by bucket needs them:
+    what a task holds is sorted once and not again for the write."""
+    marked = rows.withColumn("_changed", F.lit(False)).unionByName(changes.withColumn("_changed", F.lit(True)))
     # A null key equals no other, so rows without a key stay.
     replaced = F.max("_changed").over(Window.partitionBy(BUCKET, _FILE, key)) & F.col(key).isNotNull()
-    kept = _placed(marked, key, width).withColumn("_replaced", replaced).where("not _changed and not _replaced")
-    return kept.select(*rows.columns, BUCKET).unionByName(changes.withColumn(BUCKET, _bucket_of(key, width)))
+    kept = _placed(marked, key, width).withColumn("_replaced", replaced).where("_changed or not _replaced")
+    return kept.select(*rows.columns, BUCKET)
 
 
 def bucket_upsert(

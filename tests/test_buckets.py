@@ -63,6 +63,16 @@ def test_an_upsert_moves_the_rows_once(spark):
     assert plan.count("Exchange") == 1
 
 
+def test_an_upsert_sorts_the_rows_once(spark):
+    """A second sort, for the write, would hold every row of a task in memory once more."""
+    work = new_work_dir(spark, "buckets")
+    spark.range(100).selectExpr("id", "'old' note").write.parquet(f"{work}/rows")
+    spark.range(50, 150).selectExpr("id", "'new' note").write.parquet(f"{work}/changes")
+    merged = _upserted(spark.read.parquet(f"{work}/rows"), spark.read.parquet(f"{work}/changes"), "id", 10)
+    plan = merged.sortWithinPartitions(BUCKET)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == 1
+
+
 def test_random_upserts(spark):
     work, rng = new_work_dir(spark, "buckets"), random.Random(2)
     state, rows = None, {}
