@@ -429,7 +429,8 @@ def price_change_effect(spark: SparkSession, bronze_dir: str) -> DataFrame:
 def sales_cube(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """Sales by customer country, product category and store province, with every subtotal."""
     wh = _wh(spark, bronze_dir)
-    return reports.sales_cube(wh.fact(), wh.dims(entities=LOOKED_UP))
+    hot = {"customer_id": wh.hot_keys("orders", "customer_id"), "product_id": wh.hot_keys("order_items", "product_id")}
+    return reports.sales_cube(wh.fact(), wh.dims(entities=LOOKED_UP), hot)
 
 
 def warehouse_back_out(spark: SparkSession, bronze_dir: str) -> DataFrame:

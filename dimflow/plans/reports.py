@@ -527,17 +527,26 @@ def price_change_effect(wide: DataFrame, dim_products: DataFrame, hot: DataFrame
 CUBE_COLUMNS = ("customer_country", "category", "store_province")
 
 
-def sales_cube(fact: DataFrame, dims: Mapping[str, DataFrame]) -> DataFrame:
+def sales_cube(
+    fact: DataFrame, dims: Mapping[str, DataFrame], hot: Mapping[str, DataFrame], rows_per_bucket: int = 1_000_000
+) -> DataFrame:
     """Lines, customers, units and revenue by customer country, product category and store
     province as of the order, for every combination of the three and every subtotal.
 
-    Lines are first summed per customer within the three attributes, so that the cube repeats
-    those sums eight times and not the lines."""
+    Lines meet the version that they name by its id too: the lines of a hot id (``hot`` has those of
+    some id columns) are spread over tasks, and so are the lines without a known version.  Lines are
+    then summed per customer within the three attributes, so that the cube repeats those sums eight
+    times and not the lines."""
     rows = fact.where(F.col("order_item_id").isNotNull())
-    for name, column in zip(("customers", "products", "stores"), CUBE_COLUMNS):
-        sk = BY_NAME[name].prefix + "sk"
-        versions = dims[name].select(sk, F.lower(F.trim(column)).alias(column))
-        rows = rows.join(versions, sk, "left").withColumn(
+    # Stores form a small fixed table.  They come first, as their keys need not be moved after that.
+    for name, column in reversed(tuple(zip(("customers", "products", "stores"), CUBE_COLUMNS))):
+        key, sk = BY_NAME[name].key, BY_NAME[name].prefix + "sk"
+        versions = dims[name].select(F.col(sk).alias("_sk"), F.col(key).alias("_key"), F.lower(F.trim(column)).alias(column))
+        same_bucket = F.lit(True)
+        if key in hot:
+            rows, versions, same_bucket = salt_hot_keys(rows, versions, key, "_key", hot[key], ["order_item_id"], rows_per_bucket)
+        named = (rows[key] == versions["_key"]) & (rows[sk] == versions["_sk"]) & same_bucket
+        rows = rows.join(versions, named, "left").drop("_key", "_sk", "_salt", "_dsalt").withColumn(
             column, F.when(F.col(sk) == "UNKNOWN", F.lit("unknown")).otherwise(F.col(column))
         )
     sums = rows.groupBy(*CUBE_COLUMNS, "customer_id").agg(

@@ -9,7 +9,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from dimflow.plans import jobs
+from dimflow.plans import jobs, reports
 
 FOLDERS = ["sf001", "odd"]
 
@@ -111,3 +111,28 @@ def test_file_layout_counts_every_row(spark, sf001):
     assert layout.total_rows == jobs.order_wide_table(spark, sf001).count()
     assert layout.files >= 1 and layout.total_bytes > 0
     assert layout.small_files <= layout.files
+
+
+def test_sales_cube_spreads_the_lines_of_a_hot_product(spark):
+    """Product 7 is on every line but one; the last line has no known version of anything."""
+    lines = [(i, i, "c1", "p7", "s1", 7, 1, 1, 2, 10) for i in range(40)]
+    lines += [(40, 40, "c2", "p8", "s1", 8, 2, 1, 1, 5), (41, 41, "UNKNOWN", "UNKNOWN", "UNKNOWN", 7, None, 1, 1, 3)]
+    fact = spark.createDataFrame(
+        lines,
+        "order_item_id bigint, order_id bigint, customer_sk string, product_sk string, store_sk string, "
+        "product_id bigint, customer_id bigint, store_id bigint, quantity int, line_amount int",
+    )
+    dims = {
+        "customers": spark.createDataFrame([(1, "c1", " Italy"), (2, "c2", "ITALY")], "customer_id bigint, customer_sk string, customer_country string"),
+        "products": spark.createDataFrame([(7, "p7", "bags"), (7, "p7old", "other"), (8, "p8", None)], "product_id bigint, product_sk string, category string"),
+        "stores": spark.createDataFrame([(1, "s1", "Rome")], "store_id bigint, store_sk string, store_province string"),
+    }
+    hot = {"product_id": spark.createDataFrame([(7, 41)], "product_id bigint, hot_rows bigint")}
+    cube = reports.sales_cube(fact, dims, hot, rows_per_bucket=10)
+    got = {tuple(r)[:4]: tuple(r)[4:] for r in cube.collect()}
+    assert got[("", None, None, None)] == (42, 2, 82, 408)
+    assert {k[2]: v for k, v in got.items() if k[0] == "category"} == {"bags": (40, 1, 80, 400), None: (1, 1, 1, 5), "unknown": (1, 0, 1, 3)}
+    assert {k[1]: v for k, v in got.items() if k[0] == "customer_country"} == {"italy": (41, 2, 81, 405), "unknown": (1, 0, 1, 3)}
+    # The product's lines are joined in five parts.
+    joins = [line for line in cube._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join LeftOuter" in line]
+    assert any("_key" in line and "_salt" in line for line in joins)
